@@ -185,10 +185,13 @@ REJECTED_ROWS = Table(
     key=("table_name", "reason", "row_json"),
 )
 
+# Which players were refreshed on which day, and how many of their recent matches were not stored yet.
+REFRESH_LOG = Table(
+    "refresh_log",
+    (Field("run_day", "date"), Field("wave", "int"), Field("puuid", "string"), Field("unseen", "bigint")),
+)
+
+INPUT_TABLES = (API_RESPONSES, CATALOG_RESPONSES, ROSTER)
+
 # Parents come before their children.
 STORED_TABLES = (PLAYERS, MATCHES, CHAMPIONS, CHAMPION_TAGS, QUEUES, PARTICIPANTS, ITEMS, ITEM_TAGS, PARTICIPANT_ITEMS)
-
-DECLARED_TABLES = {
-    table.name: table
-    for table in (API_RESPONSES, CATALOG_RESPONSES, ROSTER, *STORED_TABLES, REJECTED_RESPONSES, REJECTED_ROWS)
-}

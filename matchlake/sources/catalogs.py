@@ -63,7 +63,7 @@ def catalog_entries(documents: DataFrame) -> DataFrame:
 
     All three kinds share the columns ``id``, ``name``, ``detail`` (a champion's title or a queue's
     description), ``gold_cost``, ``item_depth`` and ``tags``. A queue's name is the name of its map.
-    ``id`` is NULL exactly for malformed entries, and ``entry_json`` is the entry as it came.
+    ``id`` is NULL exactly for malformed entries, and ``entry_json`` is the entry as it came, under its key.
     """
     entry, tags = F.col("shaped"), F.col("tags")
     champion = _required("string", entry["name"], entry["title"]) & tags.isNotNull()
@@ -84,7 +84,7 @@ def catalog_entries(documents: DataFrame) -> DataFrame:
         "detail": json.text(_by_kind(champions=entry["title"], queues=entry["description"])),
         "gold_cost": _by_kind(items=entry["gold"]["total"].try_cast("int")),
         "item_depth": _by_kind(items=entry["depth"].try_cast("int")),
-        "entry_json": F.to_json("value"),
+        "entry_json": F.to_json(F.create_map("entry", "value")),
     }
     return (
         documents.select("*", F.explode("entries").alias("entry", "value"))

@@ -134,11 +134,6 @@ def accepted_only(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("verdict") == ACCEPTED).drop("verdict", "body")
 
 
-def malformed_only(judged: DataFrame) -> DataFrame:
-    """The documents to quarantine. One with an empty ``info`` is no defect; it is merely skipped."""
-    return judged.where(~F.col("verdict").isin(ACCEPTED, EMPTY))
-
-
 def match_documents(responses: DataFrame) -> DataFrame:
     """The valid match documents, repeats included."""
     return accepted_only(judge_match_responses(responses))

@@ -38,10 +38,26 @@ class TableFolder:
         return self.spark.read.schema(table.schema).parquet(self.location(table))
 
     def responses(self) -> DataFrame:
-        """The response log, ready for parsing its bodies.
+        """The response log, ready for parsing its bodies."""
+        return self._spread(self[API_RESPONSES])
 
-        JSON compresses so well that a small log is a single split with a lot of text in it. Such a
-        log is spread over the cores; a log with enough splits is not shuffled.
+    def response_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The response log as a stream of its files, oldest first."""
+        reader = self.spark.readStream.schema(API_RESPONSES.schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # Only as a pattern may the location be a single file as well as a folder.
+        return self._spread(reader.parquet(f"{self.path}/{{{API_RESPONSES.name}.parquet}}"))
+
+    def _spread(self, responses: DataFrame) -> DataFrame:
+        """Spread a small log over the cores; one with enough splits is not shuffled.
+
+        JSON compresses so well that a single split can hold a great deal of text to parse.
         """
-        log, cores = self[API_RESPONSES], self.spark.sparkContext.defaultParallelism
-        return log.repartition(cores, "seq") if 2 * log.rdd.getNumPartitions() <= cores else log
+        splits, cores = self[API_RESPONSES].rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism
+        return responses.repartition(cores, "seq") if 2 * splits <= cores else responses
+
+
+def read_tables(spark: SparkSession, path: str, *tables: Table) -> list[DataFrame]:
+    folder = TableFolder(spark, path)
+    return [folder[table] for table in tables]

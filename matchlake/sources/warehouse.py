@@ -20,7 +20,7 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.schemas import DECLARED_TABLES, STORED_TABLES, Table
+from matchlake.schemas import STORED_TABLES, Table
 from matchlake.session import run_together
 from matchlake.sources.folders import Folder
 from matchlake.sources.tables import Tables, conform, empty_table
@@ -32,10 +32,10 @@ _EDITION_NAME = re.compile(r"(\d{6})-(.+)")
 
 @dataclass
 class Changes:
-    """What a job writes, by table name. Columns that a declared table lacks are dropped on writing."""
+    """What a job writes. A declared table gets only its own columns; a plain name gets the frame as it is."""
 
-    replace: dict[str, DataFrame] = field(default_factory=dict)
-    append: dict[str, DataFrame] = field(default_factory=dict)
+    replace: dict[Table | str, DataFrame] = field(default_factory=dict)
+    append: dict[Table, DataFrame] = field(default_factory=dict)
 
 
 @dataclass
@@ -87,14 +87,11 @@ class Warehouse:
         """The current rows of any table that a job has published."""
         if not self.has(name):
             raise KeyError(f"No table {name} has been published under {self.path}.")
-        reader = self.spark.read
-        if name in DECLARED_TABLES:
-            reader = reader.schema(DECLARED_TABLES[name].schema)
-        return reader.parquet(*self._locations(name))
+        return self.spark.read.parquet(*self._locations(name))
 
     def __getitem__(self, table: Table) -> DataFrame:
         if self.has(table.name):
-            return self.read(table.name)
+            return self.spark.read.schema(table.schema).parquet(*self._locations(table.name))
         if self._seed is not None and table in STORED_TABLES:
             return self._seed[table]
         return empty_table(self.spark, table)
@@ -110,13 +107,15 @@ class Warehouse:
         number = 1 + max((int(name.group(1)) for name in self._edition_names()), default=0)
         return Edition(f"{self.path}/{number:06d}-{label}", label)
 
-    def write(self, edition: Edition, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
+    def write(self, edition: Edition, table: Table | str, rows: DataFrame, append: bool = False) -> DataFrame:
         """Write one table of an unfinished edition and return the rows as written."""
-        folder = name + _ADDED if append and self.has(name) else name
-        if table := DECLARED_TABLES.get(name):
-            rows = conform(rows, table)
-            if append and not self.has(name):
-                rows = self[table].unionByName(rows)
+        folder = table
+        if isinstance(table, Table):
+            folder, rows = table.name, conform(rows, table)
+        if append and self.has(folder):
+            folder += _ADDED
+        elif append:
+            rows = self[table].unionByName(rows)
         location = f"{edition.path}/{folder}"
         rows.write.parquet(location)
         edition.folders.add(folder)
@@ -124,8 +123,8 @@ class Warehouse:
 
     def finish(self, edition: Edition, changes: Changes) -> None:
         """Write the remaining tables of an edition side by side, then make all of it visible at once."""
-        writes = [partial(self.write, edition, name, rows) for name, rows in changes.replace.items()]
-        writes += [partial(self.write, edition, name, rows, append=True) for name, rows in changes.append.items()]
+        writes = [partial(self.write, edition, table, rows) for table, rows in changes.replace.items()]
+        writes += [partial(self.write, edition, table, rows, append=True) for table, rows in changes.append.items()]
         run_together(self.spark, writes)
         Folder(self.spark, edition.path).touch(_COMPLETE)
         self._editions.append(edition)
