@@ -5,7 +5,7 @@ Tokens that the model has not seen are ignored, so new champions and roles can a
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ def fit(examples: DataFrame, path: str, classes: int, numbers: int, penalty: flo
     )
     stages = [
         CountVectorizer(inputCol="tokens", outputCol="token_counts"),
+        VectorSizeHint(inputCol="numbers", size=numbers),
         VectorAssembler(inputCols=["numbers", "token_counts"], outputCol="features"),
         regression,
     ]

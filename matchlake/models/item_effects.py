@@ -31,10 +31,13 @@ def _fit_effects(examples: DataFrame) -> list[tuple[int, float, float | None]]:
     count, wins = examples.agg(F.count("*"), F.sum("label")).first()
     if not wins or wins == count:
         return []
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True).fit(examples)
+    # A token that every example has cannot be told apart from the intercept.
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, maxDF=count - 1).fit(examples)
+    names = vectorizer.vocabulary
+    if not names:
+        return []
     regression = LinearRegression(regParam=SHRINKAGE_HOLDERS / count, standardization=False)
     model = regression.fit(vectorizer.transform(examples))
-    names = vectorizer.vocabulary
     has_errors = len(names) <= MAX_EXACT_FEATURES and len(names) + 1 < count
     errors = model.summary.coefficientStandardErrors if has_errors else [None] * len(names)
     return [
@@ -47,7 +50,8 @@ def _fit_effects(examples: DataFrame) -> list[tuple[int, float, float | None]]:
 def item_win_effects(items: DataFrame, games: DataFrame, game_items: DataFrame) -> DataFrame:
     """Per item: its ``holders``, their raw ``win_rate``, and its adjusted ``effect`` with a ``standard_error``.
 
-    An effect of 0.02 means two more wins in a hundred games. It is NULL if all games ended alike.
+    An effect of 0.02 means two more wins in a hundred games. It is NULL if there is nothing to
+    compare, because everybody holds the item or all games ended alike.
     """
     controls = tokens(
         champion=F.col("championid"),
