@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.ids import participant_key
 from matchlake.functions.logic import any_of, first_label
 from matchlake.operators import flatten
-from matchlake.operators.constraints import row_json
-from matchlake.operators.joins import attach
+from matchlake.operators.constraints import check_parent, rejected
 from matchlake.operators.merge import last_per, union_all
 from matchlake.schemas import MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, PLAYERS, STORED_TABLES, Table
 from matchlake.sources.documents import SPECIAL_MODE
@@ -86,15 +85,9 @@ def orphan_rows(documents: DataFrame, tables: Tables) -> DataFrame:
         rows[table.name] = rows[table.name].unionByName(staged.select(*table.columns, "seq"))
 
     def orphans(table: Table, column: str, parent: str) -> DataFrame:
-        children = rows[table.name].where(F.col(column).isNotNull())
-        return attach(children, rows[parent].select(column).distinct(), [column], "left_anti").select(
-            F.lit(table.name).alias("table_name"),
-            "seq",
-            F.lit(f"unknown:{column}").alias("reason"),
-            row_json(table).alias("row_json"),
-            F.lit(column).alias("child_column"),
-            F.col(column).cast("string").alias("missing_value"),
-        )
+        unchecked = rows[table.name].withColumn("reason", F.lit(None).cast("string")).dropna(subset=[column])
+        checked = check_parent(unchecked, column, rows[parent].select(column).distinct())
+        return rejected(checked, table, child_column=F.lit(column), missing_value=F.col(column).cast("string"))
 
     return union_all(orphans(table, *key) for table in STORED_TABLES for key in table.foreign_keys.items())
 
@@ -111,7 +104,9 @@ def _value_changes(table: Table, staged: DataFrame, stored: DataFrame) -> DataFr
 
     def change(name: str) -> Column:
         old, new = F.col("old")[name], F.col(name)
-        kinds = {"filled": old.isNull() & new.isNotNull(), "cleared": old.isNotNull() & new.isNull(), "changed": old != new}
+        kinds = {
+            "filled": old.isNull() & new.isNotNull(), "cleared": old.isNotNull() & new.isNull(), "changed": old != new
+        }
         return F.struct(F.lit(name).alias("column_name"), first_label(kinds).alias("change_kind"))
 
     applied = any_of(F.col("old")[name] != F.col(name) for name in table.updatable).eqNullSafe(True)

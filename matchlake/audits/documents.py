@@ -10,7 +10,7 @@ from matchlake.operators.catalogs import judge_entries
 from matchlake.operators.merge import last_per
 from matchlake.schemas import ITEM_TAGS
 from matchlake.sources.catalogs import catalog_documents, catalog_entries, listed_versions
-from matchlake.sources.documents import ENTRY, ITEM_SLOTS, computed_once, usable
+from matchlake.sources.documents import PARTICIPANT, computed_once, usable
 
 
 def catalog_verdicts(catalog_responses: DataFrame) -> DataFrame:
@@ -67,6 +67,6 @@ def document_key_drift(responses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("present"), F.count_if("is_null").alias("null_values"))
         .withColumn("entries", F.max("present").over(Window.partitionBy("major", "minor")))
         .where("key_name IS NOT NULL")
-        .withColumn("is_read", F.col("key_name").isin(json.keys_of(ENTRY + ITEM_SLOTS)))
+        .withColumn("is_read", F.col("key_name").isin(json.keys_of(PARTICIPANT)))
         .select("major", "minor", "key_name", "entries", "present", "null_values", "is_read")
     )

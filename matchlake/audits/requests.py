@@ -34,7 +34,11 @@ def request_retries(responses: DataFrame) -> DataFrame:
     those that came back before their wait was over.
     """
     attempts = responses.select(
-        *REQUEST_COLUMNS, "seq", "status", epoch_micros(F.col("received_at")).alias("micros"), wait_seconds().alias("wait")
+        *REQUEST_COLUMNS,
+        "seq",
+        "status",
+        epoch_micros(F.col("received_at")).alias("micros"),
+        wait_seconds().alias("wait"),
     )
     per_request = Ordering(REQUEST_COLUMNS, order=["micros", "seq"])
     chained = per_request.look_back(

@@ -28,7 +28,8 @@ def _row_events(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
     """One ``event`` per row before, per row after and per updated row, and one for the table itself."""
     frames = {"table": before.sparkSession.range(1, numPartitions=1), "before": before, "after": after}
     if table.updatable:
-        old, new = (rows.select(*table.key, F.struct("*").alias(name)) for name, rows in (("old", before), ("new", after)))
+        old = before.select(*table.key, F.struct("*").alias("old"))
+        new = after.select(*table.key, F.struct("*").alias("new"))
         frames["updated"] = old.join(new, list(table.key)).where("NOT old <=> new")
     events = union_all(rows.select(F.lit(event).alias("event")) for event, rows in frames.items())
     return events.withColumn("table_name", F.lit(table.name))

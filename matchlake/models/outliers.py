@@ -1,11 +1,14 @@
 """Games that are far from the norm, such as thrown or abandoned ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.models.features import length_band, measured, pace
 from matchlake.operators.joins import attach
 from matchlake.schemas import STATISTICS
+from matchlake.sources.scratch import materialize
+
+PEERS = ["participant_role", "championid", "band"]
 
 # A game is unusual when its statistics are on average this many standard deviations from their norms.
 UNUSUAL_SCORE = 2.5
@@ -15,21 +18,33 @@ TRUSTED_GAMES = 20
 MIN_SPREAD = 0.1
 
 
-def _norms(paces: DataFrame, name: str, *keys: str) -> DataFrame:
-    figures = [F.struct(F.avg(stat).alias("mean"), F.stddev_pop(stat).alias("spread")).alias(stat) for stat in STATISTICS]
-    return paces.groupBy(*keys).agg(F.struct(F.count("*").alias("games"), *figures).alias(name))
+def _pooled(*keys: str) -> Column:
+    """A statistic's mean and spread over the peer groups that share the role and ``keys``, and the trust in them."""
+    window = Window.partitionBy("statistic", "participant_role", *keys)
+    games, total, squares = (F.sum(name).over(window) for name in ("games", "sums.total", "sums.squares"))
+    spread = F.sqrt(F.greatest(squares / games - (total / games) ** 2, F.lit(0.0)))
+    trust = games / (games + TRUSTED_GAMES)
+    return F.struct((total / games).alias("mean"), spread.alias("spread"), trust.alias("trust"))
 
 
-def _deviation(statistic: str) -> Column:
-    """Standard deviations from the role's mean, as shifted by the champion and by the game's length."""
+def _norms(paces: DataFrame) -> DataFrame:
+    """Per peer group, the ``norms`` of the statistics in order: the role's, as shifted by champion and game length."""
 
     def shift(group: str, figure: str) -> Column:
-        trust = F.col(f"{group}.games") / (F.col(f"{group}.games") + TRUSTED_GAMES)
-        return trust * (F.col(f"{group}.{statistic}.{figure}") - F.col(f"role.{statistic}.{figure}"))
+        return F.col(f"{group}.trust") * (F.col(f"{group}.{figure}") - F.col(f"role.{figure}"))
 
-    expected = F.col(f"role.{statistic}.mean") + shift("champion", "mean") + shift("length", "mean")
-    spread = F.col(f"role.{statistic}.spread") + shift("length", "spread")
-    return (F.col(statistic) - expected) / F.greatest(spread, F.lit(MIN_SPREAD))
+    sums = [F.struct(F.sum(name).alias("total"), F.sum(F.col(name) ** 2).alias("squares")) for name in STATISTICS]
+    mean = F.col("role.mean") + shift("champion", "mean") + shift("length", "mean")
+    spread = F.greatest(F.col("role.spread") + shift("length", "spread"), F.lit(MIN_SPREAD))
+    norm = F.struct("statistic", mean.alias("mean"), spread.alias("spread"))
+    return (
+        paces.groupBy(*PEERS)
+        .agg(F.count("*").alias("games"), F.array(*sums).alias("all_sums"))
+        .select(*PEERS, "games", F.posexplode("all_sums").alias("statistic", "sums"))
+        .withColumns({"role": _pooled(), "champion": _pooled("championid"), "length": _pooled("band")})
+        .groupBy(*PEERS)
+        .agg(F.sort_array(F.collect_list(norm)).alias("norms"))
+    )
 
 
 def unusual_performances(games: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
@@ -40,20 +55,22 @@ def unusual_performances(games: DataFrame, threshold: float = UNUSUAL_SCORE) ->
     games with ``is_unusual`` aside by an anti join on ``participantid``.
     """
     identity = ["participantid", "puuid", "matchid", "championid", "participant_role"]
-    paces = measured(games).select(*identity, length_band().alias("band"), *(pace(stat).alias(stat) for stat in STATISTICS))
-    judged = paces
-    for name, keys in {"role": [], "champion": ["championid"], "length": ["band"]}.items():
-        judged = attach(judged, _norms(paces, name, "participant_role", *keys), ["participant_role", *keys])
-    deviations = judged.select(*identity, *(_deviation(stat).alias(stat) for stat in STATISTICS))
-
-    score = F.sqrt(sum(F.col(stat) ** 2 for stat in STATISTICS) / len(STATISTICS))
-    furthest = F.greatest(
-        *(F.struct(F.abs(stat).alias("size"), F.lit(stat).alias("name"), F.col(stat).alias("value")) for stat in STATISTICS)
-    )
-    return deviations.select(
-        *identity,
-        score.alias("score"),
-        furthest["name"].alias("top_statistic"),
-        furthest["value"].alias("top_deviation"),
-        (score > threshold).alias("is_unusual"),
+    paces = measured(games).withColumns({"band": length_band(), **{name: pace(name) for name in STATISTICS}})
+    norms = [F.col("norms")[index] for index in range(len(STATISTICS))]
+    deviations = [((F.col(name) - norm["mean"]) / norm["spread"]).alias(name) for name, norm in zip(STATISTICS, norms)]
+
+    score = F.sqrt(sum(F.col(name) ** 2 for name in STATISTICS) / len(STATISTICS))
+    sizes = F.array(*map(F.abs, STATISTICS))
+    furthest = F.array_position(sizes, F.array_max(sizes)).cast("int") - 1
+    return (
+        attach(paces, materialize(_norms(paces)), PEERS)
+        .select(*identity, *deviations)
+        .withColumns({"score": score, "furthest": furthest})
+        .select(
+            *identity,
+            "score",
+            F.get(F.lit(list(STATISTICS)), "furthest").alias("top_statistic"),
+            F.get(F.array(*STATISTICS), "furthest").alias("top_deviation"),
+            (F.col("score") > threshold).alias("is_unusual"),
+        )
     )

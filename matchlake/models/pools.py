@@ -21,10 +21,10 @@ RELATED_CHAMPIONS = 20
 POPULARITY_DISCOUNT = 0.3
 
 
-def _top(rows: DataFrame, group: str, order: list[Column], count: int, rank: str = "place") -> DataFrame:
+def _top(rows: DataFrame, group: str, order: list[Column], count: int) -> DataFrame:
     """The first rows of each group. Spark trims every task's rows before it shuffles them."""
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+    numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return numbered.where(F.col("place") <= count)
 
 
 def champion_pools(participants: DataFrame) -> DataFrame:
@@ -46,7 +46,8 @@ def _signatures(pools: DataFrame, favorites: int) -> DataFrame:
     choices = ", ".join(f"array{places}" for size in (2, 3) for places in combinations(range(favorites), size))
     possible = F.filter(F.expr(f"array({choices})"), lambda places: F.array_max(places) < F.size(champions))
     combined = F.transform(possible, lambda places: F.sort_array(F.transform(places, lambda place: champions[place])))
-    return pools.withColumn("signature", F.explode(F.concat(F.transform(champions, lambda one: F.array(one)), combined)))
+    alone = F.transform(champions, lambda champion: F.array(champion))
+    return pools.withColumn("signature", F.explode(F.concat(alone, combined)))
 
 
 def _sum_over(values: Column, term) -> Column:
@@ -93,7 +94,9 @@ def recommend_champions(games: DataFrame, cutoff: datetime.date, suggestions: in
     )
     picks = pools.withColumn("voter", F.explode("played"))
     together = materialize(
-        picks.withColumn("championid", F.explode("played")).groupBy("voter", "championid").agg(F.count("*").alias("shared"))
+        picks.withColumn("championid", F.explode("played"))
+        .groupBy("voter", "championid")
+        .agg(F.count("*").alias("shared"))
     )
     popularity = together.where("voter = championid").select("championid", F.col("shared").alias("players"))
     vote = F.col("shared") / F.col("voter_players") / F.col("players") ** POPULARITY_DISCOUNT
@@ -103,7 +106,7 @@ def recommend_champions(games: DataFrame, cutoff: datetime.date, suggestions: in
         .join(popularity, "championid")
         .select("voter", "championid", vote.alias("vote"), "players")
     )
-    related = _top(affinities, "voter", [F.desc("vote"), F.col("championid")], RELATED_CHAMPIONS)
+    related = materialize(_top(affinities, "voter", [F.desc("vote"), F.col("championid")], RELATED_CHAMPIONS))
 
     by_popularity = popularity.agg(F.sort_array(F.collect_list(F.struct("players", "championid")), asc=False)).scalar()
     standing = pools.withColumn("popular", F.slice(by_popularity, 1, F.size("played") + suggestions)).select(
@@ -118,4 +121,5 @@ def recommend_champions(games: DataFrame, cutoff: datetime.date, suggestions: in
         .agg(F.sum("vote").alias("votes"))
     )
     best_first = [F.desc("votes"), F.desc("players"), F.col("championid")]
-    return _top(scores, "puuid", best_first, suggestions, "suggestion_rank").select("puuid", "suggestion_rank", "championid")
+    ranked = _top(scores, "puuid", best_first, suggestions)
+    return ranked.select("puuid", F.col("place").alias("suggestion_rank"), "championid")

@@ -52,7 +52,8 @@ def infer_roles(games: DataFrame, cutoff: datetime.date, model_path: str) -> Dat
     )
     classifier.fit(examples.where("is_lesson"), model_path, len(ROLES), PERFORMANCE_NUMBERS, PERFORMANCE_PENALTY)
     predicted = F.get(roles, F.col("prediction").cast("int")).alias("predicted_role")
-    return classifier.score(examples.where("NOT is_lesson"), model_path).select("participantid", "participant_role", predicted)
+    scored = classifier.score(examples.where("NOT is_lesson"), model_path)
+    return scored.select("participantid", "participant_role", predicted)
 
 
 def _drafts(participants: DataFrame, matches: DataFrame) -> DataFrame:
@@ -66,7 +67,8 @@ def _drafts(participants: DataFrame, matches: DataFrame) -> DataFrame:
             F.min_by(won(), "participantid").alias("first_side_won"),
             F.collect_set(F.struct("championid", "participant_role", won().alias("win"))).alias("picks"),
         )
-        .where((F.col("rows") == 2 * SIDE_SIZE) & (F.col("champions") == F.col("rows")) & (F.col("winners") == SIDE_SIZE))
+        .where((F.col("rows") == 2 * SIDE_SIZE) & (F.col("winners") == SIDE_SIZE))
+        .where(F.col("champions") == F.col("rows"))
         .join(matches, "matchid")
         .select("matchid", "match_time", "first_side_won", "picks")
     )

@@ -50,7 +50,7 @@ def player_ratings(games: DataFrame) -> DataFrame:
         dated(games).select("puuid", "matchid", won().alias("win"), "month").hint("rebalance", "month"), ["month"]
     )
     months = results.agg(F.sort_array(F.collect_set("month"))).first()[0]
-    ratings = results.limit(0).select("puuid", F.lit(0).cast("bigint").alias("games"), F.lit(START_RATING).alias("rating"))
+    ratings = results.limit(0).selectExpr("puuid", "CAST(0 AS bigint) AS games", "CAST(0 AS double) AS rating")
     for month in months:
         ratings = materialize(_after_month(ratings, results.where(F.col("month") == F.lit(month))))
     return ratings

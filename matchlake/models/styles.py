@@ -33,7 +33,9 @@ def player_styles(games: DataFrame, styles: int = STYLES) -> DataFrame:
     ).first()
     if count == 0:
         return profiles.withColumn("style", F.lit(0))
-    standardized = [(F.col(name) - mean) / (deviation or 1.0) for name, mean, deviation in zip(PROFILE, means, deviations)]
+    standardized = [
+        (F.col(name) - mean) / (deviation or 1.0) for name, mean, deviation in zip(PROFILE, means, deviations)
+    ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
     attempts = [KMeans(k=styles, seed=seed, predictionCol="style", maxIter=30, tol=0.01) for seed in SEEDS]
     models = run_together(games.sparkSession, [lambda attempt=attempt: attempt.fit(points) for attempt in attempts])

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from matchlake.functions import requests
 from matchlake.functions.times import floor_div
-from matchlake.operators.joins import flag_present
+from matchlake.operators.joins import flag_present, restrict
 from matchlake.operators.merge import last_per, union_all
 from matchlake.operators.ordered import Ordering, count_before
 from matchlake.sources.catalogs import current_version
 from matchlake.sources.documents import account_documents, listing_documents, match_documents
+from matchlake.sources.scratch import materialize
 
 STALE_AFTER_DAYS = 10
 PLAYERS_PER_RUN = 50
@@ -61,12 +62,17 @@ def resolve_accounts(roster: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def of_players(rows: DataFrame, players: DataFrame) -> DataFrame:
-    return rows.join(players.select("puuid"), "puuid", "left_semi")
+    return restrict(rows, players, ["puuid"])
 
 
-def requested_under(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The match documents that were fetched for one of the ``matchid`` values of ``wanted``."""
-    return documents.join(wanted.select(F.col("matchid").alias("requested")), "requested", "left_semi")
+def requested_under(responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The responses to requests for one of the ``matchid`` values of ``wanted``."""
+    return restrict(responses, wanted.select("matchid").distinct(), ["matchid"])
+
+
+def landed_matches(responses: DataFrame) -> DataFrame:
+    """The distinct match ids that were requested and answered with a valid document."""
+    return match_documents(responses).select(F.col("requested").alias("matchid")).distinct()
 
 
 def known_matches(participants: DataFrame, players: DataFrame) -> DataFrame:
@@ -86,7 +92,7 @@ def listed_matches(listings: DataFrame) -> DataFrame:
 
 def unseen(listed: DataFrame, participants: DataFrame) -> DataFrame:
     """The listed matches in which the listing's own player has no stored row."""
-    return listed.join(participants.select("puuid", "matchid"), ["puuid", "matchid"], "left_anti")
+    return listed.join(participants.select("puuid", "matchid").distinct(), ["puuid", "matchid"], "left_anti")
 
 
 def unseen_matches(listings: DataFrame, participants: DataFrame, matches: DataFrame) -> DataFrame:
@@ -97,11 +103,11 @@ def unseen_matches(listings: DataFrame, participants: DataFrame, matches: DataFr
 
 
 def recent_page(
-    players: DataFrame, listings: DataFrame, participants: DataFrame, size: int = RECENT_PAGE_SIZE
+    players: DataFrame, responses: DataFrame, participants: DataFrame, size: int = RECENT_PAGE_SIZE
 ) -> DataFrame:
     """The unseen matches among each player's ``size`` newest. Older ones never move up to replace known ones."""
-    first_pages = last_per(of_players(listings.where("page_start = 0"), players), ["puuid"], ["seq"])
-    newest = listed_matches(first_pages).where(F.col("pos") < size)
+    first_pages = listing_documents(of_players(responses.where("page_start = 0"), players))
+    newest = listed_matches(last_per(first_pages, ["puuid"], ["seq"])).where(F.col("pos") < size)
     pairs = newest.groupBy("puuid", "matchid").agg(F.min("pos").cast("int").alias("pos"))
     return unseen(pairs, known_matches(participants, players))
 
@@ -110,14 +116,13 @@ def recent_fetch_plan(
     players: DataFrame, responses: DataFrame, participants: DataFrame, today: datetime.date
 ) -> DataFrame:
     """One fetch per match that stale players miss: how many want it, how recent it is, and whether it has landed."""
-    missing = recent_page(stale_players(players, today), listing_documents(responses), participants)
+    missing = recent_page(stale_players(players, today), responses, participants)
     plan = missing.groupBy("matchid").agg(F.count("*").alias("wanted_by"), F.min("pos").alias("best_pos"))
-    landed = match_documents(responses).select(F.col("requested").alias("matchid"))
-    return flag_present(plan, landed, ["matchid"], "landed")
+    return flag_present(plan, landed_matches(responses), ["matchid"], "landed")
 
 
 def backfill_pages(
-    players: DataFrame, listings: DataFrame, participants: DataFrame, size: int = HISTORY_PAGE_SIZE
+    players: DataFrame, responses: DataFrame, participants: DataFrame, size: int = HISTORY_PAGE_SIZE
 ) -> DataFrame:
     """The unseen matches on the players' history pages, each with the first ``page`` that lists it.
 
@@ -125,16 +130,16 @@ def backfill_pages(
     that page are ``selected``; the others are the gaps that the early stop leaves.
     """
     start = F.col("page_start")
-    history = listings.where((F.col("page_size") == size) & (start >= 0) & (start % size == 0))
-    pages = last_per(of_players(history, players), ["puuid", "page_start"], ["seq"])
-    fresh_pages = (
+    history = responses.where((F.col("page_size") == size) & (start >= 0) & (start % size == 0))
+    pages = last_per(listing_documents(of_players(history, players)), ["puuid", "page_start"], ["seq"])
+    fresh_pages = materialize(
         unseen(listed_matches(pages), known_matches(participants, players))
         .groupBy("puuid", floor_div(start, size).cast("int").alias("page"))
         .agg(F.collect_set("matchid").alias("matchids"))
     )
-    # Pages 0 to n are all fresh exactly if page n is the player's (n + 1)th fresh one.
-    page_numbers = Window.partitionBy("puuid").orderBy("page")
-    verdicts = fresh_pages.select("puuid", "page", (F.row_number().over(page_numbers) == F.col("page") + 1).alias("reached"))
+    # Pages 0 to n are all fresh exactly if n fresh pages come before page n. The window sees only page numbers.
+    fresh_before = F.row_number().over(Window.partitionBy("puuid").orderBy("page")) - 1
+    verdicts = fresh_pages.select("puuid", "page", (fresh_before == F.col("page")).alias("reached"))
     return (
         fresh_pages.join(verdicts, ["puuid", "page"])
         .select("puuid", "page", "reached", F.explode("matchids").alias("matchid"))
@@ -165,8 +170,7 @@ def pending_requests(
     listed_players = listings.where("page_start = 0").select("puuid").distinct()
     unlisted = stale_players(players, today).join(listed_players, "puuid", "left_anti")
     wanted = unseen(listed_matches(listings).select("puuid", "matchid").distinct(), participants)
-    landed = match_documents(responses).select(F.col("requested").alias("matchid")).distinct()
-    unfetched = wanted.select("matchid").distinct().join(landed, "matchid", "left_anti")
+    unfetched = wanted.select("matchid").distinct().join(landed_matches(responses), "matchid", "left_anti")
     return union_all(
         [
             paths(version, "champions", requests.CHAMPIONS_PATH, "catalog_version"),

@@ -16,7 +16,7 @@ from matchlake.sources.scratch import materialize
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each player reachable from ``sources``, the fewest ``hops`` and the ``nearest`` source (the smallest on ties).
+    """Each player reachable from ``sources``, with the fewest ``hops`` and the smallest ``nearest`` source.
 
     This is one breadth-first search from all sources. Players drop out of the memberships once they
     have passed their source on, so each step is cheaper than the last.
@@ -73,11 +73,15 @@ def personalized_pagerank(memberships: DataFrame, sources: DataFrame, steps: int
         .join(sources.select("puuid", F.lit(True).alias("is_source")), "puuid", "left")
         .withColumn("player", F.monotonically_increasing_id())
     )
-    matches = memberships.groupBy("matchid").agg(F.count("*").alias("player_count"))
+    matches = materialize(
+        memberships.groupBy("matchid")
+        .agg(F.count("*").alias("player_count"))
+        .withColumn("match", F.monotonically_increasing_id())
+    )
     links = materialize(
         memberships.join(players, "puuid")
-        .transform(attach, matches, ["matchid"], "inner")
-        .select("player", "matchid", "match_count", "player_count")
+        .join(matches, "matchid")
+        .select("player", "match", "match_count", "player_count")
     )
     restarts = players.where("is_source")
     base = restarts.select("player", F.lit(1 / max(restarts.count(), 1)).alias("score"))
@@ -85,12 +89,12 @@ def personalized_pagerank(memberships: DataFrame, sources: DataFrame, steps: int
     scores, score = base, F.col("score")
     for _ in range(steps):
         sent = attach(links.drop("player_count"), scores, ["player"], "inner")
-        pots = sent.groupBy("matchid").agg(F.sum(score / F.col("match_count")).alias("score"))
-        received = attach(links.drop("match_count"), pots, ["matchid"], "inner")
+        pots = sent.groupBy("match").agg(F.sum(score / F.col("match_count")).alias("score"))
+        received = attach(links.drop("match_count"), pots, ["match"], "inner")
         scores = (
             received.select("player", (damping * score / F.col("player_count")).alias("score"))
             .unionByName(base.withColumn("score", (1 - damping) * score))
             .groupBy("player")
             .agg(F.sum(score).alias("score"))
         )
-    return players.join(scores, "player", "left").select("puuid", "match_count", F.coalesce(score, F.lit(0.0)).alias("score"))
+    return players.join(scores, "player", "left").select("puuid", "match_count", score).fillna({"score": 0.0})

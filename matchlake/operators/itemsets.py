@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.merge import union_all
+from matchlake.session import spread
 from matchlake.sources.scratch import materialize
 
 
@@ -28,10 +29,11 @@ def frequent_sets(baskets: DataFrame, one_in: int, max_size: int) -> DataFrame:
     counted only where its prefix is frequent, and tasks add up their counts before the shuffle, so
     what is shuffled depends on the number of frequent sets and not on the number of baskets.
     """
-    distinct = materialize(baskets.groupBy(F.sort_array(baskets.columns[0]).alias("rest")).agg(F.count("*").alias("copies")))
+    contents = F.sort_array(baskets.columns[0]).alias("rest")
+    distinct = materialize(baskets.groupBy(contents).agg(F.count("*").alias("copies")))
     basket_count = distinct.agg(F.sum("copies")).first()[0] or 0
 
-    prefixes = distinct.withColumn("members", F.slice("rest", 1, 0))
+    prefixes = spread(distinct, "rest").withColumn("members", F.slice("rest", 1, 0))
     levels = []
     while len(levels) < max_size and not (levels and levels[-1].isEmpty()):
         candidates = _extend(prefixes)

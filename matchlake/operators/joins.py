@@ -15,15 +15,21 @@ from matchlake.functions.logic import all_of
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a frame with one row per key, such as their own group totals. Null equals null.
 
-    Adaptive execution splits a hot partition only when both sides come straight from a shuffle made
-    for the join. An aggregate is already partitioned by its key and would get none. Null-safe
-    equality joins on other expressions than the bare keys, which gives it one.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle made for
+    the join, and no later step relies on the join's partitioning. An aggregation by the same key,
+    before or after, would prevent that. Null-safe equality partitions by other expressions than the
+    bare keys, so this join never shares its shuffles with one.
     """
     renamed = {key: f"attached_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def restrict(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose non-null key occurs in ``others``. A key may be hot in ``rows``, but not in ``others``."""
+    return attach(rows.dropna(subset=list(keys)), others.select(*keys).dropna(), keys, "left_semi")
+
+
 def flag_present(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the column ``flag``: whether ``others`` has the row's key. A null key is never present."""
     present = others.select(*keys).dropna().distinct().withColumn(flag, F.lit(True))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.logic import any_of
-from matchlake.operators.joins import flag_present
+from matchlake.operators.joins import attach, flag_present, restrict
 from matchlake.schemas import Table
 
 
@@ -38,12 +38,12 @@ def stored_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     Joining a batch straight to the stored table would always shuffle the table. Narrowed like this,
     the table is only scanned whenever Spark finds the batch small enough to broadcast.
     """
-    return stored.select(*keys).distinct().join(batch.select(*keys), list(keys), "left_semi")
+    return restrict(stored.select(*keys), batch.select(*keys).distinct(), keys).distinct()
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key is not stored, repeats included. The batch is read twice."""
-    return batch.join(stored_keys(batch, stored, keys), list(keys), "left_anti")
+    return attach(batch, stored_keys(batch, stored, keys), keys, "left_anti")
 
 
 def insert_missing(stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:

@@ -43,13 +43,21 @@ def _crowded_side_meetings(members: DataFrame, met_elsewhere: DataFrame, min_sid
     largest_first = Window.partitionBy("puuid").orderBy(F.desc("size"), *SIDE)
     largest = members.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") < min_sides)
     prefixes = members.join(largest, [*SIDE, "puuid"], "left_anti")
-    only_in_crowds = as_player(prefixes, "puuid_a").join(as_player(prefixes, "puuid_b"), SIDE).where("puuid_a < puuid_b")
+    first, second = (as_player(prefixes, player) for player in PAIR)
+    only_in_crowds = first.join(second, SIDE).where("puuid_a < puuid_b")
     candidates = met_elsewhere.select(*PAIR).unionByName(only_in_crowds.select(*PAIR)).distinct()
-    return (
-        candidates.join(as_player(members, "puuid_a"), "puuid_a")
-        .join(as_player(members, "puuid_b"), [*SIDE, "puuid_b"])
-        .select(*PAIR, "win")
+
+    # Each candidate is checked by going through the sides of whichever player has fewer.
+    counts = members.groupBy("puuid").agg(F.count("*"))
+    for player in PAIR:
+        candidates = attach(candidates, counts.toDF(player, f"{player}_sides"), [player], "inner")
+    probes = candidates.selectExpr(
+        *PAIR,
+        "IF(puuid_a_sides <= puuid_b_sides, puuid_a, puuid_b) AS rarer",
+        "IF(puuid_a_sides <= puuid_b_sides, puuid_b, puuid_a) AS other",
     )
+    shared = probes.join(as_player(members, "rarer"), "rarer").join(as_player(members, "other"), [*SIDE, "other"])
+    return shared.select(*PAIR, "win")
 
 
 def shared_sides(participants: DataFrame, min_sides: int, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
@@ -63,7 +71,7 @@ def shared_sides(participants: DataFrame, min_sides: int, crowded_above: int = C
     if crowded.isEmpty():
         meetings = _small_side_meetings(members)
     else:
-        meetings = materialize(_small_side_meetings(members.join(crowded, SIDE, "left_anti")))
+        meetings = materialize(_small_side_meetings(attach(members, crowded, SIDE, "left_anti")))
         in_crowds = materialize(attach(members, crowded, SIDE, "inner").distinct())
         meetings = meetings.unionByName(_crowded_side_meetings(in_crowds, meetings, min_sides))
     return _tally(meetings).where(F.col("sides") >= min_sides)

@@ -12,8 +12,7 @@ from matchlake.operators import frontier
 from matchlake.operators.merge import update_listed
 from matchlake.plans.matches import match_changes
 from matchlake.schemas import PARTICIPANTS, PLAYERS, REFRESH_LOG
-from matchlake.session import run_together
-from matchlake.sources.documents import account_documents, judge_match_responses, listing_documents
+from matchlake.sources.documents import account_documents, judge_match_responses
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import Tables
 from matchlake.sources.warehouse import Changes, Warehouse
@@ -29,6 +28,11 @@ def mark_tracked(players: DataFrame, tracked: DataFrame) -> DataFrame:
     return update_listed(players, tracked, "puuid", track_history=True)
 
 
+def _load_requested(tables: Tables, responses: DataFrame, wanted: DataFrame) -> Changes:
+    """Load the wanted matches as one batch. No other response is parsed."""
+    return match_changes(tables, judge_match_responses(frontier.requested_under(responses, wanted)))
+
+
 def backfill_changes(
     tables: Tables, responses: DataFrame, roster: DataFrame, today: datetime.date, stop_early: bool = True
 ) -> Changes:
@@ -39,9 +43,9 @@ def backfill_changes(
     Entries that resolve to nobody are listed in the table ``unresolved_roster``.
     """
     accounts = materialize(frontier.resolve_accounts(roster, account_documents(responses)))
-    pages = frontier.backfill_pages(accounts, listing_documents(responses), tables[PARTICIPANTS])
+    pages = frontier.backfill_pages(accounts, responses, tables[PARTICIPANTS])
     wanted = materialize((pages.where("selected") if stop_early else pages).select("matchid").distinct())
-    changes = match_changes(tables, frontier.requested_under(judge_match_responses(responses), wanted))
+    changes = _load_requested(tables, responses, wanted)
 
     already_stored = frontier.of_players(tables[PLAYERS], accounts)
     players = mark_tracked(stamp_processed(changes.replace[PLAYERS], already_stored, today), accounts)
@@ -57,12 +61,27 @@ def backfill_roster(
     warehouse.publish("backfill_roster", backfill_changes(warehouse, responses, roster, today, stop_early))
 
 
-def _crawl(
-    warehouse: Warehouse, listings: DataFrame, judged: DataFrame, today: datetime.date, budget: int | None
+def _wave_changes(tables: Tables, responses: DataFrame, picked: DataFrame, today: datetime.date, wave: int) -> Changes:
+    """The changes that load the picked players' recent matches, date them today and log them."""
+    wanted = materialize(frontier.recent_page(picked, responses, tables[PARTICIPANTS]))
+    changes = _load_requested(tables, responses, wanted)
+    changes.replace[PLAYERS] = stamp_processed(changes.replace[PLAYERS], picked, today)
+    changes.append[REFRESH_LOG] = (
+        picked.join(wanted.groupBy("puuid").agg(F.count("*").alias("unseen")), "puuid", "left")
+        .fillna({"unseen": 0})
+        .withColumns({"run_day": F.lit(today), "wave": F.lit(wave)})
+    )
+    return changes
+
+
+def refresh_stale_players(
+    warehouse: Warehouse, responses: DataFrame, today: datetime.date, budget: int | None = frontier.PLAYERS_PER_RUN
 ) -> DataFrame:
-    """Refresh stale players in waves until the day's budget is spent or none is left; return the day's log.
+    """Load the recent matches of up to ``budget`` stale players a day; return the day's part of the refresh log.
 
-    Each wave is published with its part of the log, so a stopped crawl goes on where it was.
+    Co-players found on the way are stored undated, which puts them at the head of the queue. So the
+    job goes on in waves until the budget is spent or nobody is stale. Each wave is published with
+    its log rows, which is how a stopped job knows what is left of the budget.
     """
 
     def todays_log() -> DataFrame:
@@ -70,45 +89,19 @@ def _crawl(
 
     spent, wave = todays_log().agg(F.count("*"), F.coalesce(F.max("wave"), F.lit(0))).first()
     while budget is None or spent < budget:
-        players = warehouse[PLAYERS]
         if budget is None:
-            picked = frontier.stale_players(players, today)
+            picked = frontier.stale_players(warehouse[PLAYERS], today)
         else:
-            picked = materialize(frontier.next_players(players, today, budget - spent))
+            picked = frontier.next_players(warehouse[PLAYERS], today, budget - spent)
+        picked = materialize(picked.select("puuid"))
         count = picked.count()
         if count == 0:
             break
         spent, wave = spent + count, wave + 1
-
-        wanted = materialize(frontier.recent_page(picked, listings, warehouse[PARTICIPANTS]))
-        changes = match_changes(warehouse, frontier.requested_under(judged, wanted))
-        unseen_counts = wanted.groupBy("puuid").agg(F.count("*").alias("unseen"))
-        changes.replace[PLAYERS] = stamp_processed(changes.replace[PLAYERS], picked, today)
-        changes.append[REFRESH_LOG] = (
-            picked.join(unseen_counts, "puuid", "left")
-            .fillna({"unseen": 0})
-            .withColumns({"run_day": F.lit(today), "wave": F.lit(wave)})
-        )
-        warehouse.publish(f"refresh-{today}-wave-{wave}", changes)
+        warehouse.publish(f"refresh-{today}-wave-{wave}", _wave_changes(warehouse, responses, picked, today, wave))
     return todays_log()
 
 
-def refresh_stale_players(
-    warehouse: Warehouse, responses: DataFrame, today: datetime.date, budget: int = frontier.PLAYERS_PER_RUN
-) -> DataFrame:
-    """Load the recent matches of up to ``budget`` stale players a day, and date those players today.
-
-    Co-players found on the way are stored undated, which puts them at the head of the queue. Only
-    the responses that the picked players need are parsed.
-    """
-    return _crawl(warehouse, listing_documents(responses), judge_match_responses(responses), today, budget)
-
-
 def expand_frontier(warehouse: Warehouse, responses: DataFrame, today: datetime.date) -> DataFrame:
-    """Refresh all stale players, then those found in their matches, and so on until none is stale.
-
-    The waves end up needing most of the log, so it is parsed once beforehand.
-    """
-    parsed = [listing_documents(responses).where("page_start = 0"), judge_match_responses(responses)]
-    listings, judged = run_together(warehouse.spark, [lambda rows=rows: materialize(rows) for rows in parsed])
-    return _crawl(warehouse, listings, judged, today, budget=None)
+    """Crawl without a budget: all stale players, then those found in their matches, until none is left."""
+    return refresh_stale_players(warehouse, responses, today, budget=None)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.ids import queue_number
 from matchlake.functions.logic import first_label
-from matchlake.operators.joins import flag_present
+from matchlake.operators.joins import flag_present, restrict
 from matchlake.operators.merge import union_all
 from matchlake.plans.catalogs import refresh_catalogs
 from matchlake.plans.matches import ingest_matches, match_changes
@@ -55,7 +55,7 @@ def incomplete_matches(tables: Tables) -> DataFrame:
 def repair_partial_loads(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Complete the incomplete matches from their latest valid documents; report what each one gained."""
     incomplete = materialize(incomplete_matches(warehouse))
-    documents = materialize(judge_match_responses(responses).join(incomplete, "matchid", "left_semi"))
+    documents = materialize(restrict(judge_match_responses(responses), incomplete, ["matchid"]))
     changes = match_changes(warehouse, documents)
     warehouse.publish("repair_partial_loads", changes)
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from matchlake.operators import flatten
 from matchlake.operators.constraints import accepted, check_not_among, check_parent, check_widths, rejected
-from matchlake.operators.joins import attach
-from matchlake.operators.merge import first_per, last_per, new_rows, upsert
+from matchlake.operators.joins import attach, flag_present, restrict
+from matchlake.operators.merge import first_per, last_per, new_rows, stored_keys, upsert
 from matchlake.plans.quarantine import quarantine, rejected_documents
 from matchlake.schemas import CHAMPIONS, ITEMS, MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, PLAYERS, Table
 from matchlake.sources.documents import ACCEPTED, EMPTY, accepted_only, judge_match_responses
@@ -29,21 +29,28 @@ def one_per_match(judged: DataFrame, choose=last_per) -> DataFrame:
     return choose(apart, ["matchid", "own_group"], ["seq"]).drop("own_group")
 
 
-def _staged(rows: DataFrame, table: Table, scope: Sequence[str]) -> DataFrame:
-    """The last incoming row of each key within its scope, checked for widths."""
-    return check_widths(last_per(rows, [*scope, *table.key], flatten.ARRIVAL_ORDER), table)
+def in_free_slots(items: DataFrame, stored_items: DataFrame, holders: DataFrame) -> DataFrame:
+    """The item rows whose slot is not stored yet. ``holders`` has their participants and is much the smaller frame."""
+    filled = restrict(stored_items, holders, ["participantid"])
+    return items.join(filled.select(*PARTICIPANT_ITEMS.key).distinct(), list(PARTICIPANT_ITEMS.key), "left_anti")
 
 
-def _absent(checked: DataFrame, stored: DataFrame, table: Table, scope: Sequence[str]) -> DataFrame:
+def _staged(rows: DataFrame, table: Table, stored: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The last incoming row of each key within its scope, checked for widths, and whether the key ``is_stored``."""
+    last = last_per(rows, [*scope, *table.key], flatten.ARRIVAL_ORDER)
+    return flag_present(check_widths(last, table), stored_keys(rows, stored, table.key), table.key, "is_stored")
+
+
+def _absent(checked: DataFrame, table: Table, scope: Sequence[str]) -> DataFrame:
     """The staged keys that children cannot refer to: rejected, not stored, and not accepted earlier.
 
     A document stages the parents of all its rows, so these few keys are the only ones missing.
     """
-    refused = checked.where("reason IS NOT NULL")
+    refused = checked.where("reason IS NOT NULL AND NOT is_stored")
     if scope:
         first_accepted = accepted(checked).groupBy(*table.key).agg(F.min("seq").alias("since"))
-        refused = attach(refused, first_accepted, table.key).where("since IS NULL OR since > seq")
-    return new_rows(refused.select(*scope, *table.key), stored, table.key)
+        refused = materialize(attach(refused, first_accepted, table.key).where("since IS NULL OR since > seq"))
+    return refused.select(*scope, *table.key)
 
 
 def match_changes(tables: Tables, judged: DataFrame, one_by_one: bool = False) -> Changes:
@@ -56,19 +63,20 @@ def match_changes(tables: Tables, judged: DataFrame, one_by_one: bool = False) -
     """
     batch = materialize(one_per_match(judged))
     documents, scope = accepted_only(batch), ["seq"] if one_by_one else []
-    stored = {table: tables[table] for table in (PLAYERS, MATCHES, PARTICIPANTS, PARTICIPANT_ITEMS)}
+    stored_players, stored_matches = tables[PLAYERS], tables[MATCHES]
 
-    players = materialize(_staged(flatten.player_rows(documents), PLAYERS, scope))
+    players = materialize(_staged(flatten.player_rows(documents), PLAYERS, stored_players, scope))
     matches = check_widths(flatten.match_rows(documents), MATCHES)
+    absent_matches = new_rows(matches.where("reason IS NOT NULL").select("matchid"), stored_matches, MATCHES.key)
     participants = materialize(
-        _staged(flatten.participant_rows(documents), PARTICIPANTS, scope)
-        .transform(check_not_among, "puuid", _absent(players, stored[PLAYERS], PLAYERS, scope))
-        .transform(check_not_among, "matchid", _absent(matches, stored[MATCHES], MATCHES, []))
+        _staged(flatten.participant_rows(documents), PARTICIPANTS, tables[PARTICIPANTS], scope)
+        .transform(check_not_among, "puuid", _absent(players, PLAYERS, scope))
+        .transform(check_not_among, "matchid", absent_matches)
         .transform(check_parent, "championid", tables[CHAMPIONS])
     )
     items = (
         check_widths(flatten.item_rows(documents), PARTICIPANT_ITEMS)
-        .transform(check_not_among, "participantid", _absent(participants, stored[PARTICIPANTS], PARTICIPANTS, scope))
+        .transform(check_not_among, "participantid", _absent(participants, PARTICIPANTS, scope))
         .transform(check_parent, "itemid", tables[ITEMS])
     )
     checked = {PLAYERS: players, MATCHES: matches, PARTICIPANTS: participants, PARTICIPANT_ITEMS: items}
@@ -76,14 +84,16 @@ def match_changes(tables: Tables, judged: DataFrame, one_by_one: bool = False) -
     incoming = {table: accepted(rows) for table, rows in checked.items()}
     if one_by_one:
         incoming = _settle_across_documents(incoming)
-    filled_slots = stored[PARTICIPANT_ITEMS].join(participants.select("participantid"), "participantid", "left_semi")
     malformed = rejected_documents(batch.where(F.col("verdict") != EMPTY))
     rejects = [rejected(rows, table) for table, rows in checked.items()]
     return Changes(
-        replace={table: upsert(stored[table], incoming[table], table) for table in (PLAYERS, MATCHES)},
+        replace={
+            PLAYERS: upsert(stored_players, incoming[PLAYERS], PLAYERS),
+            MATCHES: upsert(stored_matches, incoming[MATCHES], MATCHES),
+        },
         append={
-            PARTICIPANTS: new_rows(incoming[PARTICIPANTS], stored[PARTICIPANTS], PARTICIPANTS.key),
-            PARTICIPANT_ITEMS: incoming[PARTICIPANT_ITEMS].join(filled_slots, [*PARTICIPANT_ITEMS.key], "left_anti"),
+            PARTICIPANTS: incoming[PARTICIPANTS].where("NOT is_stored"),
+            PARTICIPANT_ITEMS: in_free_slots(incoming[PARTICIPANT_ITEMS], tables[PARTICIPANT_ITEMS], participants),
             **quarantine(tables, [malformed], rejects),
         },
     )

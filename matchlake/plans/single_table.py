@@ -1,10 +1,13 @@
 """Bringing one table up to date from valid match documents, without the checks of a full load."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators import flatten
 from matchlake.operators.merge import last_per, new_rows, upsert
+from matchlake.plans.matches import in_free_slots
 from matchlake.schemas import MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, PLAYERS, Table
 from matchlake.sources.scratch import materialize
 from matchlake.sources.warehouse import Changes, Warehouse
@@ -16,12 +19,17 @@ def _upsert(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
     return merged
 
 
-def _append(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
-    added = new_rows(materialize(batch), warehouse[table], table.key)
+def _append(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    added = materialize(rows)
     warehouse.publish(f"append_{table.name}", Changes(append={table: added}))
     return added
 
 
+def _append_participants(warehouse: Warehouse, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    batch = materialize(last_per(rows, PARTICIPANTS.key, precedence))
+    return _append(warehouse, PARTICIPANTS, new_rows(batch, warehouse[PARTICIPANTS], PARTICIPANTS.key))
+
+
 def upsert_players(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Merge each player's last name to arrive; progress state is untouched. Returns the table with actions."""
     return _upsert(warehouse, PLAYERS, last_per(flatten.player_rows(documents), PLAYERS.key, flatten.ARRIVAL_ORDER))
@@ -34,8 +42,7 @@ def upsert_matches(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
 
 def append_participants(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Append the last row of each participant who is not stored yet. Returns the appended rows."""
-    rows = flatten.participant_rows(documents)
-    return _append(warehouse, PARTICIPANTS, last_per(rows, PARTICIPANTS.key, flatten.ARRIVAL_ORDER))
+    return _append_participants(warehouse, flatten.participant_rows(documents), flatten.ARRIVAL_ORDER)
 
 
 def append_participants_daily(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
@@ -45,11 +52,11 @@ def append_participants_daily(warehouse: Warehouse, documents: DataFrame) -> Dat
     """
     dated = documents.withColumn("batch_day", F.col("received_at").cast("date"))
     rows = flatten.participant_rows(dated, "batch_day").withColumn("earliness", -F.unix_date("batch_day"))
-    winners = last_per(rows, PARTICIPANTS.key, ["earliness", *flatten.ARRIVAL_ORDER]).drop("earliness")
-    return _append(warehouse, PARTICIPANTS, winners)
+    return _append_participants(warehouse, rows, ["earliness", *flatten.ARRIVAL_ORDER]).drop("earliness")
 
 
 def append_participant_items(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Append the items of each match's latest document whose slot is not stored yet. Returns the appended rows."""
-    rows = flatten.item_rows(flatten.latest_documents(documents)).select(*PARTICIPANT_ITEMS.columns)
-    return _append(warehouse, PARTICIPANT_ITEMS, rows).select(*PARTICIPANT_ITEMS.columns)
+    latest = materialize(flatten.latest_documents(documents))
+    rows = in_free_slots(flatten.item_rows(latest), warehouse[PARTICIPANT_ITEMS], flatten.entries(latest))
+    return _append(warehouse, PARTICIPANT_ITEMS, rows.select(*PARTICIPANT_ITEMS.columns))

@@ -25,7 +25,8 @@ def check_match_documents(spark: SparkSession, data_dir: str, output_dir: str |
     """Give every fetched match document a verdict, and quarantine those that are not accepted."""
     inputs, warehouse = open_job(spark, data_dir, output_dir)
     entries = F.array_size("participants").alias("entries")
-    verdicts = materialize(judge_match_responses(inputs.responses()).select("seq", "verdict", "matchid", entries, "body"))
+    judged = judge_match_responses(inputs.responses())
+    verdicts = materialize(judged.select("seq", "verdict", "matchid", entries, "body"))
     warehouse.publish("check_match_documents", Changes(append=quarantine(warehouse, [rejected_documents(verdicts)])))
     return verdicts.drop("body")
 

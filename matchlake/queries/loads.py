@@ -60,6 +60,7 @@ def ingest_matches(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load all landed matches; list every participant afterwards with their player, match and number of items."""
     inputs, warehouse = open_job(spark, data_dir, output_dir)
     changes = matches.ingest_matches(warehouse, inputs.responses())
+    added = changes.append[PARTICIPANTS].select("participantid", F.lit(True).alias("is_new"))
     item_counts = warehouse[PARTICIPANT_ITEMS].groupBy("participantid").agg(F.count("*").alias("item_rows"))
     return (
         warehouse[PARTICIPANTS]
@@ -67,7 +68,7 @@ def ingest_matches(spark: SparkSession, data_dir: str, output_dir: str | None =
         .join(warehouse[PLAYERS], "puuid", "left")
         .join(warehouse[MATCHES], "matchid", "left")
         .join(item_counts, "participantid", "left")
-        .join(changes.append[PARTICIPANTS].select("participantid", F.lit(True).alias("is_new")), "participantid", "left")
+        .join(added, "participantid", "left")
         .fillna({"item_rows": 0, "is_new": False})
         .select(
             *("participantid", "puuid", "gamename", "tagline", *MATCHES.columns),
@@ -103,7 +104,8 @@ def expand_frontier(
     inputs, warehouse = open_job(spark, data_dir, output_dir)
     picks = crawl.expand_frontier(warehouse, inputs.responses(), today)
     games = warehouse[PARTICIPANTS].groupBy("puuid").agg(F.count("*").alias("games"))
-    return picks.join(games, "puuid", "left").fillna({"games": 0}).selectExpr("puuid", "wave AS round_no", "unseen", "games")
+    counted = picks.join(games, "puuid", "left").fillna({"games": 0})
+    return counted.selectExpr("puuid", "wave AS round_no", "unseen", "games")
 
 
 def rebuild_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,12 +9,13 @@ from matchlake.operators.joins import flag_present
 from matchlake.queries.support import AS_OF, open_job
 from matchlake.schemas import API_RESPONSES, CATALOG_RESPONSES, MATCHES, PARTICIPANTS, PLAYERS, ROSTER
 from matchlake.sources.documents import account_documents, listing_documents
+from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import TableFolder
 from matchlake.sources.warehouse import Changes
 
 
 def _roster_accounts(inputs: TableFolder) -> DataFrame:
-    return frontier.resolve_accounts(inputs[ROSTER], account_documents(inputs[API_RESPONSES]))
+    return materialize(frontier.resolve_accounts(inputs[ROSTER], account_documents(inputs[API_RESPONSES])))
 
 
 def resolve_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def recent_page(spark: SparkSession, data_dir: str, today: datetime.date = AS_OF
     """List the unseen matches among the 20 newest of every stale player."""
     inputs = TableFolder(spark, data_dir)
     stale = frontier.stale_players(inputs[PLAYERS], today)
-    return frontier.recent_page(stale, listing_documents(inputs[API_RESPONSES]), inputs[PARTICIPANTS])
+    return frontier.recent_page(stale, inputs[API_RESPONSES], inputs[PARTICIPANTS])
 
 
 def recent_fetch_plan(spark: SparkSession, data_dir: str, today: datetime.date = AS_OF) -> DataFrame:
@@ -62,7 +63,7 @@ def recent_fetch_plan(spark: SparkSession, data_dir: str, today: datetime.date =
 def backfill_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the roster's unseen history, and which of it a backfill reaches before it stops."""
     inputs = TableFolder(spark, data_dir)
-    return frontier.backfill_pages(_roster_accounts(inputs), listing_documents(inputs[API_RESPONSES]), inputs[PARTICIPANTS])
+    return frontier.backfill_pages(_roster_accounts(inputs), inputs[API_RESPONSES], inputs[PARTICIPANTS])
 
 
 def pending_requests(
@@ -71,7 +72,12 @@ def pending_requests(
     """Publish and list the request paths that the fetcher should send next."""
     inputs, warehouse = open_job(spark, data_dir, output_dir)
     pending = frontier.pending_requests(
-        inputs.responses(), inputs[CATALOG_RESPONSES], inputs[ROSTER], warehouse[PLAYERS], warehouse[PARTICIPANTS], today
+        inputs.responses(),
+        inputs[CATALOG_RESPONSES],
+        inputs[ROSTER],
+        warehouse[PLAYERS],
+        warehouse[PARTICIPANTS],
+        today,
     )
     warehouse.publish("pending_requests", Changes(replace={"pending_requests": pending}))
     return warehouse.read("pending_requests")

@@ -1,4 +1,4 @@
-"""Entry points for the streaming jobs. Given the same ``output_dir`` again, each picks up only what has landed since."""
+"""Entry points for the streaming jobs. Given the same ``output_dir`` again, each picks up only what is new."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -67,6 +67,7 @@ def champion_synergy(participants: DataFrame) -> DataFrame:
     a, b = F.col("champion_a"), F.col("champion_b")
     # A champion paired with itself carries its own record, which the windows then hand to its real pairs.
     own_rate = F.max(F.when(a == b, F.col("win_rate")))
+    rate_a, rate_b = own_rate.over(Window.partitionBy(a)), own_rate.over(Window.partitionBy(b))
     return (
         participants.dropna(subset=["matchid", "championid"])
         .groupBy("matchid", won().alias("win"))
@@ -76,7 +77,7 @@ def champion_synergy(participants: DataFrame) -> DataFrame:
         .where(a <= b)
         .groupBy(a, b)
         .agg(*record())
-        .withColumn("expected_win_rate", (own_rate.over(Window.partitionBy(a)) + own_rate.over(Window.partitionBy(b))) / 2)
+        .withColumn("expected_win_rate", (rate_a + rate_b) / 2)
         .where(a < b)
         .withColumnRenamed("games", "sides")
     )

@@ -94,16 +94,13 @@ def approx_champion_overlap(participants: DataFrame) -> DataFrame:
     champions = sketches.agg(F.collect_list("championid")).scalar()
     first, second = (sketches.toDF(f"champion_{side}", f"players_{side}") for side in "ab")
     a, b = F.col("players_a"), F.col("players_b")
+    either = F.theta_sketch_estimate(a) + F.theta_sketch_estimate(b) - F.col("both_players")
     return (
         first.repartition(participants.sparkSession.sparkContext.defaultParallelism, "champion_a")
         .withColumn("others", champions)
         .withColumn("champion_b", F.explode("others"))
         .where("champion_a < champion_b")
         .join(second, "champion_b")
-        .select(
-            "champion_a",
-            "champion_b",
-            F.theta_sketch_estimate(F.theta_union(a, b, LOG_SKETCH_SIZE)).alias("either_players"),
-            F.theta_sketch_estimate(F.theta_intersection(a, b)).alias("both_players"),
-        )
+        .withColumn("both_players", F.theta_sketch_estimate(F.theta_intersection(a, b)))
+        .select("champion_a", "champion_b", either.alias("either_players"), "both_players")
     )

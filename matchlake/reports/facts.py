@@ -39,11 +39,11 @@ def _or_empty(name: str, element_type: str) -> Column:
 def _inventories(tables: Tables) -> DataFrame:
     """One row per participant with items, so that joining it cannot multiply participants."""
     tags = tables[ITEM_TAGS].groupBy("itemid").agg(F.collect_set("item_tag").alias("tags"))
-    catalog = tables[ITEMS].select("itemid", "gold_cost").join(tags, "itemid", "full")
     return (
         tables[PARTICIPANT_ITEMS]
         .dropna(subset=["participantid", "itemid"])
-        .join(catalog, "itemid", "left")
+        .join(tables[ITEMS], "itemid", "left")
+        .join(tags, "itemid", "left")
         .groupBy("participantid")
         .agg(
             F.sort_array(F.collect_list("itemid")).alias("itemids"),

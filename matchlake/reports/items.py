@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.ids import patch
 from matchlake.functions.measures import record, total
 from matchlake.operators.itemsets import frequent_sets
+from matchlake.operators.joins import attach
 from matchlake.operators.merge import last_per
 from matchlake.sources.catalogs import catalog_documents, catalog_entries
 
@@ -28,7 +29,8 @@ def baskets(items: DataFrame) -> DataFrame:
 def builds(items: DataFrame, game_items: DataFrame) -> DataFrame:
     """Each participant's ``build``: the ids of their distinct finished items, ascending and joined by commas."""
     finished = game_items.where(F.col("item_depth") >= FINISHED_DEPTH)
-    return baskets(items.join(finished, "itemid", "left_semi")).select("participantid", _as_text("itemids").alias("build"))
+    held = baskets(items.join(finished, "itemid", "left_semi"))
+    return held.select("participantid", _as_text("itemids").alias("build"))
 
 
 def item_performance(items: DataFrame, participants: DataFrame, game_items: DataFrame) -> DataFrame:
@@ -73,7 +75,9 @@ def champion_top_builds(
 def frequent_item_sets(items: DataFrame, one_in: int = SUPPORT_ONE_IN) -> DataFrame:
     """Every set of two to seven items that at least one in ``one_in`` participants holds, with its exact count."""
     found = frequent_sets(baskets(items).select("itemids"), one_in, max_size=SLOTS).where("size(members) >= 2")
-    return found.select(_as_text("members").alias("item_set"), F.size("members").alias("set_size"), "baskets", "support")
+    return found.select(
+        _as_text("members").alias("item_set"), F.size("members").alias("set_size"), "baskets", "support"
+    )
 
 
 def tag_spending(
@@ -83,7 +87,8 @@ def tag_spending(
 
     Item rows are counted per champion and item first, so only that small table meets the tags.
     """
-    purchases = items.join(participants, "participantid").groupBy("championid", "itemid").agg(F.count("*").alias("bought"))
+    held = items.join(participants, "participantid")
+    purchases = held.groupBy("championid", "itemid").agg(F.count("*").alias("bought"))
     kinds = item_tags.groupBy("itemid").agg(F.collect_set("item_tag").alias("tags"))
     # Every purchase also counts under a null tag, which gives the class's whole spending.
     tags_and_total = F.array_append(F.coalesce("tags", F.array()), F.lit(None))
@@ -132,15 +137,14 @@ def inventory_cost_at_patch(
     patches = matches.select("matchid", _patch_number(F.col("gameversion")).alias("played_at")).dropna()
     prices = price_history(catalog_responses).withColumnRenamed("itemid", "priced_item")
     in_force = (F.col("since") <= played_at) & (F.col("until").isNull() | (played_at < F.col("until")))
+    holders = participants.join(patches, "matchid").select("participantid", played_at)
     return (
-        items.groupBy("participantid", "itemid")
-        .agg(F.count("*").alias("copies"))
-        .join(participants.join(patches, "matchid"), "participantid")
+        attach(items, holders, ["participantid"], "inner")
         .join(prices, (F.col("itemid") == F.col("priced_item")) & in_force, "left")
         .groupBy("participantid")
         .agg(
-            F.sum("copies").alias("item_rows"),
-            total(F.when(F.col("price").isNull(), F.col("copies"))).alias("unpriced_rows"),
-            total(F.col("copies") * F.col("price")).alias("cost"),
+            F.count("*").alias("item_rows"),
+            F.count_if(F.col("price").isNull()).alias("unpriced_rows"),
+            total("price").alias("cost"),
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.measures import kda, record
-from matchlake.operators.joins import attach
+from matchlake.operators.joins import attach, restrict
 from matchlake.operators.ordered import Ordering, total_before
 from matchlake.reports.facts import dated
 from matchlake.sources.scratch import materialize
@@ -20,7 +20,7 @@ AVERAGES = {
 def player_performance(participants: DataFrame, players: DataFrame, tracked_only: bool = False) -> DataFrame:
     """Each player's record and averages. Games without statistics count as games but not in the averages."""
     if tracked_only:
-        participants = participants.join(players.where("track_history").select("puuid"), "puuid", "left_semi")
+        participants = restrict(participants, players.where("track_history"), ["puuid"])
     totals = (
         participants.where("puuid IS NOT NULL")
         .groupBy("puuid")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.measures import won
 from matchlake.operators.graph import connected_components, nearest_sources, personalized_pagerank
-from matchlake.operators.joins import attach
+from matchlake.operators.joins import attach, restrict
 from matchlake.operators.pairs import SIDE, shared_sides
 from matchlake.sources.scratch import materialize
 
@@ -46,7 +46,10 @@ def premade_groups(participants: DataFrame, min_sides: int = MIN_SHARED_SIDES) -
     partners = (
         pairs.selectExpr("stack(2, puuid_a, puuid_b, puuid_b, puuid_a) AS (puuid, partner)", "sides")
         .groupBy("puuid")
-        .agg(F.count("*").alias("partners"), F.min_by("partner", F.struct(-F.col("sides"), "partner")).alias("best_partner"))
+        .agg(
+            F.count("*").alias("partners"),
+            F.min_by("partner", F.struct(-F.col("sides"), "partner")).alias("best_partner"),
+        )
     )
     members = materialize(connected_components(pairs.select("puuid_a", "puuid_b")).toDF("puuid", "component"))
     groups = members.groupBy("component").agg(F.min("puuid").alias("group_id"), F.count("*").alias("group_size"))
@@ -59,7 +62,7 @@ def _memberships(participants: DataFrame) -> DataFrame:
 
 def tracked_distance(participants: DataFrame, players: DataFrame) -> DataFrame:
     """How many shared matches separate each player from the nearest tracked one; NULL if none can be reached."""
-    memberships = _memberships(participants).join(players, "puuid", "left_semi")
+    memberships = materialize(restrict(_memberships(participants), players, ["puuid"]))
     reached = nearest_sources(memberships, players.where("track_history"))
     return players.select("puuid").join(reached, "puuid", "left")
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -27,6 +27,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows over the cores if their scan has too few splits; a large input is left as it is.
+
+    Data that compresses well can hold a great deal of work in a single split.
+    """
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 2 * splits <= cores else rows
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run Spark actions concurrently, so that small ones fill the cores that large ones leave idle.
 

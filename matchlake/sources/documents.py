@@ -1,7 +1,7 @@
 """Match, listing and account documents from the response log.
 
-Bodies are parsed by built-in functions. Filters and semi joins on the request columns of the results
-are pushed below the parse, so a job that wants a few matches decodes only those.
+Parsing is the most expensive step of a load, and Spark does not move a join below it. A job that
+wants only some documents should narrow the responses first and pass the rest in here.
 """
 
 from collections.abc import Sequence
@@ -46,11 +46,12 @@ ENTRY = (
     Member("win", "boolean", "win"),
 )
 ITEM_SLOTS = tuple(Member(f"item{slot}", "bigint", f"item{slot}") for slot in range(7))
+PARTICIPANT = ENTRY + ITEM_SLOTS
 
-MATCH_SCHEMA = f"info struct<{json.schema_of(HEADER)}, participants array<struct<{json.schema_of(ENTRY + ITEM_SLOTS)}>>>"
-PARTICIPANTS_TYPE = "array<struct<" + ", ".join(f"{member.column} {member.type}" for member in ENTRY + ITEM_SLOTS) + ">>"
+MATCH_SCHEMA = f"info struct<{json.schema_of(HEADER)}, participants array<struct<{json.schema_of(PARTICIPANT)}>>>"
+PARTICIPANTS_TYPE = "array<struct<" + ", ".join(f"{member.column} {member.type}" for member in PARTICIPANT) + ">>"
 INFO_SHAPE = json.object_shape(
-    json.keys_of(HEADER), participants=f"array<{json.object_shape(json.keys_of(ENTRY + ITEM_SLOTS))}>"
+    json.keys_of(HEADER), participants=f"array<{json.object_shape(json.keys_of(PARTICIPANT))}>"
 )
 
 
@@ -100,22 +101,23 @@ def parse_match_bodies(bodies: DataFrame, keep: Sequence[str]) -> DataFrame:
     null_id or accepted. Accepted documents have their header columns and an array of
     ``participants``; the others have their original ``body`` instead.
     """
-    body, document = F.col("body"), F.col("document")
+    body, document, typed = F.col("body"), F.col("document"), F.col("typed")
+    verdict = _match_verdict(document, F.col("info"), json.failed(typed))
     judged = (
         bodies.select(*keep, body, json.parse(body).alias("document"), json.decode(body, MATCH_SCHEMA).alias("typed"))
         .withColumn("info", json.at(document, "$.info", INFO_SHAPE))
-        .withColumn("verdict", computed_once(_match_verdict(document, F.col("info"), json.failed(F.col("typed")))))
+        .select(*keep, body, computed_once(F.struct(verdict.alias("verdict"), "typed.info")).alias("outcome"))
     )
-    header = {member.column: F.col(f"typed.info.{member.key}") for member in HEADER}
+    header = {member.column: F.col(f"outcome.info.{member.key}") for member in HEADER}
     decoded = {
         "matchid": match_key(header.pop("platform"), header.pop("game_id")),
         **header,
-        "participants": F.col("typed.info.participants").cast(PARTICIPANTS_TYPE),
+        "participants": F.col("outcome.info.participants").cast(PARTICIPANTS_TYPE),
     }
-    accepted = F.col("verdict") == ACCEPTED
+    accepted = F.col("outcome.verdict") == ACCEPTED
     return judged.select(
         *keep,
-        "verdict",
+        "outcome.verdict",
         *(F.when(accepted, value).alias(name) for name, value in decoded.items()),
         F.when(~accepted, body).alias("body"),
     )
@@ -141,13 +143,14 @@ def match_documents(responses: DataFrame) -> DataFrame:
 
 def listing_documents(responses: DataFrame) -> DataFrame:
     """The valid pages of players' match listings. ``matchids`` is newest first and may hold nulls."""
-    elements = json.parse(F.col("body")).try_cast("array<variant>")
+    body = F.col("body")
+    is_id_list = F.schema_of_variant(json.parse(body)).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    matchids = computed_once(F.when(is_id_list, F.from_json(body, "array<string>")))
     return (
         usable(responses, "listing")
         .where("puuid IS NOT NULL AND page_start IS NOT NULL")
-        .select("seq", "received_at", "puuid", "page_start", "page_size", computed_once(elements).alias("matchids"))
-        .where(F.forall("matchids", lambda element: json.fits(element, "string")))
-        .withColumn("matchids", F.transform("matchids", lambda element: element.cast("string")))
+        .select("seq", "received_at", "puuid", "page_start", "page_size", matchids.alias("matchids"))
+        .where("matchids IS NOT NULL")
     )
 
 

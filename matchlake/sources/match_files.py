@@ -20,7 +20,7 @@ def write_match_files(responses: DataFrame, path: str) -> None:
         .select(F.col("received_at").cast("date").alias("day"), "body")
     )
     # A line cannot hold a line break, and line readers drop a byte order mark at the start of a file.
-    needs_own_file = F.col("body").rlike(r"[\r\n]|\A﻿")
+    needs_own_file = F.col("body").rlike(r"[\r\n]|\A\x{FEFF}")
     for layout, belongs, bodies_per_file in (("lines", ~needs_own_file, 0), ("whole", needs_own_file, 1)):
         writer = bodies.where(belongs).withColumn("layout", F.lit(layout)).write.mode("append")
         writer.option("maxRecordsPerFile", bodies_per_file).partitionBy("day", "layout").text(path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.schemas import API_RESPONSES, Table
+from matchlake.session import spread
 
 
 class Tables(Protocol):
@@ -39,7 +40,7 @@ class TableFolder:
 
     def responses(self) -> DataFrame:
         """The response log, ready for parsing its bodies."""
-        return self._spread(self[API_RESPONSES])
+        return spread(self[API_RESPONSES], "seq")
 
     def response_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The response log as a stream of its files, oldest first."""
@@ -47,15 +48,8 @@ class TableFolder:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Only as a pattern may the location be a single file as well as a folder.
-        return self._spread(reader.parquet(f"{self.path}/{{{API_RESPONSES.name}.parquet}}"))
-
-    def _spread(self, responses: DataFrame) -> DataFrame:
-        """Spread a small log over the cores; one with enough splits is not shuffled.
-
-        JSON compresses so well that a single split can hold a great deal of text to parse.
-        """
-        splits, cores = self[API_RESPONSES].rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism
-        return responses.repartition(cores, "seq") if 2 * splits <= cores else responses
+        stream = reader.parquet(f"{self.path}/{{{API_RESPONSES.name}.parquet}}")
+        return spread(stream, "seq", scan=self[API_RESPONSES])
 
 
 def read_tables(spark: SparkSession, path: str, *tables: Table) -> list[DataFrame]:

@@ -15,7 +15,12 @@ EPISODE_GAP_SECONDS = 60
 _COUNTS = ("usable", "throttled", "unavailable", "failed", "wait_seconds")
 RESPONSE_HEALTH = Table(
     "response_health",
-    (Field("run_day", "date"), Field("hour_of_day", "int"), Field("kind", "string"), *(Field(name, "bigint") for name in _COUNTS)),
+    (
+        Field("run_day", "date"),
+        Field("hour_of_day", "int"),
+        Field("kind", "string"),
+        *(Field(name, "bigint") for name in _COUNTS),
+    ),
     key=("run_day", "hour_of_day", "kind"),
 )
 THROTTLE_EPISODES = Table(

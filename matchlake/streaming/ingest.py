@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.merge import first_per, new_rows
+from matchlake.operators.joins import attach
+from matchlake.operators.merge import first_per, stored_keys
 from matchlake.plans.matches import match_changes, one_per_match
 from matchlake.schemas import PARTICIPANT_ITEMS, PARTICIPANTS, Field, Table
 from matchlake.sources.documents import accepted_only, judge_match_responses
@@ -28,7 +29,8 @@ def incremental_ingest(warehouse: Warehouse, responses: DataFrame) -> None:
 
     def fold(judged: DataFrame) -> Changes:
         done = warehouse[PARTICIPANTS].select("matchid").unionByName(warehouse[STREAMED_MATCHES])
-        batch = materialize(one_per_match(new_rows(judged, done, ["matchid"]), first_per))
+        known = stored_keys(judged, done, ["matchid"])
+        batch = materialize(attach(one_per_match(judged, first_per), known, ["matchid"], "left_anti"))
         changes = match_changes(warehouse, batch, one_by_one=True)
         participants = changes.append[PARTICIPANTS].select("participantid", "seq", F.lit(0).alias("item_rows"))
         items = changes.append[PARTICIPANT_ITEMS].select("participantid", F.lit(1).alias("item_rows"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.times import epoch_micros, floor_div
 from matchlake.operators.frontier import listed_matches
+from matchlake.operators.joins import attach, restrict
 from matchlake.operators.merge import new_rows
 from matchlake.operators.ordered import Ordering, max_before
 from matchlake.schemas import Field, Table
@@ -52,18 +53,19 @@ def stream_listing_fetches(warehouse: Warehouse, responses: DataFrame, participa
     listings = listing_documents(responses).withColumn("matchids", F.array_distinct("matchids"))
     fetched = match_documents(responses).withColumn("matchid", F.col("requested"))
     # A fetch is an event without a player.
-    events = listed_matches(listings).select(*event, "puuid").unionByName(fetched.select(*event), allowMissingColumns=True)
+    listed_events = listed_matches(listings).select(*event, "puuid")
+    events = listed_events.unionByName(fetched.select(*event), allowMissingColumns=True)
 
     def fold(news: DataFrame) -> Changes:
         def with_earlier(rows: DataFrame, table: Table) -> DataFrame:
-            earlier = warehouse[table].join(touched, "matchid", "left_semi")
+            earlier = restrict(warehouse[table], touched, ["matchid"])
             return rows.select(*MATCH_FETCHES.columns).unionByName(earlier.select(*MATCH_FETCHES.columns))
 
         touched = news.select("matchid").distinct()
         listed = new_rows(news.where("puuid IS NOT NULL"), participants, ["puuid", "matchid"])
         fetches = news.where("puuid IS NULL")
         paired = pair_with_fetches(with_earlier(listed, LISTING_FETCHES), with_earlier(fetches, MATCH_FETCHES))
-        untouched = warehouse[LISTING_FETCHES].join(touched, "matchid", "left_anti")
+        untouched = attach(warehouse[LISTING_FETCHES], touched, ["matchid"], "left_anti")
         return Changes(replace={LISTING_FETCHES: untouched.unionByName(paired)}, append={MATCH_FETCHES: fetches})
 
     catch_up(warehouse, LISTING_FETCHES.name, stamped(events), fold)

@@ -63,7 +63,14 @@ def stream_champion_totals(warehouse: Warehouse, responses: DataFrame, starting_
     """
     precedence = ["seq", "entries_after"]
     entries = flatten.participant_rows(match_documents(responses)).select(
-        "participantid", "seq", (-F.col("pos")).alias("entries_after"), "championid", "win", "kills", "deaths", "assists"
+        "participantid",
+        "seq",
+        (-F.col("pos")).alias("entries_after"),
+        "championid",
+        "win",
+        "kills",
+        "deaths",
+        "assists",
     )
 
     def current() -> DataFrame:
@@ -77,5 +84,6 @@ def stream_champion_totals(warehouse: Warehouse, responses: DataFrame, starting_
         totals = _add_up(current().unionByName(_as_totals(added, is_new=True)))
         return Changes(replace={CHAMPION_TOTALS: totals}, append={COUNTED_PARTICIPANTS: added})
 
-    catch_up(warehouse, CHAMPION_TOTALS.name, first_per(stamped(entries), [PICKED_UP, "participantid"], precedence), fold)
+    increments = first_per(stamped(entries), [PICKED_UP, "participantid"], precedence)
+    catch_up(warehouse, CHAMPION_TOTALS.name, increments, fold)
     return current()

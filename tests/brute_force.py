@@ -211,13 +211,13 @@ class Lake:
                 )
         self.upsert("players", "puuid", players.values(), track_history=False, last_date_processed=None)
         self.upsert("game_matches", "matchid", matches)
-        references = dict(puuid="players", matchid="game_matches", championid="champions")
-        self.append("match_participants", ["participantid"], self.resolving(participants.values(), references))
-        references = dict(participantid="match_participants", itemid="game_items")
-        self.append("participant_items", ["participantid", "item_slot"], self.resolving(items, references))
+        parents = dict(puuid="players", matchid="game_matches", championid="champions")
+        self.append("match_participants", ["participantid"], self.resolving(participants.values(), parents))
+        parents = dict(participantid="match_participants", itemid="game_items")
+        self.append("participant_items", ["participantid", "item_slot"], self.resolving(items, parents))
 
-    def resolving(self, rows, references):
-        known = {column: self.keys(table, column) | {None} for column, table in references.items()}
+    def resolving(self, rows, parents):
+        known = {column: self.keys(table, column) | {None} for column, table in parents.items()}
         return [row for row in rows if all(row[column] in values for column, values in known.items())]
 
     def load_requested(self, matchids):
@@ -254,7 +254,9 @@ class Lake:
             if kind == "queues":
                 if 710 in accepted:
                     accepted.setdefault(700, ({**accepted.pop(710)[0], "queueid": 700}, []))
-                accepted.setdefault(1750, (dict(queueid=1750, queue_name="Rings of Wrath", queue_description="Arena"), []))
+                accepted.setdefault(
+                    1750, (dict(queueid=1750, queue_name="Rings of Wrath", queue_description="Arena"), [])
+                )
             self.upsert(table, key, [row for row, _ in accepted.values()])
             if tag_table:
                 tag_rows = [{key: row[key], tag_column: tag} for row, tags in accepted.values() for tag in tags]
@@ -282,7 +284,9 @@ class Lake:
         recent = {row["puuid"]: row["ids"][:20] for row in self.listings if row["page_start"] == 0}
         picks, wave = {}, 0
         while True:
-            dated = [(row["last_date_processed"] or datetime.date.min, row["puuid"], row) for row in self.tables["players"]]
+            dated = [
+                (row["last_date_processed"] or datetime.date.min, row["puuid"], row) for row in self.tables["players"]
+            ]
             due = [row for date, _, row in sorted(dated) if (TODAY - date).days > 10]
             due = due if budget is None else due[: budget - len(picks)]
             if not due:

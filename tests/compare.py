@@ -40,6 +40,8 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
     columns = list(actual[0]) if actual else []
     assert not expected or set(expected[0]) == set(columns)
-    left, right = (sorted((tuple(row[name] for name in columns) for row in rows), key=_order) for rows in (actual, expected))
+    left, right = (
+        sorted((tuple(row[name] for name in columns) for row in rows), key=_order) for rows in (actual, expected)
+    )
     different = [(a, b) for a, b in zip(left, right) if not all(map(_close, a, b))]
     assert not different, f"{len(different)} rows of {columns} differ, such as {different[:2]}"

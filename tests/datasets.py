@@ -27,7 +27,9 @@ _NEVER_NULL = {"seq", "received_at", "kind", "status"}
 
 def arrow_table(table, rows):
     """The rows, given as dicts, with the table's schema. Columns that a row leaves out are null."""
-    return pa.Table.from_pylist(list(rows), pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in table.fields]))
+    return pa.Table.from_pylist(
+        list(rows), pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in table.fields])
+    )
 
 
 def frame(spark, table, rows):
@@ -113,7 +115,9 @@ def roughen(tables, seed=7):
     first_match = tables["game_matches"][0]["matchid"]
     overwrite("match_participants", 0.3, puuid=["BOT"])
     overwrite("match_participants", 0.1, matchid=[first_match, tables["game_matches"][1]["matchid"]])
-    overwrite("match_participants", 0.01, puuid=["stranger", ""], matchid=["nowhere"], championid=[-1], queueid=[400, 9])
+    overwrite(
+        "match_participants", 0.01, puuid=["stranger", ""], matchid=["nowhere"], championid=[-1], queueid=[400, 9]
+    )
     overwrite("match_participants", 0.01, participant_role=["top", "FAR_TOO_LONG_A_ROLE"], kills=[-3, 2**31 - 1])
     overwrite("participant_items", 0.005, participantid=["nobody"])
     overwrite("participant_items", 0.005, itemid=[0, -7])

@@ -28,7 +28,7 @@ def verdicts(spark, bodies):
 
 CASES = {
     "unparsable": [
-        *(None, "", "  ", "<html></html>", "null", "[]", '"text"', "7", f"[{GOOD}]", "﻿" + GOOD),
+        *(None, "", "  ", "<html></html>", "null", "[]", '"text"', "7", f"[{GOOD}]", "\N{BYTE ORDER MARK}" + GOOD),
         *(GOOD[:-1], GOOD + "}", GOOD + "]", GOOD + " x", GOOD + GOOD, f"{GOOD},{GOOD}", GOOD.replace('"', "'")),
         *(GOOD.replace("1800", number) for number in ("NaN", "01", "+1", "1.")),
     ],
@@ -72,7 +72,9 @@ def test_verdicts(spark, verdict):
     assert verdicts(spark, CASES[verdict]) == [verdict] * len(CASES[verdict])
 
 
-ODD_VALUES = st.sampled_from([None, True, 0, -1, 2**31, 2**63, 1.5, 2.0, "", "7", "NaN", "STRAWBERRY", [], [1], {}, {"a": 1}])
+ODD_VALUES = st.sampled_from(
+    [None, True, 0, -1, 2**31, 2**63, 1.5, 2.0, "", "7", "NaN", "STRAWBERRY", [], [1], {}, {"a": 1}]
+)
 
 
 @st.composite
@@ -115,7 +117,9 @@ def test_listings_must_be_arrays_of_text_with_a_player_and_a_start(spark):
     bodies = [["a", None, "a"], [], [1], [["a"]], {}, "null", '["a"', '["a"] x', '"a"']
     log = [listing_response(seq, "p1", body) for seq, body in enumerate(bodies)]
     log += [listing_response(20, None, ["a"]), listing_response(21, "p1", ["a"], page_start=None)]
-    assert tuples(listing_documents(frame(spark, API_RESPONSES, log)), "seq", "matchids") == [(0, ["a", None, "a"]), (1, [])]
+    assert tuples(listing_documents(frame(spark, API_RESPONSES, log)), "seq", "matchids") == [
+        (0, ["a", None, "a"]), (1, [])
+    ]
 
 
 def test_accounts_need_a_textual_id(spark):
@@ -125,12 +129,23 @@ def test_accounts_need_a_textual_id(spark):
 
 
 def test_archived_bodies_come_back_unchanged_and_do_not_affect_each_other(spark, tmp_path):
-    broken = ["﻿" + GOOD, GOOD[:40], '{"info":\n', "a\r\nb\r", 'quote " \\   \U0001f98a', f"{GOOD}\n{GOOD}\n"]
+    broken = [
+        "\N{BYTE ORDER MARK}" + GOOD,
+        GOOD[:40],
+        '{"info":\n',
+        "a\r\nb\r",
+        'quote " \\   \U0001f98a',
+        f"{GOOD}\n{GOOD}\n",
+    ]
     bodies = [*broken, GOOD, json.dumps({"info": info()}, indent=1), None, "", " \t\r\n"]
-    log = frame(spark, API_RESPONSES, [response(n, "match", body, after_seconds=n * 20_000) for n, body in enumerate(bodies)])
+    log = frame(
+        spark, API_RESPONSES, [response(n, "match", body, after_seconds=n * 20_000) for n, body in enumerate(bodies)]
+    )
     for archive in ("one", "two"):
         match_files.write_match_files(log, str(tmp_path / archive))
 
     documents = match_files.read_match_files(spark, str(tmp_path / "one"), str(tmp_path / "two"))
     assert tuples(documents.where("matchid IS NULL"), "body") == sorted((body,) for body in broken * 2)
-    assert tuples(match_files.archive_contents(documents), "matchid", "documents", "entries") == [("XX1_1", 4, 4), (None, 12, 0)]
+    assert tuples(match_files.archive_contents(documents), "matchid", "documents", "entries") == [
+        ("XX1_1", 4, 4), (None, 12, 0)
+    ]

@@ -20,7 +20,18 @@ def test_runs_on_empty_tables(spark, empty_dir, name):
 
 
 def test_command_line_runs_a_job_and_saves_its_result(spark, tiny_dir, tmp_path):
-    main(["pending_requests", tiny_dir, "--output-dir", f"{tmp_path}/out", "--today", "2024-02-01", "--save", f"{tmp_path}/saved"])
+    main(
+        [
+            "pending_requests",
+            tiny_dir,
+            "--output-dir",
+            f"{tmp_path}/out",
+            "--today",
+            "2024-02-01",
+            "--save",
+            f"{tmp_path}/saved",
+        ]
+    )
     published = Warehouse(spark, tmp_path / "out").read("pending_requests")
     assert tuples(spark.read.parquet(f"{tmp_path}/saved")) == tuples(published) != []
 
@@ -58,5 +69,7 @@ def test_checks_quarantine_what_they_find(spark, rough_dir, tmp_path):
     bodies = {(log, row["seq"]): row["body"] for log in ("api_responses", "catalog_responses") for row in tables[log]}
     reasons = {(row.source, row.seq): f"status_{row.status}" for row in failed.collect()}
     reasons.update({("api_responses", row.seq): row.verdict for row in refused.collect()})
-    assert set(tuples(warehouse[REJECTED_RESPONSES])) == {(*key, reason, bodies[key]) for key, reason in reasons.items()}
+    assert set(tuples(warehouse[REJECTED_RESPONSES])) == {
+        (*key, reason, bodies[key]) for key, reason in reasons.items()
+    }
     assert warehouse[REJECTED_ROWS].count() == sum(row.stored_rows + row.staged_rows for row in orphans.collect()) > 0

@@ -20,7 +20,10 @@ def test_active_players(spark, data_dir):
         if row["puuid"] is not None and times.get(row["matchid"]) is not None:
             seen[times[row["matchid"]] // 86_400_000].append(row["puuid"])
 
-    result = {(row["match_day"] - datetime.date(1970, 1, 1)).days: row for row in rows_of(reports.approx_active_players(spark, data_dir))}
+    result = {
+        (row["match_day"] - datetime.date(1970, 1, 1)).days: row
+        for row in rows_of(reports.approx_active_players(spark, data_dir))
+    }
     assert {day: row["games"] for day, row in result.items()} == {day: len(players) for day, players in seen.items()}
     for day, row in result.items():
         for column, days in (("players_1d", 1), ("players_30d", 30)):
@@ -41,7 +44,9 @@ def test_stat_quantiles(spark, data_dir):
         ordered = sorted(values[row["championid"], row["statistic"]])
         assert row["value_count"] == len(ordered) and row["p10"] <= row["p50"] <= row["p90"] <= row["p99"]
         for column, share in estimates.QUANTILES.items():
-            first, last, slack = bisect_left(ordered, row[column]) + 1, bisect_right(ordered, row[column]), 0.005 * len(ordered) + 1
+            first, last, slack = bisect_left(
+                ordered, row[column]
+            ) + 1, bisect_right(ordered, row[column]), 0.005 * len(ordered) + 1
             assert first <= last and first - slack <= share * len(ordered) <= last + slack
 
 

@@ -18,9 +18,13 @@ from tests.datasets import participant, read_folder, write_folder
 def test_counts_equal_a_row_by_row_export(spark, data_dir):
     tables, exported, expected = read_folder(data_dir), {}, []
     for table in STORED_TABLES:
-        parents = {column: {row[column] for row in exported[parent]} | {None} for column, parent in table.foreign_keys.items()}
+        parents = {
+            column: {row[column] for row in exported[parent]} | {None} for column, parent in table.foreign_keys.items()
+        }
         rows = exported[table.name] = [
-            row for row in tables[table.name] if brute_force.fits(row) and all(row[name] in parents[name] for name in parents)
+            row
+            for row in tables[table.name]
+            if brute_force.fits(row) and all(row[name] in parents[name] for name in parents)
         ]
         expected.append(
             {
@@ -36,7 +40,7 @@ def test_counts_equal_a_row_by_row_export(spark, data_dir):
 
 @pytest.fixture
 def awkward_dir(tmp_path):
-    names = ["\U0001f98a" * 23, "\U0001f98a" * 24, "", None, "fox  ", "FOX", "é'\""]
+    names = ["\U0001f98a" * 23, "\U0001f98a" * 24, "", None, "fox  ", "FOX", "e\N{COMBINING ACUTE ACCENT}'\""]
     day = datetime.date(2024, 1, 5)
     tables = {
         "players": [{"puuid": f"p{n}", "gamename": name, "last_date_processed": day} for n, name in enumerate(names)],
@@ -51,7 +55,9 @@ def test_rows_arrive_unchanged_and_once_despite_repeats(spark, awkward_dir, tmp_
     write = DataFrameWriter.jdbc
     with monkeypatch.context() as patch:
         # Stands in for tasks that are run again after they had committed.
-        patch.setattr(DataFrameWriter, "jdbc", lambda *arguments, **options: [write(*arguments, **options) for _ in range(2)])
+        patch.setattr(
+            DataFrameWriter, "jdbc", lambda *arguments, **options: [write(*arguments, **options) for _ in range(2)]
+        )
         first = tuples(loads.export_sql_database(spark, awkward_dir, str(tmp_path)))
     assert tuples(loads.export_sql_database(spark, awkward_dir, str(tmp_path))) == first
 

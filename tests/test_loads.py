@@ -70,7 +70,10 @@ def test_ingest_matches(trial):
         {
             **{name: players.get(row["puuid"], {}).get(name) for name in ("gamename", "tagline")},
             **{name: matches.get(row["matchid"], {}).get(name) for name in MATCHES.updatable},
-            **{name: row[name] for name in ("participantid", "puuid", "matchid", "championid", "participant_role", "kills", "win")},
+            **{
+                name: row[name]
+                for name in ("participantid", "puuid", "matchid", "championid", "participant_role", "kills", "win")
+            },
             "item_rows": items[row["participantid"]],
             "is_new": action == "inserted",
         }
@@ -93,13 +96,18 @@ def test_backfill_roster(trial):
 def test_refresh_stale_players(trial):
     had, picks = trial.lake.games(), trial.lake.crawl(budget=50)
     gained = trial.lake.games() - had
-    expected = [{**row, "picked": row["puuid"] in picks, "new_games": gained[row["puuid"]]} for row in trial.lake.tables["players"]]
+    expected = [
+        {**row, "picked": row["puuid"] in picks, "new_games": gained[row["puuid"]]}
+        for row in trial.lake.tables["players"]
+    ]
     trial.check(loads.refresh_stale_players, expected)
 
 
 def test_expand_frontier(trial):
     picks, games = trial.lake.crawl(), trial.lake.games()
-    expected = [dict(puuid=puuid, round_no=wave, unseen=unseen, games=games[puuid]) for puuid, (wave, unseen) in picks.items()]
+    expected = [
+        dict(puuid=puuid, round_no=wave, unseen=unseen, games=games[puuid]) for puuid, (wave, unseen) in picks.items()
+    ]
     trial.check(loads.expand_frontier, expected)
 
 
@@ -178,4 +186,6 @@ def test_incremental_ingest(trial):
     warehouse = Warehouse(spark, output_dir)
     for name in ("game_matches", "match_participants", "participant_items"):
         assert_same_rows(rows_of(warehouse.read(name)), trial.lake.tables[name])
-    assert sorted(row["puuid"] for row in rows_of(warehouse.read("players"))) == sorted(trial.lake.keys("players", "puuid"))
+    assert sorted(
+        row["puuid"] for row in rows_of(warehouse.read("players"))
+    ) == sorted(trial.lake.keys("players", "puuid"))

@@ -16,7 +16,9 @@ def table(spark, declared, *rows):
 
 
 STORED = [(1, "a", 100, 1), (2, "b", 100, 1), (3, "c", 100, None), (4, "d", 100, 2), (5, "e", 100, 2), (6, "f", 100, 1)]
-BATCH = [(1, "a", 100, 1), (2, "b", 150, 1), (3, "c", 100, 2), (4, "d", 100, None), (5, "e", 150, None), (7, "g", 100, None)]
+BATCH = [
+    (1, "a", 100, 1), (2, "b", 150, 1), (3, "c", 100, 2), (4, "d", 100, None), (5, "e", 150, None), (7, "g", 100, None)
+]
 
 
 @pytest.mark.parametrize("null_safe, updated", [(False, {2, 5}), (True, {2, 3, 4, 5})])
@@ -30,7 +32,9 @@ def test_upsert_overwrites_whole_rows_only_on_a_real_difference(spark, null_safe
 
 def test_a_rename_keeps_the_players_progress(spark):
     day = datetime.date(2024, 1, 5)
-    stored, batch = table(spark, PLAYERS, ("p", "fox", "T", True, day)), table(spark, PLAYERS, ("p", "Fox", "T", False, None))
+    stored, batch = table(spark, PLAYERS, ("p", "fox", "T", True, day)), table(
+        spark, PLAYERS, ("p", "Fox", "T", False, None)
+    )
     assert tuples(upsert(stored, batch, PLAYERS)) == [("p", "Fox", "T", True, day, "updated")]
 
 
@@ -41,18 +45,24 @@ def test_insert_missing_keeps_repeats_on_both_sides(spark):
 
 def test_stamping_and_marking_touch_only_listed_players(spark):
     day = datetime.date(2024, 2, 1)
-    players, listed = table(spark, PLAYERS, ("p",), ("q",)), table(spark, PLAYERS, ("p",), ("p",), ("unknown",), (None,))
+    players, listed = table(spark, PLAYERS, ("p",), ("q",)), table(
+        spark, PLAYERS, ("p",), ("p",), ("unknown",), (None,)
+    )
     updated = mark_tracked(stamp_processed(players, listed, day), listed)
     assert tuples(updated) == [("p", None, None, True, day), ("q", None, None, None, None)]
 
 
-ITEM_ROWS = st.dictionaries(st.integers(0, 12), st.tuples(st.sampled_from([None, "a", "A"]), st.sampled_from([None, 1, 2])))
+ITEM_ROWS = st.dictionaries(
+    st.integers(0, 12), st.tuples(st.sampled_from([None, "a", "A"]), st.sampled_from([None, 1, 2]))
+)
 
 
 @settings(max_examples=8, deadline=None, database=None)
 @given(ITEM_ROWS, ITEM_ROWS)
 def test_upsert_keeps_every_key_once_and_can_be_replayed(spark, stored_rows, batch_rows):
-    stored, batch = (table(spark, ITEMS, *((key, *row) for key, row in rows.items())) for rows in (stored_rows, batch_rows))
+    stored, batch = (
+        table(spark, ITEMS, *((key, *row) for key, row in rows.items())) for rows in (stored_rows, batch_rows)
+    )
     once = tuples(upsert(stored, batch.repartition(3), ITEMS), *ITEMS.columns)
     assert sorted(row[0] for row in once) == sorted(stored_rows.keys() | batch_rows.keys())
     assert tuples(upsert(table(spark, ITEMS, *once), batch, ITEMS)) == [(*row, "kept") for row in once]

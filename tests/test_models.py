@@ -194,7 +194,9 @@ def test_item_effects_tell_a_helpful_item_from_one_that_only_rich_players_buy(sp
         participants.append(participant(f"p{n}", "m", championid=1, gold_earned=15000 if rich else 7000, win=win))
         held = [plain] + [helpful] * helped + [luxury] * (chance.random() < (0.8 if rich else 0.1))
         items += [{"participantid": f"p{n}m", "itemid": itemid} for itemid in held]
-    played = games(frame(spark, PARTICIPANTS, participants), frame(spark, MATCHES, [{"matchid": "m", "duration": 1800.0}]))
+    played = games(
+        frame(spark, PARTICIPANTS, participants), frame(spark, MATCHES, [{"matchid": "m", "duration": 1800.0}])
+    )
     effects = item_win_effects(frame(spark, PARTICIPANT_ITEMS, items), played, frame(spark, ITEMS, []))
     found = {row.itemid: row for row in effects.collect()}
     assert found[luxury].win_rate > found[plain].win_rate + 0.1

@@ -33,12 +33,16 @@ def test_look_backs_equal_a_loop(spark, rows, keys):
         earlier = seen[key if keys else "all"]
         known = [value for _, value in earlier if value is not None]
         last = dict(zip(("n", "value"), earlier[-1])) if earlier else None
-        expected.append({"n": n, "count": len(earlier), "sum": sum(known), "max": max(known, default=None), "last": last})
+        expected.append(
+            {"n": n, "count": len(earlier), "sum": sum(known), "max": max(known, default=None), "last": last}
+        )
         earlier.append((n, value))
 
     ordering, value = Ordering(keys, ["n"]), F.col("value")
     sliced = ordering.slice(spark.createDataFrame(rows, "key string, n int, value int").repartition(5))
-    looks = {"count": count_before(), "sum": total_before(value), "max": max_before(value), "last": previous("n", "value")}
+    looks = {
+        "count": count_before(), "sum": total_before(value), "max": max_before(value), "last": previous("n", "value")
+    }
     assert_same_rows(rows_of(ordering.look_back(sliced, **looks).select("n", *looks)), expected)
 
 

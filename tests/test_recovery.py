@@ -37,7 +37,11 @@ def run_until_stopped(monkeypatch, job, label_part):
 
 @pytest.mark.parametrize(
     "job, stops",
-    [(loads.ingest_matches, ["ingest"]), (loads.daily_run, ["backfill", "wave"]), (streams.incremental_ingest, ["ingest"])],
+    [
+        (loads.ingest_matches, ["ingest"]),
+        (loads.daily_run, ["backfill", "wave"]),
+        (streams.incremental_ingest, ["ingest"]),
+    ],
 )
 def test_a_stopped_job_resumes_to_the_same_outcome(spark, tiny_dir, tmp_path, monkeypatch, job, stops):
     smooth, bumpy = str(tmp_path / "smooth"), str(tmp_path / "bumpy")

@@ -18,7 +18,9 @@ class Landing:
         self.log = self.data_dir / "api_responses.parquet"
         self.log.mkdir(parents=True)
         for table in STORED_TABLES:
-            pq.write_table(arrow_table(table, (tables or {}).get(table.name, [])), self.data_dir / f"{table.name}.parquet")
+            pq.write_table(
+                arrow_table(table, (tables or {}).get(table.name, [])), self.data_dir / f"{table.name}.parquet"
+            )
 
     def land(self, *responses):
         pq.write_table(arrow_table(API_RESPONSES, responses), self.log / f"{responses[0]['seq']}.parquet")
@@ -78,7 +80,9 @@ def test_a_late_fetch_with_an_earlier_time_replaces_the_one_found_before(spark,
         match_response(3, 2, after_seconds=9.999),
         listing_response(4, "p1", ["XX1_1", "XX1_2", "XX1_1"], after_seconds=10),
     )
-    assert tuples(landing.run(streams.stream_listing_fetches), *columns) == [("XX1_1", 1, 3_600_000), ("XX1_2", None, None)]
+    assert tuples(landing.run(streams.stream_listing_fetches), *columns) == [
+        ("XX1_1", 1, 3_600_000), ("XX1_2", None, None)
+    ]
     landing.land(match_response(5, 1, after_seconds=10), match_response(6, 1, after_seconds=10))
     assert tuples(landing.run(streams.stream_listing_fetches), *columns) == [("XX1_1", 5, 0), ("XX1_2", None, None)]
 
