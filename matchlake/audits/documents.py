@@ -23,7 +23,7 @@ def catalog_verdicts(catalog_responses: DataFrame) -> DataFrame:
 
 def item_version_changes(catalog_responses: DataFrame) -> DataFrame:
     """The items that each listed catalog version added, removed or changed, against the last one at hand before it."""
-    documents = last_per(catalog_documents(catalog_responses).where("kind = 'items'"), ["catalog_version"], ["seq"])
+    documents = last_per(catalog_documents(catalog_responses, ["items"]), ["catalog_version"], ["seq"])
     places = listed_versions(catalog_responses).groupBy("catalog_version").agg(F.min("place").alias("place"))
     newest_first = Window.partitionBy("kind").orderBy("place")
     chain = documents.join(places, "catalog_version").withColumns(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from matchlake.queries import audits, loads, models, planning, reports, staging, streams
 from matchlake.session import build_session
+from matchlake.sources.warehouse import CurrentTables
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
@@ -34,8 +35,11 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in entry_points().items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         command.add_argument("data_dir", help="the folder with the input tables")
-        for option in options.keys() & inspect.signature(function).parameters:
+        parameters = inspect.signature(function).parameters
+        for option in filter(options.get, parameters):
             command.add_argument("--" + option.replace("_", "-"), **options[option])
+        if "output_dir" not in parameters:
+            command.add_argument("--warehouse", help="read the stored tables as the jobs have left them in this folder")
         command.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing it")
     return parser
 
@@ -43,7 +47,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     function, save = entry_points()[arguments.pop("name")], arguments.pop("save")
-    result = function(build_session(), **arguments)
+    spark = build_session()
+    if warehouse := arguments.pop("warehouse", None):
+        arguments["data_dir"] = CurrentTables(spark, arguments["data_dir"], warehouse)
+    result = function(spark, **arguments)
     if save:
         result.write.parquet(save)
     else:

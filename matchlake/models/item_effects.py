@@ -6,6 +6,7 @@ and their other items. Items are those held at the end of a match, so this is an
 association and not proof of a cause.
 """
 
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -24,10 +25,11 @@ SHRINKAGE_HOLDERS = 10
 # Up to this many features, MLlib solves the regression in one pass and reports standard errors.
 MAX_EXACT_FEATURES = 4096
 
-EFFECT_SCHEMA = "itemid bigint, effect double, standard_error double"
+EFFECT_SCHEMA = pa.schema({"itemid": pa.int64(), "effect": pa.float64(), "standard_error": pa.float64()})
 
 
-def _fit_effects(examples: DataFrame) -> list[tuple[int, float, float | None]]:
+def _fit_effects(examples: DataFrame) -> list[dict]:
+    """The fitted coefficient of each item."""
     count, wins = examples.agg(F.count("*"), F.sum("label")).first()
     if not wins or wins == count:
         return []
@@ -41,7 +43,7 @@ def _fit_effects(examples: DataFrame) -> list[tuple[int, float, float | None]]:
     has_errors = len(names) <= MAX_EXACT_FEATURES and len(names) + 1 < count
     errors = model.summary.coefficientStandardErrors if has_errors else [None] * len(names)
     return [
-        (int(name.removeprefix(ITEM_TOKEN)), float(effect), error)
+        {"itemid": int(name.removeprefix(ITEM_TOKEN)), "effect": effect, "standard_error": error}
         for name, effect, error in zip(names, model.coefficients.toArray(), errors)
         if name.startswith(ITEM_TOKEN)
     ]
@@ -65,7 +67,7 @@ def item_win_effects(items: DataFrame, games: DataFrame, game_items: DataFrame)
         .join(baskets(items), "participantid")
         .select("itemids", won().cast("double").alias("label"), F.concat(held, controls).alias("tokens"))
     )
-    effects = games.sparkSession.createDataFrame(_fit_effects(examples), EFFECT_SCHEMA)
+    effects = games.sparkSession.createDataFrame(pa.Table.from_pylist(_fit_effects(examples), EFFECT_SCHEMA))
     return (
         examples.select(F.explode("itemids").alias("itemid"), "label")
         .groupBy("itemid")

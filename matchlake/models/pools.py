@@ -71,11 +71,12 @@ def similar_champion_pools(participants: DataFrame, players: DataFrame, neighbor
     searches = _signatures(tracked, SEARCHED_FAVORITES).select("puuid", "signature")
     candidates = attach(searches, representatives, ["signature"], "inner").select("puuid", "neighbor").distinct()
     overlap = _sum_over(F.map_entries("other_pool"), lambda pick: pick["value"] * pool[pick["key"]])
+    cosine = F.least(overlap / (F.col("norm") * F.col("other_norm")), F.lit(1.0))
     compared = (
         candidates.where("puuid != neighbor")
         .join(pools.toDF("neighbor", "other_pool", "other_norm"), "neighbor")
         .join(tracked, "puuid")
-        .select("puuid", "neighbor", (overlap / (F.col("norm") * F.col("other_norm"))).alias("similarity"))
+        .select("puuid", "neighbor", cosine.alias("similarity"))
     )
     return _top(compared, "puuid", [F.desc("similarity"), F.col("neighbor")], neighbors).drop("place")
 

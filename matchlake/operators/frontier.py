@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.functions import requests
 from matchlake.functions.times import floor_div
 from matchlake.operators.joins import flag_present, restrict
-from matchlake.operators.merge import last_per, union_all
+from matchlake.operators.merge import last_per, union_all, update_listed
 from matchlake.operators.ordered import Ordering, count_before
 from matchlake.sources.catalogs import current_version
 from matchlake.sources.documents import account_documents, listing_documents, match_documents
@@ -46,6 +46,15 @@ def stale_player_queue(players: DataFrame, today: datetime.date, per_run: int =
     )
 
 
+def stamp_processed(players: DataFrame, refreshed: DataFrame, today: datetime.date) -> DataFrame:
+    """Date the refreshed players today, which takes them out of the queue."""
+    return update_listed(players, refreshed, "puuid", last_date_processed=today)
+
+
+def mark_tracked(players: DataFrame, tracked: DataFrame) -> DataFrame:
+    return update_listed(players, tracked, "puuid", track_history=True)
+
+
 def resolve_accounts(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each distinct roster entry with its ``path_key`` and the ``puuid`` of the latest answer, if there is one.
 
@@ -112,6 +121,12 @@ def recent_page(
     return unseen(pairs, known_matches(participants, players))
 
 
+def up_to_date(players: DataFrame, responses: DataFrame, participants: DataFrame) -> DataFrame:
+    """The ids of the players who have a valid recent page with no unseen match on it."""
+    listed = listing_documents(of_players(responses.where("page_start = 0"), players)).select("puuid").distinct()
+    return listed.join(recent_page(players, responses, participants), "puuid", "left_anti")
+
+
 def recent_fetch_plan(
     players: DataFrame, responses: DataFrame, participants: DataFrame, today: datetime.date
 ) -> DataFrame:

@@ -9,8 +9,9 @@ from matchlake.functions.ids import QUEUE_ALIASES
 from matchlake.operators.catalogs import CATALOGS, current_documents, judge_entries
 from matchlake.operators.constraints import accepted, check_widths, rejected
 from matchlake.operators.merge import insert_missing, upsert
-from matchlake.plans.quarantine import quarantine
-from matchlake.sources.catalogs import catalog_entries
+from matchlake.plans.quarantine import quarantine, set_aside
+from matchlake.schemas import CATALOG_RESPONSES
+from matchlake.sources.catalogs import catalog_entries, malformed_catalogs
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import Tables
 from matchlake.sources.warehouse import Changes, Warehouse
@@ -68,7 +69,8 @@ def catalog_changes(
             tags = check_widths(catalog.tag_rows(loadable), tag_table)
             merged[tag_table] = insert_missing(tables[tag_table], accepted(tags), tag_table)
             rejects.append(rejected(tags, tag_table))
-    return Changes(replace=merged, append=quarantine(tables, rows=rejects))
+    malformed = set_aside(malformed_catalogs(catalog_responses), CATALOG_RESPONSES, "malformed")
+    return Changes(replace=merged, append=quarantine(tables, [malformed], rejects))
 
 
 def refresh_catalogs(warehouse: Warehouse, catalog_responses: DataFrame) -> Changes:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators import frontier
-from matchlake.operators.merge import update_listed
+from matchlake.operators.frontier import mark_tracked, stamp_processed
 from matchlake.plans.matches import match_changes
-from matchlake.schemas import PARTICIPANTS, PLAYERS, REFRESH_LOG
-from matchlake.sources.documents import account_documents, judge_match_responses
+from matchlake.plans.quarantine import quarantine, set_aside
+from matchlake.schemas import API_RESPONSES, PARTICIPANTS, PLAYERS, REFRESH_LOG
+from matchlake.sources.documents import account_documents, judge_match_responses, malformed_lookups
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import Tables
 from matchlake.sources.warehouse import Changes, Warehouse
@@ -20,17 +21,11 @@ from matchlake.sources.warehouse import Changes, Warehouse
 UNRESOLVED_ROSTER = "unresolved_roster"
 
 
-def stamp_processed(players: DataFrame, refreshed: DataFrame, today: datetime.date) -> DataFrame:
-    return update_listed(players, refreshed, "puuid", last_date_processed=today)
-
-
-def mark_tracked(players: DataFrame, tracked: DataFrame) -> DataFrame:
-    return update_listed(players, tracked, "puuid", track_history=True)
-
-
-def _load_requested(tables: Tables, responses: DataFrame, wanted: DataFrame) -> Changes:
-    """Load the wanted matches as one batch. No other response is parsed."""
-    return match_changes(tables, judge_match_responses(frontier.requested_under(responses, wanted)))
+def _load_requested(tables: Tables, responses: DataFrame, wanted: DataFrame, lookups: DataFrame) -> Changes:
+    """Load the wanted matches as one batch, and quarantine the malformed ones of the ``lookups`` behind them."""
+    changes = match_changes(tables, judge_match_responses(frontier.requested_under(responses, wanted)))
+    changes.also_append(quarantine(tables, [set_aside(malformed_lookups(lookups), API_RESPONSES, "malformed")]))
+    return changes
 
 
 def backfill_changes(
@@ -45,7 +40,8 @@ def backfill_changes(
     accounts = materialize(frontier.resolve_accounts(roster, account_documents(responses)))
     pages = frontier.backfill_pages(accounts, responses, tables[PARTICIPANTS])
     wanted = materialize((pages.where("selected") if stop_early else pages).select("matchid").distinct())
-    changes = _load_requested(tables, responses, wanted)
+    listings = frontier.of_players(responses.where("kind = 'listing'"), accounts)
+    changes = _load_requested(tables, responses, wanted, responses.where("kind = 'account'").unionByName(listings))
 
     already_stored = frontier.of_players(tables[PLAYERS], accounts)
     players = mark_tracked(stamp_processed(changes.replace[PLAYERS], already_stored, today), accounts)
@@ -64,7 +60,7 @@ def backfill_roster(
 def _wave_changes(tables: Tables, responses: DataFrame, picked: DataFrame, today: datetime.date, wave: int) -> Changes:
     """The changes that load the picked players' recent matches, date them today and log them."""
     wanted = materialize(frontier.recent_page(picked, responses, tables[PARTICIPANTS]))
-    changes = _load_requested(tables, responses, wanted)
+    changes = _load_requested(tables, responses, wanted, frontier.of_players(responses, picked))
     changes.replace[PLAYERS] = stamp_processed(changes.replace[PLAYERS], picked, today)
     changes.append[REFRESH_LOG] = (
         picked.join(wanted.groupBy("puuid").agg(F.count("*").alias("unseen")), "puuid", "left")

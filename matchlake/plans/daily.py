@@ -28,7 +28,7 @@ def daily_run(spark: SparkSession, input_dir: str, output_dir: str, today: datet
     if catalog_step not in warehouse.labels:
         logs = {table: inputs[table] for table in (API_RESPONSES, CATALOG_RESPONSES)}
         changes = catalog_changes(warehouse, logs[CATALOG_RESPONSES])
-        changes.append.update(quarantine(warehouse, responses=failed_responses(logs)))
+        changes.also_append(quarantine(warehouse, responses=failed_responses(logs)))
         warehouse.publish(catalog_step, changes)
     if backfill_step not in warehouse.labels:
         warehouse.publish(backfill_step, backfill_changes(warehouse, responses, inputs[ROSTER], today))

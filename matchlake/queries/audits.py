@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.audits import batches, documents, requests, tables
-from matchlake.plans.quarantine import failed_responses, quarantine, rejected_documents
-from matchlake.queries.support import open_job
+from matchlake.plans.matches import match_changes
+from matchlake.plans.quarantine import failed_responses, quarantine, reject_counts, rejected_documents
+from matchlake.queries.support import Source, open_job, open_tables
 from matchlake.schemas import API_RESPONSES, CATALOG_RESPONSES, PARTICIPANTS
 from matchlake.sources.documents import judge_match_responses, match_documents
-from matchlake.sources.scratch import materialize
-from matchlake.sources.tables import TableFolder
-from matchlake.sources.warehouse import Changes
+from matchlake.sources.scratch import materialize, unused_path
+from matchlake.sources.warehouse import Changes, Warehouse
 
 
 def triage_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,14 +31,14 @@ def check_match_documents(spark: SparkSession, data_dir: str, output_dir: str |
     return verdicts.drop("body")
 
 
-def check_catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_catalog_entries(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Give every entry of every landed catalog a verdict."""
-    return documents.catalog_verdicts(TableFolder(spark, data_dir)[CATALOG_RESPONSES])
+    return documents.catalog_verdicts(open_tables(spark, data_dir)[CATALOG_RESPONSES])
 
 
-def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_primary_keys(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the keys that the landed matches would stage more than once."""
-    inputs = TableFolder(spark, data_dir)
+    inputs = open_tables(spark, data_dir)
     return batches.repeated_keys(match_documents(inputs.responses()), inputs)
 
 
@@ -50,43 +50,50 @@ def check_foreign_keys(spark: SparkSession, data_dir: str, output_dir: str | Non
     return batches.missing_parents(orphans)
 
 
-def check_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_column_widths(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the landed match values that are too long for their columns."""
-    return batches.overlong_values(match_documents(TableFolder(spark, data_dir).responses()))
+    return batches.overlong_values(match_documents(open_tables(spark, data_dir).responses()))
 
 
-def stored_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_rejects(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Try a load of all landed matches without publishing it; count what it would quarantine, by table and reason."""
+    inputs = open_tables(spark, data_dir)
+    warehouse = Warehouse(spark, unused_path(spark, "trial"), seed=inputs)
+    return reject_counts(match_changes(warehouse, judge_match_responses(inputs.responses())).append)
+
+
+def stored_value_changes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the stored values that the landed matches contradict, and whether a load would correct them."""
-    inputs = TableFolder(spark, data_dir)
+    inputs = open_tables(spark, data_dir)
     return batches.stored_value_changes(match_documents(inputs.responses()), inputs)
 
 
-def document_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_key_drift(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count per patch which keys the participant objects have."""
-    return documents.document_key_drift(TableFolder(spark, data_dir).responses())
+    return documents.document_key_drift(open_tables(spark, data_dir).responses())
 
 
-def item_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_version_changes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the items that each catalog version added, removed or changed."""
-    return documents.item_version_changes(TableFolder(spark, data_dir)[CATALOG_RESPONSES])
+    return documents.item_version_changes(open_tables(spark, data_dir)[CATALOG_RESPONSES])
 
 
-def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_tables(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show ten rows of each stored table."""
-    return tables.preview_tables(TableFolder(spark, data_dir))
+    return tables.preview_tables(open_tables(spark, data_dir))
 
 
-def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_retries(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Follow each request through its retries."""
-    return requests.request_retries(TableFolder(spark, data_dir)[API_RESPONSES])
+    return requests.request_retries(open_tables(spark, data_dir)[API_RESPONSES])
 
 
-def redundant_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+def redundant_fetches(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count the fetches of matches that were already at hand."""
-    inputs = TableFolder(spark, data_dir)
+    inputs = open_tables(spark, data_dir)
     return requests.redundant_fetches(inputs.responses(), inputs[PARTICIPANTS])
 
 
-def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_lag(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show per day how old matches are when they first land."""
-    return requests.ingest_lag(match_documents(TableFolder(spark, data_dir).responses()))
+    return requests.ingest_lag(match_documents(open_tables(spark, data_dir).responses()))

@@ -5,10 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.models import item_effects, outliers, pools, predictions, ratings, styles
-from matchlake.queries.support import TRAINING_CUTOFF, open_job
+from matchlake.queries.support import TRAINING_CUTOFF, Source, open_job, open_tables, read_tables
 from matchlake.reports.facts import games
 from matchlake.schemas import ITEMS, MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, PLAYERS
-from matchlake.sources.tables import TableFolder, Tables, read_tables
+from matchlake.sources.tables import Tables
 from matchlake.sources.warehouse import Changes, Warehouse
 
 
@@ -66,22 +66,22 @@ def recommend_champions(
     return warehouse.read("champion_suggestions")
 
 
-def similar_champion_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_champion_pools(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find for each tracked player five players with a similar champion pool."""
     return pools.similar_champion_pools(*read_tables(spark, data_dir, PARTICIPANTS, PLAYERS))
 
 
-def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_ratings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Rate players month by month from their results and the strength of both sides."""
-    return ratings.player_ratings(_games(TableFolder(spark, data_dir)))
+    return ratings.player_ratings(_games(open_tables(spark, data_dir)))
 
 
-def unusual_performances(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_performances(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Flag the games that are far from the norm for their champion, role and length."""
-    return outliers.unusual_performances(_games(TableFolder(spark, data_dir)))
+    return outliers.unusual_performances(_games(open_tables(spark, data_dir)))
 
 
-def item_win_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_win_effects(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimate what each item adds to the chance of winning, apart from gold, game length and champion."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return item_effects.item_win_effects(tables[PARTICIPANT_ITEMS], _games(tables), tables[ITEMS])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.operators import frontier
 from matchlake.operators.joins import flag_present
-from matchlake.queries.support import AS_OF, open_job
+from matchlake.queries.support import AS_OF, Source, open_job, open_tables
 from matchlake.schemas import API_RESPONSES, CATALOG_RESPONSES, MATCHES, PARTICIPANTS, PLAYERS, ROSTER
 from matchlake.sources.documents import account_documents, listing_documents
 from matchlake.sources.scratch import materialize
@@ -18,51 +18,72 @@ def _roster_accounts(inputs: TableFolder) -> DataFrame:
     return materialize(frontier.resolve_accounts(inputs[ROSTER], account_documents(inputs[API_RESPONSES])))
 
 
-def resolve_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_accounts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Resolve the hand-typed roster to player ids, and tell which of those players are stored."""
-    inputs = TableFolder(spark, data_dir)
+    inputs = open_tables(spark, data_dir)
     accounts = _roster_accounts(inputs)
     return flag_present(accounts, frontier.of_players(inputs[PLAYERS], accounts), ["puuid"], "is_stored")
 
 
-def stale_player_queue(spark: SparkSession, data_dir: str, today: datetime.date = AS_OF) -> DataFrame:
+def mark_tracked(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Track the roster's stored players without loading their history; list every player."""
+    inputs, warehouse = open_job(spark, data_dir, output_dir)
+    players = frontier.mark_tracked(warehouse[PLAYERS], _roster_accounts(inputs))
+    warehouse.publish("mark_tracked", Changes(replace={PLAYERS: players}))
+    return warehouse[PLAYERS]
+
+
+def stamp_processed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: datetime.date = AS_OF
+) -> DataFrame:
+    """Date the stale players whose recent page has landed and holds nothing new, so that they use up no budget."""
+    inputs, warehouse = open_job(spark, data_dir, output_dir)
+    current = frontier.up_to_date(
+        frontier.stale_players(warehouse[PLAYERS], today), inputs[API_RESPONSES], warehouse[PARTICIPANTS]
+    )
+    players = frontier.stamp_processed(warehouse[PLAYERS], current, today)
+    warehouse.publish("stamp_processed", Changes(replace={PLAYERS: players}))
+    return warehouse[PLAYERS]
+
+
+def stale_player_queue(spark: SparkSession, data_dir: Source, today: datetime.date = AS_OF) -> DataFrame:
     """Order all players who are due for a refresh, with the run that will reach each."""
-    return frontier.stale_player_queue(TableFolder(spark, data_dir)[PLAYERS], today)
+    return frontier.stale_player_queue(open_tables(spark, data_dir)[PLAYERS], today)
 
 
-def next_players(spark: SparkSession, data_dir: str, today: datetime.date = AS_OF) -> DataFrame:
+def next_players(spark: SparkSession, data_dir: Source, today: datetime.date = AS_OF) -> DataFrame:
     """List the 50 players whom the next run will refresh."""
-    return frontier.next_players(TableFolder(spark, data_dir)[PLAYERS], today)
+    return frontier.next_players(open_tables(spark, data_dir)[PLAYERS], today)
 
 
-def known_matches(spark: SparkSession, data_dir: str, today: datetime.date = AS_OF) -> DataFrame:
+def known_matches(spark: SparkSession, data_dir: Source, today: datetime.date = AS_OF) -> DataFrame:
     """List the stored matches of every stale player, which a refresh need not fetch."""
-    inputs = TableFolder(spark, data_dir)
+    inputs = open_tables(spark, data_dir)
     return frontier.known_matches(inputs[PARTICIPANTS], frontier.stale_players(inputs[PLAYERS], today))
 
 
-def unseen_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def unseen_matches(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the listed matches that are not stored for the listing's player."""
-    inputs = TableFolder(spark, data_dir)
+    inputs = open_tables(spark, data_dir)
     return frontier.unseen_matches(listing_documents(inputs[API_RESPONSES]), inputs[PARTICIPANTS], inputs[MATCHES])
 
 
-def recent_page(spark: SparkSession, data_dir: str, today: datetime.date = AS_OF) -> DataFrame:
+def recent_page(spark: SparkSession, data_dir: Source, today: datetime.date = AS_OF) -> DataFrame:
     """List the unseen matches among the 20 newest of every stale player."""
-    inputs = TableFolder(spark, data_dir)
+    inputs = open_tables(spark, data_dir)
     stale = frontier.stale_players(inputs[PLAYERS], today)
     return frontier.recent_page(stale, inputs[API_RESPONSES], inputs[PARTICIPANTS])
 
 
-def recent_fetch_plan(spark: SparkSession, data_dir: str, today: datetime.date = AS_OF) -> DataFrame:
+def recent_fetch_plan(spark: SparkSession, data_dir: Source, today: datetime.date = AS_OF) -> DataFrame:
     """Plan one fetch for each match on the recent pages of all stale players."""
-    inputs = TableFolder(spark, data_dir)
+    inputs = open_tables(spark, data_dir)
     return frontier.recent_fetch_plan(inputs[PLAYERS], inputs.responses(), inputs[PARTICIPANTS], today)
 
 
-def backfill_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_pages(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the roster's unseen history, and which of it a backfill reaches before it stops."""
-    inputs = TableFolder(spark, data_dir)
+    inputs = open_tables(spark, data_dir)
     return frontier.backfill_pages(_roster_accounts(inputs), inputs[API_RESPONSES], inputs[PARTICIPANTS])
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.queries.support import Source, open_tables, read_tables
 from matchlake.reports import champions, estimates, facts, items, matches, players, social, timelines
 from matchlake.schemas import (
     CATALOG_RESPONSES,
@@ -16,160 +17,159 @@ from matchlake.schemas import (
     QUEUES,
 )
 from matchlake.sources.documents import match_documents
-from matchlake.sources.tables import TableFolder, read_tables
 
 
-def _games(spark: SparkSession, data_dir: str) -> DataFrame:
+def _games(spark: SparkSession, data_dir: Source) -> DataFrame:
     return facts.games(*read_tables(spark, data_dir, PARTICIPANTS, MATCHES))
 
 
-def participant_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def participant_facts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Join the nine tables into one wide row per participant."""
-    return facts.participant_facts(TableFolder(spark, data_dir))
+    return facts.participant_facts(open_tables(spark, data_dir))
 
 
-def player_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_performance(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Summarize each player's results and averages."""
     return players.player_performance(*read_tables(spark, data_dir, PARTICIPANTS, PLAYERS))
 
 
-def champion_pool_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_pool_trend(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show which champions each player favors, month by month."""
     return players.champion_pool_trend(_games(spark, data_dir))
 
 
-def performance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_history(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show each player's monthly results and win rate to date."""
     return players.performance_history(_games(spark, data_dir))
 
 
-def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_retention(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show how many players of each starting month come back in later ones."""
     return players.player_retention(_games(spark, data_dir))
 
 
-def role_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_percentiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Rank each player's KDA within each role."""
     return players.role_percentiles(*read_tables(spark, data_dir, PARTICIPANTS))
 
 
-def player_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_recent_form(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show each player's form over their last 20 games, after every game."""
     return timelines.player_recent_form(_games(spark, data_dir))
 
 
-def player_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_streaks(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find each player's longest and current streaks."""
     return timelines.player_streaks(_games(spark, data_dir))
 
 
-def play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def play_sessions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Group each player's games into sittings."""
     return timelines.play_sessions(_games(spark, data_dir))
 
 
-def player_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_name_history(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Recover each player's names over time from the landed matches."""
-    return timelines.player_name_history(match_documents(TableFolder(spark, data_dir).responses()))
+    return timelines.player_name_history(match_documents(open_tables(spark, data_dir).responses()))
 
 
-def champion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_performance(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show each champion's popularity, win rate and KDA."""
     return champions.champion_performance(*read_tables(spark, data_dir, PARTICIPANTS, CHAMPIONS))
 
 
-def champion_patch_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_patch_trend(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Follow each champion's pick share and win rate from patch to patch."""
     return champions.champion_patch_trend(*read_tables(spark, data_dir, PARTICIPANTS, MATCHES))
 
 
-def role_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_matchups(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show how each champion fares against each opponent in the same role."""
     return champions.role_matchups(*read_tables(spark, data_dir, PARTICIPANTS))
 
 
-def champion_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_synergy(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Compare how pairs of champions do together with how they do alone."""
     return champions.champion_synergy(*read_tables(spark, data_dir, PARTICIPANTS))
 
 
-def match_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_distribution(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count matches by queue and five-minute duration bucket."""
     return matches.match_distribution(*read_tables(spark, data_dir, MATCHES, QUEUES))
 
 
-def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrency(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show per day how many matches start and how many run at once."""
     return matches.peak_concurrency(*read_tables(spark, data_dir, MATCHES))
 
 
-def item_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_performance(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Compare each champion's win rate with and without each item."""
     return items.item_performance(*read_tables(spark, data_dir, PARTICIPANT_ITEMS, PARTICIPANTS, ITEMS))
 
 
-def champion_top_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_top_builds(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List each champion's three most played sets of finished items."""
     return items.champion_top_builds(*read_tables(spark, data_dir, PARTICIPANT_ITEMS, PARTICIPANTS, ITEMS))
 
 
-def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_item_sets(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find the items that are often held together."""
     return items.frequent_item_sets(*read_tables(spark, data_dir, PARTICIPANT_ITEMS))
 
 
-def tag_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_spending(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show on which kinds of item each class of champion spends its gold."""
     tables = read_tables(spark, data_dir, PARTICIPANT_ITEMS, PARTICIPANTS, ITEMS, ITEM_TAGS, CHAMPION_TAGS)
     return items.tag_spending(*tables)
 
 
-def inventory_cost_at_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_cost_at_patch(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Price each participant's items as they cost when the match was played."""
     tables = read_tables(spark, data_dir, PARTICIPANT_ITEMS, PARTICIPANTS, MATCHES, CATALOG_RESPONSES)
     return items.inventory_cost_at_patch(*tables)
 
 
-def team_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_contribution(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show each participant's share of their side's kills, damage and gold."""
     return social.team_contribution(*read_tables(spark, data_dir, PARTICIPANTS))
 
 
-def frequent_teammates(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_teammates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the players who keep playing together."""
     return social.frequent_teammates(*read_tables(spark, data_dir, PARTICIPANTS))
 
 
-def premade_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def premade_groups(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find the circles of players who keep playing on the same side."""
     return social.premade_groups(*read_tables(spark, data_dir, PARTICIPANTS))
 
 
-def tracked_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracked_distance(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count the shared matches between each player and the nearest tracked one."""
     return social.tracked_distance(*read_tables(spark, data_dir, PARTICIPANTS, PLAYERS))
 
 
-def crawl_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_priority(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Score players by how closely they are tied to the tracked ones."""
     return social.crawl_priority(*read_tables(spark, data_dir, PARTICIPANTS, PLAYERS))
 
 
-def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_players(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimate the players of each day and of the 30 days up to it."""
     return estimates.approx_active_players(_games(spark, data_dir))
 
 
-def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_stat_quantiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimate the quantiles of each statistic for each champion."""
     return estimates.approx_stat_quantiles(*read_tables(spark, data_dir, PARTICIPANTS))
 
 
-def approx_popular_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_popular_builds(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find the most widespread builds with estimated counts."""
     return estimates.approx_popular_builds(*read_tables(spark, data_dir, PARTICIPANT_ITEMS, ITEMS))
 
 
-def approx_champion_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_champion_overlap(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimate how many players have both of any two champions in their pool."""
     return estimates.approx_champion_overlap(*read_tables(spark, data_dir, PARTICIPANTS))

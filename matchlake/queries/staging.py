@@ -1,69 +1,84 @@
 """Entry points that show the landed responses as flat rows, the way a load stages them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.operators import flatten, frontier, merge
+from matchlake.queries.support import Source, open_tables
 from matchlake.schemas import API_RESPONSES, MATCHES, PARTICIPANTS, PLAYERS
-from matchlake.sources.documents import listing_documents, match_documents
+from matchlake.sources.documents import account_documents, listing_documents, match_documents
 from matchlake.sources.scratch import materialize
-from matchlake.sources.tables import TableFolder
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return match_documents(TableFolder(spark, data_dir).responses())
+def _documents(spark: SparkSession, data_dir: Source) -> DataFrame:
+    return match_documents(open_tables(spark, data_dir).responses())
 
 
-def scan_match_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_documents(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """List every valid account, listing and match document with the number of entries in it."""
+    responses = open_tables(spark, data_dir).responses()
+    kinds = {
+        "account": (account_documents, F.lit(1)),
+        "listing": (listing_documents, F.array_size("matchids")),
+        "match": (match_documents, F.array_size("participants")),
+    }
+    return merge.union_all(
+        read(responses).select("seq", F.lit(kind).alias("kind"), size.alias("entries"))
+        for kind, (read, size) in kinds.items()
+    )
+
+
+def scan_match_listings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List every match id of every valid listing with its position in the player's history."""
-    listings = listing_documents(TableFolder(spark, data_dir)[API_RESPONSES])
+    listings = listing_documents(open_tables(spark, data_dir)[API_RESPONSES])
     return frontier.listed_matches(listings).select("seq", "puuid", "pos", "matchid")
 
 
-def normalize_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_matches(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Turn every valid match document into a match row."""
     return flatten.match_rows(_documents(spark, data_dir))
 
 
-def extract_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_players(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Turn every participant entry into a player row."""
     return flatten.player_rows(_documents(spark, data_dir))
 
 
-def flatten_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_participants(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Turn every participant entry into a participant row."""
     return flatten.participant_rows(_documents(spark, data_dir)).drop("queueid")
 
 
-def unpivot_item_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpivot_item_slots(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Turn every participant entry into seven slot rows, filled or not."""
     return flatten.item_slots(_documents(spark, data_dir)).drop("matchid")
 
 
-def filter_item_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_item_slots(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the slots that become item rows: the filled ones outside the special mode."""
     return flatten.item_rows(_documents(spark, data_dir)).drop("matchid")
 
 
-def dedupe_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_players(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Keep the last landed row of each player."""
     return merge.last_per(extract_players(spark, data_dir), PLAYERS.key, flatten.ARRIVAL_ORDER)
 
 
-def dedupe_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_participants(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Keep the last landed row of each participant."""
     return merge.last_per(flatten_participants(spark, data_dir), PARTICIPANTS.key, flatten.ARRIVAL_ORDER)
 
 
-def _latest_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _latest_match_rows(spark: SparkSession, data_dir: Source) -> DataFrame:
     return merge.last_per(normalize_matches(spark, data_dir), MATCHES.key, ["seq"])
 
 
-def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_rows(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the landed matches that a load would insert."""
-    stored = TableFolder(spark, data_dir)[MATCHES]
+    stored = open_tables(spark, data_dir)[MATCHES]
     return merge.new_rows(materialize(_latest_match_rows(spark, data_dir)), stored, MATCHES.key)
 
 
-def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_rows(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the landed matches that a load would write over a stored one."""
-    return merge.changed_rows(_latest_match_rows(spark, data_dir), TableFolder(spark, data_dir)[MATCHES], MATCHES)
+    return merge.changed_rows(_latest_match_rows(spark, data_dir), open_tables(spark, data_dir)[MATCHES], MATCHES)

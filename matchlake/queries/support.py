@@ -4,8 +4,9 @@ import datetime
 import re
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.schemas import Table
 from matchlake.sources.scratch import unused_path
 from matchlake.sources.tables import TableFolder
 from matchlake.sources.warehouse import Warehouse
@@ -16,6 +17,18 @@ TRAINING_CUTOFF = datetime.date(2023, 11, 1)
 
 SQL_FOLDER = Path(__file__).parent / "sql"
 
+# What a read-only entry point reads: a folder's path, or an opened one such as ``CurrentTables``.
+Source = str | TableFolder
+
+
+def open_tables(spark: SparkSession, source: Source) -> TableFolder:
+    return source if isinstance(source, TableFolder) else TableFolder(spark, source)
+
+
+def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:
+    folder = open_tables(spark, source)
+    return [folder[table] for table in tables]
+
 
 def open_job(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[TableFolder, Warehouse]:
     """The input folder, and a warehouse that starts from its stored tables."""

@@ -114,9 +114,9 @@ def _patch_number(version: Column) -> Column:
 def price_history(catalog_responses: DataFrame) -> DataFrame:
     """Each item's ``price`` from patch ``since`` up to, but without, patch ``until``; NULL if it still holds."""
     catalogs = (
-        catalog_documents(catalog_responses)
+        catalog_documents(catalog_responses, ["items"])
         .withColumn("since", _patch_number(F.col("catalog_version")))
-        .where("kind = 'items' AND since IS NOT NULL")
+        .where("since IS NOT NULL")
     )
     in_order = Window.partitionBy("itemid").orderBy("since")
     return (

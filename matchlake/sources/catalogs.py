@@ -1,14 +1,17 @@
 """Version lists and the champion, item and queue catalogs from the catalog log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions import strict_json as json
 from matchlake.functions.ids import catalog_id
 from matchlake.functions.logic import all_of
-from matchlake.functions.requests import OK
 from matchlake.sources.documents import computed_once, usable
 
+CATALOG_KINDS = ("champions", "items", "queues")
+
 # The keys that the service uses in champion, item and queue entries.
 ENTRY_SHAPE = json.object_shape(
     ["key", "name", "title", "depth", "queueId", "map", "description"],
@@ -17,13 +20,29 @@ ENTRY_SHAPE = json.object_shape(
 )
 
 
+def _versions(document: Column) -> Column:
+    """A version list as an array, or NULL if it is malformed."""
+    is_text_list = F.schema_of_variant(document) == "ARRAY<STRING>"
+    return F.when(is_text_list, json.texts(document.try_cast("array<variant>")))
+
+
+def _entries(document: Column) -> Column:
+    """A catalog as a map from entry key, or a queue's index, to entry; NULL if it is malformed."""
+    numbered = F.transform(document.try_cast("array<variant>"), lambda entry, i: F.struct(i.cast("string"), entry))
+    keyed = json.at(document, "$.data", "map<string, variant>")
+    return F.when(F.col("kind") == "queues", F.map_from_entries(numbered)).otherwise(keyed)
+
+
+def _parsed(catalog_responses: DataFrame, *kinds: str) -> DataFrame:
+    return usable(catalog_responses, *kinds).withColumn("document", computed_once(json.parse(F.col("body"))))
+
+
 def listed_versions(catalog_responses: DataFrame) -> DataFrame:
     """The latest valid version list as ``catalog_version`` and ``place``; place 0 is the current version."""
-    versions = json.texts(json.parse(F.col("body")).try_cast("array<variant>"))
     return (
-        usable(catalog_responses, "versions")
-        .select("seq", computed_once(versions).alias("versions"))
-        .where(F.size("versions") > 0)
+        _parsed(catalog_responses, "versions")
+        .withColumn("versions", _versions(F.col("document")))
+        .where("versions IS NOT NULL")
         .agg(F.max_by("versions", "seq").alias("versions"))
         .select(F.posexplode("versions").alias("place", "catalog_version"))
     )
@@ -34,19 +53,20 @@ def current_version(catalog_responses: DataFrame) -> DataFrame:
     return listed_versions(catalog_responses).where("place = 0").select("catalog_version")
 
 
-def catalog_documents(catalog_responses: DataFrame) -> DataFrame:
-    """The valid champion, item and queue catalogs. ``entries`` maps a key, or a queue's index, to a variant."""
+def catalog_documents(catalog_responses: DataFrame, kinds: Sequence[str] = CATALOG_KINDS) -> DataFrame:
+    """The valid catalogs of the given kinds, each with a map of its ``entries``."""
+    entries = computed_once(_entries(F.col("document"))).alias("entries")
+    documents = _parsed(catalog_responses, *kinds).select("seq", "kind", "catalog_version", entries)
+    return documents.where("entries IS NOT NULL")
+
+
+def malformed_catalogs(catalog_responses: DataFrame) -> DataFrame:
+    """The usable version lists and catalogs that are not valid."""
     document = F.col("document")
-    numbered = F.transform(document.try_cast("array<variant>"), lambda entry, i: F.struct(i.cast("string"), entry))
-    entries = F.when(F.col("kind") == "queues", F.map_from_entries(numbered)).otherwise(
-        json.at(document, "$.data", "map<string, variant>")
-    )
-    return (
-        catalog_responses.where((F.col("status") == OK) & F.col("kind").isin("champions", "items", "queues"))
-        .withColumn("document", json.parse(F.col("body")))
-        .select("seq", "kind", "catalog_version", computed_once(entries).alias("entries"))
-        .where("entries IS NOT NULL")
-    )
+    is_malformed = F.when(
+        F.col("kind") == "versions", _versions(document).isNull()
+    ).otherwise(_entries(document).isNull())
+    return _parsed(catalog_responses, "versions", *CATALOG_KINDS).where(is_malformed).drop("document")
 
 
 def _by_kind(champions: Column | None = None, items: Column | None = None, queues: Column | None = None) -> Column:

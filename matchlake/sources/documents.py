@@ -60,9 +60,9 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def usable(responses: DataFrame, kind: str) -> DataFrame:
-    """The responses of one kind that came with status 200."""
-    return responses.where((F.col("kind") == kind) & (F.col("status") == OK))
+def usable(responses: DataFrame, *kinds: str) -> DataFrame:
+    """The responses of the given kinds that came with status 200."""
+    return responses.where(F.col("kind").isin(*kinds) & (F.col("status") == OK))
 
 
 def _match_verdict(document: Column, info: Column, mistyped: Column) -> Column:
@@ -95,7 +95,7 @@ def _match_verdict(document: Column, info: Column, mistyped: Column) -> Column:
 
 
 def parse_match_bodies(bodies: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Judge and decode the match document in each row's ``body``.
+    """Validate and decode the match document in each row's ``body``.
 
     Returns the ``keep`` columns and a ``verdict``: unparsable, empty, missing_key, wrong_type,
     null_id or accepted. Accepted documents have their header columns and an array of
@@ -141,25 +141,34 @@ def match_documents(responses: DataFrame) -> DataFrame:
     return accepted_only(judge_match_responses(responses))
 
 
-def listing_documents(responses: DataFrame) -> DataFrame:
-    """The valid pages of players' match listings. ``matchids`` is newest first and may hold nulls."""
+def _listed_ids() -> Column:
+    """The ids of a listing response, or NULL if it is not valid."""
     body = F.col("body")
     is_id_list = F.schema_of_variant(json.parse(body)).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    matchids = computed_once(F.when(is_id_list, F.from_json(body, "array<string>")))
-    return (
-        usable(responses, "listing")
-        .where("puuid IS NOT NULL AND page_start IS NOT NULL")
-        .select("seq", "received_at", "puuid", "page_start", "page_size", matchids.alias("matchids"))
-        .where("matchids IS NOT NULL")
-    )
+    is_valid = F.col("puuid").isNotNull() & F.col("page_start").isNotNull() & is_id_list
+    return F.when(is_valid, F.from_json(body, "array<string>"))
+
+
+def _answered_player() -> Column:
+    """The player id in an account response, or NULL if it is not valid."""
+    return json.text(json.at(json.parse(F.col("body")), "$.puuid"))
+
+
+def listing_documents(responses: DataFrame) -> DataFrame:
+    """The valid pages of players' match listings. ``matchids`` is newest first and may hold nulls."""
+    page = ["seq", "received_at", "puuid", "page_start", "page_size", computed_once(_listed_ids()).alias("matchids")]
+    return usable(responses, "listing").select(*page).where("matchids IS NOT NULL")
 
 
 def account_documents(responses: DataFrame) -> DataFrame:
     """The valid account lookups: the ``gamename`` and ``tagline`` asked for, and the ``puuid`` answered."""
-    answer = json.at(json.parse(F.col("body")), "$.puuid")
-    return (
-        usable(responses, "account")
-        .select("seq", "gamename", "tagline", computed_once(answer).alias("puuid"))
-        .where(json.is_text(F.col("puuid")))
-        .withColumn("puuid", F.col("puuid").cast("string"))
-    )
+    lookup = ["seq", "gamename", "tagline", computed_once(_answered_player()).alias("puuid")]
+    return usable(responses, "account").select(*lookup).where("puuid IS NOT NULL")
+
+
+def malformed_lookups(responses: DataFrame) -> DataFrame:
+    """The usable listing and account responses that are not valid."""
+    kind = F.col("kind")
+    is_malformed = F.when(kind == "listing", _listed_ids().isNull()).otherwise(_answered_player().isNull())
+    judged = usable(responses, "listing", "account").withColumn("is_malformed", computed_once(is_malformed))
+    return judged.where("is_malformed").drop("is_malformed")

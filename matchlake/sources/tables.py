@@ -44,14 +44,10 @@ class TableFolder:
 
     def response_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The response log as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(API_RESPONSES.schema)
+        # By default Spark would skip a file that lands with a modification time more than a week old.
+        reader = self.spark.readStream.schema(API_RESPONSES.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Only as a pattern may the location be a single file as well as a folder.
         stream = reader.parquet(f"{self.path}/{{{API_RESPONSES.name}.parquet}}")
         return spread(stream, "seq", scan=self[API_RESPONSES])
-
-
-def read_tables(spark: SparkSession, path: str, *tables: Table) -> list[DataFrame]:
-    folder = TableFolder(spark, path)
-    return [folder[table] for table in tables]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.schemas import STORED_TABLES, Table
 from matchlake.session import run_together
 from matchlake.sources.folders import Folder
-from matchlake.sources.tables import Tables, conform, empty_table
+from matchlake.sources.tables import TableFolder, Tables, conform, empty_table
 
 _COMPLETE = "_SUCCESS"
 _ADDED = ".added"
@@ -37,6 +37,10 @@ class Changes:
     replace: dict[Table | str, DataFrame] = field(default_factory=dict)
     append: dict[Table, DataFrame] = field(default_factory=dict)
 
+    def also_append(self, more: dict[Table, DataFrame]) -> None:
+        for table, rows in more.items():
+            self.append[table] = self.append[table].unionByName(rows) if table in self.append else rows
+
 
 @dataclass
 class Edition:
@@ -96,6 +100,15 @@ class Warehouse:
             return self._seed[table]
         return empty_table(self.spark, table)
 
+    def superseded(self) -> list[str]:
+        """The table folders that later editions have replaced. Once no job is running, they can be removed."""
+        return [
+            location
+            for edition in self._editions
+            for folder in sorted(edition.folders - {_COMPLETE})
+            if (location := f"{edition.path}/{folder}") not in self._locations(folder.removesuffix(_ADDED))
+        ]
+
     def before(self, label: str) -> "Warehouse":
         """A view of the tables as they were before the first edition with this label."""
         earlier = copy.copy(self)
@@ -132,3 +145,16 @@ class Warehouse:
     def publish(self, label: str, changes: Changes) -> None:
         """Apply all of the changes, or none of them if a write fails."""
         self.finish(self.begin(label), changes)
+
+
+class CurrentTables(TableFolder):
+    """A folder's logs and roster, next to the stored tables as a warehouse has them now."""
+
+    def __init__(self, spark: SparkSession, path: str, warehouse_path: str):
+        super().__init__(spark, path)
+        self._warehouse = Warehouse(spark, warehouse_path, seed=TableFolder(spark, path))
+        if not self._warehouse.labels:
+            raise FileNotFoundError(f"Nothing has been published under {warehouse_path}.")
+
+    def __getitem__(self, table: Table) -> DataFrame:
+        return self._warehouse[table] if table in STORED_TABLES else super().__getitem__(table)

@@ -26,6 +26,15 @@ def stamped(stream: DataFrame) -> DataFrame:
     return stream.withColumn(PICKED_UP, F.current_timestamp()).withWatermark(PICKED_UP, "0 seconds")
 
 
+def _with_pulse(stream: DataFrame) -> DataFrame:
+    """Add a source without rows that has news on every run, so that each run has at least one micro-batch.
+
+    That releases what an earlier run still held when it was stopped, even if nothing has landed since.
+    """
+    pulse = stream.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return stream.unionByName(pulse.where(F.lit(False)).select(), allowMissingColumns=True)
+
+
 def catch_up(warehouse: Warehouse, job: str, increments: DataFrame, fold: Callable[[DataFrame], Changes]) -> None:
     """Journal all available ``increments``, a stream that carries ``picked_up``, and publish their ``fold``."""
     prefix, folder = f"{job}-until-", f"{warehouse.path}/streams/{job}"
@@ -33,7 +42,7 @@ def catch_up(warehouse: Warehouse, job: str, increments: DataFrame, fold: Callab
     if time.time() * 1000 <= folded:
         raise RuntimeError(f"The clock is behind the last run of {job}; new responses would be taken for old ones.")
 
-    entries = increments.withColumn(PICKED_UP, F.unix_millis(PICKED_UP))
+    entries = _with_pulse(increments.withColumn(PICKED_UP, F.unix_millis(PICKED_UP)))
     writer = entries.writeStream.format("parquet").partitionBy(PICKED_UP).trigger(availableNow=True)
     writer.start(f"{folder}/journal", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
 

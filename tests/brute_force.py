@@ -146,7 +146,7 @@ class Lake:
 
     def __init__(self, tables):
         self.tables = {name: [dict(row) for row in rows] for name, rows in tables.items()}
-        self.documents, self.listings, self.accounts = [], [], {}
+        self.documents, self.listings, self.accounts, self.rejects = [], [], {}, Counter()
         for response in sorted(tables["api_responses"], key=lambda row: row["seq"]):
             if response["status"] != 200:
                 continue
@@ -171,16 +171,17 @@ class Lake:
 
     def upsert(self, table, key, rows, **defaults):
         stored = {row[key]: row for row in self.tables[table]}
-        for row in filter(fits, rows):
+        for row in self.accepted(table, rows):
             old = stored.get(row[key])
             if old is None:
                 self.tables[table].append({**row, **defaults})
             elif any(None not in (old[column], value) and old[column] != value for column, value in row.items()):
                 old.update(row)
 
-    def append(self, table, key, rows):
+    def append(self, table, key, rows, **parents):
         stored = {tuple(row[column] for column in key) for row in self.tables[table]}
-        self.tables[table] += [row for row in rows if fits(row) and tuple(row[column] for column in key) not in stored]
+        accepted = self.accepted(table, rows, **parents)
+        self.tables[table] += [row for row in accepted if tuple(row[column] for column in key) not in stored]
 
     def load(self, documents):
         latest = {document["own_id"]: document for document in documents}
@@ -212,13 +213,15 @@ class Lake:
         self.upsert("players", "puuid", players.values(), track_history=False, last_date_processed=None)
         self.upsert("game_matches", "matchid", matches)
         parents = dict(puuid="players", matchid="game_matches", championid="champions")
-        self.append("match_participants", ["participantid"], self.resolving(participants.values(), parents))
+        self.append("match_participants", ["participantid"], participants.values(), **parents)
         parents = dict(participantid="match_participants", itemid="game_items")
-        self.append("participant_items", ["participantid", "item_slot"], self.resolving(items, parents))
+        self.append("participant_items", ["participantid", "item_slot"], items, **parents)
 
-    def resolving(self, rows, parents):
-        known = {column: self.keys(table, column) | {None} for column, table in parents.items()}
-        return [row for row in rows if all(row[column] in values for column, values in known.items())]
+    def accepted(self, table, rows, **parents):
+        known = {column: self.keys(parent, column) | {None} for column, parent in parents.items()}
+        passed = [row for row in rows if fits(row) and all(row[column] in known[column] for column in known)]
+        self.rejects[table] += len(rows) - len(passed)
+        return passed
 
     def load_requested(self, matchids):
         self.load([document for document in self.documents if document["matchid"] in matchids])

@@ -36,6 +36,13 @@ def test_command_line_runs_a_job_and_saves_its_result(spark, tiny_dir, tmp_path)
     assert tuples(spark.read.parquet(f"{tmp_path}/saved")) == tuples(published) != []
 
 
+def test_command_line_reports_on_what_a_job_has_loaded(spark, tiny_dir, tmp_path):
+    main(["ingest_matches", tiny_dir, "--output-dir", f"{tmp_path}/out"])
+    main(["participant_facts", tiny_dir, "--warehouse", f"{tmp_path}/out", "--save", f"{tmp_path}/saved"])
+    loaded = Warehouse(spark, tmp_path / "out").read("match_participants").count()
+    assert spark.read.parquet(f"{tmp_path}/saved").count() == loaded > len(read_folder(tiny_dir)["match_participants"])
+
+
 def test_previews_are_real_rows(spark, data_dir):
     tables, shown = read_folder(data_dir), rows_of(audits.preview_tables(spark, data_dir))
     for table in STORED_TABLES:

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from matchlake.queries import loads, streams
+from matchlake.queries import audits, loads, streams
 from matchlake.schemas import MATCHES, PARTICIPANTS, STORED_TABLES
 from matchlake.sources.tables import TableFolder
 from matchlake.sources.warehouse import Warehouse
@@ -82,6 +82,14 @@ def test_ingest_matches(trial):
     trial.check(loads.ingest_matches, expected)
 
 
+def test_load_rejects(spark, data_dir, trial):
+    trial.lake.load(trial.lake.documents)
+    fetched = [row["body"] for row in trial.before["api_responses"] if (row["kind"], row["status"]) == ("match", 200)]
+    malformed = sum(brute_force.match_verdict(body) not in ("accepted", "empty") for body in fetched)
+    counts = audits.load_rejects(spark, data_dir).groupBy("table_name").sum("rejects")
+    assert dict(counts.collect()) == trial.lake.rejects + Counter(api_responses=malformed)
+
+
 def test_backfill_roster(trial):
     had = trial.lake.games()
     trial.lake.backfill_roster()

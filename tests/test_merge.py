@@ -4,8 +4,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from matchlake.operators.frontier import mark_tracked, stamp_processed
 from matchlake.operators.merge import changed_rows, insert_missing, upsert
-from matchlake.plans.crawl import mark_tracked, stamp_processed
 from matchlake.schemas import ITEM_TAGS, ITEMS, PLAYERS
 from tests.compare import tuples
 from tests.datasets import frame

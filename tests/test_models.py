@@ -14,10 +14,9 @@ from matchlake.models.features import ROLES, played_before
 from matchlake.models.item_effects import item_win_effects
 from matchlake.models.outliers import unusual_performances
 from matchlake.queries import models
-from matchlake.queries.support import TRAINING_CUTOFF
+from matchlake.queries.support import TRAINING_CUTOFF, read_tables
 from matchlake.reports.facts import games
 from matchlake.schemas import ITEMS, MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, STATISTICS
-from matchlake.sources.tables import read_tables
 from matchlake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.datasets import frame, participant, read_folder

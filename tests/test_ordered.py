@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlake.operators.ordered import SLICE, Ordering, count_before, max_before, previous, total_before
+from matchlake.queries.support import read_tables
 from matchlake.reports.facts import games
 from matchlake.reports.timelines import player_recent_form
 from matchlake.schemas import MATCHES, PARTICIPANTS
-from matchlake.sources.tables import read_tables
 from tests.compare import assert_same_rows, rows_of, tuples
 
 

@@ -58,7 +58,8 @@ def test_filters_do_not_repeat_the_parse(spark, tiny_dir, settings, query):
 def test_a_refresh_parses_only_the_responses_it_needs(spark, tiny_dir, written_plans):
     loads.refresh_stale_players(spark, tiny_dir)
     parsing = [plan for plan in written_plans if "parseJson" in plan]
-    assert len(parsing) == 2
+    # Valid listings, match documents and malformed listings.
+    assert len(parsing) == 3
     assert all("LeftSemi" in plan.split("parseJson")[1].split("FileScan")[0] for plan in parsing)
 
 

@@ -89,7 +89,10 @@ def test_later_appends_write_only_their_own_rows_and_nothing_is_removed(spark, t
     assert spark.read.parquet(str(tmp_path / "000002-two" / "match_participants.added")).count() == 1
 
     reopened = Warehouse(spark, tmp_path)
+    assert reopened.superseded() == []
     compact_tables(reopened)
+    earlier = ["000001-one/match_participants", "000002-two/match_participants.added"]
+    assert reopened.superseded() == [f"{tmp_path}/{folder}" for folder in earlier]
     assert tuples(reopened[PARTICIPANTS], "puuid") == [("a",), ("b",), ("c",)]
     assert all("compact_tables" in path for path in reopened[PARTICIPANTS].inputFiles())
     create_tables(reopened)

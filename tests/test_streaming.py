@@ -1,5 +1,7 @@
 """The streaming jobs do not depend on where the stream is cut, stopped or restarted."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -56,6 +58,25 @@ def test_cuts_and_restarts_do_not_change_the_result(spark, small_dir, tmp_path,
     assert tuples(result) == tuples(job(spark, small_dir))
 
 
+def test_a_stop_before_the_last_counts_are_released_loses_nothing(spark, tmp_path, settings):
+    landing = Landing(spark, tmp_path)
+    landing.land(response(1, "match", None))
+    # Without its closing empty micro-batch, the stream ends as if it had been stopped just before that one.
+    settings({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    landing.run(streams.stream_response_health)
+    settings({"spark.sql.streaming.noDataMicroBatches.enabled": "true"})
+    assert tuples(landing.run(streams.stream_response_health), "usable") == [(1,)]
+
+
+def test_a_file_that_lands_with_an_old_date_is_picked_up(spark, tmp_path):
+    landing = Landing(spark, tmp_path)
+    landing.land(response(1, "match", None))
+    landing.run(streams.stream_response_health)
+    landing.land(response(2, "match", None))
+    os.utime(landing.log / "2.parquet", (1e9, 1e9))
+    assert tuples(landing.run(streams.stream_response_health), "usable") == [(2,)]
+
+
 def test_a_late_response_joins_two_episodes(spark, tmp_path):
     landing = Landing(spark, tmp_path)
     assert landing.run(streams.stream_throttle_episodes).isEmpty()
