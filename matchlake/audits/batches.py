@@ -1,12 +1,15 @@
 """What a batch of valid match documents would break or change in the stored tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.ids import participant_key
 from matchlake.functions.logic import any_of, first_label
 from matchlake.operators import flatten
-from matchlake.operators.constraints import check_parent, rejected
+from matchlake.operators.constraints import rejected
+from matchlake.operators.joins import restrict
 from matchlake.operators.merge import last_per, union_all
 from matchlake.schemas import MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, PLAYERS, STORED_TABLES, Table
 from matchlake.sources.documents import SPECIAL_MODE
@@ -16,6 +19,8 @@ from matchlake.sources.tables import Tables
 # The position that stands for the document itself rather than one of its entries.
 DOCUMENT_POS = -1
 
+FOREIGN_KEYS = [(table, column, parent) for table in STORED_TABLES for column, parent in table.foreign_keys.items()]
+
 
 def _keyed_rows(documents: DataFrame) -> dict[Table, DataFrame]:
     """The rows that the documents stage for the three match tables with a primary key."""
@@ -73,32 +78,50 @@ def overlong_values(documents: DataFrame) -> DataFrame:
     return documents.select("seq", F.inline(F.concat(in_header, F.flatten(F.transform("participants", in_entry)))))
 
 
-def orphan_rows(documents: DataFrame, tables: Tables) -> DataFrame:
-    """Stored rows, and rows staged from each match's latest document, whose foreign key has no parent.
-
-    One row per broken key, in the layout of the quarantine plus ``child_column`` and ``missing_value``.
-    ``seq`` is null for stored rows. Any stored or staged row counts as a parent, even a broken one.
-    """
+def stored_and_staged(documents: DataFrame, tables: Tables) -> dict[str, DataFrame]:
+    """By name, each stored table plus the rows that the latest documents stage for it, which alone have a ``seq``."""
     latest = materialize(flatten.latest_documents(documents))
     rows = {table.name: tables[table].withColumn("seq", F.lit(None).cast("bigint")) for table in STORED_TABLES}
     for table, staged in {**_keyed_rows(latest), PARTICIPANT_ITEMS: flatten.item_rows(latest)}.items():
         rows[table.name] = rows[table.name].unionByName(staged.select(*table.columns, "seq"))
+    return rows
 
-    def orphans(table: Table, column: str, parent: str) -> DataFrame:
-        unchecked = rows[table.name].withColumn("reason", F.lit(None).cast("string")).dropna(subset=[column])
-        checked = check_parent(unchecked, column, rows[parent].select(column).distinct())
-        return rejected(checked, table, child_column=F.lit(column), missing_value=F.col(column).cast("string"))
-
-    return union_all(orphans(table, *key) for table in STORED_TABLES for key in table.foreign_keys.items())
 
+def missing_parents(rows: Mapping[str, DataFrame]) -> DataFrame:
+    """The foreign key values without a parent, and how many stored and staged rows hold each.
 
-def missing_parents(orphans: DataFrame) -> DataFrame:
-    """The values that ``orphan_rows`` found, with the number of stored and of staged rows that hold each."""
-    return orphans.groupBy(F.col("table_name").alias("child_table"), "child_column", "missing_value").agg(
-        F.count_if(F.col("seq").isNull()).alias("stored_rows"), F.count("seq").alias("staged_rows")
+    Any row counts as a parent, even a broken one. Children are counted per value before the lookup.
+    """
+    return union_all(
+        rows[table.name]
+        .dropna(subset=[column])
+        .groupBy(column)
+        .agg(F.count_if(F.col("seq").isNull()).alias("stored_rows"), F.count("seq").alias("staged_rows"))
+        .join(rows[parent].select(column).distinct(), column, "left_anti")
+        .select(
+            F.lit(table.name).alias("child_table"),
+            F.lit(column).alias("child_column"),
+            F.col(column).cast("string").alias("missing_value"),
+            "stored_rows",
+            "staged_rows",
+        )
+        for table, column, parent in FOREIGN_KEYS
     )
 
 
+def orphan_rows(rows: Mapping[str, DataFrame], missing: DataFrame) -> list[DataFrame]:
+    """The rows that hold one of the ``missing_parents``, for the quarantine. Tables without any are not read."""
+    broken = {tuple(key) for key in missing.select("child_table", "child_column").distinct().take(len(FOREIGN_KEYS))}
+
+    def orphans(table: Table, column: str) -> DataFrame:
+        children = rows[table.name]
+        own = missing.where((F.col("child_table") == table.name) & (F.col("child_column") == column))
+        values = own.select(F.col("missing_value").try_cast(children.schema[column].dataType).alias(column))
+        return rejected(restrict(children, values, [column]).withColumn("reason", F.lit(f"unknown:{column}")), table)
+
+    return [orphans(table, column) for table, column, _ in FOREIGN_KEYS if (table.name, column) in broken]
+
+
 def _value_changes(table: Table, staged: DataFrame, stored: DataFrame) -> DataFrame:
     compared = table.updatable or (*flatten.MASKED_IN_SPECIAL_MODE, "win")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.functions import strict_json as json
 from matchlake.functions.ids import patch
 from matchlake.functions.logic import first_label
-from matchlake.operators.catalogs import judge_entries
+from matchlake.operators.catalogs import vet_entries
 from matchlake.operators.merge import last_per
 from matchlake.schemas import ITEM_TAGS
 from matchlake.sources.catalogs import catalog_documents, catalog_entries, listed_versions
@@ -17,8 +17,8 @@ def catalog_verdicts(catalog_responses: DataFrame) -> DataFrame:
     """The verdict on every entry of every valid catalog of any version, and its number of overlong tags."""
     long_tags = F.array_size(F.filter("tags", lambda tag: F.length(tag) > ITEM_TAGS.widths["item_tag"]))
     counted = F.coalesce(F.when(F.col("id").isNotNull(), long_tags), F.lit(0))
-    judged = judge_entries(catalog_entries(catalog_documents(catalog_responses)))
-    return judged.select("seq", "entry", "kind", "id", "verdict", counted.alias("long_tags"))
+    vetted = vet_entries(catalog_entries(catalog_documents(catalog_responses)))
+    return vetted.select("seq", "entry", "kind", "id", "verdict", counted.alias("long_tags"))
 
 
 def item_version_changes(catalog_responses: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ DRAFT_PENALTY = 20.0
 
 
 def win_from_stats(games: DataFrame, cutoff: datetime.date, model_path: str) -> DataFrame:
-    """Each later game's chance of having been a win, judged by its statistics, length, role and champion."""
+    """Each later game's chance of having been a win, going by its statistics, length, role and champion."""
     examples = materialize(
         measured(games).select(
             "participantid",

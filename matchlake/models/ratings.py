@@ -15,7 +15,7 @@ MAX_MONTHLY_MOVE = 200.0
 
 
 def _after_month(ratings: DataFrame, results: DataFrame) -> DataFrame:
-    """The ratings after one month's results, all of which are judged by the ratings at its start."""
+    """The ratings after one month's results, all of which are scored by the ratings at its start."""
     win, rating = F.col("win"), F.coalesce("rating", F.lit(START_RATING))
     winners_lead = F.avg(F.when(win, rating)) - F.avg(F.when(~win, rating))
     stakes = (
@@ -46,11 +46,10 @@ def player_ratings(games: DataFrame) -> DataFrame:
     both winners and losers are not rated. Months depend on each other and run in turn; each reads
     only its own partition of the results.
     """
-    results = materialize(
-        dated(games).select("puuid", "matchid", won().alias("win"), "month").hint("rebalance", "month"), ["month"]
-    )
+    results = dated(games).select("puuid", "matchid", won().alias("win"), F.unix_date("month").alias("month"))
+    results = materialize(results.hint("rebalance", "month"), partition_by=["month"])
     months = results.agg(F.sort_array(F.collect_set("month"))).first()[0]
     ratings = results.limit(0).selectExpr("puuid", "CAST(0 AS bigint) AS games", "CAST(0 AS double) AS rating")
     for month in months:
-        ratings = materialize(_after_month(ratings, results.where(F.col("month") == F.lit(month))))
+        ratings = materialize(_after_month(ratings, results.where(F.col("month") == month)))
     return ratings

@@ -47,7 +47,7 @@ def current_documents(catalog_responses: DataFrame) -> DataFrame:
     return last_per(catalog_documents(catalog_responses).where(is_current), ["kind"], ["seq"])
 
 
-def judge_entries(entries: DataFrame, queue_aliases: Mapping[int, int] = QUEUE_ALIASES) -> DataFrame:
+def vet_entries(entries: DataFrame, queue_aliases: Mapping[int, int] = QUEUE_ALIASES) -> DataFrame:
     """Add each entry's ``verdict`` within its own document.
 
     Entries that are ``malformed``, ``too_wide`` or share a ``duplicate_id`` cannot be loaded. A queue

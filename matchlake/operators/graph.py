@@ -64,8 +64,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def personalized_pagerank(memberships: DataFrame, sources: DataFrame, steps: int, damping: float) -> DataFrame:
     """Each player's ``match_count`` and ``score`` after ``steps`` of a random walk that restarts at the sources.
 
-    Scores sum to 1, or are all 0 if no source has a match. Ids are replaced by numbers while the
-    walk lasts, and its steps form one plan, so all of them reuse the same two shuffles of the links.
+    Scores sum to 1, or are all 0 if no source has a match. The long ids are replaced by numbers while
+    the walk lasts.
     """
     players = materialize(
         memberships.groupBy("puuid")
@@ -91,7 +91,7 @@ def personalized_pagerank(memberships: DataFrame, sources: DataFrame, steps: int
         sent = attach(links.drop("player_count"), scores, ["player"], "inner")
         pots = sent.groupBy("match").agg(F.sum(score / F.col("match_count")).alias("score"))
         received = attach(links.drop("match_count"), pots, ["match"], "inner")
-        scores = (
+        scores = materialize(
             received.select("player", (damping * score / F.col("player_count")).alias("score"))
             .unionByName(base.withColumn("score", (1 - damping) * score))
             .groupBy("player")

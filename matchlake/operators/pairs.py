@@ -45,13 +45,13 @@ def _crowded_side_meetings(members: DataFrame, met_elsewhere: DataFrame, min_sid
     prefixes = members.join(largest, [*SIDE, "puuid"], "left_anti")
     first, second = (as_player(prefixes, player) for player in PAIR)
     only_in_crowds = first.join(second, SIDE).where("puuid_a < puuid_b")
-    candidates = met_elsewhere.select(*PAIR).unionByName(only_in_crowds.select(*PAIR)).distinct()
+    candidates = met_elsewhere.select(*PAIR).unionByName(only_in_crowds.select(*PAIR))
 
     # Each candidate is checked by going through the sides of whichever player has fewer.
-    counts = members.groupBy("puuid").agg(F.count("*"))
+    counts = materialize(members.groupBy("puuid").count())
     for player in PAIR:
         candidates = attach(candidates, counts.toDF(player, f"{player}_sides"), [player], "inner")
-    probes = candidates.selectExpr(
+    probes = candidates.distinct().selectExpr(
         *PAIR,
         "IF(puuid_a_sides <= puuid_b_sides, puuid_a, puuid_b) AS rarer",
         "IF(puuid_a_sides <= puuid_b_sides, puuid_b, puuid_a) AS other",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.ids import QUEUE_ALIASES
-from matchlake.operators.catalogs import CATALOGS, current_documents, judge_entries
+from matchlake.operators.catalogs import CATALOGS, current_documents, vet_entries
 from matchlake.operators.constraints import accepted, check_widths, rejected
 from matchlake.operators.merge import insert_missing, upsert
 from matchlake.plans.quarantine import quarantine, set_aside
@@ -51,8 +51,8 @@ def catalog_changes(
     without a valid response leaves its tables as they are. Retired entries and tags stay.
     """
     documents = materialize(current_documents(catalog_responses))
-    judged = judge_entries(catalog_entries(documents), queue_aliases)
-    entries = materialize(_with_unlisted_queues(judged, documents, unlisted_queues))
+    vetted = vet_entries(catalog_entries(documents), queue_aliases)
+    entries = materialize(_with_unlisted_queues(vetted, documents, unlisted_queues))
     is_loadable = F.col("verdict").isin(*LOADABLE_VERDICTS)
     loadable = entries.where(is_loadable)
 

@@ -13,7 +13,7 @@ from matchlake.operators.frontier import mark_tracked, stamp_processed
 from matchlake.plans.matches import match_changes
 from matchlake.plans.quarantine import quarantine, set_aside
 from matchlake.schemas import API_RESPONSES, PARTICIPANTS, PLAYERS, REFRESH_LOG
-from matchlake.sources.documents import account_documents, judge_match_responses, malformed_lookups
+from matchlake.sources.documents import account_documents, vet_match_responses, malformed_lookups
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import Tables
 from matchlake.sources.warehouse import Changes, Warehouse
@@ -23,7 +23,7 @@ UNRESOLVED_ROSTER = "unresolved_roster"
 
 def _load_requested(tables: Tables, responses: DataFrame, wanted: DataFrame, lookups: DataFrame) -> Changes:
     """Load the wanted matches as one batch, and quarantine the malformed ones of the ``lookups`` behind them."""
-    changes = match_changes(tables, judge_match_responses(frontier.requested_under(responses, wanted)))
+    changes = match_changes(tables, vet_match_responses(frontier.requested_under(responses, wanted)))
     changes.also_append(quarantine(tables, [set_aside(malformed_lookups(lookups), API_RESPONSES, "malformed")]))
     return changes
 

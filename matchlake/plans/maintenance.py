@@ -10,7 +10,7 @@ from matchlake.operators.merge import union_all
 from matchlake.plans.catalogs import refresh_catalogs
 from matchlake.plans.matches import ingest_matches, match_changes
 from matchlake.schemas import MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, QUEUES, STORED_TABLES
-from matchlake.sources.documents import judge_match_responses
+from matchlake.sources.documents import vet_match_responses
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import Tables, empty_table
 from matchlake.sources.warehouse import Changes, Warehouse
@@ -48,14 +48,14 @@ def incomplete_matches(tables: Tables) -> DataFrame:
         "no_participants": F.col("with_champion").isNull(),
         "no_items": (F.col("with_champion") > 0) & (F.col("with_items") == 0),
     }
-    judged = tables[MATCHES].join(contents, "matchid", "left").select("matchid", first_label(problems).alias("problem"))
-    return judged.where("problem IS NOT NULL")
+    vetted = tables[MATCHES].join(contents, "matchid", "left").select("matchid", first_label(problems).alias("problem"))
+    return vetted.where("problem IS NOT NULL")
 
 
 def repair_partial_loads(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Complete the incomplete matches from their latest valid documents; report what each one gained."""
     incomplete = materialize(incomplete_matches(warehouse))
-    documents = materialize(restrict(judge_match_responses(responses), incomplete, ["matchid"]))
+    documents = materialize(restrict(vet_match_responses(responses), incomplete, ["matchid"]))
     changes = match_changes(warehouse, documents)
     warehouse.publish("repair_partial_loads", changes)
 

@@ -17,16 +17,16 @@ from matchlake.operators.joins import attach, flag_present, restrict
 from matchlake.operators.merge import first_per, last_per, new_rows, stored_keys, upsert
 from matchlake.plans.quarantine import quarantine, rejected_documents
 from matchlake.schemas import CHAMPIONS, ITEMS, MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, PLAYERS, Table
-from matchlake.sources.documents import ACCEPTED, EMPTY, accepted_only, judge_match_responses
+from matchlake.sources.documents import ACCEPTED, EMPTY, accepted_only, vet_match_responses
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import Tables
 from matchlake.sources.warehouse import Changes, Warehouse
 
 
-def one_per_match(judged: DataFrame, choose=last_per) -> DataFrame:
-    """Keep one accepted document of each match, by default the latest, and all documents that are not accepted."""
-    apart = judged.withColumn("own_group", F.when(F.col("verdict") != ACCEPTED, F.col("seq")))
-    return choose(apart, ["matchid", "own_group"], ["seq"]).drop("own_group")
+def _one_per_match(vetted: DataFrame, first: bool) -> DataFrame:
+    """Keep the first or else the latest accepted document of each match, and all that are not accepted."""
+    apart = vetted.withColumn("own_group", F.when(F.col("verdict") != ACCEPTED, F.col("seq")))
+    return (first_per if first else last_per)(apart, ["matchid", "own_group"], ["seq"]).drop("own_group")
 
 
 def in_free_slots(items: DataFrame, stored_items: DataFrame, holders: DataFrame) -> DataFrame:
@@ -53,15 +53,14 @@ def _absent(checked: DataFrame, table: Table, scope: Sequence[str]) -> DataFrame
     return refused.select(*scope, *table.key)
 
 
-def match_changes(tables: Tables, judged: DataFrame, one_by_one: bool = False) -> Changes:
-    """The changes that load the latest accepted document of each match and quarantine the malformed ones.
+def match_changes(tables: Tables, vetted: DataFrame, one_by_one: bool = False) -> Changes:
+    """The changes that load one accepted document of each match and quarantine the malformed ones.
 
-    A document with an empty ``info`` is no defect and is merely skipped.
-
-    By default the documents form one batch, in which only the last entry of a player or participant
-    counts. With ``one_by_one`` the outcome is that of loading each document on its own, in order.
+    By default the latest documents form one batch, in which only the last entry of a player or
+    participant counts. With ``one_by_one`` the outcome is that of loading each match's first document
+    on its own, in order of arrival. A document with an empty ``info`` is no defect and is merely skipped.
     """
-    batch = materialize(one_per_match(judged))
+    batch = materialize(_one_per_match(vetted, first=one_by_one))
     documents, scope = accepted_only(batch), ["seq"] if one_by_one else []
     stored_players, stored_matches = tables[PLAYERS], tables[MATCHES]
 
@@ -112,6 +111,6 @@ def _settle_across_documents(incoming: dict[Table, DataFrame]) -> dict[Table, Da
 
 def ingest_matches(warehouse: Warehouse, responses: DataFrame) -> Changes:
     """Load all match responses as one batch and publish the four tables. Loading it again changes nothing."""
-    changes = match_changes(warehouse, judge_match_responses(responses))
+    changes = match_changes(warehouse, vet_match_responses(responses))
     warehouse.publish("ingest_matches", changes)
     return changes

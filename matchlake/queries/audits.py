@@ -8,7 +8,7 @@ from matchlake.plans.matches import match_changes
 from matchlake.plans.quarantine import failed_responses, quarantine, reject_counts, rejected_documents
 from matchlake.queries.support import Source, open_job, open_tables
 from matchlake.schemas import API_RESPONSES, CATALOG_RESPONSES, PARTICIPANTS
-from matchlake.sources.documents import judge_match_responses, match_documents
+from matchlake.sources.documents import vet_match_responses, match_documents
 from matchlake.sources.scratch import materialize, unused_path
 from matchlake.sources.warehouse import Changes, Warehouse
 
@@ -25,8 +25,8 @@ def check_match_documents(spark: SparkSession, data_dir: str, output_dir: str |
     """Give every fetched match document a verdict, and quarantine those that are not accepted."""
     inputs, warehouse = open_job(spark, data_dir, output_dir)
     entries = F.array_size("participants").alias("entries")
-    judged = judge_match_responses(inputs.responses())
-    verdicts = materialize(judged.select("seq", "verdict", "matchid", entries, "body"))
+    vetted = vet_match_responses(inputs.responses())
+    verdicts = materialize(vetted.select("seq", "verdict", "matchid", entries, "body"))
     warehouse.publish("check_match_documents", Changes(append=quarantine(warehouse, [rejected_documents(verdicts)])))
     return verdicts.drop("body")
 
@@ -45,9 +45,11 @@ def check_primary_keys(spark: SparkSession, data_dir: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the stored and landed values that have no parent row, and quarantine the rows that hold them."""
     inputs, warehouse = open_job(spark, data_dir, output_dir)
-    orphans = materialize(batches.orphan_rows(match_documents(inputs.responses()), warehouse))
-    warehouse.publish("check_foreign_keys", Changes(append=quarantine(warehouse, rows=[orphans])))
-    return batches.missing_parents(orphans)
+    rows = batches.stored_and_staged(match_documents(inputs.responses()), warehouse)
+    missing = materialize(batches.missing_parents(rows))
+    orphans = batches.orphan_rows(rows, missing)
+    warehouse.publish("check_foreign_keys", Changes(append=quarantine(warehouse, rows=orphans)))
+    return missing
 
 
 def check_column_widths(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -59,7 +61,7 @@ def load_rejects(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Try a load of all landed matches without publishing it; count what it would quarantine, by table and reason."""
     inputs = open_tables(spark, data_dir)
     warehouse = Warehouse(spark, unused_path(spark, "trial"), seed=inputs)
-    return reject_counts(match_changes(warehouse, judge_match_responses(inputs.responses())).append)
+    return reject_counts(match_changes(warehouse, vet_match_responses(inputs.responses())).append)
 
 
 def stored_value_changes(spark: SparkSession, data_dir: Source) -> DataFrame:

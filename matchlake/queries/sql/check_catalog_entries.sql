@@ -10,7 +10,7 @@ measured AS (
     FROM catalog_entries
 ),
 uses AS (SELECT seq, id, count(*) AS sound FROM measured WHERE NOT too_wide GROUP BY seq, id),
-judged AS (
+vetted AS (
     SELECT m.*, CASE
         WHEN m.id IS NULL THEN 'malformed'
         WHEN too_wide THEN 'too_wide'
@@ -24,4 +24,4 @@ judged AS (
 SELECT seq, entry, kind, CASE WHEN verdict = 'remapped' THEN 700 ELSE id END AS id, verdict,
        CASE WHEN kind = 'queues' OR verdict = 'malformed' THEN 0
             ELSE len(list_filter(tags, lambda tag: length(tag) > 20)) END::INTEGER AS long_tags
-FROM judged
+FROM vetted

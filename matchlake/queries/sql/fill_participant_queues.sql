@@ -1,7 +1,7 @@
 WITH
 -- include: games
 ,
-judged AS (
+vetted AS (
     SELECT participantid, queueid, queue, CASE
         WHEN queueid IS NOT NULL THEN 'kept'
         WHEN queue IS NULL THEN 'no_queue'
@@ -10,4 +10,4 @@ judged AS (
     END AS outcome
     FROM match_participants LEFT JOIN matches USING (matchid)
 )
-SELECT participantid, if(outcome = 'filled', queue, queueid) AS queueid, outcome FROM judged
+SELECT participantid, if(outcome = 'filled', queue, queueid) AS queueid, outcome FROM vetted

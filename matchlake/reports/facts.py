@@ -55,11 +55,8 @@ def _inventories(tables: Tables) -> DataFrame:
 
 def participant_facts(tables: Tables) -> DataFrame:
     """All nine stored tables as one wide row per participant. The queue is the match's; what is missing is null."""
-    matches = (
-        tables[MATCHES]
-        .select("matchid", "match_time", "duration", "gameversion", queue_number(F.col("queueid")).alias("queue"))
-        .join(tables[QUEUES].withColumnRenamed("queueid", "queue"), "queue", "left")
-    )
+    queue = queue_number(F.col("queueid")).alias("queue")
+    matches = tables[MATCHES].select("matchid", "match_time", "duration", "gameversion", queue)
     classes = tables[CHAMPION_TAGS].groupBy("championid").agg(
         F.sort_array(F.collect_set("champion_tag")).alias("champion_tags")
     )
@@ -69,6 +66,7 @@ def participant_facts(tables: Tables) -> DataFrame:
         .join(tables[PLAYERS], "puuid", "left")
         .join(matches, "matchid", "left")
         .join(_inventories(tables), "participantid", "left")
+        .join(tables[QUEUES].withColumnRenamed("queueid", "queue"), "queue", "left")
         .join(tables[CHAMPIONS], "championid", "left")
         .join(classes, "championid", "left")
         .select(
@@ -83,35 +81,43 @@ def participant_facts(tables: Tables) -> DataFrame:
     )
 
 
+def _in_every_cell(rows: DataFrame, *dimensions: str) -> DataFrame:
+    """Each row once per subset of the dimensions; those left out are nulled and flagged as summed over.
+
+    This is what a cube does, but it keeps the rows' partitioning.
+    """
+    for dimension in dimensions:
+        summed_over = DIMENSIONS[dimension]
+        rows = rows.withColumn(summed_over, F.explode(F.lit([False, True])))
+        rows = rows.withColumn(dimension, F.when(~F.col(summed_over), F.col(dimension)))
+    return rows
+
+
 def headline_figures(facts: DataFrame) -> DataFrame:
     """Games, wins and exact numbers of matches and players for every choice of month, queue and role.
 
     ``all_months``, ``all_queues`` and ``all_roles`` tell a dimension that is summed over from a null
-    value. One cube with both distinct counts would copy every row 24 times, so each count gets its
-    own cube over rows that are first reduced to what it needs.
+    value. A cube with both distinct counts would shuffle up to 16 copies of every row. Here players
+    are copied only after their shuffle, and matches only for the role: a match has one month and one
+    queue, so its count simply adds up along those two.
     """
+    cell = [*DIMENSIONS.values(), *DIMENSIONS]
     rows = facts.withColumn("month", utc_month(F.col("match_time")))
-    flags = [F.grouping(dimension).cast("boolean").alias(flag) for dimension, flag in DIMENSIONS.items()]
     players = (
-        rows.select(*DIMENSIONS, "puuid")
+        _in_every_cell(rows.select(*DIMENSIONS, "puuid").distinct().repartition("puuid"), *DIMENSIONS)
         .distinct()
-        .cube(*DIMENSIONS)
-        .agg(*flags, F.count_distinct("puuid").alias("player_count"))
+        .groupBy(*cell)
+        .agg(F.count("puuid").alias("player_count"))
     )
-    # A match has one month and one queue, so its distinct count simply adds up along those two.
-    per_match = rows.groupingSets(
-        [["month", "queue", "matchid", "participant_role"], ["month", "queue", "matchid"]], *DIMENSIONS, "matchid"
-    ).agg(flags[2], F.count("*").alias("games"), F.count_if("win").alias("wins"))
+    sums = [F.sum(name).alias(name) for name in ("games", "wins", "match_count")]
     volumes = (
-        per_match.groupBy(*DIMENSIONS, "all_roles")
-        .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"), F.count("matchid").alias("match_count"))
-        .groupingSets(
-            [[*kept, "participant_role", "all_roles"] for kept in (["month", "queue"], ["month"], ["queue"], [])],
-            *DIMENSIONS,
-            "all_roles",
-        )
-        .agg(*flags[:2], *(F.sum(name).alias(name) for name in ("games", "wins", "match_count")))
+        _in_every_cell(rows, "participant_role")
+        .groupBy(*DIMENSIONS, "all_roles", "matchid")
+        .agg(F.count("*").alias("games"), F.count_if("win").alias("wins"))
+        .withColumn("match_count", F.col("matchid").isNotNull().cast("int"))
+        .transform(_in_every_cell, "month", "queue")
+        .groupBy(*cell)
+        .agg(*sums)
     )
-    cell = [*DIMENSIONS.values(), *DIMENSIONS]
     win_rate = (F.col("wins") / F.col("games")).alias("win_rate")
     return attach(volumes, players, cell).select(*cell, "games", "wins", win_rate, "match_count", "player_count")

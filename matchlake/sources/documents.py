@@ -48,6 +48,8 @@ ENTRY = (
 ITEM_SLOTS = tuple(Member(f"item{slot}", "bigint", f"item{slot}") for slot in range(7))
 PARTICIPANT = ENTRY + ITEM_SLOTS
 
+ACCOUNT_SCHEMA = "puuid string"
+LISTING_SCHEMA = "array<string>"
 MATCH_SCHEMA = f"info struct<{json.schema_of(HEADER)}, participants array<struct<{json.schema_of(PARTICIPANT)}>>>"
 PARTICIPANTS_TYPE = "array<struct<" + ", ".join(f"{member.column} {member.type}" for member in PARTICIPANT) + ">>"
 INFO_SHAPE = json.object_shape(
@@ -103,7 +105,7 @@ def parse_match_bodies(bodies: DataFrame, keep: Sequence[str]) -> DataFrame:
     """
     body, document, typed = F.col("body"), F.col("document"), F.col("typed")
     verdict = _match_verdict(document, F.col("info"), json.failed(typed))
-    judged = (
+    vetted = (
         bodies.select(*keep, body, json.parse(body).alias("document"), json.decode(body, MATCH_SCHEMA).alias("typed"))
         .withColumn("info", json.at(document, "$.info", INFO_SHAPE))
         .select(*keep, body, computed_once(F.struct(verdict.alias("verdict"), "typed.info")).alias("outcome"))
@@ -115,7 +117,7 @@ def parse_match_bodies(bodies: DataFrame, keep: Sequence[str]) -> DataFrame:
         "participants": F.col("outcome.info.participants").cast(PARTICIPANTS_TYPE),
     }
     accepted = F.col("outcome.verdict") == ACCEPTED
-    return judged.select(
+    return vetted.select(
         *keep,
         "outcome.verdict",
         *(F.when(accepted, value).alias(name) for name, value in decoded.items()),
@@ -123,7 +125,7 @@ def parse_match_bodies(bodies: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def judge_match_responses(responses: DataFrame) -> DataFrame:
+def vet_match_responses(responses: DataFrame) -> DataFrame:
     """Every usable match response with its verdict.
 
     ``requested`` is the id that was asked for. ``matchid`` is the document's own and can differ.
@@ -132,13 +134,13 @@ def judge_match_responses(responses: DataFrame) -> DataFrame:
     return parse_match_bodies(fetched, keep=["seq", "received_at", "requested"])
 
 
-def accepted_only(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") == ACCEPTED).drop("verdict", "body")
+def accepted_only(vetted: DataFrame) -> DataFrame:
+    return vetted.where(F.col("verdict") == ACCEPTED).drop("verdict", "body")
 
 
 def match_documents(responses: DataFrame) -> DataFrame:
     """The valid match documents, repeats included."""
-    return accepted_only(judge_match_responses(responses))
+    return accepted_only(vet_match_responses(responses))
 
 
 def _listed_ids() -> Column:
@@ -146,12 +148,13 @@ def _listed_ids() -> Column:
     body = F.col("body")
     is_id_list = F.schema_of_variant(json.parse(body)).isin("ARRAY<STRING>", "ARRAY<VOID>")
     is_valid = F.col("puuid").isNotNull() & F.col("page_start").isNotNull() & is_id_list
-    return F.when(is_valid, F.from_json(body, "array<string>"))
+    return F.when(is_valid, F.from_json(body, LISTING_SCHEMA))
 
 
 def _answered_player() -> Column:
     """The player id in an account response, or NULL if it is not valid."""
-    return json.text(json.at(json.parse(F.col("body")), "$.puuid"))
+    body = F.col("body")
+    return F.when(json.is_text(json.at(json.parse(body), "$.puuid")), F.from_json(body, ACCOUNT_SCHEMA)["puuid"])
 
 
 def listing_documents(responses: DataFrame) -> DataFrame:
@@ -170,5 +173,5 @@ def malformed_lookups(responses: DataFrame) -> DataFrame:
     """The usable listing and account responses that are not valid."""
     kind = F.col("kind")
     is_malformed = F.when(kind == "listing", _listed_ids().isNull()).otherwise(_answered_player().isNull())
-    judged = usable(responses, "listing", "account").withColumn("is_malformed", computed_once(is_malformed))
-    return judged.where("is_malformed").drop("is_malformed")
+    vetted = usable(responses, "listing", "account").withColumn("is_malformed", computed_once(is_malformed))
+    return vetted.where("is_malformed").drop("is_malformed")

@@ -40,9 +40,9 @@ def read_match_files(spark: SparkSession, *paths: str) -> DataFrame:
     return parse_match_bodies(lines.unionByName(wholes), keep=["day"])
 
 
-def archive_contents(judged: DataFrame) -> DataFrame:
+def archive_contents(vetted: DataFrame) -> DataFrame:
     """How often and on which days each match was archived. All malformed documents share the null ``matchid``."""
-    return judged.groupBy("matchid").agg(
+    return vetted.groupBy("matchid").agg(
         F.count("*").alias("documents"),
         F.sum(F.coalesce(F.array_size("participants"), F.lit(0))).alias("entries"),
         F.min("day").alias("first_day"),

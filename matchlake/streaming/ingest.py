@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import attach
-from matchlake.operators.merge import first_per, stored_keys
-from matchlake.plans.matches import match_changes, one_per_match
+from matchlake.operators.merge import stored_keys
+from matchlake.plans.matches import match_changes
 from matchlake.schemas import PARTICIPANT_ITEMS, PARTICIPANTS, Field, Table
-from matchlake.sources.documents import accepted_only, judge_match_responses
+from matchlake.sources.documents import accepted_only, vet_match_responses
 from matchlake.sources.scratch import materialize
 from matchlake.sources.warehouse import Changes, Warehouse
 from matchlake.streaming.journal import catch_up, stamped
@@ -27,18 +27,17 @@ def incremental_ingest(warehouse: Warehouse, responses: DataFrame) -> None:
     added do not depend on where the stream is cut, stopped or restarted.
     """
 
-    def fold(judged: DataFrame) -> Changes:
+    def fold(vetted: DataFrame) -> Changes:
         done = warehouse[PARTICIPANTS].select("matchid").unionByName(warehouse[STREAMED_MATCHES])
-        known = stored_keys(judged, done, ["matchid"])
-        batch = materialize(attach(one_per_match(judged, first_per), known, ["matchid"], "left_anti"))
+        batch = attach(vetted, materialize(stored_keys(vetted, done, ["matchid"])), ["matchid"], "left_anti")
         changes = match_changes(warehouse, batch, one_by_one=True)
         participants = changes.append[PARTICIPANTS].select("participantid", "seq", F.lit(0).alias("item_rows"))
         items = changes.append[PARTICIPANT_ITEMS].select("participantid", F.lit(1).alias("item_rows"))
         changes.append[STREAMED_ROWS] = _per_participant(participants.unionByName(items, allowMissingColumns=True))
-        changes.append[STREAMED_MATCHES] = accepted_only(batch)
+        changes.append[STREAMED_MATCHES] = accepted_only(batch).select("matchid").distinct()
         return changes
 
-    catch_up(warehouse, "incremental_ingest", stamped(judge_match_responses(responses)), fold)
+    catch_up(warehouse, "incremental_ingest", stamped(vet_match_responses(responses)), fold)
 
 
 def _per_participant(rows: DataFrame) -> DataFrame:

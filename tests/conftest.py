@@ -5,6 +5,9 @@ import pytest
 
 from matchlake.session import build_session
 from tests import datasets
+from tests.tangle import Tangle
+
+GENERATED = ["rough", "tangled"]
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +58,11 @@ def rough_dir(small_dir, tmp_path_factory):
     return datasets.write_folder(tmp_path_factory.mktemp("rough"), datasets.roughen(datasets.read_folder(small_dir)))
 
 
+@pytest.fixture(scope="session")
+def tangled_dir(tmp_path_factory):
+    return datasets.write_folder(tmp_path_factory.mktemp("tangled"), Tangle(1).tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return datasets.write_folder(tmp_path_factory.mktemp("empty"), {})
@@ -66,7 +74,7 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("--tables") or ["small", "rough"], indirect=True)
+        metafunc.parametrize("data_dir", metafunc.config.getoption("--tables") or GENERATED, indirect=True)
 
 
 @pytest.fixture
@@ -80,4 +88,4 @@ def data_dir(request, settings):
                 "spark.sql.session.timeZone": "Pacific/Chatham",
             }
         )
-    return request.getfixturevalue(f"{request.param}_dir") if request.param in ("small", "rough") else request.param
+    return request.getfixturevalue(f"{request.param}_dir") if request.param in GENERATED else request.param

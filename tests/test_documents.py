@@ -1,4 +1,4 @@
-"""Judging and decoding response bodies. The broken bodies are made up for these tests."""
+"""Validating and decoding response bodies. The broken bodies are made up for these tests."""
 
 import json
 
@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from matchlake.operators import flatten
 from matchlake.schemas import API_RESPONSES
 from matchlake.sources import match_files
-from matchlake.sources.documents import account_documents, judge_match_responses, listing_documents, match_documents
+from matchlake.sources.documents import account_documents, vet_match_responses, listing_documents, match_documents
 from tests import brute_force
 from tests.compare import tuples
 from tests.datasets import entry, frame, info, listing_response, match_response, response
@@ -23,7 +23,7 @@ def without(members, *keys):
 
 def verdicts(spark, bodies):
     log = frame(spark, API_RESPONSES, [response(seq, "match", body) for seq, body in enumerate(bodies)])
-    return [verdict for _, verdict in tuples(judge_match_responses(log), "seq", "verdict")]
+    return [verdict for _, verdict in tuples(vet_match_responses(log), "seq", "verdict")]
 
 
 CASES = {

@@ -48,7 +48,7 @@ def test_previews_are_real_rows(spark, data_dir):
     for table in STORED_TABLES:
         remaining = json.loads(json.dumps(tables[table.name], default=str))
         own = [row for row in shown if row["table_name"] == table.name]
-        assert sorted(row["row_no"] for row in own) == list(range(1, 11))
+        assert sorted(row["row_no"] for row in own) == list(range(1, 1 + min(10, len(remaining))))
         for row in own:
             remaining.remove(json.loads(row["row_json"]))
 

@@ -179,9 +179,9 @@ def test_planted_thrown_games_are_flagged_and_few_others(spark, small_dir):
     planted = (F.xxhash64("participantid") % 200 == 0) & F.col("participant_role").isin(*ROLES)
     thrown = {"kills": 0, "deaths": 25, "assists": 0, "damage_dealt_to_champions": 300, "vision_score": 0}
     played = played.withColumns({name: F.when(planted, value).otherwise(F.col(name)) for name, value in thrown.items()})
-    judged = pandas_of(unusual_performances(played).withColumn("planted", planted.eqNullSafe(True)))
-    assert len(judged) == run_sql(small_dir, MEASURED).num_rows
-    assert judged.is_unusual[judged.planted].mean() >= 0.9 and judged.is_unusual[~judged.planted].mean() <= 0.02
+    vetted = pandas_of(unusual_performances(played).withColumn("planted", planted.eqNullSafe(True)))
+    assert len(vetted) == run_sql(small_dir, MEASURED).num_rows
+    assert vetted.is_unusual[vetted.planted].mean() >= 0.9 and vetted.is_unusual[~vetted.planted].mean() <= 0.02
 
 
 def test_item_effects_tell_a_helpful_item_from_one_that_only_rich_players_buy(spark):

@@ -60,7 +60,7 @@ def test_a_refresh_parses_only_the_responses_it_needs(spark, tiny_dir, written_p
     parsing = [plan for plan in written_plans if "parseJson" in plan]
     # Valid listings, match documents and malformed listings.
     assert len(parsing) == 3
-    assert all("LeftSemi" in plan.split("parseJson")[1].split("FileScan")[0] for plan in parsing)
+    assert all("LeftSemi" in plan.split("parseJson", 1)[1].split("FileScan")[0] for plan in parsing)
 
 
 @pytest.mark.parametrize(
