@@ -52,19 +52,25 @@ def document_key_drift(responses: DataFrame) -> DataFrame:
 
     Malformed documents count too, as they are the first to show that a key was renamed or dropped.
     """
-    info = F.col("info")
-    shape = json.object_shape(["gameVersion"], participants="array<map<string, variant>>")
+    body = F.col("body")
+    shape = json.object_shape(["gameVersion"], participants=json.ANY_ARRAY)
+    decoded = F.from_json(body, "info struct<gameVersion string, participants array<string>>")["info"]
+    version = F.when(json.is_text(F.col("shape.gameVersion")), F.col("info.gameVersion"))
+    objects = F.zip_with(
+        "shape.participants",
+        "info.participants",
+        lambda as_object, text: F.when(as_object.isNotNull(), F.from_json(text, "map<string, string>")),
+    )
     # Each object also yields one row without a key, which counts the objects of its patch.
-    keys = F.transform(F.map_entries("entry"), lambda member: F.struct(member["key"], json.is_null(member["value"])))
-    keys_and_marker = F.array_append(keys.cast("array<struct<key_name string, is_null boolean>>"), F.lit(None))
+    members_and_marker = F.array_append(F.map_entries("entry"), F.lit(None))
     return (
         usable(responses, "match")
-        .select(computed_once(json.at(json.parse(F.col("body")), "$.info", shape)).alias("info"))
-        .select(computed_once(F.struct(*patch(json.text(info["gameVersion"])))).alias("patch"), "info.participants")
-        .select("patch.*", F.explode("participants").alias("entry"))
-        .select("major", "minor", F.inline(keys_and_marker))
+        .select(json.at(json.outline(body), "$.info", shape).alias("shape"), decoded.alias("info"))
+        .withColumn("patch", computed_once(F.struct(*patch(version))))
+        .select("patch.*", F.explode(objects).alias("entry"))
+        .select("major", "minor", F.inline(members_and_marker).alias("key_name", "value"))
         .groupBy("major", "minor", "key_name")
-        .agg(F.count("*").alias("present"), F.count_if("is_null").alias("null_values"))
+        .agg(F.count("*").alias("present"), F.count_if(F.col("value").isNull()).alias("null_values"))
         .withColumn("entries", F.max("present").over(Window.partitionBy("major", "minor")))
         .where("key_name IS NOT NULL")
         .withColumn("is_read", F.col("key_name").isin(json.keys_of(PARTICIPANT)))

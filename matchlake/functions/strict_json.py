@@ -1,8 +1,9 @@
-"""Strict reading of JSON text.
+"""Strict reading of JSON text: ``decode`` gives the values, and ``outline`` what is needed to validate them.
 
-``from_json`` is the fastest way to typed values, but it cannot tell an absent key from a null, and
-it turns any value into a string on request. Spark's VARIANT type keeps both distinctions: cast to a
-struct of variants, an absent key is SQL NULL and an explicit null is a variant null.
+``from_json`` cannot tell an absent key from a null, and it turns any value into a string on request.
+Spark's VARIANT type keeps both distinctions: cast to a struct of variants, an absent key is SQL NULL
+and an explicit null is a variant null. Values are never taken from a variant, though. That is slower,
+and it garbles text beyond ASCII on a JVM whose default character set is not UTF-8.
 """
 
 from collections.abc import Iterable
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.logic import any_of
 
+ANY_OBJECT = "struct<>"
+# Elements that are not objects come out as NULL.
+ANY_ARRAY = f"array<{ANY_OBJECT}>"
+
 _END_MARK = "end of text"
 _UNDECODED = "undecoded"
 
@@ -34,23 +39,24 @@ def schema_of(members: Iterable[Member]) -> str:
     return ", ".join(f"`{member.key}` {member.type}" for member in members)
 
 
-def parse(text: Column) -> Column:
-    """The text as a variant, or NULL unless it is exactly one complete JSON value.
+def outline(text: Column) -> Column:
+    """The text in a form that ``at`` can look into, or NULL unless it is exactly one complete JSON value.
 
     Spark's parser ignores whatever follows the first value. Parsing the text as the first element
     of an array, with a mark as the second, exposes such leftovers.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.get(F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == _END_MARK), 0)
 
-    def unwrap(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.variant_get(pair, "$[0]", "variant"))
 
-    return F.transform(F.array(wrapped), unwrap)[0]
+def at(outlined: Column, path: str, shape: str) -> Column:
+    """The part of an outline at a JSON path, cast to ``shape``; NULL if it is absent or shaped otherwise."""
+    return F.try_variant_get(outlined, path.replace("$", "$[0]"), shape)
 
 
-def at(value: Column, path: str, shape: str = "variant") -> Column:
-    """The part of a variant at a JSON path, cast to ``shape``; NULL if it is absent or shaped otherwise."""
-    return F.try_variant_get(value, path, shape)
+def has(outlined: Column, path: str) -> Column:
+    """Whether an outline has anything at a JSON path, be it only a null."""
+    return at(outlined, path, "string").isNotNull() | at(outlined, path, "variant").isNotNull()
 
 
 def object_shape(keys: Iterable[str], **nested: str) -> str:
@@ -69,14 +75,9 @@ def is_text(value: Column) -> Column:
     return F.schema_of_variant(value).eqNullSafe("STRING")
 
 
-def text(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else NULL."""
-    return F.when(is_text(value), value.cast("string"))
-
-
-def texts(values: Column) -> Column:
-    """An array of variants as an array of strings, or NULL unless all of them are JSON strings."""
-    return F.when(F.forall(values, is_text), F.transform(values, lambda value: value.cast("string")))
+def equals_text(value: Column, ascii_text: str) -> Column:
+    """Whether a variant is the given JSON string."""
+    return is_text(value) & (value.cast("string") == ascii_text)
 
 
 def fits(value: Column, spark_type: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings; they only affect speed.
+# No result depends on these settings; they only affect speed and memory.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Response bodies can exceed 100 KB, and a reader holds a whole batch of them in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,39 +13,43 @@ from matchlake.sources.documents import computed_once, usable
 CATALOG_KINDS = ("champions", "items", "queues")
 
 # The keys that the service uses in champion, item and queue entries.
+ENTRY_SCHEMA = (
+    "key string, name string, title string, tags array<string>, gold struct<total int>, depth int, "
+    "queueId bigint, map string, description string"
+)
 ENTRY_SHAPE = json.object_shape(
     ["key", "name", "title", "depth", "queueId", "map", "description"],
-    gold=json.object_shape(["total"]),
     tags="array<variant>",
+    gold=json.object_shape(["total"]),
 )
 
 
-def _versions(document: Column) -> Column:
-    """A version list as an array, or NULL if it is malformed."""
-    is_text_list = F.schema_of_variant(document) == "ARRAY<STRING>"
-    return F.when(is_text_list, json.texts(document.try_cast("array<variant>")))
+def _with_validity(catalog_responses: DataFrame, *kinds: str) -> DataFrame:
+    """The usable responses of the kinds, and whether each ``is_valid``. A malformed entry does not spoil a body."""
+    kind, outline = F.col("kind"), F.col("outline")
+    is_valid = (
+        F.when(kind == "versions", F.schema_of_variant(json.at(outline, "$", "variant")).eqNullSafe("ARRAY<STRING>"))
+        .when(kind == "queues", json.at(outline, "$", json.ANY_ARRAY).isNotNull())
+        .otherwise(json.at(outline, "$.data", json.ANY_OBJECT).isNotNull())
+    )
+    outlined = usable(catalog_responses, *kinds).withColumn("outline", json.outline(F.col("body")))
+    return outlined.withColumn("is_valid", computed_once(is_valid)).drop("outline")
 
 
-def _entries(document: Column) -> Column:
-    """A catalog as a map from entry key, or a queue's index, to entry; NULL if it is malformed."""
-    numbered = F.transform(document.try_cast("array<variant>"), lambda entry, i: F.struct(i.cast("string"), entry))
-    keyed = json.at(document, "$.data", "map<string, variant>")
-    return F.when(F.col("kind") == "queues", F.map_from_entries(numbered)).otherwise(keyed)
+def malformed_catalogs(catalog_responses: DataFrame) -> DataFrame:
+    """The usable version lists and catalogs that are not valid."""
+    return _with_validity(catalog_responses, "versions", *CATALOG_KINDS).where("NOT is_valid").drop("is_valid")
 
 
-def _parsed(catalog_responses: DataFrame, *kinds: str) -> DataFrame:
-    return usable(catalog_responses, *kinds).withColumn("document", computed_once(json.parse(F.col("body"))))
+def catalog_documents(catalog_responses: DataFrame, kinds: Sequence[str] = CATALOG_KINDS) -> DataFrame:
+    """The valid responses of the given kinds."""
+    return _with_validity(catalog_responses, *kinds).where("is_valid").select("seq", "kind", "catalog_version", "body")
 
 
 def listed_versions(catalog_responses: DataFrame) -> DataFrame:
     """The latest valid version list as ``catalog_version`` and ``place``; place 0 is the current version."""
-    return (
-        _parsed(catalog_responses, "versions")
-        .withColumn("versions", _versions(F.col("document")))
-        .where("versions IS NOT NULL")
-        .agg(F.max_by("versions", "seq").alias("versions"))
-        .select(F.posexplode("versions").alias("place", "catalog_version"))
-    )
+    latest = catalog_documents(catalog_responses, ["versions"]).agg(F.max_by("body", "seq").alias("body"))
+    return latest.select(F.posexplode(F.from_json("body", "array<string>")).alias("place", "catalog_version"))
 
 
 def current_version(catalog_responses: DataFrame) -> DataFrame:
@@ -53,27 +57,19 @@ def current_version(catalog_responses: DataFrame) -> DataFrame:
     return listed_versions(catalog_responses).where("place = 0").select("catalog_version")
 
 
-def catalog_documents(catalog_responses: DataFrame, kinds: Sequence[str] = CATALOG_KINDS) -> DataFrame:
-    """The valid catalogs of the given kinds, each with a map of its ``entries``."""
-    entries = computed_once(_entries(F.col("document"))).alias("entries")
-    documents = _parsed(catalog_responses, *kinds).select("seq", "kind", "catalog_version", entries)
-    return documents.where("entries IS NOT NULL")
-
-
-def malformed_catalogs(catalog_responses: DataFrame) -> DataFrame:
-    """The usable version lists and catalogs that are not valid."""
-    document = F.col("document")
-    is_malformed = F.when(
-        F.col("kind") == "versions", _versions(document).isNull()
-    ).otherwise(_entries(document).isNull())
-    return _parsed(catalog_responses, "versions", *CATALOG_KINDS).where(is_malformed).drop("document")
-
-
 def _by_kind(champions: Column | None = None, items: Column | None = None, queues: Column | None = None) -> Column:
     kind = F.col("kind")
     return F.when(kind == "champions", champions).when(kind == "items", items).otherwise(queues)
 
 
+def _entries_as(spark_type: str) -> Column:
+    """A catalog's body as a map from entry key, or a queue's index, to the entry as text or as a variant."""
+    queues = F.from_json("body", f"array<{spark_type}>")
+    numbered = F.map_from_entries(F.transform(queues, lambda entry, index: F.struct(index.cast("string"), entry)))
+    keyed = F.from_json("body", f"data map<string, {spark_type}>")["data"]
+    return F.when(F.col("kind") == "queues", numbered).otherwise(keyed)
+
+
 def _required(spark_type: str, *values: Column) -> Column:
     return all_of(value.isNotNull() & json.fits(value, spark_type) for value in values)
 
@@ -83,33 +79,31 @@ def catalog_entries(documents: DataFrame) -> DataFrame:
 
     All three kinds share the columns ``id``, ``name``, ``detail`` (a champion's title or a queue's
     description), ``gold_cost``, ``item_depth`` and ``tags``. A queue's name is the name of its map.
-    ``id`` is NULL exactly for malformed entries, and ``entry_json`` is the entry as it came, under its key.
+    ``id`` is NULL exactly for malformed entries, and ``entry_json`` holds the entry's key and text.
     """
-    entry, tags = F.col("shaped"), F.col("tags")
-    champion = _required("string", entry["name"], entry["title"]) & tags.isNotNull()
-    item = (
-        _required("string", entry["name"])
-        & _required("int", entry["gold"]["total"])
-        & json.fits(entry["depth"], "int")
-        & tags.isNotNull()
-    )
-    queue = _required("bigint", entry["queueId"]) & _required("string", entry["map"], entry["description"])
+    shape, value = F.col("shape"), F.col("value")
+    is_tagged = F.forall(shape["tags"], json.is_text)
+    champion = _required("string", shape["key"], shape["name"], shape["title"]) & is_tagged
+    priced = _required("int", shape["gold"]["total"]) & json.fits(shape["depth"], "int")
+    item = _required("string", shape["name"]) & priced & is_tagged
+    queue = _required("bigint", shape["queueId"]) & _required("string", shape["map"], shape["description"])
     columns = {
         "id": _by_kind(
-            F.when(champion, catalog_id(json.text(entry["key"]))),
+            F.when(champion, catalog_id(value["key"])),
             F.when(item, catalog_id(F.col("entry"))),
-            F.when(queue, entry["queueId"].try_cast("bigint")),
+            F.when(queue, value["queueId"]),
         ),
-        "name": json.text(_by_kind(entry["name"], entry["name"], entry["map"])),
-        "detail": json.text(_by_kind(champions=entry["title"], queues=entry["description"])),
-        "gold_cost": _by_kind(items=entry["gold"]["total"].try_cast("int")),
-        "item_depth": _by_kind(items=entry["depth"].try_cast("int")),
-        "entry_json": F.to_json(F.create_map("entry", "value")),
+        "name": _by_kind(value["name"], value["name"], value["map"]),
+        "detail": _by_kind(champions=value["title"], queues=value["description"]),
+        "gold_cost": _by_kind(items=value["gold"]["total"]),
+        "item_depth": _by_kind(items=value["depth"]),
+        "tags": _by_kind(value["tags"], value["tags"]),
+        "entry_json": F.to_json(F.struct("entry", "text")),
     }
-    return (
-        documents.select("*", F.explode("entries").alias("entry", "value"))
-        .withColumn("shaped", computed_once(F.col("value").try_cast(ENTRY_SHAPE)))
-        .withColumn("tags", F.when(F.col("kind") != "queues", json.texts(entry["tags"])))
-        .withColumns(columns)
-        .drop("entries", "value", "shaped")
-    )
+
+    def read(entry: Column, text: Column, variant: Column) -> Column:
+        forms = {"text": text, "shape": variant.try_cast(ENTRY_SHAPE), "value": F.from_json(text, ENTRY_SCHEMA)}
+        return F.struct(entry.alias("entry"), *(form.alias(name) for name, form in forms.items()))
+
+    entries = F.map_values(F.map_zip_with(_entries_as("string"), _entries_as("variant"), read))
+    return documents.select("*", F.inline(entries)).withColumns(columns).drop("body", "text", "shape", "value")

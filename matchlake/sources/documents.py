@@ -70,9 +70,10 @@ def usable(responses: DataFrame, *kinds: str) -> DataFrame:
 def _match_verdict(document: Column, info: Column, mistyped: Column) -> Column:
     """The first defect of a document, or ``accepted``. ``info`` is the document's, read as ``INFO_SHAPE``."""
     entries = info["participants"]
-    special = json.text(info["gameMode"]).eqNullSafe(SPECIAL_MODE)
+    special = json.equals_text(info["gameMode"], SPECIAL_MODE)
     # The whole document is looked at again only in the rare case that it yielded no entries.
-    no_entries, raw_info = entries.isNull(), json.at(document, "$.info")
+    no_entries = entries.isNull()
+    has_info, info_text = json.has(document, "$.info"), json.at(document, "$.info", "string")
 
     def lacks_key(entry: Column) -> Column:
         return entry.isNotNull() & (json.lacks_any(entry, ENTRY) | (json.lacks_any(entry, ITEM_SLOTS) & ~special))
@@ -82,14 +83,14 @@ def _match_verdict(document: Column, info: Column, mistyped: Column) -> Column:
 
     info_lacks_key = (
         json.lacks_any(info, HEADER)
-        | (no_entries & json.at(document, "$.info.participants").isNull())
+        | (no_entries & ~json.has(document, "$.info.participants"))
         | F.exists(entries, lacks_key)
     )
     null_player = F.exists(entries, lambda entry: json.is_null(entry["puuid"]))
     defects = {
-        "unparsable": no_entries & document.try_cast("map<string, variant>").isNull(),
-        EMPTY: no_entries & (json.is_null(raw_info) | (F.to_json(raw_info) == "{}")),
-        "missing_key": F.when(info.isNull(), raw_info.isNull()).otherwise(info_lacks_key),
+        "unparsable": no_entries & json.at(document, "$", json.ANY_OBJECT).isNull(),
+        EMPTY: no_entries & F.when(info.isNull(), has_info & info_text.isNull()).otherwise(info_text == "{}"),
+        "missing_key": F.when(info.isNull(), ~has_info).otherwise(info_lacks_key),
         "wrong_type": no_entries | mistyped | json.was_coerced(info, HEADER) | F.exists(entries, is_mistyped),
         "null_id": json.is_null(info["platformId"]) | json.is_null(info["gameId"]) | null_player,
     }
@@ -106,7 +107,7 @@ def parse_match_bodies(bodies: DataFrame, keep: Sequence[str]) -> DataFrame:
     body, document, typed = F.col("body"), F.col("document"), F.col("typed")
     verdict = _match_verdict(document, F.col("info"), json.failed(typed))
     vetted = (
-        bodies.select(*keep, body, json.parse(body).alias("document"), json.decode(body, MATCH_SCHEMA).alias("typed"))
+        bodies.select(*keep, body, json.outline(body).alias("document"), json.decode(body, MATCH_SCHEMA).alias("typed"))
         .withColumn("info", json.at(document, "$.info", INFO_SHAPE))
         .select(*keep, body, computed_once(F.struct(verdict.alias("verdict"), "typed.info")).alias("outcome"))
     )
@@ -146,7 +147,7 @@ def match_documents(responses: DataFrame) -> DataFrame:
 def _listed_ids() -> Column:
     """The ids of a listing response, or NULL if it is not valid."""
     body = F.col("body")
-    is_id_list = F.schema_of_variant(json.parse(body)).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    is_id_list = F.schema_of_variant(json.at(json.outline(body), "$", "variant")).isin("ARRAY<STRING>", "ARRAY<VOID>")
     is_valid = F.col("puuid").isNotNull() & F.col("page_start").isNotNull() & is_id_list
     return F.when(is_valid, F.from_json(body, LISTING_SCHEMA))
 
@@ -154,7 +155,8 @@ def _listed_ids() -> Column:
 def _answered_player() -> Column:
     """The player id in an account response, or NULL if it is not valid."""
     body = F.col("body")
-    return F.when(json.is_text(json.at(json.parse(body), "$.puuid")), F.from_json(body, ACCOUNT_SCHEMA)["puuid"])
+    answer = json.at(json.outline(body), "$.puuid", "variant")
+    return F.when(json.is_text(answer), F.from_json(body, ACCOUNT_SCHEMA)["puuid"])
 
 
 def listing_documents(responses: DataFrame) -> DataFrame:

@@ -8,11 +8,17 @@ from tests import datasets
 from tests.tangle import Tangle
 
 GENERATED = ["rough", "tangled"]
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Cluster nodes often have no locale, and text must survive that.
+    "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -11,11 +11,11 @@ from tests.datasets import entry, info, response
 PLAYERS = ["BOT", "", "Z", "a", "\N{FULLWIDTH TILDE}", "\U0001f98a", "w" * 79, *(f"p{n}" for n in range(33))]
 GAME_IDS = range(70)
 MATCHES = [f"XX1_{game_id}" for game_id in GAME_IDS]
-NAMES = ["Fox", "Fox", "fox", "Red Fox", "Red%20Fox", "", None, "n" * 24]
+NAMES = ["Fox", "Fox", "fox", "Red Fox", "Red%20Fox", "F\xf8x", "", None, "n" * 24]
 TAGLINES = ["T1", "T1", "T1", "#T1", "T2", "", None]
 ROLES = ["TOP", "TOP", "JUNGLE", "top", "", None]
-VERSIONS = ["7.9.1", "7.10.1", "7.10.2", "07.9", "6.24.1", "8.1.1", "beta", None]
-TAGS = ["A", "a", "B", "t" * 21]
+VERSIONS = ["7.9.1", "7.10.1", "7.10.2", "07.9", "6.24.1", "8.1.\xdf", "beta", None]
+TAGS = ["A", "a", "\xe9" * 20, "t" * 21]
 QUEUES = [400, 700, 710, 1750]
 # Around midnight on 2023-11-01, half an hour apart, and far from it.
 MATCH_TIMES = [None, -1, 0, 1_675_000_000_000, *(1_698_796_800_000 + 1_800_000 * n + n % 2 for n in range(-4, 5))]
@@ -27,10 +27,12 @@ class Tangle(random.Random):
         return self.choices(options, k=self.randint(0, most))
 
     def damage(self, members):
-        """Now and then drop one of an object's keys or give it a wrong value."""
+        """Now and then drop one of an object's keys, give it a wrong value, or add unknown keys."""
         if self.random() < 0.04:
             key = self.choice(sorted(members))
             members.pop(key) if self.random() < 0.3 else members.update({key: self.choice([None, 1.5, "x", [7], {}])})
+        if self.random() < 0.1:
+            members.update({"\xe9": None, "\xe8": 1})
         return members
 
     def statistics(self, names):
@@ -69,7 +71,9 @@ class Tangle(random.Random):
             "items": lambda n: {"name": "Item", "gold": {"total": self.choice([None, 0, 50])}, "depth": 3},
         }
         entries = [self.damage({**shapes[kind](n), "tags": self.some(TAGS, 2)}) for n in ids]
-        return entries if kind == "queues" else {"data": dict(zip(ids if kind == "items" else range(99), entries))}
+        return entries if kind == "queues" else {
+            "data": dict(zip(ids if kind == "items" else map(chr, range(224, 255)), entries))
+        }
 
     def logged(self, seq, kind, body, **request):
         text = self.choice([json.dumps(body)] * 16 + [json.dumps(body, indent=1), json.dumps(body)[:-1], None])

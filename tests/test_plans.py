@@ -37,22 +37,24 @@ def written_plans(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "query",
+    "query, decodes",
     [
-        staging.flatten_participants,
-        staging.filter_item_slots,
-        staging.changed_rows,
-        staging.scan_match_listings,
-        audits.check_column_widths,
-        audits.check_catalog_entries,
-        audits.document_key_drift,
-        planning.unseen_matches,
+        (staging.flatten_participants, 1),
+        (staging.filter_item_slots, 1),
+        (staging.changed_rows, 1),
+        (staging.scan_match_listings, 1),
+        (audits.check_column_widths, 1),
+        (planning.unseen_matches, 1),
+        # The body, and then each participant.
+        (audits.document_key_drift, 2),
+        # A keyed or a listed catalog, as texts and as variants, and then each entry.
+        (audits.check_catalog_entries, 5),
     ],
 )
-def test_filters_do_not_repeat_the_parse(spark, tiny_dir, settings, query):
+def test_filters_do_not_repeat_the_parse(spark, tiny_dir, settings, query, decodes):
     settings({"spark.sql.debug.maxToStringFields": "1000"})
     plan = plan_of(query(spark, tiny_dir))
-    assert plan.count("parseJson") == 1 and plan.count("from_json") <= 1
+    assert plan.count("parseJson") == 1 and plan.count("from_json") == decodes
 
 
 def test_a_refresh_parses_only_the_responses_it_needs(spark, tiny_dir, written_plans):
