@@ -3,11 +3,14 @@
 import datetime
 from itertools import combinations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.models.features import played_before
 from matchlake.operators.joins import attach
+from matchlake.session import spread
 from matchlake.sources.scratch import materialize
 
 NEIGHBORS = 5
@@ -15,8 +18,6 @@ SUGGESTIONS = 5
 
 # A player is filed under the pairs and triples of this many favorite champions, and looks under those of a few more.
 FILED_FAVORITES, SEARCHED_FAVORITES = 4, 6
-# How many related champions each champion votes for.
-RELATED_CHAMPIONS = 20
 # Without a discount, the champions that everybody plays would look related to all others.
 POPULARITY_DISCOUNT = 0.3
 
@@ -81,11 +82,27 @@ def similar_champion_pools(participants: DataFrame, players: DataFrame, neighbor
     return _top(compared, "puuid", [F.desc("similarity"), F.col("neighbor")], neighbors).drop("place")
 
 
+def _ballots(together: DataFrame, candidates: Column) -> DataFrame:
+    """Each champion's ``votes``, a vector with the discounted share of its players who also play each candidate."""
+    shared = F.col("shared")
+
+    def vote(candidate: Column) -> Column:
+        both = F.coalesce(shared[candidate["championid"]], F.lit(0))
+        return both / shared[F.col("voter")] / candidate["players"] ** POPULARITY_DISCOUNT
+
+    return (
+        together.groupBy("voter")
+        .agg(F.map_from_entries(F.collect_list(F.struct("championid", "players"))).alias("shared"))
+        .withColumn("candidates", candidates)
+        .select("voter", array_to_vector(F.transform("candidates", vote)).alias("votes"))
+    )
+
+
 def recommend_champions(games: DataFrame, cutoff: datetime.date, suggestions: int = SUGGESTIONS) -> DataFrame:
     """For each player before ``cutoff``, the best champions that others played by then and they did not.
 
-    Each of a player's champions votes for those that its players also tend to pick. The most popular
-    champions stand without votes, so that everybody gets a full list.
+    Each of a player's champions votes for those that its players also tend to pick. Every champion
+    is scored for every player, as one vector per player, and ties go to the more popular one.
     """
     pools = materialize(
         games.where(played_before(cutoff))
@@ -93,34 +110,21 @@ def recommend_champions(games: DataFrame, cutoff: datetime.date, suggestions: in
         .groupBy("puuid")
         .agg(F.collect_set("championid").alias("played"))
     )
-    picks = pools.withColumn("voter", F.explode("played"))
-    together = materialize(
-        picks.withColumn("championid", F.explode("played"))
-        .groupBy("voter", "championid")
-        .agg(F.count("*").alias("shared"))
-    )
-    popularity = together.where("voter = championid").select("championid", F.col("shared").alias("players"))
-    vote = F.col("shared") / F.col("voter_players") / F.col("players") ** POPULARITY_DISCOUNT
-    affinities = (
-        together.where("voter != championid")
-        .join(popularity.toDF("voter", "voter_players"), "voter")
-        .join(popularity, "championid")
-        .select("voter", "championid", vote.alias("vote"), "players")
-    )
-    related = materialize(_top(affinities, "voter", [F.desc("vote"), F.col("championid")], RELATED_CHAMPIONS))
-
-    by_popularity = popularity.agg(F.sort_array(F.collect_list(F.struct("players", "championid")), asc=False)).scalar()
-    standing = pools.withColumn("popular", F.slice(by_popularity, 1, F.size("played") + suggestions)).select(
-        "puuid", "played", F.inline("popular"), F.lit(0.0).alias("vote")
-    )
-    scores = (
-        attach(picks, related, ["voter"], "inner")
-        .select(*standing.columns)
-        .unionByName(standing)
-        .where(~F.array_contains("played", F.col("championid")))
-        .groupBy("puuid", "championid", "players")
-        .agg(F.sum("vote").alias("votes"))
+    picks = spread(pools, "puuid").withColumn("voter", F.explode("played"))
+    pairs = picks.withColumn("championid", F.explode("played"))
+    together = materialize(pairs.groupBy("voter", "championid").agg(F.count("*").alias("players")))
+    popular_first = F.sort_array(F.collect_list(F.struct("players", "championid")), asc=False)
+    candidates = together.where("voter = championid").agg(popular_first).scalar()
+
+    scores = vector_to_array(F.col("votes"))
+    ranking = F.sort_array(F.transform(scores, lambda score, place: F.struct(-score, place.alias("place"))))
+    best_first = F.transform(ranking, lambda ranked: F.col("champions")[ranked["place"]])
+    suggested = F.slice(F.array_except(best_first, "played"), 1, suggestions)
+    return (
+        picks.join(materialize(_ballots(together, candidates)), "voter")
+        .groupBy("puuid", "played")
+        .agg(Summarizer.sum(F.col("votes")).alias("votes"))
+        .withColumn("champions", candidates["championid"])
+        .select("puuid", F.posexplode(suggested).alias("suggestion_rank", "championid"))
+        .withColumn("suggestion_rank", F.col("suggestion_rank") + 1)
     )
-    best_first = [F.desc("votes"), F.desc("players"), F.col("championid")]
-    ranked = _top(scores, "puuid", best_first, suggestions)
-    return ranked.select("puuid", F.col("place").alias("suggestion_rank"), "championid")

@@ -12,32 +12,31 @@ from matchlake.session import spread
 from matchlake.sources.scratch import materialize
 
 
-def _extend(prefixes: DataFrame) -> DataFrame:
-    """Grow each set by every larger item of its basket."""
-    rest = F.col("rest")
-    return prefixes.select("*", F.posexplode(rest).alias("index", "item")).select(
-        F.array_append("members", F.col("item")).alias("members"),
-        F.slice(rest, F.col("index") + 2, F.size(rest)).alias("rest"),
-        "copies",
-    )
-
-
 def frequent_sets(baskets: DataFrame, one_in: int, max_size: int) -> DataFrame:
     """The sets of up to ``max_size`` ``members`` contained in at least one in ``one_in`` baskets.
 
-    ``baskets`` has one column, an array of distinct ids. Equal baskets are merged first. A set is
-    counted only where its prefix is frequent, and tasks add up their counts before the shuffle, so
-    what is shuffled depends on the number of frequent sets and not on the number of baskets.
+    ``baskets`` has one column, an array of distinct ids. Equal baskets are merged first. A candidate
+    is a frequent set, known by its number, and one larger item of the same basket. Tasks add up
+    their counts before the shuffle, so its size does not depend on the number of baskets.
     """
     contents = F.sort_array(baskets.columns[0]).alias("rest")
     distinct = materialize(baskets.groupBy(contents).agg(F.count("*").alias("copies")))
     basket_count = distinct.agg(F.sum("copies")).first()[0] or 0
 
-    prefixes = spread(distinct, "rest").withColumn("members", F.slice("rest", 1, 0))
-    levels = []
-    while len(levels) < max_size and not (levels and levels[-1].isEmpty()):
-        candidates = _extend(prefixes)
-        counts = candidates.groupBy("members").agg(F.sum("copies").alias("baskets"))
-        levels.append(materialize(counts.where(F.col("baskets") * one_in >= basket_count)))
-        prefixes = candidates.join(levels[-1], "members", "left_semi")
-    return union_all(levels).withColumn("support", F.try_divide("baskets", F.lit(basket_count)))
+    level = baskets.sparkSession.range(1).selectExpr("id AS number", "array() AS members")
+    holders, levels = spread(distinct, "rest").withColumn("prefix", F.lit(0).cast("bigint")), []
+    while len(levels) < max_size and not level.isEmpty():
+        candidates = holders.select("*", F.posexplode("rest").alias("index", "item"))
+        level = materialize(
+            candidates.groupBy("prefix", "item")
+            .agg(F.sum("copies").alias("baskets"))
+            .where(F.col("baskets") * one_in >= basket_count)
+            .join(level.selectExpr("number AS prefix", "members"), "prefix")
+            .withColumn("members", F.concat("members", F.array("item")))
+            .withColumn("number", F.monotonically_increasing_id())
+        )
+        levels.append(level)
+        holders = candidates.join(level, ["prefix", "item"]).selectExpr(
+            "slice(rest, index + 2, size(rest)) AS rest", "copies", "number AS prefix"
+        )
+    return union_all(levels).select("members", "baskets", F.try_divide("baskets", F.lit(basket_count)).alias("support"))
