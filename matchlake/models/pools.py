@@ -108,7 +108,7 @@ def recommend_champions(games: DataFrame, cutoff: datetime.date, suggestions: in
         games.where(played_before(cutoff))
         .dropna(subset=["puuid", "championid"])
         .groupBy("puuid")
-        .agg(F.collect_set("championid").alias("played"))
+        .agg(F.sort_array(F.collect_set("championid")).alias("played"))
     )
     picks = spread(pools, "puuid").withColumn("voter", F.explode("played"))
     pairs = picks.withColumn("championid", F.explode("played"))

@@ -26,7 +26,10 @@ def player_profiles(games: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
 
 
 def player_styles(games: DataFrame, styles: int = STYLES) -> DataFrame:
-    """The profiles with the ``style`` that k-means gives them once every statistic is standardized."""
+    """The profiles with the ``style`` that k-means gives them once every statistic is standardized.
+
+    Styles are numbered by the gold that they earn, so a style tends to keep its number from run to run.
+    """
     profiles = materialize(player_profiles(games))
     count, means, deviations = profiles.agg(
         F.count("*"), F.array(*map(F.avg, PROFILE)), F.array(*map(F.stddev_pop, PROFILE))
@@ -37,9 +40,12 @@ def player_styles(games: DataFrame, styles: int = STYLES) -> DataFrame:
         (F.col(name) - mean) / (deviation or 1.0) for name, mean, deviation in zip(PROFILE, means, deviations)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
-    attempts = [KMeans(k=styles, seed=seed, predictionCol="style", maxIter=30, tol=0.01) for seed in SEEDS]
+    attempts = [KMeans(k=styles, seed=seed, maxIter=30, tol=0.01) for seed in SEEDS]
     models = run_together(games.sparkSession, [lambda attempt=attempt: attempt.fit(points) for attempt in attempts])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    centers = [tuple(center) for center in tightest.clusterCenters()]
+    numbers = F.lit([sorted(centers).index(center) for center in centers])
+    return tightest.transform(points).select(*profiles.columns, F.get(numbers, "prediction").alias("style"))
 
 
 def style_summary(styled: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ QUANTILE_ACCURACY = 1000
 # With this many counters, a build's count is off by at most 0.022% of all participants.
 BUILDS_TRACKED = 10_000
 POPULAR_SHARE = 0.00075
+# The tasks' sketches are first merged in this many groups, so that no task has to merge them all.
+SKETCH_MERGERS = 128
 
 
 def approx_active_players(games: DataFrame) -> DataFrame:
@@ -73,10 +75,16 @@ def approx_popular_builds(items: DataFrame, game_items: DataFrame) -> DataFrame:
     Every build of 0.1% of them is reported, and none of fewer than 0.05%. A frequent-items sketch
     finds them without shuffling the long tail of rare builds.
     """
-    most_frequent = F.call_function("approx_top_k", F.col("build"), F.lit(BUILDS_TRACKED), F.lit(BUILDS_TRACKED))
+    sketch = F.expr(f"approx_top_k_accumulate(build, {BUILDS_TRACKED})")
+    counts = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {BUILDS_TRACKED}), {BUILDS_TRACKED})")
     return (
         builds(items, game_items)
-        .agg(most_frequent.alias("counts"), F.count("*").alias("total"))
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # Without a group, Spark fails to combine the sketches when a partition is empty.
+        .groupBy(F.lit("all"))
+        .agg(counts.alias("counts"), F.sum("total").alias("total"))
         .select(F.inline("counts").alias("build", "holders"), "total")
         .where(F.col("holders") >= POPULAR_SHARE * F.col("total"))
     )

@@ -37,7 +37,10 @@ def _or_empty(name: str, element_type: str) -> Column:
 
 
 def _inventories(tables: Tables) -> DataFrame:
-    """One row per participant with items, so that joining it cannot multiply participants."""
+    """One row per participant with items, so that joining it cannot multiply participants.
+
+    The list of ids is as long as the result needs it to be, which is seven slots for a real participant.
+    """
     tags = tables[ITEM_TAGS].groupBy("itemid").agg(F.collect_set("item_tag").alias("tags"))
     return (
         tables[PARTICIPANT_ITEMS]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from matchlake.schemas import API_RESPONSES, Table
 from matchlake.session import spread
 
+STREAM_BYTES_PER_CORE = 64 * 2**20
+
 
 class Tables(Protocol):
     """Anything that gives the rows of a declared table: a ``TableFolder``, a ``Warehouse`` or a dict."""
@@ -42,12 +44,13 @@ class TableFolder:
         """The response log, ready for parsing its bodies."""
         return spread(self[API_RESPONSES], "seq")
 
-    def response_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The response log as a stream of its files, oldest first."""
-        # By default Spark would skip a file that lands with a modification time more than a week old.
-        reader = self.spark.readStream.schema(API_RESPONSES.schema).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def response_stream(self, bytes_per_core: int = STREAM_BYTES_PER_CORE) -> DataFrame:
+        """The response log as a stream of its files, oldest first, in micro-batches that suit the cluster's size."""
+        reader = self.spark.readStream.schema(API_RESPONSES.schema).options(
+            maxBytesPerTrigger=bytes_per_core * self.spark.sparkContext.defaultParallelism,
+            # By default Spark would skip a file that lands with a modification time more than a week old.
+            maxFileAge="36500d",
+        )
         # Only as a pattern may the location be a single file as well as a folder.
         stream = reader.parquet(f"{self.path}/{{{API_RESPONSES.name}.parquet}}")
         return spread(stream, "seq", scan=self[API_RESPONSES])

@@ -44,7 +44,10 @@ def catch_up(warehouse: Warehouse, job: str, increments: DataFrame, fold: Callab
 
     entries = _with_pulse(increments.withColumn(PICKED_UP, F.unix_millis(PICKED_UP)))
     writer = entries.writeStream.format("parquet").partitionBy(PICKED_UP).trigger(availableNow=True)
-    writer.start(f"{folder}/journal", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
+    query = writer.start(f"{folder}/journal", checkpointLocation=f"{folder}/checkpoint")
+    query.awaitTermination()
+    if any(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators):
+        raise RuntimeError(f"The clock was set back while {job} ran, so it missed responses and must start afresh.")
 
     fresh = warehouse.spark.read.schema(entries.schema).parquet(f"{folder}/journal").where(F.col(PICKED_UP) > folded)
     newest = fresh.agg(F.max(PICKED_UP)).first()[0]

@@ -1,9 +1,12 @@
 """Jobs that are stopped or repeated lose and duplicate nothing."""
 
+import threading
+from contextlib import contextmanager
+
 import pytest
 
 from matchlake.plans.maintenance import compact_tables, create_tables
-from matchlake.queries import loads, streams
+from matchlake.queries import loads, reports, streams
 from matchlake.schemas import PARTICIPANTS, PLAYERS, REJECTED_RESPONSES, REJECTED_ROWS, STORED_TABLES
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import TableFolder
@@ -104,3 +107,29 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in path for path in files)
+
+
+@contextmanager
+def losing_shuffles(spark, every_seconds):
+    """Keep making Spark forget all shuffle output, as it does when an executor is lost."""
+    tracker, done = spark.sparkContext._jsc.sc().env().mapOutputTracker(), threading.Event()
+
+    def forget():
+        while not done.wait(every_seconds):
+            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    saboteur = threading.Thread(target=forget)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        done.set()
+        saboteur.join()
+
+
+@pytest.mark.parametrize("job", [loads.ingest_matches, reports.play_sessions, reports.frequent_item_sets])
+def test_lost_shuffle_output_does_not_change_the_result(spark, small_dir, settings, job):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    expected = tuples(job(spark, small_dir))
+    with losing_shuffles(spark, every_seconds=0.7):
+        assert tuples(job(spark, small_dir)) == expected

@@ -34,7 +34,7 @@ class Landing:
 @pytest.fixture(autouse=True)
 def one_file_per_batch(monkeypatch):
     stream = TableFolder.response_stream
-    monkeypatch.setattr(TableFolder, "response_stream", lambda self: stream(self, files_per_batch=1))
+    monkeypatch.setattr(TableFolder, "response_stream", lambda self: stream(self, bytes_per_core=1))
 
 
 @pytest.mark.parametrize(
