@@ -41,15 +41,22 @@ def stored_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     return restrict(stored.select(*keys), batch.select(*keys).distinct(), keys).distinct()
 
 
-def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is not stored, repeats included. The batch is read twice."""
+def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str], unique: bool = False) -> DataFrame:
+    """The rows of ``batch`` whose key is not stored, repeats included. The batch is read twice.
+
+    ``unique`` says that neither side repeats a key, which saves the steps that deal with hot ones.
+    """
+    if unique:
+        found = stored.select(*keys).join(batch, list(keys), "left_semi")
+        return batch.join(found, list(keys), "left_anti")
     return attach(batch, stored_keys(batch, stored, keys), keys, "left_anti")
 
 
 def insert_missing(stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
-    """An insert-only table after a batch, with the ``action`` of each row: kept or inserted."""
-    inserted = new_rows(batch, stored, table.key).select(*table.columns, F.lit("inserted").alias("action"))
-    return stored.select(*table.columns, F.lit("kept").alias("action")).unionByName(inserted)
+    """A small insert-only table after a batch, with the ``action`` of each row: kept or inserted."""
+    missing = batch.join(stored, list(table.key), "left_anti")
+    kept = stored.select(*table.columns, F.lit("kept").alias("action"))
+    return kept.unionByName(missing.select(*table.columns, F.lit("inserted").alias("action")))
 
 
 def _differs(table: Table, other: Column, null_safe: bool) -> Column:
@@ -84,8 +91,8 @@ def upsert(stored: DataFrame, batch: DataFrame, table: Table, null_safe: bool =
     existing = stored.join(_values_by_key(batch, table), list(table.key), "left").select(
         *merged, F.when(updated, "updated").otherwise("kept").alias("action")
     )
-    inserted = new_rows(batch, stored, table.key).select(*table.columns, F.lit("inserted").alias("action"))
-    return existing.unionByName(inserted)
+    inserted = new_rows(batch, stored, table.key, unique=True)
+    return existing.unionByName(inserted.select(*table.columns, F.lit("inserted").alias("action")))
 
 
 def update_listed(rows: DataFrame, listed: DataFrame, key: str, **values: object) -> DataFrame:

@@ -13,7 +13,7 @@ from matchlake.operators.frontier import mark_tracked, stamp_processed
 from matchlake.plans.matches import match_changes
 from matchlake.plans.quarantine import quarantine, set_aside
 from matchlake.schemas import API_RESPONSES, PARTICIPANTS, PLAYERS, REFRESH_LOG
-from matchlake.sources.documents import account_documents, vet_match_responses, malformed_lookups
+from matchlake.sources.documents import account_documents, malformed_lookups, vet_match_responses
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import Tables
 from matchlake.sources.warehouse import Changes, Warehouse

@@ -61,12 +61,15 @@ def match_changes(tables: Tables, vetted: DataFrame, one_by_one: bool = False) -
     on its own, in order of arrival. A document with an empty ``info`` is no defect and is merely skipped.
     """
     batch = materialize(_one_per_match(vetted, first=one_by_one))
-    documents, scope = accepted_only(batch), ["seq"] if one_by_one else []
+    documents = accepted_only(batch)
+    # The columns that tell one batch from the next.
+    scope = ["seq"] if one_by_one else []
     stored_players, stored_matches = tables[PLAYERS], tables[MATCHES]
 
     players = materialize(_staged(flatten.player_rows(documents), PLAYERS, stored_players, scope))
     matches = check_widths(flatten.match_rows(documents), MATCHES)
-    absent_matches = new_rows(matches.where("reason IS NOT NULL").select("matchid"), stored_matches, MATCHES.key)
+    refused_matches = matches.where("reason IS NOT NULL").select("matchid")
+    absent_matches = new_rows(refused_matches, stored_matches, MATCHES.key, unique=True)
     participants = materialize(
         _staged(flatten.participant_rows(documents), PARTICIPANTS, tables[PARTICIPANTS], scope)
         .transform(check_not_among, "puuid", _absent(players, PLAYERS, scope))

@@ -27,7 +27,7 @@ def _append(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
 
 def _append_participants(warehouse: Warehouse, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
     batch = materialize(last_per(rows, PARTICIPANTS.key, precedence))
-    return _append(warehouse, PARTICIPANTS, new_rows(batch, warehouse[PARTICIPANTS], PARTICIPANTS.key))
+    return _append(warehouse, PARTICIPANTS, new_rows(batch, warehouse[PARTICIPANTS], PARTICIPANTS.key, unique=True))
 
 
 def upsert_players(warehouse: Warehouse, documents: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def _latest_match_rows(spark: SparkSession, data_dir: Source) -> DataFrame:
 def new_rows(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the landed matches that a load would insert."""
     stored = open_tables(spark, data_dir)[MATCHES]
-    return merge.new_rows(materialize(_latest_match_rows(spark, data_dir)), stored, MATCHES.key)
+    return merge.new_rows(materialize(_latest_match_rows(spark, data_dir)), stored, MATCHES.key, unique=True)
 
 
 def changed_rows(spark: SparkSession, data_dir: Source) -> DataFrame:

@@ -137,7 +137,8 @@ def inventory_cost_at_patch(
     patches = matches.select("matchid", _patch_number(F.col("gameversion")).alias("played_at")).dropna()
     prices = price_history(catalog_responses).withColumnRenamed("itemid", "priced_item")
     in_force = (F.col("since") <= played_at) & (F.col("until").isNull() | (played_at < F.col("until")))
-    holders = participants.join(patches, "matchid").select("participantid", played_at)
+    # Item rows compress so well that Spark would otherwise take the largest table for one to broadcast.
+    holders = participants.join(patches, "matchid").select("participantid", played_at).hint("merge")
     return (
         attach(items, holders, ["participantid"], "inner")
         .join(prices, (F.col("itemid") == F.col("priced_item")) & in_force, "left")

@@ -3,7 +3,6 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchlake.schemas import API_RESPONSES, Table
 from matchlake.session import spread
@@ -18,8 +17,8 @@ class Tables(Protocol):
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    nulls = [F.lit(None).cast(field.type).alias(field.name) for field in table.fields]
-    return spark.range(1).select(*nulls).where(F.lit(False))
+    nulls = [f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields]
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from matchlake.operators import flatten
 from matchlake.schemas import API_RESPONSES
 from matchlake.sources import match_files
-from matchlake.sources.documents import account_documents, vet_match_responses, listing_documents, match_documents
+from matchlake.sources.documents import account_documents, listing_documents, match_documents, vet_match_responses
 from tests import brute_force
 from tests.compare import tuples
 from tests.datasets import entry, frame, info, listing_response, match_response, response
