@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions import strict_json as json
+from matchlake.functions import strict_json as strict
 from matchlake.functions.ids import patch
-from matchlake.functions.logic import first_label
+from matchlake.functions.logic import computed_once, first_label
 from matchlake.operators.catalogs import vet_entries
 from matchlake.operators.merge import last_per
 from matchlake.schemas import ITEM_TAGS
 from matchlake.sources.catalogs import catalog_documents, catalog_entries, listed_versions
-from matchlake.sources.documents import PARTICIPANT, computed_once, usable
+from matchlake.sources.documents import PARTICIPANT, usable
 
 
 def catalog_verdicts(catalog_responses: DataFrame) -> DataFrame:
@@ -53,9 +53,9 @@ def document_key_drift(responses: DataFrame) -> DataFrame:
     Malformed documents count too, as they are the first to show that a key was renamed or dropped.
     """
     body = F.col("body")
-    shape = json.object_shape(["gameVersion"], participants=json.ANY_ARRAY)
+    shape = strict.object_shape(["gameVersion"], participants=strict.ANY_ARRAY)
     decoded = F.from_json(body, "info struct<gameVersion string, participants array<string>>")["info"]
-    version = F.when(json.is_text(F.col("shape.gameVersion")), F.col("info.gameVersion"))
+    version = F.when(strict.is_text(F.col("shape.gameVersion")), F.col("info.gameVersion"))
     objects = F.zip_with(
         "shape.participants",
         "info.participants",
@@ -65,7 +65,7 @@ def document_key_drift(responses: DataFrame) -> DataFrame:
     members_and_marker = F.array_append(F.map_entries("entry"), F.lit(None))
     return (
         usable(responses, "match")
-        .select(json.at(json.outline(body), "$.info", shape).alias("shape"), decoded.alias("info"))
+        .select(strict.at(strict.outline(body), "$.info", shape).alias("shape"), decoded.alias("info"))
         .withColumn("patch", computed_once(F.struct(*patch(version))))
         .select("patch.*", F.explode(objects).alias("entry"))
         .select("major", "minor", F.inline(members_and_marker).alias("key_name", "value"))
@@ -73,6 +73,6 @@ def document_key_drift(responses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("present"), F.count_if(F.col("value").isNull()).alias("null_values"))
         .withColumn("entries", F.max("present").over(Window.partitionBy("major", "minor")))
         .where("key_name IS NOT NULL")
-        .withColumn("is_read", F.col("key_name").isin(json.keys_of(PARTICIPANT)))
+        .withColumn("is_read", F.col("key_name").isin(strict.keys_of(PARTICIPANT)))
         .select("major", "minor", "key_name", "entries", "present", "null_values", "is_read")
     )

@@ -1,4 +1,4 @@
-"""Conditions over a variable number of columns."""
+"""Combining conditions, and controlling when they are evaluated."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -20,3 +20,8 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
     """The label of the first condition that is true. Later conditions are not evaluated."""
     labels = [F.when(condition, label) for label, condition in conditions.items()]
     return F.coalesce(*labels, F.lit(otherwise).cast("string"))
+
+
+def computed_once(value: Column) -> Column:
+    """Mark an expensive column. A filter on it would otherwise be pushed down as a second copy of it."""
+    return F.explode(F.array(value))

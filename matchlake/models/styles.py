@@ -12,6 +12,8 @@ from matchlake.sources.scratch import materialize
 
 STYLES = 5
 MIN_GAMES = 5
+# Keeps the rates finite for a player whose games are all next to zero in length.
+MIN_SECONDS = 1e-6
 # k-means only finds a local optimum, so it starts from several seeds and the tightest result is kept.
 SEEDS = (1, 2, 3)
 
@@ -20,7 +22,8 @@ PROFILE = [f"{name}_per_minute" for name in STATISTICS]
 
 def player_profiles(games: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     """Each statistic per minute played, for the players with enough measured games."""
-    rates = [(60 * F.sum(statistic) / F.sum("duration")).alias(name) for statistic, name in zip(STATISTICS, PROFILE)]
+    seconds = F.greatest(F.sum("duration"), F.lit(MIN_SECONDS))
+    rates = [(60 * F.sum(statistic) / seconds).alias(name) for statistic, name in zip(STATISTICS, PROFILE)]
     totals = measured(games).where("puuid IS NOT NULL").groupBy("puuid").agg(F.count("*").alias("games"), *rates)
     return totals.where(F.col("games") >= min_games)
 
@@ -40,7 +43,8 @@ def player_styles(games: DataFrame, styles: int = STYLES) -> DataFrame:
         (F.col(name) - mean) / (deviation or 1.0) for name, mean, deviation in zip(PROFILE, means, deviations)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
-    attempts = [KMeans(k=styles, seed=seed, maxIter=30, tol=0.01) for seed in SEEDS]
+    # MLlib's block solver fails when there are fewer distinct profiles than styles.
+    attempts = [KMeans(k=styles, seed=seed, solver="row", maxIter=30, tol=0.01) for seed in SEEDS]
     models = run_together(games.sparkSession, [lambda attempt=attempt: attempt.fit(points) for attempt in attempts])
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     centers = [tuple(center) for center in tightest.clusterCenters()]

@@ -58,14 +58,14 @@ def performance_history(games: DataFrame) -> DataFrame:
 
 def player_retention(games: DataFrame) -> DataFrame:
     """How many of the players who started in a month are active a number of months later."""
-    months_later = F.months_between("month", "cohort").cast("int").alias("months_later")
+    months_later = 12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")
     at_start = F.when(F.col("months_later") == 0, F.col("active_players"))
     return (
         dated(games)
         .groupBy("puuid")
         .agg(F.collect_set("month").alias("months"))
         .select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
-        .groupBy("cohort", months_later)
+        .groupBy("cohort", months_later.alias("months_later"))
         .agg(F.count("*").alias("active_players"))
         .withColumn("cohort_size", F.max(at_start).over(Window.partitionBy("cohort")))
         .withColumn("retention", F.col("active_players") / F.col("cohort_size"))

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions import strict_json as json
+from matchlake.functions import strict_json as strict
 from matchlake.functions.ids import catalog_id
-from matchlake.functions.logic import all_of
-from matchlake.sources.documents import computed_once, usable
+from matchlake.functions.logic import all_of, computed_once
+from matchlake.sources.documents import usable
 
 CATALOG_KINDS = ("champions", "items", "queues")
 
@@ -17,10 +17,10 @@ ENTRY_SCHEMA = (
     "key string, name string, title string, tags array<string>, gold struct<total int>, depth int, "
     "queueId bigint, map string, description string"
 )
-ENTRY_SHAPE = json.object_shape(
+ENTRY_SHAPE = strict.object_shape(
     ["key", "name", "title", "depth", "queueId", "map", "description"],
     tags="array<variant>",
-    gold=json.object_shape(["total"]),
+    gold=strict.object_shape(["total"]),
 )
 
 
@@ -28,11 +28,11 @@ def _with_validity(catalog_responses: DataFrame, *kinds: str) -> DataFrame:
     """The usable responses of the kinds, and whether each ``is_valid``. A malformed entry does not spoil a body."""
     kind, outline = F.col("kind"), F.col("outline")
     is_valid = (
-        F.when(kind == "versions", F.schema_of_variant(json.at(outline, "$", "variant")).eqNullSafe("ARRAY<STRING>"))
-        .when(kind == "queues", json.at(outline, "$", json.ANY_ARRAY).isNotNull())
-        .otherwise(json.at(outline, "$.data", json.ANY_OBJECT).isNotNull())
+        F.when(kind == "versions", F.schema_of_variant(strict.at(outline, "$", "variant")).eqNullSafe("ARRAY<STRING>"))
+        .when(kind == "queues", strict.at(outline, "$", strict.ANY_ARRAY).isNotNull())
+        .otherwise(strict.at(outline, "$.data", strict.ANY_OBJECT).isNotNull())
     )
-    outlined = usable(catalog_responses, *kinds).withColumn("outline", json.outline(F.col("body")))
+    outlined = usable(catalog_responses, *kinds).withColumn("outline", strict.outline(F.col("body")))
     return outlined.withColumn("is_valid", computed_once(is_valid)).drop("outline")
 
 
@@ -71,7 +71,7 @@ def _entries_as(spark_type: str) -> Column:
 
 
 def _required(spark_type: str, *values: Column) -> Column:
-    return all_of(value.isNotNull() & json.fits(value, spark_type) for value in values)
+    return all_of(value.isNotNull() & strict.fits(value, spark_type) for value in values)
 
 
 def catalog_entries(documents: DataFrame) -> DataFrame:
@@ -82,9 +82,9 @@ def catalog_entries(documents: DataFrame) -> DataFrame:
     ``id`` is NULL exactly for malformed entries, and ``entry_json`` holds the entry's key and text.
     """
     shape, value = F.col("shape"), F.col("value")
-    is_tagged = F.forall(shape["tags"], json.is_text)
+    is_tagged = F.forall(shape["tags"], strict.is_text)
     champion = _required("string", shape["key"], shape["name"], shape["title"]) & is_tagged
-    priced = _required("int", shape["gold"]["total"]) & json.fits(shape["depth"], "int")
+    priced = _required("int", shape["gold"]["total"]) & strict.fits(shape["depth"], "int")
     item = _required("string", shape["name"]) & priced & is_tagged
     queue = _required("bigint", shape["queueId"]) & _required("string", shape["map"], shape["description"])
     columns = {

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions import strict_json as json
+from matchlake.functions import strict_json as strict
 from matchlake.functions.ids import match_key
-from matchlake.functions.logic import first_label
+from matchlake.functions.logic import computed_once, first_label
 from matchlake.functions.requests import OK
 from matchlake.functions.strict_json import Member
 
@@ -50,18 +50,13 @@ PARTICIPANT = ENTRY + ITEM_SLOTS
 
 ACCOUNT_SCHEMA = "puuid string"
 LISTING_SCHEMA = "array<string>"
-MATCH_SCHEMA = f"info struct<{json.schema_of(HEADER)}, participants array<struct<{json.schema_of(PARTICIPANT)}>>>"
+MATCH_SCHEMA = f"info struct<{strict.schema_of(HEADER)}, participants array<struct<{strict.schema_of(PARTICIPANT)}>>>"
 PARTICIPANTS_TYPE = "array<struct<" + ", ".join(f"{member.column} {member.type}" for member in PARTICIPANT) + ">>"
-INFO_SHAPE = json.object_shape(
-    json.keys_of(HEADER), participants=f"array<{json.object_shape(json.keys_of(PARTICIPANT))}>"
+INFO_SHAPE = strict.object_shape(
+    strict.keys_of(HEADER), participants=f"array<{strict.object_shape(strict.keys_of(PARTICIPANT))}>"
 )
 
 
-def computed_once(value: Column) -> Column:
-    """Mark an expensive column. A filter on it would otherwise be pushed down as a second copy of it."""
-    return F.explode(F.array(value))
-
-
 def usable(responses: DataFrame, *kinds: str) -> DataFrame:
     """The responses of the given kinds that came with status 200."""
     return responses.where(F.col("kind").isin(*kinds) & (F.col("status") == OK))
@@ -70,29 +65,29 @@ def usable(responses: DataFrame, *kinds: str) -> DataFrame:
 def _match_verdict(document: Column, info: Column, mistyped: Column) -> Column:
     """The first defect of a document, or ``accepted``. ``info`` is the document's, read as ``INFO_SHAPE``."""
     entries = info["participants"]
-    special = json.equals_text(info["gameMode"], SPECIAL_MODE)
+    special = strict.equals_text(info["gameMode"], SPECIAL_MODE)
     # The whole document is looked at again only in the rare case that it yielded no entries.
     no_entries = entries.isNull()
-    has_info, info_text = json.has(document, "$.info"), json.at(document, "$.info", "string")
+    has_info, info_text = strict.has(document, "$.info"), strict.at(document, "$.info", "string")
 
     def lacks_key(entry: Column) -> Column:
-        return entry.isNotNull() & (json.lacks_any(entry, ENTRY) | (json.lacks_any(entry, ITEM_SLOTS) & ~special))
+        return entry.isNotNull() & (strict.lacks_any(entry, ENTRY) | (strict.lacks_any(entry, ITEM_SLOTS) & ~special))
 
     def is_mistyped(entry: Column) -> Column:
-        return entry.isNull() | json.was_coerced(entry, ENTRY)
+        return entry.isNull() | strict.was_coerced(entry, ENTRY)
 
     info_lacks_key = (
-        json.lacks_any(info, HEADER)
-        | (no_entries & ~json.has(document, "$.info.participants"))
+        strict.lacks_any(info, HEADER)
+        | (no_entries & ~strict.has(document, "$.info.participants"))
         | F.exists(entries, lacks_key)
     )
-    null_player = F.exists(entries, lambda entry: json.is_null(entry["puuid"]))
+    null_player = F.exists(entries, lambda entry: strict.is_null(entry["puuid"]))
     defects = {
-        "unparsable": no_entries & json.at(document, "$", json.ANY_OBJECT).isNull(),
+        "unparsable": no_entries & strict.at(document, "$", strict.ANY_OBJECT).isNull(),
         EMPTY: no_entries & F.when(info.isNull(), has_info & info_text.isNull()).otherwise(info_text == "{}"),
         "missing_key": F.when(info.isNull(), ~has_info).otherwise(info_lacks_key),
-        "wrong_type": no_entries | mistyped | json.was_coerced(info, HEADER) | F.exists(entries, is_mistyped),
-        "null_id": json.is_null(info["platformId"]) | json.is_null(info["gameId"]) | null_player,
+        "wrong_type": no_entries | mistyped | strict.was_coerced(info, HEADER) | F.exists(entries, is_mistyped),
+        "null_id": strict.is_null(info["platformId"]) | strict.is_null(info["gameId"]) | null_player,
     }
     return first_label(defects, otherwise=ACCEPTED)
 
@@ -105,10 +100,10 @@ def parse_match_bodies(bodies: DataFrame, keep: Sequence[str]) -> DataFrame:
     ``participants``; the others have their original ``body`` instead.
     """
     body, document, typed = F.col("body"), F.col("document"), F.col("typed")
-    verdict = _match_verdict(document, F.col("info"), json.failed(typed))
+    verdict = _match_verdict(document, F.col("info"), strict.failed(typed))
     vetted = (
-        bodies.select(*keep, body, json.outline(body).alias("document"), json.decode(body, MATCH_SCHEMA).alias("typed"))
-        .withColumn("info", json.at(document, "$.info", INFO_SHAPE))
+        bodies.withColumns({"document": strict.outline(body), "typed": strict.decode(body, MATCH_SCHEMA)})
+        .withColumn("info", strict.at(document, "$.info", INFO_SHAPE))
         .select(*keep, body, computed_once(F.struct(verdict.alias("verdict"), "typed.info")).alias("outcome"))
     )
     header = {member.column: F.col(f"outcome.info.{member.key}") for member in HEADER}
@@ -147,7 +142,9 @@ def match_documents(responses: DataFrame) -> DataFrame:
 def _listed_ids() -> Column:
     """The ids of a listing response, or NULL if it is not valid."""
     body = F.col("body")
-    is_id_list = F.schema_of_variant(json.at(json.outline(body), "$", "variant")).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    is_id_list = F.schema_of_variant(
+        strict.at(strict.outline(body), "$", "variant")
+    ).isin("ARRAY<STRING>", "ARRAY<VOID>")
     is_valid = F.col("puuid").isNotNull() & F.col("page_start").isNotNull() & is_id_list
     return F.when(is_valid, F.from_json(body, LISTING_SCHEMA))
 
@@ -155,8 +152,8 @@ def _listed_ids() -> Column:
 def _answered_player() -> Column:
     """The player id in an account response, or NULL if it is not valid."""
     body = F.col("body")
-    answer = json.at(json.outline(body), "$.puuid", "variant")
-    return F.when(json.is_text(answer), F.from_json(body, ACCOUNT_SCHEMA)["puuid"])
+    answer = strict.at(strict.outline(body), "$.puuid", "variant")
+    return F.when(strict.is_text(answer), F.from_json(body, ACCOUNT_SCHEMA)["puuid"])
 
 
 def listing_documents(responses: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ import pytest
 
 from matchlake.cli import entry_points, main
 from matchlake.queries import audits, loads, reports
-from matchlake.schemas import REJECTED_RESPONSES, REJECTED_ROWS, STORED_TABLES
+from matchlake.schemas import REJECTED_RESPONSES, REJECTED_ROWS, STATISTICS, STORED_TABLES
 from matchlake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of, tuples
-from tests.datasets import read_folder
+from tests.datasets import participant, read_folder, write_folder
 
 ROWS_WITHOUT_DATA = {"daily_run": 9, "export_sql_database": 9, "rebuild_tables": 41}
 
@@ -19,6 +19,17 @@ def test_runs_on_empty_tables(spark, empty_dir, name):
     assert len(entry_points()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
+@pytest.mark.parametrize(
+    "name", ["player_retention", "play_sessions", "peak_concurrency", "match_distribution", "player_styles"]
+)
+def test_absurd_times_and_durations_do_not_stop_a_report(spark, tmp_path, name):
+    extremes = [(2**63 - 1, 1.7e308), (-(2**63), 5e-324), (10**17, 5e-324), (0, 1800.0)]
+    matches = [dict(zip(("matchid", "match_time", "duration"), (f"m{n}", *extremes[n % 4]))) for n in range(20)]
+    games = [participant(f"p{n % 4}", f"m{n}", **dict.fromkeys(STATISTICS, 2**31 - 1)) for n in range(20)]
+    folder = write_folder(tmp_path, {"game_matches": matches, "match_participants": games})
+    assert entry_points()[name](spark, folder).toArrow().num_rows > 0
+
+
 def test_command_line_runs_a_job_and_saves_its_result(spark, tiny_dir, tmp_path):
     main(
         [
