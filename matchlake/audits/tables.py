@@ -12,11 +12,21 @@ from matchlake.sources.tables import Tables
 PREVIEW_ROWS = 10
 
 
+def _head(rows: DataFrame, count: int) -> DataFrame:
+    """Any ``count`` rows of a table on disk.
+
+    Inside a larger query a bare limit would open every file, so the files with the first rows are found beforehand.
+    """
+    if len(rows.inputFiles()) > count:
+        location = F.col("_metadata.file_path")
+        rows = rows.where(location.isin([row.file_path for row in rows.select(location).take(count)]))
+    return rows.limit(count)
+
+
 def preview_tables(tables: Tables, count: int = PREVIEW_ROWS) -> DataFrame:
     """Any ``count`` rows of each stored table, as JSON."""
     return union_all(
-        tables[table]
-        .limit(count)
+        _head(tables[table], count)
         .agg(F.sort_array(F.collect_list(row_json(table))).alias("shown"))
         .select(F.lit(table.name).alias("table_name"), F.posexplode("shown").alias("row_no", "row_json"))
         .withColumn("row_no", F.col("row_no") + 1)

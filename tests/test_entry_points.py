@@ -6,7 +6,9 @@ import pytest
 
 from matchlake.cli import entry_points, main
 from matchlake.queries import audits, loads, reports
-from matchlake.schemas import REJECTED_RESPONSES, REJECTED_ROWS, STATISTICS, STORED_TABLES
+from matchlake.queries.support import read_tables
+from matchlake.reports.players import player_performance
+from matchlake.schemas import PARTICIPANTS, PLAYERS, REJECTED_RESPONSES, REJECTED_ROWS, STATISTICS, STORED_TABLES
 from matchlake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of, tuples
 from tests.datasets import participant, read_folder, write_folder
@@ -54,6 +56,11 @@ def test_command_line_reports_on_what_a_job_has_loaded(spark, tiny_dir, tmp_path
     assert spark.read.parquet(f"{tmp_path}/saved").count() == loaded > len(read_folder(tiny_dir)["match_participants"])
 
 
+def test_player_performance_can_be_limited_to_tracked_players(spark, rough_dir):
+    tracked = player_performance(*read_tables(spark, rough_dir, PARTICIPANTS, PLAYERS), tracked_only=True)
+    assert tuples(tracked) == tuples(reports.player_performance(spark, rough_dir).where("track_history")) != []
+
+
 def test_previews_are_real_rows(spark, data_dir):
     tables, shown = read_folder(data_dir), rows_of(audits.preview_tables(spark, data_dir))
     for table in STORED_TABLES:

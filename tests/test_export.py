@@ -83,3 +83,11 @@ def test_the_database_enforces_keys_and_widths(spark, awkward_dir, tmp_path):
         ):
             with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
                 database.execute(f"INSERT INTO {violation}")
+
+
+def test_a_later_export_to_a_url_adds_only_what_is_new(spark, tiny_dir, tmp_path):
+    with EmbeddedDatabase(spark, f"{tmp_path}/elsewhere") as database:
+        first = loads.export_sql_database(spark, tiny_dir, str(tmp_path), jdbc_url=database.url)
+        loads.ingest_matches(spark, tiny_dir, str(tmp_path))
+        second = loads.export_sql_database(spark, tiny_dir, str(tmp_path), jdbc_url=database.url)
+    assert tuples(second, "exported_rows") == tuples(second, "source_rows") != tuples(first, "source_rows")

@@ -1,5 +1,6 @@
 """The load jobs write the same tables as the row-by-row rules, and report on them truthfully."""
 
+import datetime
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from matchlake.sources.tables import TableFolder
 from matchlake.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
-from tests.datasets import read_folder
+from tests.datasets import read_folder, write_folder
 
 
 class Trial:
@@ -137,6 +138,24 @@ def test_daily_run(trial):
     trial.check(loads.daily_run, expected)
 
 
+def test_daily_runs_build_on_each_other_as_the_log_grows(spark, tiny_dir, tmp_path, monkeypatch):
+    tables = read_folder(tiny_dir)
+    log = sorted(tables["api_responses"], key=lambda row: row["seq"])
+    state = tables
+    for day, landed in ((datetime.date(2024, 1, 20), log[:50]), (datetime.date(2024, 2, 1), log)):
+        data_dir = write_folder(tmp_path / str(day), {**tables, "api_responses": landed})
+        loads.daily_run(spark, data_dir, f"{tmp_path}/out", day)
+
+        monkeypatch.setattr(brute_force, "TODAY", day)
+        lake = brute_force.Lake({**state, "api_responses": landed})
+        lake.refresh_catalogs()
+        lake.backfill_roster()
+        lake.crawl(budget=50)
+        state = lake.tables
+    for table in STORED_TABLES:
+        assert_same_rows(rows_of(Warehouse(spark, tmp_path / "out")[table]), state[table.name])
+
+
 def test_rebuild_tables(trial):
     trial.lake.tables.update({table.name: [] for table in STORED_TABLES})
     trial.lake.refresh_catalogs()

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from matchlake.audits.tables import preview_tables
 from matchlake.operators.joins import attach, restrict
 from matchlake.operators.merge import new_rows
 from matchlake.queries import audits, loads, planning, reports, staging
-from matchlake.schemas import PARTICIPANTS
+from matchlake.schemas import PARTICIPANTS, STORED_TABLES
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import TableFolder
 
@@ -89,6 +90,13 @@ def test_scans_are_pruned_and_filtered(spark, tiny_dir):
     assert "LessThan(last_date_processed,2024-01-22)" in plan_of(planning.next_players(spark, tiny_dir))
 
 
+def test_a_preview_opens_only_the_files_it_needs(spark, tiny_dir):
+    tables = {table: TableFolder(spark, tiny_dir)[table] for table in STORED_TABLES}
+    tables[PARTICIPANTS] = materialize(tables[PARTICIPANTS].repartition(40))
+    shown = preview_tables(tables).where(F.col("table_name") == PARTICIPANTS.name)
+    assert re.search(r"DataFilters: \[[^\]]*file_path", plan_of(shown)) and shown.count() == 10
+
+
 def test_a_small_batch_does_not_shuffle_the_stored_table(spark, large_dir, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
     stored = TableFolder(spark, large_dir)[PARTICIPANTS]

@@ -2,13 +2,14 @@
 
 import threading
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 
 from matchlake.plans.maintenance import compact_tables, create_tables
 from matchlake.queries import loads, reports, streams
 from matchlake.schemas import PARTICIPANTS, PLAYERS, REJECTED_RESPONSES, REJECTED_ROWS, STORED_TABLES
-from matchlake.sources.scratch import materialize
+from matchlake.sources.scratch import materialize, shared_folder
 from matchlake.sources.tables import TableFolder
 from matchlake.sources.warehouse import Changes, Warehouse
 from tests.compare import tuples
@@ -109,6 +110,12 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 @contextmanager
 def losing_shuffles(spark, every_seconds):
     """Keep making Spark forget all shuffle output, as it does when an executor is lost."""
