@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions import requests
 from matchlake.functions.times import floor_div
-from matchlake.operators.joins import flag_present, restrict
+from matchlake.operators.joins import attach, flag_present, restrict
 from matchlake.operators.merge import last_per, union_all, update_listed
 from matchlake.operators.ordered import Ordering, count_before
 from matchlake.sources.catalogs import current_version
@@ -147,20 +147,19 @@ def backfill_pages(
     start = F.col("page_start")
     history = responses.where((F.col("page_size") == size) & (start >= 0) & (start % size == 0))
     pages = last_per(listing_documents(of_players(history, players)), ["puuid", "page_start"], ["seq"])
-    fresh_pages = materialize(
-        unseen(listed_matches(pages), known_matches(participants, players))
-        .groupBy("puuid", floor_div(start, size).cast("int").alias("page"))
-        .agg(F.collect_set("matchid").alias("matchids"))
-    )
-    # Pages 0 to n are all fresh exactly if n fresh pages come before page n. The window sees only page numbers.
-    fresh_before = F.row_number().over(Window.partitionBy("puuid").orderBy("page")) - 1
-    verdicts = fresh_pages.select("puuid", "page", (fresh_before == F.col("page")).alias("reached"))
-    return (
-        fresh_pages.join(verdicts, ["puuid", "page"])
-        .select("puuid", "page", "reached", F.explode("matchids").alias("matchid"))
-        .groupBy("puuid", "matchid")
-        .agg(F.min("page").alias("page"), F.bool_or("reached").alias("selected"))
+    missing = unseen(listed_matches(pages), known_matches(participants, players))
+    missing = materialize(missing.select("puuid", "matchid", floor_div(start, size).cast("int").alias("page")))
+
+    # The first page with nothing new is either page 0 or follows one with something new.
+    fresh_pages = missing.select("puuid", "page").distinct()
+    stops = (
+        fresh_pages.select("puuid", F.explode(F.array(F.lit(0), F.col("page") + 1)).alias("page"))
+        .subtract(fresh_pages)
+        .groupBy("puuid")
+        .agg(F.min("page").alias("stop"))
     )
+    first_listed = missing.groupBy("puuid", "matchid").agg(F.min("page").alias("page"))
+    return attach(first_listed, stops, ["puuid"]).selectExpr("puuid", "matchid", "page", "page < stop AS selected")
 
 
 def pending_requests(
