@@ -15,7 +15,8 @@ fresh AS (
 reached AS (
     SELECT puuid, page FROM fresh WHERE page = 0
     UNION
-    SELECT fresh.puuid, fresh.page FROM reached JOIN fresh ON fresh.puuid = reached.puuid AND fresh.page = reached.page + 1
+    SELECT fresh.puuid, fresh.page FROM reached JOIN fresh ON fresh.puuid = reached.puuid
+           AND fresh.page = reached.page + 1
 )
 SELECT *, EXISTS (FROM reached WHERE reached.puuid = f.puuid AND reached.page = f.page) AS selected
 FROM (SELECT puuid, matchid, min(page) AS page FROM fresh GROUP BY ALL) f

@@ -10,7 +10,8 @@ played AS (
     WHERE championid IS NOT NULL
     GROUP BY ALL
 )
-SELECT championid, (row_number() OVER (PARTITION BY championid ORDER BY games DESC, wins DESC, build))::INTEGER AS build_rank,
+SELECT championid, (row_number() OVER (PARTITION BY championid ORDER BY games DESC, wins DESC,
+       build))::INTEGER AS build_rank,
        build, games, wins
 FROM played
 QUALIFY build_rank <= 3

@@ -14,7 +14,8 @@ staged (table_name, key_value, seq, content, is_stored) AS (
            participantid IN (SELECT participantid FROM match_participants)
     FROM entries
 )
-SELECT table_name, key_value, count(*) AS staged_rows, count(DISTINCT content) AS variants, max(seq) AS last_seq, is_stored
+SELECT table_name, key_value, count(*) AS staged_rows, count(DISTINCT content) AS variants, max(seq) AS last_seq,
+       is_stored
 FROM staged
 GROUP BY ALL
 HAVING count(*) > 1

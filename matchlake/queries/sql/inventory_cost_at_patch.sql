@@ -4,7 +4,8 @@ WITH
 -- include: games
 ,
 patch_catalogs AS (
-    SELECT [split_part(catalog_version, '.', 1)::INTEGER, split_part(catalog_version, '.', 2)::INTEGER] AS patch, max(seq) AS seq
+    SELECT [split_part(catalog_version, '.', 1)::INTEGER, split_part(catalog_version, '.', 2)::INTEGER] AS patch,
+           max(seq) AS seq
     FROM catalogs
     WHERE kind = 'items' AND regexp_full_match(catalog_version, '(?s)[0-9]{1,9}\.[0-9]{1,9}(\..*)?')
     GROUP BY patch
@@ -17,7 +18,8 @@ prices AS (
     WHERE cost IS NOT NULL
     GROUP BY ALL
 )
-SELECT participantid, count(*) AS item_rows, count(*) - count(price) AS unpriced_rows, coalesce(sum(price), 0)::BIGINT AS cost
+SELECT participantid, count(*) AS item_rows, count(*) - count(price) AS unpriced_rows,
+       coalesce(sum(price), 0)::BIGINT AS cost
 FROM participant_items
 JOIN match_participants USING (participantid)
 JOIN matches USING (matchid)

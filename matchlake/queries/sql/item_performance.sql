@@ -4,7 +4,8 @@ WITH held AS (
     WHERE championid IS NOT NULL AND itemid IS NOT NULL
 ),
 per_champion AS (
-    SELECT championid, count(DISTINCT participantid) AS all_games, count(DISTINCT participantid) FILTER (win) AS all_wins
+    SELECT championid, count(DISTINCT participantid) AS all_games,
+           count(DISTINCT participantid) FILTER (win) AS all_wins
     FROM held
     GROUP BY championid
 ),

@@ -22,7 +22,8 @@ states AS (
 newer AS (SELECT catalog_version, previous_version, states.* FROM steps JOIN states USING (seq)),
 older AS (SELECT catalog_version, previous_version, states.* FROM steps JOIN states ON states.seq = previous_seq)
 SELECT catalog_version, itemid, previous_version,
-       CASE WHEN older.state IS NULL THEN 'added' WHEN newer.state IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+       CASE WHEN older.state IS NULL THEN 'added' WHEN newer.state IS NULL THEN 'removed'
+           ELSE 'changed' END AS change_kind,
        older.cost AS old_cost, newer.cost AS new_cost
 FROM newer FULL JOIN older USING (catalog_version, previous_version, itemid)
 WHERE newer.state IS DISTINCT FROM older.state

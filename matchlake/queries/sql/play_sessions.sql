@@ -9,8 +9,10 @@ marked AS (
     FROM ended
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY puuid ORDER BY match_time, participantid) AS sitting FROM marked
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY puuid ORDER BY match_time, participantid) AS sitting
+    FROM marked
 )
-SELECT puuid, min(match_time) AS session_start, max(game_end) AS session_end, count(*) AS games, count(*) FILTER (win) AS wins
+SELECT puuid, min(match_time) AS session_start, max(game_end) AS session_end, count(*) AS games,
+       count(*) FILTER (win) AS wins
 FROM numbered
 GROUP BY puuid, sitting

@@ -12,9 +12,11 @@ pairs (table_name, key_value, seq, stored, incoming, column_name) AS (
     SELECT 'players', puuid, seq, to_json(s), to_json(n), unnest(['gamename', 'tagline'])
     FROM players s JOIN (SELECT seq, puuid, gamename, tagline FROM new_players) n USING (puuid)
     UNION ALL
-    SELECT 'game_matches', matchid, seq, to_json(s), to_json(n), unnest(['match_time', 'duration', 'queueid', 'gameversion'])
+    SELECT 'game_matches', matchid, seq, to_json(s), to_json(n),
+           unnest(['match_time', 'duration', 'queueid', 'gameversion'])
     FROM (SELECT * REPLACE (if(duration = 0, 0, duration) AS duration) FROM game_matches) s
-    JOIN (SELECT * EXCLUDE (participants) REPLACE (if(duration = 0, 0, duration) AS duration) FROM documents) n USING (matchid)
+    JOIN (SELECT * EXCLUDE (participants) REPLACE (if(duration = 0, 0, duration) AS duration) FROM documents) n
+        USING (matchid)
     WHERE is_latest
     UNION ALL
     SELECT 'match_participants', participantid, seq, to_json(s), to_json(n),

@@ -8,6 +8,7 @@ numbered AS (
            count(*) FILTER (opens) OVER (PARTITION BY kind ORDER BY received_at) AS episode
     FROM marked
 )
-SELECT kind, min(millis) AS start_ms, max(millis) AS end_ms, count(*) AS responses, count(*) FILTER (status = 429) AS throttled
+SELECT kind, min(millis) AS start_ms, max(millis) AS end_ms, count(*) AS responses,
+       count(*) FILTER (status = 429) AS throttled
 FROM numbered
 GROUP BY kind, episode

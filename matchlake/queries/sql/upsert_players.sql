@@ -10,6 +10,7 @@ paired AS (
     END AS action
     FROM players s FULL JOIN incoming n USING (puuid)
 )
-SELECT puuid, if(action = 'kept', s.gamename, n.gamename) AS gamename, if(action = 'kept', s.tagline, n.tagline) AS tagline,
+SELECT puuid, if(action = 'kept', s.gamename, n.gamename) AS gamename,
+       if(action = 'kept', s.tagline, n.tagline) AS tagline,
        if(action = 'inserted', false, s.track_history) AS track_history, s.last_date_processed, action
 FROM paired
