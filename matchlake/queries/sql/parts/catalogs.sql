@@ -21,7 +21,8 @@ catalog_entries AS (
     SELECT seq, kind, catalog_version, entry,
            json_type(e, '$.name') IN ('VARCHAR', 'NULL') AND json_type(e, '$.tags') = 'ARRAY'
                AND list_has_all(['VARCHAR'], json_type(e, '$.tags[*]')) AS has_name_and_tags,
-           CASE WHEN json_type(e, '$.gold.total') LIKE '%BIGINT' THEN try_cast(e ->> '$.gold.total' AS INTEGER) END AS cost,
+           CASE WHEN json_type(e, '$.gold.total') LIKE '%BIGINT'
+               THEN try_cast(e ->> '$.gold.total' AS INTEGER) END AS cost,
            CASE WHEN json_type(e, '$.depth') LIKE '%BIGINT' THEN try_cast(e ->> '$.depth' AS INTEGER) END AS depth,
            CASE
                WHEN kind = 'champions' AND has_name_and_tags AND json_type(e, '$.title') IN ('VARCHAR', 'NULL')
@@ -32,7 +33,8 @@ catalog_entries AS (
                    AND (depth IS NOT NULL OR coalesce(json_type(e, '$.depth'), 'NULL') = 'NULL')
                    THEN try_cast(entry AS BIGINT)
                WHEN kind = 'queues' AND json_type(e, '$.queueId') LIKE '%BIGINT'
-                   AND json_type(e, '$.map') IN ('VARCHAR', 'NULL') AND json_type(e, '$.description') IN ('VARCHAR', 'NULL')
+                   AND json_type(e, '$.map') IN ('VARCHAR', 'NULL')
+                   AND json_type(e, '$.description') IN ('VARCHAR', 'NULL')
                    THEN try_cast(e ->> '$.queueId' AS BIGINT)
            END AS id,
            e ->> '$.name' AS name, e ->> '$.title' AS title, e ->> '$.map' AS map, e ->> '$.description' AS description,

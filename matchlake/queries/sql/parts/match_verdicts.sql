@@ -21,7 +21,8 @@ match_keys AS (
 match_objects AS (
     SELECT seq, 'info' AS level, doc -> '$.info' AS obj, false AS special FROM match_bodies
     UNION ALL
-    SELECT seq, 'entry', unnest(doc -> '$.info.participants[*]'), coalesce((doc ->> '$.info.gameMode') = 'STRAWBERRY', false)
+    SELECT seq, 'entry', unnest(doc -> '$.info.participants[*]'),
+           coalesce((doc ->> '$.info.gameMode') = 'STRAWBERRY', false)
     FROM match_bodies
 ),
 match_values AS (

@@ -8,7 +8,8 @@ vetted AS (
     WHERE requested IS NOT NULL
 )
 SELECT requested AS matchid, was_stored, count(*) AS fetches, count(*) FILTER (wasted) AS redundant,
-       coalesce(sum(strlen(body)) FILTER (wasted), 0)::BIGINT AS redundant_bytes, count(DISTINCT body) AS distinct_bodies
+       coalesce(sum(strlen(body)) FILTER (wasted), 0)::BIGINT AS redundant_bytes,
+       count(DISTINCT body) AS distinct_bodies
 FROM vetted
 GROUP BY ALL
 HAVING redundant > 0
