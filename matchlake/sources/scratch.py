@@ -29,7 +29,7 @@ def unused_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/matchlake-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), **write_options) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table that lasts until the application ends.
 
     Unlike a cache, the table survives the loss of executors and cuts the lineage. Later steps read
@@ -41,5 +41,5 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         Folder(spark, folder).create_temporary()
         _scratch_folders[spark] = folder
     path = f"{_scratch_folders[spark]}/{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**write_options).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
