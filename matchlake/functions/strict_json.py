@@ -6,6 +6,7 @@ and an explicit null is a variant null. Values are never taken from a variant, t
 and it garbles text beyond ASCII on a JVM whose default character set is not UTF-8.
 """
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -18,7 +19,8 @@ ANY_OBJECT = "struct<>"
 # Elements that are not objects come out as NULL.
 ANY_ARRAY = f"array<{ANY_OBJECT}>"
 
-_END_MARK = "end of text"
+# Random, so that no text can bring its own copy of it.
+_END_MARK = uuid.uuid4().hex
 _UNDECODED = "undecoded"
 
 

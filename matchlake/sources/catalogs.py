@@ -27,8 +27,9 @@ ENTRY_SHAPE = strict.object_shape(
 def _with_validity(catalog_responses: DataFrame, *kinds: str) -> DataFrame:
     """The usable responses of the kinds, and whether each ``is_valid``. A malformed entry does not spoil a body."""
     kind, outline = F.col("kind"), F.col("outline")
+    versions = strict.at(outline, "$", "array<variant>")
     is_valid = (
-        F.when(kind == "versions", F.schema_of_variant(strict.at(outline, "$", "variant")).eqNullSafe("ARRAY<STRING>"))
+        F.when(kind == "versions", ((F.size(versions) > 0) & F.forall(versions, strict.is_text)).eqNullSafe(True))
         .when(kind == "queues", strict.at(outline, "$", strict.ANY_ARRAY).isNotNull())
         .otherwise(strict.at(outline, "$.data", strict.ANY_OBJECT).isNotNull())
     )
