@@ -10,11 +10,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ITERATIONS = 15
+# A fit ends when its steps fall below the tolerance. MLlib wants bounds on steps and tokens too, and gets none.
+TOLERANCE = 1e-6
+UNBOUNDED = 2**31 - 1
 
 
 def _vectorized(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("numbers", array_to_vector(F.col("numbers")))
+    """A number that is always 0 is added, because MLlib cannot fit a model without any feature."""
+    return examples.withColumn("numbers", array_to_vector(F.array_append("numbers", 0.0)))
 
 
 def fit(examples: DataFrame, path: str, classes: int, numbers: int, penalty: float, standardize: bool = True) -> None:
@@ -27,16 +30,20 @@ def fit(examples: DataFrame, path: str, classes: int, numbers: int, penalty: flo
     blanks = examples.sparkSession.range(classes, numPartitions=1).select(
         F.col("id").alias("label"),
         F.array_repeat(F.lit(0.0), numbers).alias("numbers"),
-        F.array(F.lit("")).alias("tokens"),
+        F.array().cast("array<string>").alias("tokens"),
         F.lit(1e-6).alias("weight"),
     )
     training = examples.select(F.col("label").cast("bigint"), "numbers", "tokens", F.lit(1.0).alias("weight"))
     regression = LogisticRegression(
-        weightCol="weight", regParam=penalty / (examples.count() + 1), standardization=standardize, maxIter=ITERATIONS
+        weightCol="weight",
+        regParam=penalty / (examples.count() + 1),
+        standardization=standardize,
+        tol=TOLERANCE,
+        maxIter=UNBOUNDED,
     )
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="token_counts"),
-        VectorSizeHint(inputCol="numbers", size=numbers),
+        CountVectorizer(inputCol="tokens", outputCol="token_counts", vocabSize=UNBOUNDED),
+        VectorSizeHint(inputCol="numbers", size=numbers + 1),
         VectorAssembler(inputCols=["numbers", "token_counts"], outputCol="features"),
         regression,
     ]

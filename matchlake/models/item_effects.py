@@ -6,9 +6,9 @@ and their other items. Items are those held at the end of a match, so this is an
 association and not proof of a cause.
 """
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,29 +22,53 @@ ITEM_TOKEN = "item="
 GOLD_BAND = 0.05
 # The effect of an item with this many holders is pulled halfway to zero.
 SHRINKAGE_HOLDERS = 10
-# Up to this many features, MLlib solves the regression in one pass and reports standard errors.
-MAX_EXACT_FEATURES = 4096
 
 EFFECT_SCHEMA = pa.schema({"itemid": pa.int64(), "effect": pa.float64(), "standard_error": pa.float64()})
 
 
+def _co_occurrences(examples: DataFrame, names: pa.ChunkedArray) -> np.ndarray:
+    """How many examples have both of two tokens. Its size is that of the catalogs and bands, not of the games."""
+    pairs = (
+        examples.select(F.sort_array("tokens").alias("tokens"))
+        .select("tokens", F.posexplode("tokens").alias("place", "first"))
+        .select("first", F.explode(F.slice("tokens", F.col("place") + 1, F.size("tokens"))).alias("second"))
+        .groupBy("first", "second")
+        .count()
+        .toArrow()
+    )
+    pairs = pairs.filter(pc.field("first").isin(names) & pc.field("second").isin(names))
+    first, second = (pc.index_in(pairs[side], names).to_numpy() for side in ("first", "second"))
+    counts = np.zeros((len(names), len(names)))
+    counts[first, second] = counts[second, first] = pairs["count"].to_numpy()
+    return counts
+
+
 def _fit_effects(examples: DataFrame) -> list[dict]:
-    """The fitted coefficient of each item."""
+    """Each item's coefficient in a ridge regression. Spark counts the normal equations, to be solved exactly."""
     count, wins = examples.agg(F.count("*"), F.sum("label")).first()
-    if not wins or wins == count:
-        return []
     # A token that every example has cannot be told apart from the intercept.
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, maxDF=count - 1).fit(examples)
-    names = vectorizer.vocabulary
-    if not names:
+    totals = (
+        examples.select(F.explode("tokens").alias("token"), "label")
+        .groupBy("token")
+        .agg(F.count("*").cast("double").alias("uses"), F.sum("label").alias("wins"))
+        .where(F.col("uses") < count)
+        .toArrow()
+        .sort_by("token")
+    )
+    if not wins or wins == count or not len(totals):
         return []
-    regression = LinearRegression(regParam=SHRINKAGE_HOLDERS / count, standardization=False)
-    model = regression.fit(vectorizer.transform(examples))
-    has_errors = len(names) <= MAX_EXACT_FEATURES and len(names) + 1 < count
-    errors = model.summary.coefficientStandardErrors if has_errors else [None] * len(names)
+    names, uses = totals["token"], totals["uses"].to_numpy()
+    scatter = _co_occurrences(examples, names) - np.outer(uses, uses) / count
+    with_wins = totals["wins"].to_numpy() - uses * wins / count
+    inverse = np.linalg.inv(scatter + SHRINKAGE_HOLDERS * np.eye(len(names)))
+    effects = inverse @ with_wins
+    squared_error = wins * (1 - wins / count) - 2 * effects @ with_wins + effects @ scatter @ effects
+    # The penalty keeps the effective number of coefficients below that of the examples, however many tokens there are.
+    freedom = count - 1 - (len(names) - SHRINKAGE_HOLDERS * inverse.trace())
+    errors = np.sqrt(squared_error / freedom * inverse.diagonal())
     return [
         {"itemid": int(name.removeprefix(ITEM_TOKEN)), "effect": effect, "standard_error": error}
-        for name, effect, error in zip(names, model.coefficients.toArray(), errors)
+        for name, effect, error in zip(names.to_pylist(), effects, errors)
         if name.startswith(ITEM_TOKEN)
     ]
 
