@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.logic import all_of
+from matchlake.sources.scratch import materialize
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -30,6 +31,41 @@ def restrict(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return attach(rows.dropna(subset=list(keys)), others.select(*keys).dropna(), keys, "left_semi")
 
 
+def in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], size: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Copy both sides into tiles of about ``size`` rows each, so that two rows with one key meet in exactly one tile.
+
+    Returns the two sides and the columns that name a tile. This is for work that grows with the product of a key's
+    rows: its input is small, so adaptive execution would see no reason to split it.
+    """
+    sides = {"row": left, "column": right}
+    rows, columns = (
+        side.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias(f"tile_{axis}s")) for axis, side in sides.items()
+    )
+    grid = materialize(attach(rows, columns, keys, "inner"))
+    tile = [*keys, "tile_row", "tile_column"]
+    # With an explicit number, Spark does not merge the small partitions again.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        return (
+            attach(sides[own], grid, keys, "inner")
+            .withColumn(f"tile_{own}", F.pmod(F.xxhash64(*sides[own].columns), f"tile_{own}s"))
+            .withColumn(f"tile_{other}", F.explode(F.sequence(F.lit(0), F.col(f"tile_{other}s") - 1)))
+            .drop("tile_rows", "tile_columns")
+            .repartition(partitions, *tile)
+        )
+
+    return tiled("row", "column"), tiled("column", "row"), tile
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """An inner join that spreads a key with many rows on both sides over many tasks."""
+    left, right, tile = in_tiles(left, right, keys, size)
+    return left.join(right, tile).drop(*tile[len(keys) :])
+
+
 def flag_present(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the column ``flag``: whether ``others`` has the row's key. A null key is never present."""
     present = others.select(*keys).dropna().distinct().withColumn(flag, F.lit(True))

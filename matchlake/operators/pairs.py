@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.measures import won
-from matchlake.operators.joins import attach
+from matchlake.operators.joins import attach, restrict, tiled_join
 from matchlake.sources.scratch import materialize
 
 SIDE = ["matchid", "win"]
@@ -12,10 +12,7 @@ PAIR = ["puuid_a", "puuid_b"]
 
 # A real side has at most a handful of players. One with more rows than this is a data accident.
 CROWDED_ABOVE = 32
-
-
-def _tally(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(*PAIR).agg(F.count("*").alias("sides"), F.count_if("win").alias("wins"))
+TILE_ROWS = 512
 
 
 def _small_side_meetings(members: DataFrame) -> DataFrame:
@@ -25,7 +22,7 @@ def _small_side_meetings(members: DataFrame) -> DataFrame:
         .withColumn("puuid_a", F.explode("players"))
         .withColumn("puuid_b", F.explode("players"))
         .where("puuid_a < puuid_b")
-        .select(*PAIR, "win")
+        .select(*PAIR, *SIDE)
     )
 
 
@@ -42,9 +39,9 @@ def _crowded_side_meetings(members: DataFrame, met_elsewhere: DataFrame, min_sid
 
     largest_first = Window.partitionBy("puuid").orderBy(F.desc("size"), *SIDE)
     largest = members.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") < min_sides)
-    prefixes = members.join(largest, [*SIDE, "puuid"], "left_anti")
+    prefixes = materialize(members.join(largest, [*SIDE, "puuid"], "left_anti"))
     first, second = (as_player(prefixes, player) for player in PAIR)
-    only_in_crowds = first.join(second, SIDE).where("puuid_a < puuid_b")
+    only_in_crowds = tiled_join(first, second, SIDE, TILE_ROWS).where("puuid_a < puuid_b")
     candidates = met_elsewhere.select(*PAIR).unionByName(only_in_crowds.select(*PAIR))
 
     # Each candidate is checked by going through the sides of whichever player has fewer.
@@ -56,8 +53,23 @@ def _crowded_side_meetings(members: DataFrame, met_elsewhere: DataFrame, min_sid
         "IF(puuid_a_sides <= puuid_b_sides, puuid_a, puuid_b) AS rarer",
         "IF(puuid_a_sides <= puuid_b_sides, puuid_b, puuid_a) AS other",
     )
-    shared = probes.join(as_player(members, "rarer"), "rarer").join(as_player(members, "other"), [*SIDE, "other"])
-    return shared.select(*PAIR, "win")
+    visits = tiled_join(materialize(probes), as_player(members, "rarer"), ["rarer"], TILE_ROWS)
+    return visits.join(as_player(members, "other"), [*SIDE, "other"]).select(*PAIR, *SIDE)
+
+
+def _meetings(participants: DataFrame, min_sides: int, crowded_above: int) -> DataFrame:
+    """A row per pair and shared side, complete for all pairs that share at least ``min_sides``."""
+    members = participants.dropna(subset=["puuid", "matchid"]).select("matchid", won().alias("win"), "puuid")
+    # Most players have too few games to be in any such pair.
+    regulars = members.groupBy("puuid").count().where(F.col("count") >= min_sides)
+    members = materialize(restrict(members, regulars, ["puuid"]))
+    sizes = members.groupBy(*SIDE).agg(F.count("*").alias("size"))
+    crowded = materialize(sizes.where(F.col("size") > crowded_above))
+    if crowded.isEmpty():
+        return _small_side_meetings(members)
+    meetings = materialize(_small_side_meetings(attach(members, crowded, SIDE, "left_anti")))
+    in_crowds = materialize(attach(members, crowded, SIDE, "inner").distinct())
+    return meetings.unionByName(_crowded_side_meetings(in_crowds, meetings, min_sides))
 
 
 def shared_sides(participants: DataFrame, min_sides: int, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
@@ -65,13 +77,11 @@ def shared_sides(participants: DataFrame, min_sides: int, crowded_above: int = C
 
     A side is a match's winners, or its other participants.
     """
-    members = participants.dropna(subset=["puuid", "matchid"]).select("matchid", won().alias("win"), "puuid")
-    sizes = members.groupBy(*SIDE).agg(F.count("*").alias("size"))
-    crowded = materialize(sizes.where(F.col("size") > crowded_above))
-    if crowded.isEmpty():
-        meetings = _small_side_meetings(members)
-    else:
-        meetings = materialize(_small_side_meetings(attach(members, crowded, SIDE, "left_anti")))
-        in_crowds = materialize(attach(members, crowded, SIDE, "inner").distinct())
-        meetings = meetings.unionByName(_crowded_side_meetings(in_crowds, meetings, min_sides))
-    return _tally(meetings).where(F.col("sides") >= min_sides)
+    pairs = _meetings(participants, min_sides, crowded_above).groupBy(*PAIR)
+    return pairs.agg(F.count("*").alias("sides"), F.count_if("win").alias("wins")).where(F.col("sides") >= min_sides)
+
+
+def shared_matches(participants: DataFrame, min_matches: int, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
+    """Every pair of players who shared a side in at least ``min_matches`` ``matches``; both sides of one count once."""
+    pairs = _meetings(participants, min_matches, crowded_above).groupBy(*PAIR)
+    return pairs.agg(F.count_distinct("matchid").alias("matches")).where(F.col("matches") >= min_matches)

@@ -1,3 +1,3 @@
 WITH
 -- include: teammates
-SELECT *, wins / sides AS win_rate FROM teammates
+SELECT * EXCLUDE (matches), wins / sides AS win_rate FROM teammates

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from matchlake.functions.measures import won
 from matchlake.operators.graph import connected_components, nearest_sources, personalized_pagerank
 from matchlake.operators.joins import attach, restrict
-from matchlake.operators.pairs import SIDE, shared_sides
+from matchlake.operators.pairs import SIDE, shared_matches, shared_sides
 from matchlake.sources.scratch import materialize
 
 MIN_SHARED_SIDES = 3
+MIN_SHARED_MATCHES = 3
 WALK_STEPS = 10
 DAMPING = 0.85
 
@@ -37,18 +38,18 @@ def frequent_teammates(participants: DataFrame, min_sides: int = MIN_SHARED_SIDE
     return shared_sides(participants, min_sides).withColumn("win_rate", F.col("wins") / F.col("sides"))
 
 
-def premade_groups(participants: DataFrame, min_sides: int = MIN_SHARED_SIDES) -> DataFrame:
+def premade_groups(participants: DataFrame, min_matches: int = MIN_SHARED_MATCHES) -> DataFrame:
     """Each player with frequent teammates, and the circle that chains of such partners connect them to.
 
-    A circle is named after its smallest ``puuid``.
+    Partners have shared a side in ``min_matches`` distinct matches. A circle is named after its smallest ``puuid``.
     """
-    pairs = materialize(shared_sides(participants, min_sides))
+    pairs = materialize(shared_matches(participants, min_matches))
     partners = (
-        pairs.selectExpr("stack(2, puuid_a, puuid_b, puuid_b, puuid_a) AS (puuid, partner)", "sides")
+        pairs.selectExpr("stack(2, puuid_a, puuid_b, puuid_b, puuid_a) AS (puuid, partner)", "matches")
         .groupBy("puuid")
         .agg(
             F.count("*").alias("partners"),
-            F.min_by("partner", F.struct(-F.col("sides"), "partner")).alias("best_partner"),
+            F.min_by("partner", F.struct(-F.col("matches"), "partner")).alias("best_partner"),
         )
     )
     members = materialize(connected_components(pairs.select("puuid_a", "puuid_b")).toDF("puuid", "component"))
