@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.joins import attach
 from matchlake.operators.merge import union_all
-from matchlake.sources.scratch import materialize
+from matchlake.sources.scratch import discard, materialize
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -22,12 +22,14 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     have passed their source on, so each step is cheaper than the last.
     """
     frontier = sources.select("puuid", F.col("puuid").alias("nearest"))
-    layers, unreached = [], memberships
+    layers, unreached, marked = [], memberships, None
     for hops in count():
         layers.append(frontier.withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():
             return union_all(layers).select("puuid", "hops", "nearest")
-        marked = materialize(unreached.join(frontier, "puuid", "left"))
+        spent, marked = marked, materialize(unreached.join(frontier, "puuid", "left"))
+        if spent is not None:
+            discard(spent)
         unreached = marked.where("nearest IS NULL").drop("nearest")
         touched = marked.where("nearest IS NOT NULL").groupBy("matchid").agg(F.min("nearest").alias("nearest"))
         offers = attach(unreached, touched, ["matchid"], "inner")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.merge import union_all
 from matchlake.session import spread
-from matchlake.sources.scratch import materialize
+from matchlake.sources.scratch import discard, materialize
 
 
 def frequent_sets(baskets: DataFrame, one_in: int, max_size: int) -> DataFrame:
@@ -17,7 +17,8 @@ def frequent_sets(baskets: DataFrame, one_in: int, max_size: int) -> DataFrame:
 
     ``baskets`` has one column, an array of distinct ids. Equal baskets are merged first. A candidate
     is a frequent set, known by its number, and one larger item of the same basket. Tasks add up
-    their counts before the shuffle, so its size does not depend on the number of baskets.
+    their counts before the shuffle, so its size does not depend on the number of baskets. Each
+    level's holders are written down, without the items that end no frequent set of that level.
     """
     contents = F.sort_array(baskets.columns[0]).alias("rest")
     distinct = materialize(baskets.groupBy(contents).agg(F.count("*").alias("copies")))
@@ -25,7 +26,7 @@ def frequent_sets(baskets: DataFrame, one_in: int, max_size: int) -> DataFrame:
 
     level = baskets.sparkSession.range(1).selectExpr("id AS number", "array() AS members")
     holders, levels = spread(distinct, "rest").withColumn("prefix", F.lit(0).cast("bigint")), []
-    while len(levels) < max_size and not level.isEmpty():
+    while True:
         candidates = holders.select("*", F.posexplode("rest").alias("index", "item"))
         level = materialize(
             candidates.groupBy("prefix", "item")
@@ -36,7 +37,11 @@ def frequent_sets(baskets: DataFrame, one_in: int, max_size: int) -> DataFrame:
             .withColumn("number", F.monotonically_increasing_id())
         )
         levels.append(level)
-        holders = candidates.join(level, ["prefix", "item"]).selectExpr(
-            "slice(rest, index + 2, size(rest)) AS rest", "copies", "number AS prefix"
-        )
+        if len(levels) == max_size or level.isEmpty():
+            break
+        later_items = F.slice("rest", F.col("index") + 2, F.size("rest"))
+        rest = F.array_intersect(later_items, level.agg(F.collect_set("item")).scalar())
+        extended = candidates.join(level, ["prefix", "item"]).select(rest.alias("rest"), "copies", "number")
+        spent, holders = holders, materialize(extended.where(F.size("rest") > 0).withColumnRenamed("number", "prefix"))
+        discard(spent)
     return union_all(levels).select("members", "baskets", F.try_divide("baskets", F.lit(basket_count)).alias("support"))

@@ -13,7 +13,7 @@ from matchlake.functions.measures import kda, record, won
 
 def champion_performance(participants: DataFrame, champions: DataFrame) -> DataFrame:
     """Each played champion's record, share of all picks, number of players and KDA."""
-    all_picks = participants.agg(F.count("championid")).scalar()
+    all_picks = F.sum("games").over(Window.partitionBy())
     return (
         participants.where("championid IS NOT NULL")
         .groupBy("championid")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.ids import queue_number
 from matchlake.functions.times import utc_month
-from matchlake.operators.joins import attach, restrict
+from matchlake.operators.joins import attach
 from matchlake.schemas import (
     CHAMPION_TAGS,
     CHAMPIONS,
@@ -17,14 +17,10 @@ from matchlake.schemas import (
     PLAYERS,
     QUEUES,
 )
-from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import Tables
 
 DIMENSIONS = {"month": "all_months", "queue": "all_queues", "participant_role": "all_roles"}
 
-# A participant has seven slots. An id with more item rows than this is a data accident.
-OVERFULL_ABOVE = 1000
-
 
 def games(participants: DataFrame, matches: DataFrame) -> DataFrame:
     """The participants whose match is stored, with its ``match_time`` and ``duration``."""
@@ -40,44 +36,33 @@ def _or_empty(name: str, element_type: str) -> Column:
     return F.coalesce(name, F.array().cast(f"array<{element_type}>")).alias(name)
 
 
-def _summarize_items(held: DataFrame, tables: Tables, itemids: Column) -> DataFrame:
-    """One row per participant from rows that each stand for some ``copies`` of an item."""
-    tags = tables[ITEM_TAGS].groupBy("itemid").agg(F.collect_set("item_tag").alias("tags"))
+def _item_catalog(tables: Tables) -> Column:
+    """A map from item to its ``gold_cost`` and ``tags``. Catalogs are of a fixed size, so every task gets all of it."""
+    tags = tables[ITEM_TAGS].dropna().groupBy("itemid").agg(F.collect_set("item_tag").alias("tags"))
+    entry = F.struct("itemid", F.struct("gold_cost", _or_empty("tags", "string")))
+    return tables[ITEMS].join(tags, "itemid", "full").agg(F.map_from_entries(F.collect_list(entry))).scalar()
+
+
+def _inventories(tables: Tables) -> DataFrame:
+    """One row per participant with items. Only the ids are shuffled; costs and tags are looked up afterwards."""
+    gold = F.aggregate(F.array_compact("held.gold_cost"), F.lit(0).cast("bigint"), lambda total, cost: total + cost)
     return (
-        held.join(tables[ITEMS], "itemid", "left")
-        .join(tags, "itemid", "left")
+        tables[PARTICIPANT_ITEMS]
+        .dropna(subset=["participantid", "itemid"])
         .groupBy("participantid")
-        .agg(
-            F.sort_array(itemids).alias("itemids"),
-            F.sum(F.col("copies") * F.col("gold_cost")).alias("item_gold"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("tags")))).alias("item_tags"),
+        .agg(F.sort_array(F.collect_list("itemid")).alias("itemids"))
+        .withColumn("catalog", _item_catalog(tables))
+        .withColumn("held", F.array_compact(F.transform("itemids", lambda itemid: F.col("catalog")[itemid])))
+        .select(
+            "participantid",
+            "itemids",
+            gold.alias("item_gold"),
+            F.sort_array(F.array_distinct(F.flatten("held.tags"))).alias("item_tags"),
         )
     )
 
 
-def _inventories(tables: Tables, overfull_above: int) -> DataFrame:
-    """One row per participant with items, so that joining it cannot multiply participants.
-
-    The rows of an overfull id are never collected. They are counted per item, and only if the id is
-    a stored participant are the counts spelled out as the list that the result calls for.
-    """
-    held = tables[PARTICIPANT_ITEMS].dropna(subset=["participantid", "itemid"]).withColumn("copies", F.lit(1))
-    overfull = materialize(held.groupBy("participantid").count().where(F.col("count") > overfull_above))
-    if overfull.isEmpty():
-        return _summarize_items(held, tables, F.collect_list("itemid"))
-
-    ordinary = attach(held, overfull, ["participantid"], "left_anti")
-    stored = materialize(restrict(tables[PARTICIPANTS].select("participantid"), overfull, ["participantid"]))
-    needed = restrict(held, stored, ["participantid"])
-    counted = needed.groupBy("participantid", "itemid").agg(F.count("*").alias("copies"))
-    runs = F.collect_list(F.struct("itemid", F.col("copies").cast("int").alias("copies")))
-    spelled_out = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["itemid"], run["copies"])))
-    return _summarize_items(ordinary, tables, F.collect_list("itemid")).unionByName(
-        _summarize_items(counted, tables, spelled_out)
-    )
-
-
-def participant_facts(tables: Tables, overfull_above: int = OVERFULL_ABOVE) -> DataFrame:
+def participant_facts(tables: Tables) -> DataFrame:
     """All nine stored tables as one wide row per participant. The queue is the match's; what is missing is null."""
     queue = queue_number(F.col("queueid")).alias("queue")
     matches = tables[MATCHES].select("matchid", "match_time", "duration", "gameversion", queue)
@@ -89,7 +74,7 @@ def participant_facts(tables: Tables, overfull_above: int = OVERFULL_ABOVE) -> D
         tables[PARTICIPANTS]
         .join(tables[PLAYERS], "puuid", "left")
         .join(matches, "matchid", "left")
-        .join(_inventories(tables, overfull_above), "participantid", "left")
+        .join(_inventories(tables), "participantid", "left")
         .join(tables[QUEUES].withColumnRenamed("queueid", "queue"), "queue", "left")
         .join(tables[CHAMPIONS], "championid", "left")
         .join(classes, "championid", "left")

@@ -19,6 +19,9 @@ class Folder:
         """Create an empty file in the folder. Fails if the file exists."""
         self._file_system.create(self._hadoop_path(self._root, name), False).close()
 
+    def remove(self) -> None:
+        self._file_system.delete(self._root, True)
+
     def create_temporary(self) -> None:
         """Create the folder, which must not exist yet, and have it removed when the application ends."""
         if self._file_system.exists(self._root):

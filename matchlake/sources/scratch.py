@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.sources.folders import Folder
 
 _scratch_folders: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,10 +39,19 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), **write_optio
     only the columns they need, and Spark picks their join strategies by the table's real size.
     """
     spark = rows.sparkSession
-    if spark not in _scratch_folders:
-        folder = unused_path(spark, "scratch")
-        Folder(spark, folder).create_temporary()
-        _scratch_folders[spark] = folder
+    with _lock:
+        if spark not in _scratch_folders:
+            folder = unused_path(spark, "scratch")
+            Folder(spark, folder).create_temporary()
+            _scratch_folders[spark] = folder
     path = f"{_scratch_folders[spark]}/{uuid.uuid4().hex}"
     rows.write.options(**write_options).partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _materialized[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free the files of a frame that ``materialize`` returned and nothing will read again. Other frames are left be."""
+    if path := _materialized.pop(table, None):
+        Folder(table.sparkSession, path).remove()
