@@ -73,6 +73,15 @@ def test_rows_arrive_unchanged_and_once_despite_repeats(spark, awkward_dir, tmp_
     ]
 
 
+def test_a_later_export_updates_changed_rows(spark, tmp_path):
+    versions = [[("p", "Fox", "T1"), ("q", None, "T2"), ("r", "Owl", "T3")], [("p", "Vixen", None), ("q", "Elk", "T2")]]
+    for number, rows in enumerate(versions):
+        players = [dict(zip(PLAYERS.columns, row)) for row in rows]
+        loads.export_sql_database(spark, write_folder(tmp_path / str(number), {"players": players}), f"{tmp_path}/out")
+    with EmbeddedDatabase(spark, f"{tmp_path}/out/database") as database:
+        assert tuples(database.query("SELECT * FROM players"), *PLAYERS.columns[:3]) == [*versions[1], versions[0][2]]
+
+
 def test_the_database_enforces_keys_and_widths(spark, awkward_dir, tmp_path):
     loads.export_sql_database(spark, awkward_dir, str(tmp_path))
     with EmbeddedDatabase(spark, f"{tmp_path}/database") as database:
