@@ -7,6 +7,7 @@ from matchlake.functions.measures import total
 from matchlake.operators.constraints import row_json
 from matchlake.operators.merge import union_all
 from matchlake.schemas import STORED_TABLES, Table
+from matchlake.sources.changes import Changes
 from matchlake.sources.tables import Tables
 
 PREVIEW_ROWS = 10
@@ -34,28 +35,31 @@ def preview_tables(tables: Tables, count: int = PREVIEW_ROWS) -> DataFrame:
     )
 
 
-def _row_events(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
-    """One ``event`` per row before, per row after and per updated row, and one for the table itself."""
-    frames = {"table": before.sparkSession.range(1, numPartitions=1), "before": before, "after": after}
-    if table.updatable:
-        old = before.select(*table.key, F.struct("*").alias("old"))
-        new = after.select(*table.key, F.struct("*").alias("new"))
+def _row_events(table: Table, before: DataFrame, changes: Changes) -> DataFrame:
+    """One ``event`` per row before, per inserted row and per updated row, and one for the table itself."""
+    frames = {"table": before.sparkSession.range(1, numPartitions=1), "before": before}
+    if table in changes.append:
+        frames["inserted"] = changes.append[table]
+    if table in changes.update:
+        old = before.select(*table.key, F.struct(*table.columns).alias("old"))
+        new = changes.update[table].select(*table.key, F.struct(*table.columns).alias("new"))
         frames["updated"] = old.join(new, list(table.key)).where("NOT old <=> new")
-    events = union_all(rows.select(F.lit(event).alias("event")) for event, rows in frames.items())
-    return events.withColumn("table_name", F.lit(table.name))
+    return union_all(
+        rows.selectExpr(f"'{table.name}' AS table_name", f"'{event}' AS event") for event, rows in frames.items()
+    )
 
 
-def table_growth(before: Tables, after: Tables) -> DataFrame:
-    """How many rows each stored table had, gained and had updated between two of its states."""
-    had, has, updated = (F.count_if(F.col("event") == event) for event in ("before", "after", "updated"))
+def table_growth(before: Tables, changes: Changes) -> DataFrame:
+    """How many rows each stored table had, and how many the appends add and the updates really change."""
+    had, gained, updated = (F.count_if(F.col("event") == event) for event in ("before", "inserted", "updated"))
     return (
-        union_all(_row_events(table, before[table], after[table]) for table in STORED_TABLES)
+        union_all(_row_events(table, before[table], changes) for table in STORED_TABLES)
         .groupBy("table_name")
         .agg(
             had.alias("rows_before"),
-            (has - had).alias("rows_inserted"),
+            gained.alias("rows_inserted"),
             updated.alias("rows_updated"),
-            has.alias("rows_after"),
+            (had + gained).alias("rows_after"),
         )
     )
 

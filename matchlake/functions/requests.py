@@ -7,6 +7,7 @@ OK, THROTTLED, UNAVAILABLE = 200, 429, 503
 DEFAULT_WAIT_SECONDS = 10
 
 # Request paths of the game service, without host or access key.
+LIST_PATHS = {"versions": "api/versions.json", "queues": "queues.json"}
 CHAMPIONS_PATH = "cdn/%s/data/en_US/champion.json"
 ITEMS_PATH = "cdn/%s/data/en_US/item.json"
 ACCOUNT_PATH = "accounts/%s"

@@ -1,87 +1,22 @@
-"""Champion pools: which players have alike ones, and which champions would suit a pool."""
+"""Suggesting champions that would suit a player's pool."""
 
 import datetime
-from itertools import combinations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.models.features import played_before
-from matchlake.operators.joins import attach
 from matchlake.session import spread
 from matchlake.sources.scratch import materialize
 
-NEIGHBORS = 5
 SUGGESTIONS = 5
 
-# A player is filed under the pairs and triples of this many favorite champions, and looks under those of a few more.
-FILED_FAVORITES, SEARCHED_FAVORITES = 4, 6
 # Without a discount, the champions that everybody plays would look related to all others.
 POPULARITY_DISCOUNT = 0.3
 
 
-def _top(rows: DataFrame, group: str, order: list[Column], count: int) -> DataFrame:
-    """The first rows of each group. Spark trims every task's rows before it shuffles them."""
-    numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-    return numbered.where(F.col("place") <= count)
-
-
-def champion_pools(participants: DataFrame) -> DataFrame:
-    """Each player's ``pool``, a map from champion to games with the favorites first, and its Euclidean ``norm``."""
-    favorites_first = F.sort_array(F.collect_list(F.struct("games", "championid")), asc=False)
-    return (
-        participants.dropna(subset=["puuid", "championid"])
-        .groupBy("puuid", "championid")
-        .agg(F.count("*").cast("double").alias("games"))
-        .groupBy("puuid")
-        .agg(favorites_first.alias("picks"), F.sqrt(F.sum(F.col("games") ** 2)).alias("norm"))
-        .select("puuid", F.map_from_arrays("picks.championid", "picks.games").alias("pool"), "norm")
-    )
-
-
-def _signatures(pools: DataFrame, favorites: int) -> DataFrame:
-    """One row per ``signature`` of a pool: each of its champions, and each pair and triple of its favorites."""
-    champions = F.map_keys("pool")
-    choices = ", ".join(f"array{places}" for size in (2, 3) for places in combinations(range(favorites), size))
-    possible = F.filter(F.expr(f"array({choices})"), lambda places: F.array_max(places) < F.size(champions))
-    combined = F.transform(possible, lambda places: F.sort_array(F.transform(places, lambda place: champions[place])))
-    alone = F.transform(champions, lambda champion: F.array(champion))
-    return pools.withColumn("signature", F.explode(F.concat(alone, combined)))
-
-
-def _sum_over(values: Column, term) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.coalesce(term(value), F.lit(0.0)))
-
-
-def similar_champion_pools(participants: DataFrame, players: DataFrame, neighbors: int = NEIGHBORS) -> DataFrame:
-    """For each tracked player, up to ``neighbors`` players with a similar pool, and the exact cosine of the two.
-
-    The search is approximate and linear in the number of players. A signature is represented by the
-    players whose pools point most nearly at it, and a tracked player is compared with the
-    representatives of their own signatures. As every champion is a signature, nobody gets fewer
-    neighbors than an exhaustive search would find.
-    """
-    pools, pool = materialize(champion_pools(participants)), F.col("pool")
-    fit = _sum_over(F.col("signature"), lambda champion: pool[champion]) / F.col("norm")
-    filed = _signatures(pools, FILED_FAVORITES).select("signature", F.col("puuid").alias("neighbor"), fit.alias("fit"))
-    representatives = _top(filed, "signature", [F.desc("fit"), F.col("neighbor")], 2 * neighbors)
-
-    tracked = pools.join(players.where("track_history"), "puuid", "left_semi")
-    searches = _signatures(tracked, SEARCHED_FAVORITES).select("puuid", "signature")
-    candidates = attach(searches, representatives, ["signature"], "inner").select("puuid", "neighbor").distinct()
-    overlap = _sum_over(F.map_entries("other_pool"), lambda pick: pick["value"] * pool[pick["key"]])
-    cosine = F.least(overlap / (F.col("norm") * F.col("other_norm")), F.lit(1.0))
-    compared = (
-        candidates.where("puuid != neighbor")
-        .join(pools.toDF("neighbor", "other_pool", "other_norm"), "neighbor")
-        .join(tracked, "puuid")
-        .select("puuid", "neighbor", cosine.alias("similarity"))
-    )
-    return _top(compared, "puuid", [F.desc("similarity"), F.col("neighbor")], neighbors).drop("place")
-
-
 def _ballots(together: DataFrame, candidates: Column) -> DataFrame:
     """Each champion's ``votes``, a vector with the discounted share of its players who also play each candidate."""
     shared = F.col("shared")

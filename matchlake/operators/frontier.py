@@ -2,16 +2,15 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions import requests
 from matchlake.functions.times import floor_div
 from matchlake.operators.joins import attach, flag_present, restrict
-from matchlake.operators.merge import last_per, union_all, update_listed
+from matchlake.operators.merge import last_per, update_listed
 from matchlake.operators.ordered import Ordering, count_before
-from matchlake.sources.catalogs import current_version
-from matchlake.sources.documents import account_documents, listing_documents, match_documents
+from matchlake.sources.documents import listing_documents, match_documents
 from matchlake.sources.scratch import materialize
 
 STALE_AFTER_DAYS = 10
@@ -79,9 +78,9 @@ def requested_under(responses: DataFrame, wanted: DataFrame) -> DataFrame:
     return restrict(responses, wanted.select("matchid").distinct(), ["matchid"])
 
 
-def landed_matches(responses: DataFrame) -> DataFrame:
-    """The distinct match ids that were requested and answered with a valid document."""
-    return match_documents(responses).select(F.col("requested").alias("matchid")).distinct()
+def landed_matches(responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted match ids that were requested and answered with a valid document. No other body is parsed."""
+    return match_documents(requested_under(responses, wanted)).select(F.col("requested").alias("matchid")).distinct()
 
 
 def known_matches(participants: DataFrame, players: DataFrame) -> DataFrame:
@@ -111,14 +110,18 @@ def unseen_matches(listings: DataFrame, participants: DataFrame, matches: DataFr
     return flag_present(unseen(pairs, participants), matches, ["matchid"], "match_stored")
 
 
+def unseen_recent(listings: DataFrame, known: DataFrame, size: int = RECENT_PAGE_SIZE) -> DataFrame:
+    """The unseen matches among each listed player's ``size`` newest. Older ones never move up to replace known ones."""
+    newest = listed_matches(last_per(listings.where("page_start = 0"), ["puuid"], ["seq"])).where(F.col("pos") < size)
+    return unseen(newest.groupBy("puuid", "matchid").agg(F.min("pos").cast("int").alias("pos")), known)
+
+
 def recent_page(
     players: DataFrame, responses: DataFrame, participants: DataFrame, size: int = RECENT_PAGE_SIZE
 ) -> DataFrame:
-    """The unseen matches among each player's ``size`` newest. Older ones never move up to replace known ones."""
+    """``unseen_recent`` for the given players, parsing only their first pages."""
     first_pages = listing_documents(of_players(responses.where("page_start = 0"), players))
-    newest = listed_matches(last_per(first_pages, ["puuid"], ["seq"])).where(F.col("pos") < size)
-    pairs = newest.groupBy("puuid", "matchid").agg(F.min("pos").cast("int").alias("pos"))
-    return unseen(pairs, known_matches(participants, players))
+    return unseen_recent(first_pages, known_matches(participants, players), size)
 
 
 def up_to_date(players: DataFrame, responses: DataFrame, participants: DataFrame) -> DataFrame:
@@ -132,65 +135,45 @@ def recent_fetch_plan(
 ) -> DataFrame:
     """One fetch per match that stale players miss: how many want it, how recent it is, and whether it has landed."""
     missing = recent_page(stale_players(players, today), responses, participants)
-    plan = missing.groupBy("matchid").agg(F.count("*").alias("wanted_by"), F.min("pos").alias("best_pos"))
-    return flag_present(plan, landed_matches(responses), ["matchid"], "landed")
-
+    plan = materialize(missing.groupBy("matchid").agg(F.count("*").alias("wanted_by"), F.min("pos").alias("best_pos")))
+    return flag_present(plan, landed_matches(responses, plan), ["matchid"], "landed")
 
-def backfill_pages(
-    players: DataFrame, responses: DataFrame, participants: DataFrame, size: int = HISTORY_PAGE_SIZE
-) -> DataFrame:
-    """The unseen matches on the players' history pages, each with the first ``page`` that lists it.
 
-    A backfill stops at a player's first page that is missing or holds nothing new. Matches before
-    that page are ``selected``; the others are the gaps that the early stop leaves.
-    """
+def history_pages(listings: DataFrame, size: int = HISTORY_PAGE_SIZE) -> DataFrame:
+    """The latest version of each ``page`` of the players' histories, counted from 0."""
     start = F.col("page_start")
-    history = responses.where((F.col("page_size") == size) & (start >= 0) & (start % size == 0))
-    pages = last_per(listing_documents(of_players(history, players)), ["puuid", "page_start"], ["seq"])
-    missing = unseen(listed_matches(pages), known_matches(participants, players))
-    missing = materialize(missing.select("puuid", "matchid", floor_div(start, size).cast("int").alias("page")))
+    history = listings.where((F.col("page_size") == size) & (start >= 0) & (start % size == 0))
+    return last_per(history.withColumn("page", floor_div(start, size).cast("int")), ["puuid", "page"], ["seq"])
 
-    # The first page with nothing new is either page 0 or follows one with something new.
+
+def history_stops(missing: DataFrame) -> DataFrame:
+    """For each player with ``missing`` matches on some ``page``, the first page without any, as ``stop``."""
+    # That page is either page 0 or follows one with something new.
     fresh_pages = missing.select("puuid", "page").distinct()
-    stops = (
+    return (
         fresh_pages.select("puuid", F.explode(F.array(F.lit(0), F.col("page") + 1)).alias("page"))
         .subtract(fresh_pages)
         .groupBy("puuid")
         .agg(F.min("page").alias("stop"))
     )
-    first_listed = missing.groupBy("puuid", "matchid").agg(F.min("page").alias("page"))
-    return attach(first_listed, stops, ["puuid"]).selectExpr("puuid", "matchid", "page", "page < stop AS selected")
 
 
-def pending_requests(
-    responses: DataFrame,
-    catalog_responses: DataFrame,
-    roster: DataFrame,
-    players: DataFrame,
-    participants: DataFrame,
-    today: datetime.date,
-) -> DataFrame:
-    """The distinct ``kind`` and ``path`` of every request that the fetcher should send next.
+def unseen_history(listings: DataFrame, known: DataFrame, size: int = HISTORY_PAGE_SIZE) -> DataFrame:
+    """The unseen matches on the listed players' history pages, each with the first ``page`` that lists it.
 
-    These are the current catalogs, and the roster accounts, stale players' listings and unseen
-    matches that have no valid response yet.
+    A backfill stops at a player's first page that is missing or holds nothing new. Matches before
+    that page are ``selected``; the others are the gaps that the early stop leaves.
     """
+    listed = listed_matches(history_pages(listings, size))
+    missing = materialize(unseen(listed, known).select("puuid", "matchid", "page"))
+    first_listed = missing.groupBy("puuid", "matchid").agg(F.min("page").alias("page"))
+    with_stops = attach(first_listed, history_stops(missing), ["puuid"])
+    return with_stops.selectExpr("puuid", "matchid", "page", "page < stop AS selected")
 
-    def paths(rows: DataFrame, kind: str, template: str, *values: Column | str) -> DataFrame:
-        return rows.select(F.lit(kind).alias("kind"), F.format_string(template, *values).alias("path"))
-
-    version, listings = current_version(catalog_responses), listing_documents(responses)
-    unresolved = resolve_accounts(roster, account_documents(responses)).where("puuid IS NULL AND path_key IS NOT NULL")
-    listed_players = listings.where("page_start = 0").select("puuid").distinct()
-    unlisted = stale_players(players, today).join(listed_players, "puuid", "left_anti")
-    wanted = unseen(listed_matches(listings).select("puuid", "matchid").distinct(), participants)
-    unfetched = wanted.select("matchid").distinct().join(landed_matches(responses), "matchid", "left_anti")
-    return union_all(
-        [
-            paths(version, "champions", requests.CHAMPIONS_PATH, "catalog_version"),
-            paths(version, "items", requests.ITEMS_PATH, "catalog_version"),
-            paths(unresolved.select("path_key").distinct(), "account", requests.ACCOUNT_PATH, "path_key"),
-            paths(unlisted, "listing", requests.LISTING_PATH, "puuid", F.lit(0), F.lit(RECENT_PAGE_SIZE)),
-            paths(unfetched, "match", requests.MATCH_PATH, "matchid"),
-        ]
-    )
+
+def backfill_pages(
+    players: DataFrame, responses: DataFrame, participants: DataFrame, size: int = HISTORY_PAGE_SIZE
+) -> DataFrame:
+    """``unseen_history`` for the given players, parsing only their history pages."""
+    listings = listing_documents(of_players(responses.where(F.col("page_size") == size), players))
+    return unseen_history(listings, known_matches(participants, players), size)

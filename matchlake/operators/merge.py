@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.logic import any_of
+from matchlake.functions.logic import any_of, first_label
 from matchlake.operators.joins import attach, flag_present, restrict
 from matchlake.schemas import Table
 
@@ -32,6 +32,12 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _one_per(rows, keys, order, F.min_by)
 
 
+def top_per(rows: DataFrame, key: str, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first rows of each key, with their ``place``. Spark trims every task's rows before it shuffles them."""
+    numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return numbered.where(F.col("place") <= count)
+
+
 def stored_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of ``batch`` that ``stored`` has too.
 
@@ -65,14 +71,33 @@ def _differs(table: Table, other: Column, null_safe: bool) -> Column:
     return any_of(F.col(name) != other[name] for name in table.updatable)
 
 
-def _values_by_key(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.select(*table.key, F.struct(*table.updatable).alias("other"))
+def _by_key(rows: DataFrame, table: Table, name: str) -> DataFrame:
+    return rows.select(*table.key, F.struct(*table.columns).alias(name))
 
 
 def changed_rows(batch: DataFrame, stored: DataFrame, table: Table, null_safe: bool = False) -> DataFrame:
     """The rows of ``batch`` that ``upsert`` would write over a stored row."""
-    paired = batch.join(_values_by_key(stored, table), list(table.key))
-    return paired.where(_differs(table, F.col("other"), null_safe)).drop("other")
+    paired = batch.join(_by_key(stored, table, "stored"), list(table.key))
+    return paired.where(_differs(table, F.col("stored"), null_safe)).drop("stored")
+
+
+def with_stored(batch: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Add the ``stored`` row of each row's key as a struct, or NULL. A small batch only scans the stored table."""
+    touched = restrict(stored, batch.select(*table.key).distinct(), table.key)
+    return attach(batch, _by_key(touched, table, "stored"), table.key)
+
+
+def merge_with_stored(paired: DataFrame, table: Table, null_safe: bool = False) -> DataFrame:
+    """What ``upsert`` makes of each incoming row and its ``stored`` row, with the ``action``."""
+    stored, action = F.col("stored"), F.col("action")
+    actions = {"inserted": stored.isNull(), "updated": _differs(table, stored, null_safe)}
+
+    def merged(name: str) -> Column:
+        is_taken = action != "kept" if name in table.updatable else action == "inserted"
+        return F.when(is_taken, F.col(name)).otherwise(stored[name]).alias(name)
+
+    decided = paired.withColumn("action", first_label(actions, otherwise="kept"))
+    return decided.select(*map(merged, table.columns), action)
 
 
 def upsert(stored: DataFrame, batch: DataFrame, table: Table, null_safe: bool = False) -> DataFrame:
@@ -82,17 +107,10 @@ def upsert(stored: DataFrame, batch: DataFrame, table: Table, null_safe: bool =
     updatable columns are overwritten, nulls included. A change only to or from null is ignored,
     unless ``null_safe`` is set.
     """
-    incoming = F.col("other")
-    updated = _differs(table, incoming, null_safe)
-    merged = [
-        F.when(updated, incoming[name]).otherwise(F.col(name)).alias(name) if name in table.updatable else name
-        for name in table.columns
-    ]
-    existing = stored.join(_values_by_key(batch, table), list(table.key), "left").select(
-        *merged, F.when(updated, "updated").otherwise("kept").alias("action")
-    )
-    inserted = new_rows(batch, stored, table.key, unique=True)
-    return existing.unionByName(inserted.select(*table.columns, F.lit("inserted").alias("action")))
+    both = _by_key(batch, table, "incoming").join(_by_key(stored, table, "stored"), list(table.key), "full")
+    # A stored row that the batch lacks is merged with itself.
+    paired = both.select(F.coalesce("incoming", "stored").alias("incoming"), "stored").select("incoming.*", "stored")
+    return merge_with_stored(paired, table, null_safe)
 
 
 def update_listed(rows: DataFrame, listed: DataFrame, key: str, **values: object) -> DataFrame:

@@ -1,6 +1,7 @@
 """Loading the current champion, item and queue catalogs into their five tables."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from matchlake.functions.ids import QUEUE_ALIASES
 from matchlake.operators.catalogs import CATALOGS, current_documents, vet_entries
 from matchlake.operators.constraints import accepted, check_widths, rejected
-from matchlake.operators.merge import insert_missing, upsert
+from matchlake.operators.merge import insert_missing, union_all, upsert
 from matchlake.plans.quarantine import quarantine, set_aside
-from matchlake.schemas import CATALOG_RESPONSES
+from matchlake.schemas import CATALOG_RESPONSES, Field, Table
 from matchlake.sources.catalogs import catalog_entries, malformed_catalogs
+from matchlake.sources.changes import Changes
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import Tables
-from matchlake.sources.warehouse import Changes, Warehouse
+from matchlake.sources.warehouse import Warehouse
 
 # Queues that are played although the service's catalog leaves them out: id, map and description.
 UNLISTED_QUEUES = ((1750, "Rings of Wrath", "Arena"),)
@@ -23,6 +25,42 @@ LOADABLE_VERDICTS = ("accepted", "remapped")
 
 QueueRows = Sequence[tuple[int, str, str]]
 
+# The five tables are small, so they are merged together, under column names that they share.
+_ENTRIES = Table(
+    "catalog_entries",
+    (
+        Field("table_name", "string"),
+        Field("id", "bigint"),
+        Field("name", "string"),
+        Field("detail", "string"),
+        Field("gold_cost", "int"),
+        Field("item_depth", "int"),
+    ),
+    key=("table_name", "id"),
+    updatable=("name", "detail", "gold_cost", "item_depth"),
+)
+_TAGS = Table("catalog_tags", _ENTRIES.fields, key=("table_name", "id", "name"))
+_SHARED_NAMES = {catalog.table: catalog.entry_columns for catalog in CATALOGS}
+_SHARED_NAMES |= {catalog.tag_table: ("id", "name") for catalog in CATALOGS if catalog.tag_table}
+
+
+@dataclass(frozen=True)
+class CatalogLoad:
+    """The ``changes`` of a load, and all ``rows`` of the five tables after it with the ``action`` of each."""
+
+    changes: Changes
+    rows: DataFrame
+
+
+def _stacked(frames: Mapping[Table, DataFrame]) -> DataFrame:
+    def renamed(table: Table) -> DataFrame:
+        sources = {"table_name": f"'{table.name}'", **dict(zip(_SHARED_NAMES[table], table.columns))}
+        return frames[table].selectExpr(
+            *(f"CAST({sources.get(field.name, 'NULL')} AS {field.type}) AS {field.name}" for field in _ENTRIES.fields)
+        )
+
+    return union_all(map(renamed, frames))
+
 
 def _with_unlisted_queues(entries: DataFrame, documents: DataFrame, queues: QueueRows) -> DataFrame:
     """Add each queue to a queue catalog that has no loadable entry with its id."""
@@ -39,13 +77,13 @@ def _with_unlisted_queues(entries: DataFrame, documents: DataFrame, queues: Queu
     return entries.unionByName(missing, allowMissingColumns=True)
 
 
-def catalog_changes(
+def merge_catalogs(
     tables: Tables,
     catalog_responses: DataFrame,
     queue_aliases: Mapping[int, int] = QUEUE_ALIASES,
     unlisted_queues: QueueRows = UNLISTED_QUEUES,
-) -> Changes:
-    """The five catalog tables after a load, with the ``action`` of each row, and the rejects.
+) -> CatalogLoad:
+    """Merge the current catalogs into the five catalog tables, and quarantine the rejects.
 
     A rejected entry takes its tags with it, while an overlong tag is rejected alone. A catalog
     without a valid response leaves its tables as they are. Retired entries and tags stay.
@@ -56,10 +94,10 @@ def catalog_changes(
     is_loadable = F.col("verdict").isin(*LOADABLE_VERDICTS)
     loadable = entries.where(is_loadable)
 
-    merged, rejects = {}, []
+    new_entries, new_tags, rejects = {}, {}, []
     for catalog in CATALOGS:
         table, tag_table = catalog.table, catalog.tag_table
-        merged[table] = upsert(tables[table], catalog.rows(loadable), table)
+        new_entries[table] = catalog.rows(loadable)
         rejects.append(
             entries.where(~is_loadable & (F.col("kind") == catalog.kind)).selectExpr(
                 f"'{table.name}' AS table_name", "seq", "verdict AS reason", "entry_json AS row_json"
@@ -67,14 +105,22 @@ def catalog_changes(
         )
         if tag_table:
             tags = check_widths(catalog.tag_rows(loadable), tag_table)
-            merged[tag_table] = insert_missing(tables[tag_table], accepted(tags), tag_table)
+            new_tags[tag_table] = accepted(tags)
             rejects.append(rejected(tags, tag_table))
+
+    stored_entries, stored_tags = (_stacked({table: tables[table] for table in new}) for new in (new_entries, new_tags))
+    merged_entries = upsert(stored_entries, _stacked(new_entries), _ENTRIES)
+    merged = materialize(merged_entries.unionByName(insert_missing(stored_tags, _stacked(new_tags), _TAGS)).coalesce(1))
     malformed = set_aside(malformed_catalogs(catalog_responses), CATALOG_RESPONSES, "malformed")
-    return Changes(replace=merged, append=quarantine(tables, [malformed], rejects))
+    changes = Changes(append=quarantine(tables, [malformed], rejects))
+    for table, names in _SHARED_NAMES.items():
+        own = merged.where(F.col("table_name") == table.name).select(*names, "action")
+        changes.merge(table, own.toDF(*table.columns, "action"))
+    return CatalogLoad(changes, merged)
 
 
-def refresh_catalogs(warehouse: Warehouse, catalog_responses: DataFrame) -> Changes:
-    """Load and publish the current catalogs. A second run changes nothing."""
-    changes = catalog_changes(warehouse, catalog_responses)
-    warehouse.publish("refresh_catalogs", changes)
-    return changes
+def refresh_catalogs(warehouse: Warehouse, catalog_responses: DataFrame) -> DataFrame:
+    """Load and publish the current catalogs, and return all their rows. A second run changes nothing."""
+    load = merge_catalogs(warehouse, catalog_responses)
+    warehouse.publish("refresh_catalogs", load.changes)
+    return load.rows

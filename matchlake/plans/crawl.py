@@ -1,101 +1,134 @@
 """Loading matches player by player: the roster's whole history, and the recent matches of players who are due.
 
-All players of a step are handled together by joins and see the same tables.
+All players of a step are handled together by joins and see the same tables. A step only adds its changed rows to a
+``Draft``; however many steps a run takes, it writes each table once, at its end.
 """
 
 import datetime
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators import frontier
-from matchlake.operators.frontier import mark_tracked, stamp_processed
 from matchlake.plans.matches import match_changes
-from matchlake.plans.quarantine import quarantine, set_aside
+from matchlake.plans.quarantine import set_aside
 from matchlake.schemas import API_RESPONSES, PARTICIPANTS, PLAYERS, REFRESH_LOG
-from matchlake.sources.documents import account_documents, malformed_lookups, vet_match_responses
+from matchlake.sources.changes import Changes, Draft
+from matchlake.sources.documents import account_documents, malformed_accounts, vet_listings, vet_match_responses
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import Tables
-from matchlake.sources.warehouse import Changes, Warehouse
+from matchlake.sources.warehouse import Warehouse
 
 UNRESOLVED_ROSTER = "unresolved_roster"
 
 
-def _load_requested(tables: Tables, responses: DataFrame, wanted: DataFrame, lookups: DataFrame) -> Changes:
-    """Load the wanted matches as one batch, and quarantine the malformed ones of the ``lookups`` behind them."""
-    changes = match_changes(tables, vet_match_responses(frontier.requested_under(responses, wanted)))
-    changes.also_append(quarantine(tables, [set_aside(malformed_lookups(lookups), API_RESPONSES, "malformed")]))
-    return changes
+def _listings_of(players: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The players' valid listings, and their malformed ones for the quarantine, from one parse."""
+    vetted = materialize(vet_listings(frontier.of_players(responses, players)))
+    is_valid = F.col("matchids").isNotNull()
+    return vetted.where(is_valid).drop("body"), set_aside(vetted.where(~is_valid), API_RESPONSES, "malformed")
 
 
-def backfill_changes(
-    tables: Tables, responses: DataFrame, roster: DataFrame, today: datetime.date, stop_early: bool = True
-) -> Changes:
-    """The changes that load the roster's unseen history and mark its players as tracked.
+def _load_requested(draft: Draft, responses: DataFrame, wanted: DataFrame, rejects: list[DataFrame]) -> None:
+    vetted = vet_match_responses(frontier.requested_under(responses, wanted))
+    draft.apply(match_changes(draft, vetted, other_rejects=rejects))
 
-    Roster players who were stored before count as refreshed today. One first met in this load stays
-    undated, like any new player. ``stop_early=False`` also loads the gaps behind a fully known page.
-    Entries that resolve to nobody are listed in the table ``unresolved_roster``.
-    """
+
+@dataclass(frozen=True)
+class Backfill:
+    """The roster's resolved ``accounts``, the ``wanted`` matches, and the ``rejects`` among the lookups behind them."""
+
+    accounts: DataFrame
+    wanted: DataFrame
+    rejects: list[DataFrame]
+
+
+def plan_backfill(tables: Tables, responses: DataFrame, roster: DataFrame, stop_early: bool = True) -> Backfill:
+    """Find the roster's unseen history. ``stop_early=False`` also takes the gaps behind a fully known page."""
     accounts = materialize(frontier.resolve_accounts(roster, account_documents(responses)))
-    pages = frontier.backfill_pages(accounts, responses, tables[PARTICIPANTS])
+    listings, malformed = _listings_of(accounts, responses)
+    pages = frontier.unseen_history(listings, frontier.known_matches(tables[PARTICIPANTS], accounts))
     wanted = materialize((pages.where("selected") if stop_early else pages).select("matchid").distinct())
-    listings = frontier.of_players(responses.where("kind = 'listing'"), accounts)
-    changes = _load_requested(tables, responses, wanted, responses.where("kind = 'account'").unionByName(listings))
+    return Backfill(accounts, wanted, [malformed, set_aside(malformed_accounts(responses), API_RESPONSES, "malformed")])
 
-    already_stored = frontier.of_players(tables[PLAYERS], accounts)
-    players = mark_tracked(stamp_processed(changes.replace[PLAYERS], already_stored, today), accounts)
-    changes.replace[PLAYERS] = players
-    changes.replace[UNRESOLVED_ROSTER] = accounts.where("puuid IS NULL").drop("puuid")
-    return changes
+
+def load_backfill(draft: Draft, responses: DataFrame, backfill: Backfill, today: datetime.date) -> None:
+    """Load the wanted matches and mark the roster's players as tracked.
+
+    Roster players who were stored before count as refreshed today. One first met in this load stays
+    undated, like any new player. Entries that resolve to nobody are listed in the table ``unresolved_roster``.
+    """
+    already_stored = frontier.of_players(draft[PLAYERS], backfill.accounts)
+    _load_requested(draft, responses, backfill.wanted, backfill.rejects)
+    tracked = frontier.of_players(draft[PLAYERS], backfill.accounts).withColumn("track_history", F.lit(True))
+    draft.apply(
+        Changes(
+            replace={UNRESOLVED_ROSTER: backfill.accounts.where("puuid IS NULL").drop("puuid")},
+            update={PLAYERS: frontier.stamp_processed(tracked, already_stored, today)},
+        )
+    )
+    draft.settle()
 
 
 def backfill_roster(
     warehouse: Warehouse, responses: DataFrame, roster: DataFrame, today: datetime.date, stop_early: bool = True
 ) -> None:
-    """Publish ``backfill_changes``. The marks become visible together with the matches, never before them."""
-    warehouse.publish("backfill_roster", backfill_changes(warehouse, responses, roster, today, stop_early))
-
-
-def _wave_changes(tables: Tables, responses: DataFrame, picked: DataFrame, today: datetime.date, wave: int) -> Changes:
-    """The changes that load the picked players' recent matches, date them today and log them."""
-    wanted = materialize(frontier.recent_page(picked, responses, tables[PARTICIPANTS]))
-    changes = _load_requested(tables, responses, wanted, frontier.of_players(responses, picked))
-    changes.replace[PLAYERS] = stamp_processed(changes.replace[PLAYERS], picked, today)
-    changes.append[REFRESH_LOG] = (
+    """Plan, load and publish a backfill. The marks become visible together with the matches, never before them."""
+    draft = Draft(warehouse)
+    load_backfill(draft, responses, plan_backfill(warehouse, responses, roster, stop_early), today)
+    warehouse.publish("backfill_roster", draft.changes)
+
+
+def _load_wave(draft: Draft, responses: DataFrame, picked: DataFrame, today: datetime.date, wave: int) -> None:
+    """Load the picked players' recent matches, date the players today and log them."""
+    listings, malformed = _listings_of(picked, responses)
+    wanted = materialize(frontier.unseen_recent(listings, frontier.known_matches(draft[PARTICIPANTS], picked)))
+    _load_requested(draft, responses, wanted, [malformed])
+    log = (
         picked.join(wanted.groupBy("puuid").agg(F.count("*").alias("unseen")), "puuid", "left")
         .fillna({"unseen": 0})
         .withColumns({"run_day": F.lit(today), "wave": F.lit(wave)})
     )
-    return changes
+    dated = frontier.of_players(draft[PLAYERS], picked).withColumn("last_date_processed", F.lit(today))
+    draft.apply(Changes(append={REFRESH_LOG: log}, update={PLAYERS: dated}))
+    draft.settle()
 
 
-def refresh_stale_players(
-    warehouse: Warehouse, responses: DataFrame, today: datetime.date, budget: int | None = frontier.PLAYERS_PER_RUN
-) -> DataFrame:
-    """Load the recent matches of up to ``budget`` stale players a day; return the day's part of the refresh log.
+def _log_of(tables: Tables, day: datetime.date) -> DataFrame:
+    return tables[REFRESH_LOG].where(F.col("run_day") == F.lit(day))
 
-    Co-players found on the way are stored undated, which puts them at the head of the queue. So the
-    job goes on in waves until the budget is spent or nobody is stale. Each wave is published with
-    its log rows, which is how a stopped job knows what is left of the budget.
-    """
 
-    def todays_log() -> DataFrame:
-        return warehouse[REFRESH_LOG].where(F.col("run_day") == F.lit(today))
+def load_stale_players(
+    draft: Draft, responses: DataFrame, today: datetime.date, budget: int | None = frontier.PLAYERS_PER_RUN
+) -> None:
+    """Load the recent matches of up to ``budget`` stale players a day; the refresh log tells how much is left of it.
 
-    spent, wave = todays_log().agg(F.count("*"), F.coalesce(F.max("wave"), F.lit(0))).first()
+    Co-players found on the way are stored undated, which puts them at the head of the queue. So this
+    goes on in waves until the budget is spent or nobody is stale.
+    """
+    spent, wave = _log_of(draft, today).agg(F.count("*"), F.coalesce(F.max("wave"), F.lit(0))).first()
     while budget is None or spent < budget:
         if budget is None:
-            picked = frontier.stale_players(warehouse[PLAYERS], today)
+            picked = frontier.stale_players(draft[PLAYERS], today)
         else:
-            picked = frontier.next_players(warehouse[PLAYERS], today, budget - spent)
+            picked = frontier.next_players(draft[PLAYERS], today, budget - spent)
         picked = materialize(picked.select("puuid"))
         count = picked.count()
         if count == 0:
-            break
+            return
         spent, wave = spent + count, wave + 1
-        warehouse.publish(f"refresh-{today}-wave-{wave}", _wave_changes(warehouse, responses, picked, today, wave))
-    return todays_log()
+        _load_wave(draft, responses, picked, today, wave)
+
+
+def refresh_stale_players(
+    warehouse: Warehouse, responses: DataFrame, today: datetime.date, budget: int | None = frontier.PLAYERS_PER_RUN
+) -> DataFrame:
+    """Publish ``load_stale_players`` and return the day's part of the refresh log."""
+    draft = Draft(warehouse)
+    load_stale_players(draft, responses, today, budget)
+    warehouse.publish("refresh_stale_players", draft.changes)
+    return _log_of(warehouse, today)
 
 
 def expand_frontier(warehouse: Warehouse, responses: DataFrame, today: datetime.date) -> DataFrame:

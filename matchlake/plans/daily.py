@@ -3,34 +3,48 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.audits.tables import table_growth
-from matchlake.plans.catalogs import catalog_changes
-from matchlake.plans.crawl import backfill_changes, refresh_stale_players
+from matchlake.plans.catalogs import merge_catalogs
+from matchlake.plans.crawl import load_backfill, load_stale_players, plan_backfill
 from matchlake.plans.quarantine import failed_responses, quarantine
-from matchlake.schemas import API_RESPONSES, CATALOG_RESPONSES, ROSTER
+from matchlake.schemas import API_RESPONSES, CATALOG_RESPONSES, DAILY_GROWTH, ROSTER
+from matchlake.session import run_together
+from matchlake.sources.changes import Changes, Draft
 from matchlake.sources.tables import TableFolder
 from matchlake.sources.warehouse import Warehouse
 
 
+def _daily_changes(inputs: TableFolder, warehouse: Warehouse, today: datetime.date) -> Changes:
+    draft, responses = Draft(warehouse), inputs.responses()
+    logs = {table: inputs[table] for table in (API_RESPONSES, CATALOG_RESPONSES)}
+    # Which matches are wanted does not depend on the catalogs.
+    catalogs, backfill = run_together(
+        inputs.spark,
+        [
+            lambda: merge_catalogs(warehouse, logs[CATALOG_RESPONSES]),
+            lambda: plan_backfill(warehouse, responses, inputs[ROSTER]),
+        ],
+    )
+    draft.apply(catalogs.changes)
+    draft.apply(Changes(append=quarantine(warehouse, responses=failed_responses(logs))))
+    load_backfill(draft, responses, backfill, today)
+    load_stale_players(draft, responses, today)
+    growth = table_growth(warehouse, draft.changes).withColumn("run_day", F.lit(today))
+    draft.apply(Changes(append={DAILY_GROWTH: growth}))
+    return draft.changes
+
+
 def daily_run(spark: SparkSession, input_dir: str, output_dir: str, today: datetime.date) -> DataFrame:
     """Refresh the catalogs, backfill the roster and refresh the stale players, each on the result of the last.
 
     ``input_dir`` holds the two response logs and the roster, and the stored tables to start from
-    until ``output_dir`` has its own. Calling this again for the same day skips what is already
-    published. Returns how each stored table changed over the day's run.
+    until ``output_dir`` has its own. A day is published as a whole, so after a stop it starts over, and
+    once it is done, calling this again changes nothing. Returns how each stored table changed that day.
     """
-    inputs = TableFolder(spark, input_dir)
+    inputs, label = TableFolder(spark, input_dir), f"daily_run-{today}"
     warehouse = Warehouse(spark, output_dir, seed=inputs)
-    responses = inputs.responses()
-    catalog_step, backfill_step = f"daily-{today}-catalogs", f"daily-{today}-backfill"
-
-    if catalog_step not in warehouse.labels:
-        logs = {table: inputs[table] for table in (API_RESPONSES, CATALOG_RESPONSES)}
-        changes = catalog_changes(warehouse, logs[CATALOG_RESPONSES])
-        changes.also_append(quarantine(warehouse, responses=failed_responses(logs)))
-        warehouse.publish(catalog_step, changes)
-    if backfill_step not in warehouse.labels:
-        warehouse.publish(backfill_step, backfill_changes(warehouse, responses, inputs[ROSTER], today))
-    refresh_stale_players(warehouse, responses, today)
-    return table_growth(warehouse.before(catalog_step), warehouse)
+    if label not in warehouse.labels:
+        warehouse.publish(label, _daily_changes(inputs, warehouse, today))
+    return warehouse[DAILY_GROWTH].where(F.col("run_day") == F.lit(today)).drop("run_day")

@@ -7,7 +7,8 @@ from matchlake.reports.facts import headline_figures, participant_facts
 from matchlake.reports.matches import match_distribution
 from matchlake.reports.players import champion_pool_trend, performance_history, player_performance
 from matchlake.schemas import CHAMPIONS, MATCHES, PLAYERS, QUEUES
-from matchlake.sources.warehouse import Changes, Warehouse
+from matchlake.sources.changes import Changes
+from matchlake.sources.warehouse import Warehouse
 
 
 def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
@@ -16,8 +17,8 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
     The wide fact table is written first. The other data sets read the few columns they need from
     it, so participants are joined to their matches only once.
     """
-    edition = warehouse.begin("refresh_dashboard")
-    facts = warehouse.write(edition, "participant_facts", participant_facts(warehouse))
+    run = warehouse.begin("refresh_dashboard")
+    facts = warehouse.write(run, "participant_facts", participant_facts(warehouse))
     data_sets = {
         "player_performance": player_performance(facts, warehouse[PLAYERS]),
         "champion_pool_trend": champion_pool_trend(facts),
@@ -26,5 +27,5 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
         "match_distribution": match_distribution(warehouse[MATCHES], warehouse[QUEUES]),
         "headline_figures": headline_figures(facts),
     }
-    warehouse.finish(edition, Changes(replace=data_sets))
+    warehouse.finish(run, Changes(replace=data_sets))
     return warehouse.read("headline_figures")

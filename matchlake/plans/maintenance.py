@@ -10,14 +10,15 @@ from matchlake.operators.merge import union_all
 from matchlake.plans.catalogs import refresh_catalogs
 from matchlake.plans.matches import ingest_matches, match_changes
 from matchlake.schemas import MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, QUEUES, STORED_TABLES
+from matchlake.sources.changes import Changes
 from matchlake.sources.documents import vet_match_responses
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import Tables, empty_table
-from matchlake.sources.warehouse import Changes, Warehouse
+from matchlake.sources.warehouse import Warehouse
 
 
 def create_tables(warehouse: Warehouse) -> None:
-    """Reset the nine stored tables to empty. Their earlier editions stay on disk."""
+    """Reset the nine stored tables to empty. Their earlier files stay on disk."""
     empty = {table: empty_table(warehouse.spark, table) for table in STORED_TABLES}
     warehouse.publish("create_tables", Changes(replace=empty))
 
@@ -30,7 +31,7 @@ def rebuild_tables(warehouse: Warehouse, responses: DataFrame, catalog_responses
 
 
 def compact_tables(warehouse: Warehouse) -> None:
-    """Rewrite the two tables that grow by a folder per load as one folder each."""
+    """Rewrite the two tables that grow by a partition per load as one partition each."""
     whole = {table: warehouse[table] for table in (PARTICIPANTS, PARTICIPANT_ITEMS)}
     warehouse.publish("compact_tables", Changes(replace=whole))
 
@@ -53,10 +54,14 @@ def incomplete_matches(tables: Tables) -> DataFrame:
 
 
 def repair_partial_loads(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Complete the incomplete matches from their latest valid documents; report what each one gained."""
+    """Complete the incomplete matches from their latest valid documents; report what each one gained.
+
+    An overlong name does not reject a player whom another entry names properly. Otherwise a second repair, with
+    fewer matches in its batch, could accept a player whom the first had rejected.
+    """
     incomplete = materialize(incomplete_matches(warehouse))
     documents = materialize(restrict(vet_match_responses(responses), incomplete, ["matchid"]))
-    changes = match_changes(warehouse, documents)
+    changes = match_changes(warehouse, documents, prefer_fitting_names=True)
     warehouse.publish("repair_partial_loads", changes)
 
     found = {
@@ -90,7 +95,7 @@ def fill_participant_queues(warehouse: Warehouse) -> DataFrame:
         "no_queue": F.col("queue").isNull(),
         "unknown_queue": ~F.col("is_known"),
     }
-    filled = (
+    filled = materialize(
         warehouse[PARTICIPANTS]
         .join(flag_present(match_queues, catalog, ["queue"], "is_known"), "matchid", "left")
         .withColumn("outcome", first_label(obstacles, otherwise="filled"))

@@ -2,8 +2,8 @@
 
 Players and matches are upserted; participants and items are insert-only. A row is rejected if a
 value is too wide, or if its parent is neither stored nor accepted in the same load, so a rejection
-passes on to the row's children. The work grows with the batch: stored participants and items are
-scanned for their keys but never rewritten.
+passes on to the row's children. The stored tables are scanned for the batch's keys, and the changes
+hold only new and changed rows. Publishing them rewrites players or matches if one of their rows changes.
 """
 
 from collections.abc import Sequence
@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from matchlake.operators import flatten
 from matchlake.operators.constraints import accepted, check_not_among, check_parent, check_widths, rejected
 from matchlake.operators.joins import attach, flag_present, restrict
-from matchlake.operators.merge import first_per, last_per, new_rows, stored_keys, upsert
+from matchlake.operators.merge import first_per, last_per, merge_with_stored, stored_keys, with_stored
 from matchlake.plans.quarantine import quarantine, rejected_documents
 from matchlake.schemas import CHAMPIONS, ITEMS, MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, PLAYERS, Table
+from matchlake.session import run_together
+from matchlake.sources.changes import Changes
 from matchlake.sources.documents import ACCEPTED, EMPTY, accepted_only, vet_match_responses
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import Tables
-from matchlake.sources.warehouse import Changes, Warehouse
+from matchlake.sources.warehouse import Warehouse
 
 
 def _one_per_match(vetted: DataFrame, first: bool) -> DataFrame:
@@ -29,16 +31,24 @@ def _one_per_match(vetted: DataFrame, first: bool) -> DataFrame:
     return (first_per if first else last_per)(apart, ["matchid", "own_group"], ["seq"]).drop("own_group")
 
 
-def in_free_slots(items: DataFrame, stored_items: DataFrame, holders: DataFrame) -> DataFrame:
-    """The item rows whose slot is not stored yet. ``holders`` has their participants and is much the smaller frame."""
-    filled = restrict(stored_items, holders, ["participantid"])
-    return items.join(filled.select(*PARTICIPANT_ITEMS.key).distinct(), list(PARTICIPANT_ITEMS.key), "left_anti")
+def filled_slots(stored_items: DataFrame, holders: DataFrame) -> DataFrame:
+    """The stored slots of the participants in ``holders``, which is a much smaller frame than their item rows."""
+    return restrict(stored_items, holders, ["participantid"]).select(*PARTICIPANT_ITEMS.key)
 
 
-def _staged(rows: DataFrame, table: Table, stored: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The last incoming row of each key within its scope, checked for widths, and whether the key ``is_stored``."""
-    last = last_per(rows, [*scope, *table.key], flatten.ARRIVAL_ORDER)
-    return flag_present(check_widths(last, table), stored_keys(rows, stored, table.key), table.key, "is_stored")
+def _staged(rows: DataFrame, table: Table, tables: Tables, scope: Sequence[str], prefer_fitting: bool) -> DataFrame:
+    """The last incoming row of each key within its scope, checked for widths, next to its ``stored`` row."""
+    checked = check_widths(rows, table).withColumn("is_preferred", F.col("reason").isNull() & F.lit(prefer_fitting))
+    order = ["is_preferred", *(name for name in flatten.ARRIVAL_ORDER if name in rows.columns)]
+    last = last_per(checked, [*scope, *table.key], order).drop("is_preferred")
+    return materialize(with_stored(last, tables[table], table).withColumn("is_stored", F.col("stored").isNotNull()))
+
+
+def _staged_participants(rows: DataFrame, stored: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The same for participants. They are never updated, so of the stored ones only the key is read."""
+    key = PARTICIPANTS.key
+    last = check_widths(last_per(rows, [*scope, *key], flatten.ARRIVAL_ORDER), PARTICIPANTS)
+    return flag_present(last, stored_keys(rows, stored, key), key, "is_stored")
 
 
 def _absent(checked: DataFrame, table: Table, scope: Sequence[str]) -> DataFrame:
@@ -53,33 +63,46 @@ def _absent(checked: DataFrame, table: Table, scope: Sequence[str]) -> DataFrame
     return refused.select(*scope, *table.key)
 
 
-def match_changes(tables: Tables, vetted: DataFrame, one_by_one: bool = False) -> Changes:
+def match_changes(
+    tables: Tables,
+    vetted: DataFrame,
+    one_by_one: bool = False,
+    prefer_fitting_names: bool = False,
+    other_rejects: Sequence[DataFrame] = (),
+) -> Changes:
     """The changes that load one accepted document of each match and quarantine the malformed ones.
 
     By default the latest documents form one batch, in which only the last entry of a player or
     participant counts. With ``one_by_one`` the outcome is that of loading each match's first document
     on its own, in order of arrival. A document with an empty ``info`` is no defect and is merely skipped.
+
+    With ``prefer_fitting_names`` a player's row comes from their last entry whose name is not too wide, if
+    there is one. ``other_rejects`` are further responses to quarantine.
     """
     batch = materialize(_one_per_match(vetted, first=one_by_one))
     documents = accepted_only(batch)
     # The columns that tell one batch from the next.
     scope = ["seq"] if one_by_one else []
-    stored_players, stored_matches = tables[PLAYERS], tables[MATCHES]
 
-    players = materialize(_staged(flatten.player_rows(documents), PLAYERS, stored_players, scope))
-    matches = check_widths(flatten.match_rows(documents), MATCHES)
-    refused_matches = matches.where("reason IS NOT NULL").select("matchid")
-    absent_matches = new_rows(refused_matches, stored_matches, MATCHES.key, unique=True)
+    players, matches = run_together(
+        batch.sparkSession,
+        [
+            lambda: _staged(flatten.player_rows(documents), PLAYERS, tables, scope, prefer_fitting_names),
+            lambda: _staged(flatten.match_rows(documents), MATCHES, tables, [], prefer_fitting=False),
+        ],
+    )
     participants = materialize(
-        _staged(flatten.participant_rows(documents), PARTICIPANTS, tables[PARTICIPANTS], scope)
+        _staged_participants(flatten.participant_rows(documents), tables[PARTICIPANTS], scope)
         .transform(check_not_among, "puuid", _absent(players, PLAYERS, scope))
-        .transform(check_not_among, "matchid", absent_matches)
+        .transform(check_not_among, "matchid", _absent(matches, MATCHES, []))
         .transform(check_parent, "championid", tables[CHAMPIONS])
     )
-    items = (
+    filled = filled_slots(tables[PARTICIPANT_ITEMS], participants)
+    items = materialize(
         check_widths(flatten.item_rows(documents), PARTICIPANT_ITEMS)
         .transform(check_not_among, "participantid", _absent(participants, PARTICIPANTS, scope))
         .transform(check_parent, "itemid", tables[ITEMS])
+        .transform(flag_present, filled, PARTICIPANT_ITEMS.key, "is_stored")
     )
     checked = {PLAYERS: players, MATCHES: matches, PARTICIPANTS: participants, PARTICIPANT_ITEMS: items}
 
@@ -88,17 +111,13 @@ def match_changes(tables: Tables, vetted: DataFrame, one_by_one: bool = False) -
         incoming = _settle_across_documents(incoming)
     malformed = rejected_documents(batch.where(F.col("verdict") != EMPTY))
     rejects = [rejected(rows, table) for table, rows in checked.items()]
-    return Changes(
-        replace={
-            PLAYERS: upsert(stored_players, incoming[PLAYERS], PLAYERS),
-            MATCHES: upsert(stored_matches, incoming[MATCHES], MATCHES),
-        },
-        append={
-            PARTICIPANTS: incoming[PARTICIPANTS].where("NOT is_stored"),
-            PARTICIPANT_ITEMS: in_free_slots(incoming[PARTICIPANT_ITEMS], tables[PARTICIPANT_ITEMS], participants),
-            **quarantine(tables, [malformed], rejects),
-        },
-    )
+    changes = Changes(append=quarantine(tables, [malformed, *other_rejects], rejects))
+    for table, rows in incoming.items():
+        if table.updatable:
+            changes.merge(table, merge_with_stored(rows, table))
+        else:
+            changes.append[table] = rows.where("NOT is_stored")
+    return changes
 
 
 def _settle_across_documents(incoming: dict[Table, DataFrame]) -> dict[Table, DataFrame]:

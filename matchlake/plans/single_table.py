@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from matchlake.operators import flatten
 from matchlake.operators.merge import last_per, new_rows, upsert
-from matchlake.plans.matches import in_free_slots
+from matchlake.plans.matches import filled_slots
 from matchlake.schemas import MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, PLAYERS, Table
+from matchlake.sources.changes import Changes
 from matchlake.sources.scratch import materialize
-from matchlake.sources.warehouse import Changes, Warehouse
+from matchlake.sources.warehouse import Warehouse
 
 
 def _upsert(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
-    merged = upsert(warehouse[table], materialize(batch), table)
+    merged = materialize(upsert(warehouse[table], batch, table))
     warehouse.publish(f"upsert_{table.name}", Changes(replace={table: merged}))
     return merged
 
@@ -58,5 +59,6 @@ def append_participants_daily(warehouse: Warehouse, documents: DataFrame) -> Dat
 def append_participant_items(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Append the items of each match's latest document whose slot is not stored yet. Returns the appended rows."""
     latest = materialize(flatten.latest_documents(documents))
-    rows = in_free_slots(flatten.item_rows(latest), warehouse[PARTICIPANT_ITEMS], flatten.entries(latest))
+    filled = filled_slots(warehouse[PARTICIPANT_ITEMS], flatten.entries(latest)).distinct()
+    rows = flatten.item_rows(latest).join(filled, list(PARTICIPANT_ITEMS.key), "left_anti")
     return _append(warehouse, PARTICIPANT_ITEMS, rows.select(*PARTICIPANT_ITEMS.columns))

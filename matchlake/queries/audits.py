@@ -8,9 +8,10 @@ from matchlake.plans.matches import match_changes
 from matchlake.plans.quarantine import failed_responses, quarantine, reject_counts, rejected_documents
 from matchlake.queries.support import Source, open_job, open_tables
 from matchlake.schemas import API_RESPONSES, CATALOG_RESPONSES, PARTICIPANTS
+from matchlake.sources.changes import Changes
 from matchlake.sources.documents import match_documents, vet_match_responses
 from matchlake.sources.scratch import materialize, unused_path
-from matchlake.sources.warehouse import Changes, Warehouse
+from matchlake.sources.warehouse import Warehouse
 
 
 def triage_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.audits.tables import column_profile
-from matchlake.operators.catalogs import CATALOGS
 from matchlake.operators.joins import flag_present
-from matchlake.operators.merge import union_all
-from matchlake.plans import catalogs, crawl, daily, dashboard, export, maintenance, matches, single_table
+from matchlake.plans import catalogs, crawl, daily, dashboard, export, maintenance, matches, replay, single_table
 from matchlake.queries.support import AS_OF, open_job
 from matchlake.schemas import CATALOG_RESPONSES, MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, PLAYERS, ROSTER
 from matchlake.sources import match_files
+from matchlake.sources.changes import Changes
 from matchlake.sources.database import EmbeddedDatabase, SqlDatabase
 from matchlake.sources.documents import ACCEPTED, match_documents
 from matchlake.sources.scratch import materialize, unused_path
 from matchlake.sources.tables import Tables
-from matchlake.sources.warehouse import Changes
 
 _LOADED_COLUMNS = [name for name in PARTICIPANTS.columns if name != "queueid"]
 
@@ -44,16 +42,7 @@ def daily_run(
 def refresh_catalogs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the current catalogs; list every row of the five catalog tables with what happened to it."""
     inputs, warehouse = open_job(spark, data_dir, output_dir)
-    merged = catalogs.refresh_catalogs(warehouse, inputs[CATALOG_RESPONSES]).replace
-    shared_names = {catalog.table: catalog.entry_columns for catalog in CATALOGS}
-    blanks = {"detail": "string", "gold_cost": "int", "item_depth": "int"}
-
-    def listing(table) -> DataFrame:
-        rows = merged[table].toDF(*shared_names.get(table, ("id", "name")), "action")
-        missing = {name: F.lit(None).cast(kind) for name, kind in blanks.items() if name not in rows.columns}
-        return rows.withColumns(missing).select(F.lit(table.name).alias("table_name"), "id", "name", *blanks, "action")
-
-    return union_all(map(listing, merged))
+    return catalogs.refresh_catalogs(warehouse, inputs[CATALOG_RESPONSES])
 
 
 def ingest_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,6 +110,12 @@ def repair_partial_loads(spark: SparkSession, data_dir: str, output_dir: str | N
     return maintenance.repair_partial_loads(warehouse, inputs.responses())
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the landed matches and catalogs, then the participants and items that had to wait for the catalogs."""
+    inputs, warehouse = open_job(spark, data_dir, output_dir)
+    return replay.catch_up_and_replay(warehouse, inputs.responses(), inputs[CATALOG_RESPONSES])
+
+
 def fill_participant_queues(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill each participant's queue from their match; list the outcome for each."""
     _, warehouse = open_job(spark, data_dir, output_dir)
@@ -162,12 +157,12 @@ def append_participant_items(spark: SparkSession, data_dir: str, output_dir: str
 def read_match_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the match bodies as JSON files and read them back as one batch; count the documents per match."""
     inputs, warehouse = open_job(spark, data_dir, output_dir)
-    edition = warehouse.begin("read_match_files")
-    archive = f"{edition.path}/match_files"
+    run = warehouse.begin("read_match_files")
+    archive = warehouse.fresh_folder(run, "match_files")
     match_files.write_match_files(inputs.responses(), archive)
     documents = materialize(match_files.read_match_files(spark, archive))
     malformed = documents.where(F.col("verdict") != ACCEPTED).select("day", "verdict", "body")
-    warehouse.finish(edition, Changes(replace={"rejected_files": malformed}))
+    warehouse.finish(run, Changes(replace={"rejected_files": malformed}))
     return match_files.archive_contents(documents)
 
 

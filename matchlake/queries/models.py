@@ -4,12 +4,13 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.models import item_effects, outliers, pools, predictions, ratings, styles
+from matchlake.models import item_effects, outliers, pools, predictions, ratings, similar_pools, styles
 from matchlake.queries.support import TRAINING_CUTOFF, Source, open_job, open_tables, read_tables
 from matchlake.reports.facts import games
 from matchlake.schemas import ITEMS, MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, PLAYERS
+from matchlake.sources.changes import Changes
 from matchlake.sources.tables import Tables
-from matchlake.sources.warehouse import Changes, Warehouse
+from matchlake.sources.warehouse import Warehouse
 
 
 def _games(tables: Tables) -> DataFrame:
@@ -17,10 +18,10 @@ def _games(tables: Tables) -> DataFrame:
 
 
 def _with_saved_model(warehouse: Warehouse, job, *arguments) -> DataFrame:
-    """Run a prediction job that saves its model into an edition of its own."""
-    edition = warehouse.begin(job.__name__)
-    scores = job(*arguments, model_path=f"{edition.path}/model")
-    warehouse.finish(edition, Changes())
+    """Run a prediction job that saves its model in the warehouse, under the name of the job."""
+    run = warehouse.begin(job.__name__)
+    scores = job(*arguments, model_path=warehouse.fresh_folder(run, job.__name__))
+    warehouse.finish(run, Changes())
     return scores
 
 
@@ -68,7 +69,7 @@ def recommend_champions(
 
 def similar_champion_pools(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find for each tracked player five players with a similar champion pool."""
-    return pools.similar_champion_pools(*read_tables(spark, data_dir, PARTICIPANTS, PLAYERS))
+    return similar_pools.similar_champion_pools(*read_tables(spark, data_dir, PARTICIPANTS, PLAYERS))
 
 
 def player_ratings(spark: SparkSession, data_dir: Source) -> DataFrame:

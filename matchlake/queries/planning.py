@@ -4,14 +4,14 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.operators import frontier
+from matchlake.operators import fetching, frontier
 from matchlake.operators.joins import flag_present
 from matchlake.queries.support import AS_OF, Source, open_job, open_tables
 from matchlake.schemas import API_RESPONSES, CATALOG_RESPONSES, MATCHES, PARTICIPANTS, PLAYERS, ROSTER
+from matchlake.sources.changes import Changes
 from matchlake.sources.documents import account_documents, listing_documents
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import TableFolder
-from matchlake.sources.warehouse import Changes
 
 
 def _roster_accounts(inputs: TableFolder) -> DataFrame:
@@ -87,12 +87,29 @@ def backfill_pages(spark: SparkSession, data_dir: Source) -> DataFrame:
     return frontier.backfill_pages(_roster_accounts(inputs), inputs[API_RESPONSES], inputs[PARTICIPANTS])
 
 
+def due_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: datetime.date = AS_OF
+) -> DataFrame:
+    """Publish and list the requests that must be sent anew today: lists, history pages and recent matches."""
+    inputs, warehouse = open_job(spark, data_dir, output_dir)
+    due = fetching.due_requests(
+        inputs[API_RESPONSES],
+        inputs[CATALOG_RESPONSES],
+        _roster_accounts(inputs),
+        warehouse[PLAYERS],
+        warehouse[PARTICIPANTS],
+        today,
+    )
+    warehouse.publish("due_requests", Changes(replace={"due_requests": due}))
+    return warehouse.read("due_requests")
+
+
 def pending_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: datetime.date = AS_OF
 ) -> DataFrame:
     """Publish and list the request paths that the fetcher should send next."""
     inputs, warehouse = open_job(spark, data_dir, output_dir)
-    pending = frontier.pending_requests(
+    pending = fetching.pending_requests(
         inputs.responses(),
         inputs[CATALOG_RESPONSES],
         inputs[ROSTER],

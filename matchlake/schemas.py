@@ -191,6 +191,16 @@ REFRESH_LOG = Table(
     (Field("run_day", "date"), Field("wave", "int"), Field("puuid", "string"), Field("unseen", "bigint")),
 )
 
+# How each stored table changed in each day's scheduled run.
+DAILY_GROWTH = Table(
+    "daily_growth",
+    (
+        Field("run_day", "date"),
+        Field("table_name", "string"),
+        *(Field(f"rows_{name}", "bigint") for name in ("before", "inserted", "updated", "after")),
+    ),
+)
+
 INPUT_TABLES = (API_RESPONSES, CATALOG_RESPONSES, ROSTER)
 
 # Parents come before their children.

@@ -156,10 +156,16 @@ def _answered_player() -> Column:
     return F.when(strict.is_text(answer), F.from_json(body, ACCOUNT_SCHEMA)["puuid"])
 
 
+def vet_listings(responses: DataFrame) -> DataFrame:
+    """Every usable listing response: a valid one with its ``matchids``, a malformed one with its ``body``."""
+    page = ["seq", "received_at", "puuid", "page_start", "page_size", computed_once(_listed_ids()).alias("matchids")]
+    vetted = usable(responses, "listing").select(*page, "body")
+    return vetted.withColumn("body", F.when(F.col("matchids").isNull(), F.col("body")))
+
+
 def listing_documents(responses: DataFrame) -> DataFrame:
     """The valid pages of players' match listings. ``matchids`` is newest first and may hold nulls."""
-    page = ["seq", "received_at", "puuid", "page_start", "page_size", computed_once(_listed_ids()).alias("matchids")]
-    return usable(responses, "listing").select(*page).where("matchids IS NOT NULL")
+    return vet_listings(responses).where("matchids IS NOT NULL").drop("body")
 
 
 def account_documents(responses: DataFrame) -> DataFrame:
@@ -168,9 +174,6 @@ def account_documents(responses: DataFrame) -> DataFrame:
     return usable(responses, "account").select(*lookup).where("puuid IS NOT NULL")
 
 
-def malformed_lookups(responses: DataFrame) -> DataFrame:
-    """The usable listing and account responses that are not valid."""
-    kind = F.col("kind")
-    is_malformed = F.when(kind == "listing", _listed_ids().isNull()).otherwise(_answered_player().isNull())
-    vetted = usable(responses, "listing", "account").withColumn("is_malformed", computed_once(is_malformed))
-    return vetted.where("is_malformed").drop("is_malformed")
+def malformed_accounts(responses: DataFrame) -> DataFrame:
+    """The usable account responses that are not valid."""
+    return usable(responses, "account").where(_answered_player().isNull())

@@ -1,146 +1,119 @@
-"""The output folder of the jobs.
+"""The output folder of the jobs: plain Parquet tables, partitioned by the run that wrote the rows.
 
-Parquet can neither update rows nor commit several tables at once, so each job writes plain Parquet
-into a new numbered *edition* folder and puts a ``_SUCCESS`` file there last::
+::
 
-    000001-ingest_matches/players/                     a whole table
-    000001-ingest_matches/match_participants/
-    000002-ingest_matches/players/                     replaces the earlier one
-    000002-ingest_matches/match_participants.added/    rows appended to the earlier ones
+    match_participants/1/run=1/     appending adds a partition to the table's folder
+    match_participants/1/run=2/
+    players/2/run=2/                Parquet cannot update rows, so a rewrite starts a fresh folder
+    _runs/2-daily_run.done          written last
 
-Readers ignore editions without that file, so a stopped job leaves no trace and is simply run again.
-Nothing is ever overwritten or removed. There must be one writer at a time.
+Rows count only once their run is marked as done, so a stopped job is simply run again. Nothing is ever
+overwritten or removed. There must be one writer at a time.
 """
 
-import copy
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.schemas import STORED_TABLES, Table
 from matchlake.session import run_together
+from matchlake.sources.changes import Changes
 from matchlake.sources.folders import Folder
 from matchlake.sources.tables import TableFolder, Tables, conform, empty_table
 
-_COMPLETE = "_SUCCESS"
-_ADDED = ".added"
-_EDITION_NAME = re.compile(r"(\d{6})-(.+)")
+_MARKER = re.compile(r"(\d+)-(.+)\.(started|done)")
 
 
-@dataclass
-class Changes:
-    """What a job writes. A declared table gets only its own columns; a plain name gets the frame as it is."""
-
-    replace: dict[Table | str, DataFrame] = field(default_factory=dict)
-    append: dict[Table, DataFrame] = field(default_factory=dict)
-
-    def also_append(self, more: dict[Table, DataFrame]) -> None:
-        for table, rows in more.items():
-            self.append[table] = self.append[table].unionByName(rows) if table in self.append else rows
-
-
-@dataclass
-class Edition:
-    path: str
+@dataclass(frozen=True)
+class Run:
+    number: int
     label: str
-    folders: set[str] = field(default_factory=set)
 
 
 class Warehouse:
     """The current tables under ``path``.
 
     Stored tables that no job has written yet come from ``seed``, or are empty without one. The first
-    append to a table copies the seed's rows along; every later one writes only its own rows.
+    change to a table copies the seed's rows along.
     """
 
     def __init__(self, spark: SparkSession, path: str, seed: Tables | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._seed = seed
-        self._editions = []
-        for name in self._edition_names():
-            location = f"{self.path}/{name.group()}"
-            folders = set(Folder(spark, location).names())
-            if _COMPLETE in folders:
-                self._editions.append(Edition(location, name.group(2), folders))
-
-    def _edition_names(self) -> list[re.Match]:
-        return list(filter(None, map(_EDITION_NAME.fullmatch, Folder(self.spark, self.path).names())))
-
-    def _locations(self, name: str) -> list[str]:
-        locations = []
-        for edition in self._editions:
-            if name in edition.folders:
-                locations = [f"{edition.path}/{name}"]
-            if name + _ADDED in edition.folders:
-                locations.append(f"{edition.path}/{name}{_ADDED}")
-        return locations
+        self._runs = Folder(spark, f"{self.path}/_runs")
+        self._done = {int(marker[1]): marker[2] for marker in self._markers() if marker[3] == "done"}
+
+    def _markers(self) -> list[re.Match]:
+        return list(filter(None, map(_MARKER.fullmatch, self._runs.names())))
+
+    def _finished(self, folder: str, prefix: str = "") -> list[int]:
+        """The runs that are done and have an entry in the folder."""
+        names = (name.removeprefix(prefix) for name in Folder(self.spark, folder).names())
+        return sorted(int(name) for name in names if name.isdecimal() and int(name) in self._done)
 
     @property
     def labels(self) -> list[str]:
-        """The labels of the complete editions, oldest first."""
-        return [edition.label for edition in self._editions]
+        """The labels of the runs that are done, oldest first."""
+        return [self._done[number] for number in sorted(self._done)]
+
+    def location(self, name: str) -> str | None:
+        """The current folder of a table, if a job has published it."""
+        rewrites = self._finished(f"{self.path}/{name}") if self._done else []
+        return f"{self.path}/{name}/{rewrites[-1]}" if rewrites else None
 
     def has(self, name: str) -> bool:
-        return bool(self._locations(name))
+        return self.location(name) is not None
+
+    def _partitions(self, name: str) -> list[str]:
+        folder = self.location(name)
+        return [f"{folder}/run={number}" for number in self._finished(folder, "run=")] if folder else []
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any table that a job has published."""
-        if not self.has(name):
-            raise KeyError(f"No table {name} has been published under {self.path}.")
-        return self.spark.read.parquet(*self._locations(name))
+        if partitions := self._partitions(name):
+            return self.spark.read.parquet(*partitions)
+        raise KeyError(f"No table {name} has been published under {self.path}.")
 
     def __getitem__(self, table: Table) -> DataFrame:
-        if self.has(table.name):
-            return self.spark.read.schema(table.schema).parquet(*self._locations(table.name))
+        if partitions := self._partitions(table.name):
+            return self.spark.read.schema(table.schema).parquet(*partitions)
         if self._seed is not None and table in STORED_TABLES:
             return self._seed[table]
         return empty_table(self.spark, table)
 
-    def superseded(self) -> list[str]:
-        """The table folders that later editions have replaced. Once no job is running, they can be removed."""
-        return [
-            location
-            for edition in self._editions
-            for folder in sorted(edition.folders - {_COMPLETE})
-            if (location := f"{edition.path}/{folder}") not in self._locations(folder.removesuffix(_ADDED))
-        ]
-
-    def before(self, label: str) -> "Warehouse":
-        """A view of the tables as they were before the first edition with this label."""
-        earlier = copy.copy(self)
-        earlier._editions = list(takewhile(lambda edition: edition.label != label, self._editions))
-        return earlier
-
-    def begin(self, label: str) -> Edition:
-        """Start an edition, for a job that builds some of its tables from others that it has just written."""
-        number = 1 + max((int(name.group(1)) for name in self._edition_names()), default=0)
-        return Edition(f"{self.path}/{number:06d}-{label}", label)
-
-    def write(self, edition: Edition, table: Table | str, rows: DataFrame, append: bool = False) -> DataFrame:
-        """Write one table of an unfinished edition and return the rows as written."""
-        folder = table
-        if isinstance(table, Table):
-            folder, rows = table.name, conform(rows, table)
-        if append and self.has(folder):
-            folder += _ADDED
-        elif append:
-            rows = self[table].unionByName(rows)
-        location = f"{edition.path}/{folder}"
-        rows.write.parquet(location)
-        edition.folders.add(folder)
-        return self.spark.read.schema(rows.schema).parquet(location)
-
-    def finish(self, edition: Edition, changes: Changes) -> None:
-        """Write the remaining tables of an edition side by side, then make all of it visible at once."""
-        writes = [partial(self.write, edition, table, rows) for table, rows in changes.replace.items()]
-        writes += [partial(self.write, edition, table, rows, append=True) for table, rows in changes.append.items()]
-        run_together(self.spark, writes)
-        Folder(self.spark, edition.path).touch(_COMPLETE)
-        self._editions.append(edition)
+    def begin(self, label: str) -> Run:
+        """Start a run, for a job that builds some of its tables from others that it has just written."""
+        run = Run(1 + max((int(marker[1]) for marker in self._markers()), default=0), label)
+        self._runs.touch(f"{run.number}-{label}.started")
+        return run
+
+    def fresh_folder(self, run: Run, name: str) -> str:
+        """Where a run puts a table, a model or other files that replace those of earlier runs."""
+        return f"{self.path}/{name}/{run.number}"
+
+    def write(self, run: Run, table: Table | str, rows: DataFrame, append: bool = False) -> DataFrame:
+        """Write one table of an unfinished run and return the rows as written."""
+        name, rows = (table.name, conform(rows, table)) if isinstance(table, Table) else (table, rows)
+        partition = f"{self.location(name) if append else self.fresh_folder(run, name)}/run={run.number}"
+        rows.write.parquet(partition)
+        return self.spark.read.schema(rows.schema).parquet(partition)
+
+    def _write_changes(self, run: Run, changes: Changes, table: Table | str) -> None:
+        """Rewrite a table only if one of its rows changes."""
+        updates = changes.update.get(table)
+        if table in changes.replace or not self.has(table.name) or (updates is not None and not updates.isEmpty()):
+            self.write(run, table, changes.applied(self, table))
+        elif table in changes.append:
+            self.write(run, table, changes.append[table], append=True)
+
+    def finish(self, run: Run, changes: Changes) -> None:
+        """Write the remaining tables of a run side by side, then mark it as done."""
+        run_together(self.spark, [partial(self._write_changes, run, changes, table) for table in changes.tables])
+        self._runs.touch(f"{run.number}-{run.label}.done")
+        self._done[run.number] = run.label
 
     def publish(self, label: str, changes: Changes) -> None:
         """Apply all of the changes, or none of them if a write fails."""

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from matchlake.functions.measures import total
 from matchlake.functions.requests import OK, THROTTLED, UNAVAILABLE, outcome, wait_seconds
 from matchlake.functions.times import epoch_micros, floor_div
+from matchlake.operators.joins import attach
 from matchlake.schemas import Field, Table
-from matchlake.sources.warehouse import Changes, Warehouse
-from matchlake.streaming.journal import PICKED_UP, catch_up, stamped
+from matchlake.sources.changes import Changes
+from matchlake.sources.warehouse import Warehouse
+from matchlake.streaming.journal import catch_up
 
 EPISODE_GAP_SECONDS = 60
 
@@ -32,21 +34,18 @@ THROTTLE_EPISODES = Table(
 def stream_response_health(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Bring the counts of responses per UTC hour, kind and outcome up to date, and return them."""
     status, received_at = F.col("status"), F.col("received_at")
-    increments = (
-        stamped(responses)
-        .groupBy(PICKED_UP, received_at.cast("date").alias("run_day"), F.hour(received_at).alias("hour_of_day"), "kind")
-        .agg(
-            F.count_if(status == OK).alias("usable"),
-            F.count_if(status == THROTTLED).alias("throttled"),
-            F.count_if(status == UNAVAILABLE).alias("unavailable"),
-            F.count_if(outcome() == "failed").alias("failed"),
-            total(wait_seconds()).alias("wait_seconds"),
-        )
+    flags = {"usable": status == OK, "throttled": status == THROTTLED, "unavailable": status == UNAVAILABLE}
+    increments = responses.select(
+        received_at.cast("date").alias("run_day"),
+        F.hour(received_at).alias("hour_of_day"),
+        "kind",
+        *(flag.cast("int").alias(name) for name, flag in (flags | {"failed": outcome() == "failed"}).items()),
+        wait_seconds().alias("wait_seconds"),
     )
 
     def fold(counts: DataFrame) -> Changes:
         hours = warehouse[RESPONSE_HEALTH].unionByName(counts).groupBy(*RESPONSE_HEALTH.key)
-        return Changes(replace={RESPONSE_HEALTH: hours.agg(*(F.sum(name).alias(name) for name in _COUNTS))})
+        return Changes(replace={RESPONSE_HEALTH: hours.agg(*(total(name).alias(name) for name in _COUNTS))})
 
     catch_up(warehouse, RESPONSE_HEALTH.name, increments, fold)
     return warehouse[RESPONSE_HEALTH]
@@ -81,22 +80,22 @@ def stream_throttle_episodes(
     response counts at its own time and can join two episodes into one.
     """
     gap_us = gap_seconds * 1_000_000
-    # Responses within one stretch of the gap's length always belong to the same episode.
-    bursts = (
-        stamped(responses.where(outcome() == "retry").withColumn("micros", epoch_micros(F.col("received_at"))))
-        .groupBy(PICKED_UP, "kind", floor_div(F.col("micros"), gap_us).alias("stretch"))
-        .agg(
-            F.min("micros").alias("start_us"),
-            F.max("micros").alias("end_us"),
-            F.count("*").alias("responses"),
-            F.count_if(F.col("status") == THROTTLED).alias("throttled"),
-        )
-        .drop("stretch")
+    micros = epoch_micros(F.col("received_at"))
+    bursts = responses.where(outcome() == "retry").select(
+        "kind",
+        micros.alias("start_us"),
+        micros.alias("end_us"),
+        F.lit(1).alias("responses"),
+        (F.col("status") == THROTTLED).cast("int").alias("throttled"),
     )
 
-    def fold(new_bursts: DataFrame) -> Changes:
-        episodes = _join_bursts(warehouse[THROTTLE_EPISODES].unionByName(new_bursts), gap_us)
-        return Changes(replace={THROTTLE_EPISODES: episodes})
+    def fold(news: DataFrame) -> Changes:
+        reach = news.groupBy("kind").agg(F.min("start_us").alias("first_us"), F.max("end_us").alias("last_us"))
+        earlier = attach(warehouse[THROTTLE_EPISODES], reach, ["kind"])
+        is_touched = F.expr(f"(end_us >= first_us - {gap_us} AND start_us <= last_us + {gap_us}) IS TRUE")
+        touched, untouched = (earlier.where(part).select(*news.columns) for part in (is_touched, ~is_touched))
+        joined = _join_bursts(touched.unionByName(news), gap_us).drop("episode")
+        return Changes(replace={THROTTLE_EPISODES: untouched.unionByName(joined)})
 
     catch_up(warehouse, THROTTLE_EPISODES.name, bursts, fold)
     limits = [floor_div(F.col(f"{limit}_us"), 1000).alias(f"{limit}_ms") for limit in ("start", "end")]

@@ -7,10 +7,11 @@ from matchlake.operators.joins import attach
 from matchlake.operators.merge import stored_keys
 from matchlake.plans.matches import match_changes
 from matchlake.schemas import PARTICIPANT_ITEMS, PARTICIPANTS, Field, Table
+from matchlake.sources.changes import Changes
 from matchlake.sources.documents import accepted_only, vet_match_responses
 from matchlake.sources.scratch import materialize
-from matchlake.sources.warehouse import Changes, Warehouse
-from matchlake.streaming.journal import catch_up, stamped
+from matchlake.sources.warehouse import Warehouse
+from matchlake.streaming.journal import catch_up
 
 # The matches whose first valid document has been dealt with, even if none of its rows was accepted.
 STREAMED_MATCHES = Table("streamed_matches", (Field("matchid", "string"),))
@@ -24,12 +25,15 @@ def incremental_ingest(warehouse: Warehouse, responses: DataFrame) -> None:
     """Load the first valid document of each match that has no participants yet, from a stream of responses.
 
     No match is too old and no response too late. Documents count as loaded one by one, so the rows
-    added do not depend on where the stream is cut, stopped or restarted.
+    added do not depend on where the stream is cut, stopped or restarted. Each micro-batch is published
+    by itself.
     """
 
+    def done() -> DataFrame:
+        return warehouse[PARTICIPANTS].select("matchid").unionByName(warehouse[STREAMED_MATCHES])
+
     def fold(vetted: DataFrame) -> Changes:
-        done = warehouse[PARTICIPANTS].select("matchid").unionByName(warehouse[STREAMED_MATCHES])
-        batch = attach(vetted, materialize(stored_keys(vetted, done, ["matchid"])), ["matchid"], "left_anti")
+        batch = attach(vetted, materialize(stored_keys(vetted, done(), ["matchid"])), ["matchid"], "left_anti")
         changes = match_changes(warehouse, batch, one_by_one=True)
         participants = changes.append[PARTICIPANTS].select("participantid", "seq", F.lit(0).alias("item_rows"))
         items = changes.append[PARTICIPANT_ITEMS].select("participantid", F.lit(1).alias("item_rows"))
@@ -37,7 +41,9 @@ def incremental_ingest(warehouse: Warehouse, responses: DataFrame) -> None:
         changes.append[STREAMED_MATCHES] = accepted_only(batch).select("matchid").distinct()
         return changes
 
-    catch_up(warehouse, "incremental_ingest", stamped(vet_match_responses(responses)), fold)
+    # Matches that were done before this run never reach the journal; the fold drops those done since.
+    news = vet_match_responses(responses).join(materialize(done().distinct()), "matchid", "left_anti")
+    catch_up(warehouse, "incremental_ingest", news, fold, in_turn=True)
 
 
 def _per_participant(rows: DataFrame) -> DataFrame:

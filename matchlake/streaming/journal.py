@@ -1,55 +1,64 @@
 """The two steps that every streaming job takes.
 
-1. A Structured Streaming query turns the responses that have landed since its last run into
+1. A Structured Streaming query reduces the responses that have landed since its last run to narrow
    *increments*, and appends them to a Parquet journal. Its checkpoint makes that exactly-once.
-2. The increments not used yet are *folded* into the job's tables and published. The edition's label
-   says how far the journal was read, so a stop between or within the steps loses and repeats nothing.
+2. New journal files are *folded* into the job's tables. Their names are published along with the
+   changes, so a stop between or within the steps loses and repeats nothing.
 
-Responses can be days late and matches years old, so no watermark on their own time could be right.
-The watermark follows ``picked_up``, the time of the micro-batch, for which nothing is ever late. An
-aggregation grouped by it is released after its micro-batch, which keeps the stream's state small.
+Responses can be days late and matches years old, so no watermark could be right. The stream therefore
+keeps no state and cannot drop a row; everything that aggregates happens in the fold.
 """
 
-import time
 from collections.abc import Callable
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.sources.warehouse import Changes, Warehouse
+from matchlake.schemas import Field, Table
+from matchlake.sources.changes import Changes
+from matchlake.sources.warehouse import Warehouse
 
-PICKED_UP = "picked_up"
+POLL_SECONDS = 2
 
 
-def stamped(stream: DataFrame) -> DataFrame:
-    """Add ``picked_up`` and its watermark to a stream."""
-    return stream.withColumn(PICKED_UP, F.current_timestamp()).withWatermark(PICKED_UP, "0 seconds")
+def catch_up(
+    warehouse: Warehouse, job: str, increments: DataFrame, fold: Callable[[DataFrame], Changes], in_turn: bool = False
+) -> None:
+    """Journal all available ``increments`` of a stream, and publish their ``fold``.
 
-
-def _with_pulse(stream: DataFrame) -> DataFrame:
-    """Add a source without rows that has news on every run, so that each run has at least one micro-batch.
-
-    That releases what an earlier run still held when it was stopped, even if nothing has landed since.
+    ``in_turn`` publishes each micro-batch by itself, in the order of ``seq``, while the stream goes on. Otherwise
+    they are folded together at the end, which suits a fold that rewrites its table.
     """
-    pulse = stream.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return stream.unionByName(pulse.where(F.lit(False)).select(), allowMissingColumns=True)
+    spark, folder = warehouse.spark, f"{warehouse.path}/streams/{job}"
+    ledger = Table(f"{job}_folded_files", (Field("file", "string"),))
+    folded = {row.file for row in warehouse[ledger].collect()}
+    # A micro-batch's time only tells it from the others. Their order comes from the data, not from the clock.
+    entries = increments.withColumn("batch", F.unix_millis(F.current_timestamp()))
+
+    def read(*paths: str) -> DataFrame:
+        return spark.read.schema(entries.schema).parquet(*paths)
 
+    def by_batch(paths: dict[str, str]) -> list[list[str]]:
+        files = read(*paths.values()).select("batch", "seq", "_metadata.file_name")
+        batches = files.groupBy("batch").agg(F.min("seq"), F.collect_set("file_name")).drop("batch").collect()
+        return [names for _, names in sorted(batches)]
 
-def catch_up(warehouse: Warehouse, job: str, increments: DataFrame, fold: Callable[[DataFrame], Changes]) -> None:
-    """Journal all available ``increments``, a stream that carries ``picked_up``, and publish their ``fold``."""
-    prefix, folder = f"{job}-until-", f"{warehouse.path}/streams/{job}"
-    folded = max((int(label.removeprefix(prefix)) for label in warehouse.labels if label.startswith(prefix)), default=0)
-    if time.time() * 1000 <= folded:
-        raise RuntimeError(f"The clock is behind the last run of {job}; new responses would be taken for old ones.")
+    def fold_new_files() -> None:
+        paths = {basename(path): path for path in read(f"{folder}/journal").inputFiles()}
+        if fresh := {name: path for name, path in paths.items() if name not in folded}:
+            for names in by_batch(fresh) if in_turn else [list(fresh)]:
+                changes = fold(read(*map(fresh.get, names)).drop("batch"))
+                changes.append[ledger] = spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("file"))
+                warehouse.publish(job, changes)
+            folded.update(fresh)
 
-    entries = _with_pulse(increments.withColumn(PICKED_UP, F.unix_millis(PICKED_UP)))
-    writer = entries.writeStream.format("parquet").partitionBy(PICKED_UP).trigger(availableNow=True)
+    writer = entries.writeStream.format("parquet").trigger(availableNow=True)
     query = writer.start(f"{folder}/journal", checkpointLocation=f"{folder}/checkpoint")
-    query.awaitTermination()
-    if any(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators):
-        raise RuntimeError(f"The clock was set back while {job} ran, so it missed responses and must start afresh.")
-
-    fresh = warehouse.spark.read.schema(entries.schema).parquet(f"{folder}/journal").where(F.col(PICKED_UP) > folded)
-    newest = fresh.agg(F.max(PICKED_UP)).first()[0]
-    if newest is not None:
-        warehouse.publish(f"{prefix}{newest}", fold(fresh.drop(PICKED_UP)))
+    try:
+        while not query.awaitTermination(POLL_SECONDS):
+            if in_turn:
+                fold_new_files()
+    finally:
+        query.stop()
+    fold_new_files()

@@ -9,9 +9,10 @@ from matchlake.operators.joins import attach, restrict
 from matchlake.operators.merge import new_rows
 from matchlake.operators.ordered import Ordering, max_before
 from matchlake.schemas import Field, Table
+from matchlake.sources.changes import Changes
 from matchlake.sources.documents import listing_documents, match_documents
-from matchlake.sources.warehouse import Changes, Warehouse
-from matchlake.streaming.journal import catch_up, stamped
+from matchlake.sources.warehouse import Warehouse
+from matchlake.streaming.journal import catch_up
 
 FOLLOW_UP_MINUTES = 60
 
@@ -68,5 +69,5 @@ def stream_listing_fetches(warehouse: Warehouse, responses: DataFrame, participa
         untouched = attach(warehouse[LISTING_FETCHES], touched, ["matchid"], "left_anti")
         return Changes(replace={LISTING_FETCHES: untouched.unionByName(paired)}, append={MATCH_FETCHES: fetches})
 
-    catch_up(warehouse, LISTING_FETCHES.name, stamped(events), fold)
+    catch_up(warehouse, LISTING_FETCHES.name, events, fold)
     return warehouse[LISTING_FETCHES].drop("micros")

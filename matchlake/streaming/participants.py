@@ -7,10 +7,11 @@ from matchlake.functions.measures import total, won
 from matchlake.operators import flatten
 from matchlake.operators.merge import first_per, last_per, new_rows
 from matchlake.schemas import Field, Table
+from matchlake.sources.changes import Changes
 from matchlake.sources.documents import match_documents
 from matchlake.sources.scratch import materialize
-from matchlake.sources.warehouse import Changes, Warehouse
-from matchlake.streaming.journal import PICKED_UP, catch_up, stamped
+from matchlake.sources.warehouse import Warehouse
+from matchlake.streaming.journal import catch_up
 
 PLAYER_NAMES = Table(
     "player_names",
@@ -42,7 +43,7 @@ def stream_player_names(warehouse: Warehouse, responses: DataFrame) -> DataFrame
     def fold(names: DataFrame) -> Changes:
         return Changes(replace={PLAYER_NAMES: last_per(warehouse[PLAYER_NAMES].unionByName(names), ["puuid"], recency)})
 
-    catch_up(warehouse, PLAYER_NAMES.name, last_per(stamped(sightings), [PICKED_UP, "puuid"], recency), fold)
+    catch_up(warehouse, PLAYER_NAMES.name, sightings, fold)
     return warehouse[PLAYER_NAMES].drop("pos")
 
 
@@ -84,6 +85,5 @@ def stream_champion_totals(warehouse: Warehouse, responses: DataFrame, starting_
         totals = _add_up(current().unionByName(_as_totals(added, is_new=True)))
         return Changes(replace={CHAMPION_TOTALS: totals}, append={COUNTED_PARTICIPANTS: added})
 
-    increments = first_per(stamped(entries), [PICKED_UP, "participantid"], precedence)
-    catch_up(warehouse, CHAMPION_TOTALS.name, increments, fold)
+    catch_up(warehouse, CHAMPION_TOTALS.name, entries, fold)
     return current()

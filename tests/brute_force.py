@@ -147,6 +147,7 @@ class Lake:
     def __init__(self, tables):
         self.tables = {name: [dict(row) for row in rows] for name, rows in tables.items()}
         self.documents, self.listings, self.accounts, self.rejects = [], [], {}, Counter()
+        self.quarantine, self.origin = defaultdict(list), {}
         for response in sorted(tables["api_responses"], key=lambda row: row["seq"]):
             if response["status"] != 200:
                 continue
@@ -183,7 +184,7 @@ class Lake:
         accepted = self.accepted(table, rows, **parents)
         self.tables[table] += [row for row in accepted if tuple(row[column] for column in key) not in stored]
 
-    def load(self, documents):
+    def load(self, documents, prefer_fitting_names=False):
         latest = {document["own_id"]: document for document in documents}
         players, matches, participants, items = {}, [], {}, []
         for document in sorted(latest.values(), key=lambda row: row["seq"]):
@@ -199,7 +200,10 @@ class Lake:
             )
             for entry in info["participants"]:
                 puuid, key = entry["puuid"], entry["puuid"] + matchid
-                players[puuid] = dict(puuid=puuid, gamename=entry["riotIdGameName"], tagline=entry["riotIdTagline"])
+                player = dict(puuid=puuid, gamename=entry["riotIdGameName"], tagline=entry["riotIdTagline"])
+                if not prefer_fitting_names or fits(player) or puuid not in players:
+                    players[puuid] = player
+                self.origin[key] = document["seq"]
                 play = {"championid": entry["championId"], "participant_role": entry["teamPosition"]}
                 play.update({column: entry[name] for name, column in STATISTICS.items()})
                 if info["gameMode"] == "STRAWBERRY":
@@ -221,8 +225,25 @@ class Lake:
         known = {column: self.keys(parent, column) | {None} for column, parent in parents.items()}
         passed = [row for row in rows if fits(row) and all(row[column] in known[column] for column in known)]
         self.rejects[table] += len(rows) - len(passed)
+        kept = set(map(id, passed))
+        self.quarantine[table] += [row for row in rows if id(row) not in kept]
         return passed
 
+    def replay(self):
+        """Judge the quarantined participants and items again; return (table, row, outcome) for each."""
+        participant_parents = dict(puuid="players", matchid="game_matches", championid="champions")
+        item_parents, outcomes = dict(participantid="match_participants", itemid="game_items"), []
+        for table, key, parents in [
+            ("match_participants", ["participantid"], participant_parents),
+            ("participant_items", ["participantid", "item_slot"], item_parents),
+        ]:
+            rows, self.quarantine[table] = self.quarantine[table], []
+            self.append(table, key, rows, **parents)
+            fates = dict.fromkeys(map(id, self.quarantine[table]), "held")
+            fates |= dict.fromkeys(map(id, self.tables[table]), "loaded")
+            outcomes += [(table, row, fates.get(id(row), "already_stored")) for row in rows]
+        return outcomes
+
     def load_requested(self, matchids):
         self.load([document for document in self.documents if document["matchid"] in matchids])
 

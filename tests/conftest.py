@@ -40,6 +40,8 @@ def settings(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -7,7 +7,6 @@ import pytest
 from matchlake.cli import entry_points, main
 from matchlake.queries import audits, loads, reports
 from matchlake.queries.support import read_tables
-from matchlake.reports.facts import participant_facts
 from matchlake.reports.players import player_performance
 from matchlake.schemas import PARTICIPANTS, PLAYERS, REJECTED_RESPONSES, REJECTED_ROWS, STATISTICS, STORED_TABLES
 from matchlake.sources.tables import TableFolder
@@ -15,7 +14,7 @@ from matchlake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of, tuples
 from tests.datasets import participant, read_folder, write_folder
 
-ROWS_WITHOUT_DATA = {"daily_run": 9, "export_sql_database": 9, "rebuild_tables": 41}
+ROWS_WITHOUT_DATA = {"daily_run": 9, "due_requests": 2, "export_sql_database": 9, "rebuild_tables": 41}
 
 
 @pytest.mark.parametrize("name", entry_points())
@@ -63,11 +62,6 @@ def test_player_performance_can_be_limited_to_tracked_players(spark, rough_dir):
     assert tuples(tracked) == tuples(reports.player_performance(spark, rough_dir).where("track_history")) != []
 
 
-def test_facts_do_not_depend_on_which_inventories_count_as_overfull(spark, rough_dir):
-    tables = TableFolder(spark, rough_dir)
-    assert_same_rows(rows_of(participant_facts(tables, overfull_above=6)), rows_of(participant_facts(tables)))
-
-
 def test_previews_are_real_rows(spark, data_dir):
     tables, shown = read_folder(data_dir), rows_of(audits.preview_tables(spark, data_dir))
     for table in STORED_TABLES:

@@ -181,7 +181,7 @@ def test_rebuild_tables(trial):
 def test_repair_partial_loads(trial):
     problems = trial.lake.incomplete_matches()
     documents = [document for document in trial.lake.documents if document["own_id"] in problems]
-    trial.lake.load(documents)
+    trial.lake.load(documents, prefer_fitting_names=True)
     participants, items = trial.added("match_participants"), trial.added("participant_items")
     expected = [
         {
@@ -196,6 +196,21 @@ def test_repair_partial_loads(trial):
     trial.check(loads.repair_partial_loads, expected)
 
 
+def test_replay_quarantine(trial):
+    trial.lake.load(trial.lake.documents)
+    trial.lake.refresh_catalogs()
+    expected = [
+        {
+            **{name: row.get(name) for name in ("participantid", "championid", "itemid", "item_slot")},
+            "table_name": table,
+            "seq": trial.lake.origin[row["participantid"]],
+            "outcome": outcome,
+        }
+        for table, row, outcome in trial.lake.replay()
+    ]
+    trial.check(loads.replay_quarantine, expected)
+
+
 def test_incremental_ingest(trial):
     origin = trial.lake.load_one_by_one()
     items = Counter(row["participantid"] for row in trial.added("participant_items"))

@@ -3,6 +3,7 @@
 import datetime
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -13,10 +14,11 @@ from matchlake.models import predictions
 from matchlake.models.features import ROLES, played_before
 from matchlake.models.item_effects import item_win_effects
 from matchlake.models.outliers import unusual_performances
+from matchlake.models.similar_pools import similar_champion_pools
 from matchlake.queries import models
 from matchlake.queries.support import TRAINING_CUTOFF, read_tables
 from matchlake.reports.facts import games
-from matchlake.schemas import ITEMS, MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, STATISTICS
+from matchlake.schemas import ITEMS, MATCHES, PARTICIPANT_ITEMS, PARTICIPANTS, PLAYERS, STATISTICS
 from matchlake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.datasets import frame, participant, read_folder
@@ -89,6 +91,15 @@ def test_later_results_do_not_leak_into_probabilities(spark, small_dir, tmp_path
     assert probabilities(flipped, "flipped") == pytest.approx(probabilities(known, "known"), abs=1e-6)
 
 
+@pytest.mark.parametrize("model", [models.win_from_draft, models.win_from_stats])
+def test_probabilities_do_not_depend_on_the_number_of_partitions(spark, small_dir, settings, model):
+    def probabilities(partitions):
+        settings({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        return {row[0]: row.win_probability for row in model(spark, small_dir).collect()}
+
+    assert probabilities("3") == pytest.approx(probabilities("8"), abs=1e-6)
+
+
 def test_player_styles_are_tight_clusters(spark, large_dir, tmp_path):
     styled = pandas_of(models.player_styles(spark, large_dir, str(tmp_path))).set_index("puuid").sort_index()
     per_player = run_sql(large_dir, MEASURED).to_pandas().groupby("puuid")
@@ -153,6 +164,29 @@ def test_similar_pools_are_true_cosines_and_nearly_the_best(spark, data_dir):
     assert found.similarity.sum() >= 0.97 * sum(values.sum() for values in best.values())
 
 
+def players_with_pools(spark, pools):
+    rows = [participant(puuid, f"m{n}", championid=pick) for puuid in pools for n, pick in enumerate(pools[puuid])]
+    return frame(spark, PARTICIPANTS, rows), frame(spark, PLAYERS, [{"puuid": "tracked", "track_history": True}])
+
+
+@pytest.mark.parametrize("bucket_pools", [4, 2048])
+def test_twins_with_a_wide_pool_are_found_among_many_specialists(spark, bucket_pools):
+    wide = list(range(1, 21))
+    narrow = [*combinations(wide, 1), *combinations(wide[-4:], 2), *combinations(wide[-4:], 3)]
+    pools = {f"specialist{picks}{n}": picks for picks in narrow for n in range(10)}
+    pools |= dict.fromkeys(["tracked", *(f"twin{n}" for n in range(5))], wide)
+    found = similar_champion_pools(*players_with_pools(spark, pools), bucket_pools=bucket_pools)
+    assert dict(found.drop("puuid").collect()) == pytest.approx({f"twin{n}": 1.0 for n in range(5)})
+
+
+def test_similar_pools_keep_their_error_bound_when_buckets_are_a_small_part_of_the_players(spark, large_dir):
+    tables = read_tables(spark, large_dir, PARTICIPANTS, PLAYERS)
+    hashed, exact = (
+        similar_champion_pools(*tables, bucket_pools=size).agg(F.sum("similarity")).first()[0] for size in (64, 10**6)
+    )
+    assert 0.9 * exact <= hashed <= exact
+
+
 def test_player_ratings(spark, data_dir):
     months = defaultdict(lambda: defaultdict(lambda: ([], [])))
     for row in run_sql(data_dir, f"{GAMES} WHERE puuid IS NOT NULL AND match_time IS NOT NULL").to_pylist():
@@ -201,3 +235,12 @@ def test_item_effects_tell_a_helpful_item_from_one_that_only_rich_players_buy(sp
     assert found[luxury].win_rate > found[plain].win_rate + 0.1
     assert abs(found[luxury].effect) < 3 * found[luxury].standard_error < 0.06
     assert abs(found[helpful].effect - 0.2) < 3 * found[helpful].standard_error < 0.06
+
+
+def test_item_effects_have_standard_errors_however_many_items_there_are(spark):
+    participants = [participant(f"p{n}", "m", championid=1, gold_earned=9000, win=n % 3 == 0) for n in range(2100)]
+    items = [{"participantid": f"p{itemid // 2}m", "itemid": itemid} for itemid in range(4200)]
+    matches = frame(spark, MATCHES, [{"matchid": "m", "duration": 1800.0}])
+    played = games(frame(spark, PARTICIPANTS, participants), matches)
+    effects = item_win_effects(frame(spark, PARTICIPANT_ITEMS, items), played, frame(spark, ITEMS, []))
+    assert effects.where("standard_error BETWEEN 0.01 AND 1").count() == 4200

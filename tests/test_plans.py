@@ -7,12 +7,16 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from matchlake.audits.tables import preview_tables
-from matchlake.operators.joins import attach, restrict
+from matchlake.operators.joins import attach, restrict, tiled_join
 from matchlake.operators.merge import new_rows
-from matchlake.queries import audits, loads, planning, reports, staging
-from matchlake.schemas import PARTICIPANTS, STORED_TABLES
+from matchlake.plans.matches import ingest_matches
+from matchlake.queries import audits, loads, models, planning, reports, staging
+from matchlake.schemas import API_RESPONSES, PARTICIPANTS, STORED_TABLES
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import TableFolder
+from matchlake.sources.warehouse import Warehouse
+from tests.compare import tuples
+from tests.datasets import ALL_TABLES, frame, match_response
 
 
 def plan_of(frame):
@@ -61,8 +65,8 @@ def test_filters_do_not_repeat_the_parse(spark, tiny_dir, settings, query, decod
 def test_a_refresh_parses_only_the_responses_it_needs(spark, tiny_dir, written_plans):
     loads.refresh_stale_players(spark, tiny_dir)
     parsing = [plan for plan in written_plans if "parseJson" in plan]
-    # Valid listings, match documents and malformed listings.
-    assert len(parsing) == 3
+    # The listings and the match documents.
+    assert len(parsing) == 2
     assert all("LeftSemi" in plan.split("parseJson", 1)[1].split("FileScan")[0] for plan in parsing)
 
 
@@ -83,6 +87,110 @@ def test_no_cross_joins_and_no_python_in_tasks(spark, tiny_dir, written_plans, q
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", "".join(plans))
 
 
+@pytest.mark.parametrize("query", [planning.pending_requests, planning.recent_fetch_plan])
+def test_planning_parses_listings_once_and_only_the_wanted_matches(spark, tiny_dir, written_plans, settings, query):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = [plan_of(query(spark, tiny_dir)), *written_plans]
+    parses = [re.match("(?s).*?FileScan[^\n]*", part)[0] for plan in plans for part in plan.split("parseJson")[1:]]
+    assert sum("EqualTo(kind,listing)" in parse for parse in parses) == 1
+    assert ["LeftSemi" in parse for parse in parses if "EqualTo(kind,match)" in parse] == [True]
+
+
+@pytest.mark.parametrize(
+    "query, table",
+    [
+        (reports.participant_facts, "participant_items"),
+        (reports.champion_performance, "match_participants"),
+        (loads.upsert_players, "players"),
+        (loads.upsert_matches, "game_matches"),
+        (loads.fill_participant_queues, "match_participants"),
+    ],
+)
+def test_the_main_table_is_read_once(spark, tiny_dir, written_plans, query, table):
+    plans = [plan_of(query(spark, tiny_dir)), *written_plans]
+    assert "".join(plans).count(f"/{table}.parquet") == 1
+
+
+def test_item_tags_do_not_pass_through_the_shuffle_of_the_items(spark, tiny_dir):
+    plan = plan_of(reports.participant_facts(spark, tiny_dir))
+    assert re.search(r"keys=\[participantid#\d+\], functions=\[partial_collect_list\(itemid#\d+L, 0, 0\)\]", plan)
+
+
+def test_a_level_of_item_sets_does_not_replay_the_earlier_ones(spark, tiny_dir, written_plans):
+    reports.frequent_item_sets(spark, tiny_dir)
+    assert max(plan.count("posexplode") for plan in written_plans) == 1
+
+
+@pytest.mark.parametrize("job", [loads.daily_run, loads.expand_frontier])
+def test_a_run_of_several_steps_writes_each_table_once(spark, tiny_dir, tmp_path, job):
+    job(spark, tiny_dir, str(tmp_path))
+    for table in ("players", "game_matches", "match_participants", "participant_items"):
+        assert len(list(tmp_path.glob(f"{table}/*/run=*"))) == 1
+
+
+def test_only_a_load_that_corrects_a_match_rewrites_the_matches(spark, tmp_path):
+    warehouse, folders = Warehouse(spark, tmp_path), []
+    for log in ([match_response(1, 1)], [], [match_response(2, 2)], [match_response(3, 1, gameDuration=900)]):
+        ingest_matches(warehouse, frame(spark, API_RESPONSES, log))
+        folders.append(warehouse.location("game_matches").rpartition("/")[2])
+    assert folders == ["1", "1", "1", "4"]
+    assert tuples(warehouse.read("game_matches"), "matchid", "duration") == [("XX1_1", 900.0), ("XX1_2", 1800.0)]
+
+
+def test_a_tiled_join_spreads_one_small_key_over_many_tasks(spark):
+    left, right = (spark.range(300).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
+    joined = tiled_join(left, right, ["key"], size=50).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(joined) == len(joined.drop_duplicates(["a", "b"])) == 300**2
+    assert joined.task.value_counts(normalize=True).max() < 0.3
+
+
+@pytest.fixture(scope="module")
+def hot_player_dir(spark, tmp_path_factory):
+    """Tables in several files each, in which one player has a third of two months' games."""
+    folder = tmp_path_factory.mktemp("hot")
+    numbers = spark.range(12_000, numPartitions=4).withColumn("key", F.md5(F.col("id").cast("string")))
+    filled = {
+        "players": ["IF(id = 0, 'BOT', key) AS puuid", "true AS track_history"],
+        "game_matches": ["key AS matchid", "id % 2 * 3000000000 AS match_time"],
+        "match_participants": ["key AS participantid", "key AS matchid", "IF(id % 3 = 0, 'BOT', key) AS puuid"],
+    }
+    for name, table in ALL_TABLES.items():
+        rows = numbers.selectExpr(*filled[name]) if name in filled else frame(spark, table, [])
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.participant_facts,
+        loads.ingest_matches,
+        reports.tracked_distance,
+        reports.crawl_priority,
+        models.player_ratings,
+    ],
+)
+def test_joins_on_a_hot_player_are_split(spark, hot_player_dir, settings, monkeypatch, query):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(rows):
+        if re.search(r"Join \[puuid#", plan_of(rows)):
+            plans.append(final_plan_of(rows))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: record(writer._df) or write(writer, path))
+    record(query(spark, hot_player_dir))
+    assert re.search(r"Join\(skew=true\) \[puuid#", "".join(plans))
+
+
 def test_scans_are_pruned_and_filtered(spark, tiny_dir):
     assert "ReadSchema: struct<matchid:string,championid:bigint,win:boolean>" in plan_of(
         reports.champion_synergy(spark, tiny_dir)

@@ -2,16 +2,19 @@
 
 import threading
 from contextlib import contextmanager
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from matchlake.plans.maintenance import compact_tables, create_tables
 from matchlake.queries import loads, reports, streams
 from matchlake.schemas import PARTICIPANTS, PLAYERS, REJECTED_RESPONSES, REJECTED_ROWS, STORED_TABLES
-from matchlake.sources.scratch import materialize, shared_folder
+from matchlake.sources.changes import Changes
+from matchlake.sources.scratch import discard, materialize, shared_folder
 from matchlake.sources.tables import TableFolder
-from matchlake.sources.warehouse import Changes, Warehouse
+from matchlake.sources.warehouse import Warehouse
 from tests.compare import tuples
 from tests.datasets import frame, participant
 
@@ -26,13 +29,13 @@ def contents(spark, data_dir, output_dir):
 
 
 def run_until_stopped(monkeypatch, job, label_part):
-    """Let the participants' write fail in the first edition so labeled, while its other tables get written."""
+    """Let the participants' write fail in the first run so labeled, while its other tables get written."""
     write = Warehouse.write
 
-    def failing_write(self, edition, table, *arguments, **options):
-        if label_part in edition.label and table == PARTICIPANTS:
+    def failing_write(self, run, table, *arguments, **options):
+        if label_part in run.label and table == PARTICIPANTS:
             raise Stop
-        return write(self, edition, table, *arguments, **options)
+        return write(self, run, table, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Warehouse, "write", failing_write)
@@ -43,7 +46,8 @@ def run_until_stopped(monkeypatch, job, label_part):
     "job, stops",
     [
         (loads.ingest_matches, ["ingest"]),
-        (loads.daily_run, ["backfill", "wave"]),
+        (loads.daily_run, ["daily_run"]),
+        (loads.replay_quarantine, ["matches_before", "replay_quarantine"]),
         (streams.incremental_ingest, ["ingest"]),
     ],
 )
@@ -59,7 +63,7 @@ def test_a_stopped_job_resumes_to_the_same_outcome(spark, tiny_dir, tmp_path, mo
 def test_nobody_is_marked_tracked_before_their_matches_are_written(spark, tiny_dir, tmp_path, monkeypatch):
     before = contents(spark, tiny_dir, tmp_path)
     run_until_stopped(monkeypatch, lambda: loads.backfill_roster(spark, tiny_dir, str(tmp_path)), "backfill")
-    assert list(tmp_path.glob("*/players/*.parquet"))
+    assert list(tmp_path.glob("players/*/*/*.parquet"))
     assert contents(spark, tiny_dir, tmp_path) == before
 
 
@@ -71,6 +75,7 @@ def test_nobody_is_marked_tracked_before_their_matches_are_written(spark, tiny_d
         loads.ingest_matches,
         loads.refresh_stale_players,
         loads.repair_partial_loads,
+        loads.replay_quarantine,
         loads.fill_participant_queues,
         loads.upsert_players,
         loads.upsert_matches,
@@ -90,18 +95,33 @@ def test_later_appends_write_only_their_own_rows_and_nothing_is_removed(spark, t
     warehouse = Warehouse(spark, tmp_path, seed={PARTICIPANTS: seed})
     warehouse.publish("one", Changes(append={PARTICIPANTS: first}))
     warehouse.publish("two", Changes(append={PARTICIPANTS: second}))
-    assert spark.read.parquet(str(tmp_path / "000002-two" / "match_participants.added")).count() == 1
+    plain_table = warehouse.location(PARTICIPANTS.name)
 
     reopened = Warehouse(spark, tmp_path)
-    assert reopened.superseded() == []
     compact_tables(reopened)
-    earlier = ["000001-one/match_participants", "000002-two/match_participants.added"]
-    assert reopened.superseded() == [f"{tmp_path}/{folder}" for folder in earlier]
     assert tuples(reopened[PARTICIPANTS], "puuid") == [("a",), ("b",), ("c",)]
-    assert all("compact_tables" in path for path in reopened[PARTICIPANTS].inputFiles())
+    assert all("run=3" in path for path in reopened[PARTICIPANTS].inputFiles())
     create_tables(reopened)
     assert reopened[PARTICIPANTS].isEmpty() and reopened.read("players").columns == PLAYERS.columns
-    assert tuples(reopened.before("two")[PARTICIPANTS], "puuid") == [("a",), ("b",)]
+    assert tuples(spark.read.parquet(plain_table), "puuid", "run") == [("a", 1), ("b", 1), ("c", 2)]
+
+
+def test_runs_are_ordered_by_number_however_many_digits_they_have(spark, tmp_path):
+    (tmp_path / "_runs").mkdir()
+    (tmp_path / "_runs" / "999998-stopped.started").touch()
+    for puuid in ("earlier", "later"):
+        Warehouse(spark, tmp_path).publish(puuid, Changes(replace={PLAYERS: frame(spark, PLAYERS, [{"puuid": puuid}])}))
+    assert Warehouse(spark, tmp_path).labels == ["earlier", "later"]
+    assert tuples(Warehouse(spark, tmp_path)[PLAYERS], "puuid") == [("later",)]
+
+
+def test_only_intermediate_tables_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, intermediate = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(3))
+    files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (given, intermediate)]
+    discard(given)
+    discard(intermediate)
+    assert [file.exists() for file in files] == [True, False]
 
 
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):

@@ -8,6 +8,7 @@ import pytest
 from matchlake.queries import streams
 from matchlake.schemas import API_RESPONSES, STORED_TABLES
 from matchlake.sources.tables import TableFolder
+from matchlake.sources.warehouse import Warehouse
 from tests.compare import tuples
 from tests.datasets import arrow_table, entry, listing_response, match_response, read_folder, response
 
@@ -58,14 +59,32 @@ def test_cuts_and_restarts_do_not_change_the_result(spark, small_dir, tmp_path,
     assert tuples(result) == tuples(job(spark, small_dir))
 
 
-def test_a_stop_before_the_last_counts_are_released_loses_nothing(spark, tmp_path, settings):
+@pytest.mark.parametrize("job", [streams.stream_response_health, streams.stream_champion_totals])
+def test_a_stream_keeps_no_state_that_could_drop_a_row(spark, tmp_path, job):
     landing = Landing(spark, tmp_path)
-    landing.land(response(1, "match", None))
-    # Without its closing empty micro-batch, the stream ends as if it had been stopped just before that one.
-    settings({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
-    landing.run(streams.stream_response_health)
-    settings({"spark.sql.streaming.noDataMicroBatches.enabled": "true"})
-    assert tuples(landing.run(streams.stream_response_health), "usable") == [(1,)]
+    landing.land(match_response(1))
+    assert landing.run(job).count() == 1
+    assert list(landing.output_dir.glob("streams/*/checkpoint")) and not list(landing.output_dir.rglob("state"))
+
+
+def test_each_micro_batch_is_published_by_itself_and_a_stop_between_them_loses_nothing(spark, tmp_path, monkeypatch):
+    landing = Landing(spark, tmp_path, {"champions": [{"championid": 1}], "game_items": [{"itemid": 5}]})
+    for seq in (1, 2, 3):
+        landing.land(match_response(seq, seq))
+        os.utime(landing.log / f"{seq}.parquet", (1e9 + seq, 1e9 + seq))
+    publish = Warehouse.publish
+
+    def publish_only_once(warehouse, *arguments):
+        if warehouse.labels:
+            raise InterruptedError
+        publish(warehouse, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "publish", publish_only_once)
+        landing.run(streams.incremental_ingest)
+    assert tuples(Warehouse(spark, landing.output_dir).read("game_matches"), "matchid") == [("XX1_1",)]
+    assert tuples(landing.run(streams.incremental_ingest), "seq") == [(1,), (2,), (3,)]
+    assert Warehouse(spark, landing.output_dir).labels == ["incremental_ingest"] * 3
 
 
 def test_a_file_that_lands_with_an_old_date_is_picked_up(spark, tmp_path):
