@@ -22,9 +22,11 @@ from matchlake.sources.scratch import materialize
 SHARD_BYTES = 32 * 2**20
 QUERY_BLOCK_TERMS = 1_000_000
 BLOCK_DOCS = 256
+# A shard's *long* lists are its longest ones, as many as fit into a table of this many scores by list and document.
+SKIP_TABLE_SCORES = 2**22
 # WAND may leave lists unread while their bounds sum to less than the threshold. Stopping at this share of it leaves
 # far fewer documents to look up in them, which pays when lists are read as arrays.
-UNREAD_SHARE = 0.25
+UNREAD_SHARE = 0.5
 # Term scores are rounded to multiples of this. Their sums are then exact in any order, so equal texts tie exactly.
 RESOLUTION = 2.0**-32
 
@@ -93,71 +95,76 @@ class _Scoring:
 
 
 class _Shard:
-    """A shard's scored posting lists for the terms in question. A *run* is one list's part in one block of documents."""
+    """A shard's scored posting lists for the asked terms, longest first.
+
+    Nearly all postings that a query touches are in a few long lists. Those are cut into blocks of documents, each
+    with its highest score, and can be skipped. The short lists are cheaper to read than to skip.
+    """
 
     def __init__(self, row: pa.RecordBatch, scoring: _Scoring):
         self.doc_ids, lengths, terms, list_sizes, docs, repeats = (part.flatten().to_numpy() for part in row.columns)
-        self.sizes = look_up(terms, list_sizes, scoring.terms)
-        postings = ranges(look_up(terms, offsets_of(list_sizes), scoring.terms), self.sizes)
-        self.docs, repeats = docs[postings], repeats[postings]
+        sizes = look_up(terms, list_sizes, scoring.terms)
+        order = np.argsort(-sizes)
+        self.list_of_term, self.sizes = np.argsort(order), sizes[order]
+        self.starts = offsets_of(self.sizes)
+        postings = ranges(look_up(terms, offsets_of(list_sizes), scoring.terms)[order], self.sizes)
+        self.docs, repeats = docs[postings].astype(np.intp), repeats[postings]
         damping = scoring.k1 * (1 - scoring.b + scoring.b * lengths / scoring.mean_length)
-        scores = np.repeat(scoring.idf * (scoring.k1 + 1), self.sizes) * repeats / (repeats + damping[self.docs])
+        scores = np.repeat(scoring.idf[order] * (scoring.k1 + 1), self.sizes) * repeats / (repeats + damping[self.docs])
         self.scores = np.ceil(scores / RESOLUTION) * RESOLUTION
 
         self.block_count = -(-len(self.doc_ids) // BLOCK_DOCS)
         self.capacity = self.block_count * BLOCK_DOCS
-        self.keys = owners(offsets_of(self.sizes)) * self.capacity + self.docs
-        bounds = runs(self.keys // BLOCK_DOCS)
-        self.run_starts, self.run_sizes = bounds[:-1], np.diff(bounds)
-        self.run_maxima = per_segment(self.scores, bounds, np.maximum)
-        run_terms, self.run_blocks = np.divmod(self.keys[self.run_starts] // BLOCK_DOCS, self.block_count)
-        self.run_counts = np.bincount(run_terms, minlength=len(self.sizes))
-        self.first_runs = offsets_of(self.run_counts)
-
-    def _read(self, chosen_runs: np.ndarray) -> np.ndarray:
-        """Every document's score from these runs."""
-        postings = ranges(self.run_starts[chosen_runs], self.run_sizes[chosen_runs])
+        long = min(SKIP_TABLE_SCORES // self.capacity, len(sizes))
+        cells = owners(self.starts[: long + 1]) * self.capacity + self.docs[: self.starts[long]]
+        self.skip_table = np.zeros((long, self.block_count, BLOCK_DOCS))
+        self.skip_table.put(cells, self.scores[: len(cells)])
+        self.block_maxima, self.block_sizes = self.skip_table.max(axis=2), np.count_nonzero(self.skip_table, axis=2)
+        self.block_starts = offsets_of(self.block_sizes.ravel())[:-1].reshape(self.block_sizes.shape)
+
+    def _read(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Every document's score from these stretches of postings."""
+        postings = ranges(starts, sizes)
         return np.bincount(self.docs.take(postings), self.scores.take(postings), self.capacity)
 
-    def _skip_to(self, terms: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """The score of each term (row) in each document (column), found without reading the lists."""
-        return look_up(self.keys, self.scores, terms[:, None] * self.capacity + docs)
+    def _skip_to(self, lists: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """The score of each long list (row) for each document (column), found without reading the lists."""
+        return self.skip_table.take(lists[:, None] * self.capacity + docs)
 
     def search(self, terms: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the documents that are among the shard's best ``k`` and reach ``threshold``."""
-        terms = terms[np.argsort(-self.sizes[terms])[: np.count_nonzero(self.sizes[terms])]]
-        if not len(terms):
+        lists = np.sort(self.list_of_term[terms])
+        lists = lists[self.sizes[lists] > 0]
+        if not len(lists):
             return self.doc_ids[:0], self.scores[:0]
-        own_runs = ranges(self.first_runs[terms], self.run_counts[terms])
-        position, block = owners(offsets_of(self.run_counts[terms])), self.run_blocks[own_runs]
-        # bounds[i, j]: the most that a document of block j can get from the i longest lists.
-        bounds = np.zeros((len(terms) + 1, self.block_count))
-        bounds[position + 1, block] = self.run_maxima[own_runs]
-        bounds = bounds.cumsum(axis=0)
-
-        # The documents that lead on the shorter half of the lists set the first threshold.
-        half = len(terms) // 2
-        partial = self._read(own_runs[(position >= half) & (bounds[-1] >= threshold)[block]])
-        seeds = np.flatnonzero(partial)
+        long, short = np.split(lists, [np.searchsorted(lists[:-1], len(self.skip_table))])
+
+        # The documents that lead on the short lists set the first threshold.
+        partial = self._read(self.starts[short], self.sizes[short])
+        seeds = np.flatnonzero(partial > 0)
         if len(seeds) >= k:
-            seeds = np.sort(seeds[np.argpartition(partial[seeds], -k)[-k:]])
-            threshold = max(threshold, (partial[seeds] + self._skip_to(terms[:half], seeds).sum(axis=0)).min())
+            seeds = seeds[np.argpartition(partial[seeds], -k)[-k:]]
+            threshold = max(threshold, (partial[seeds] + self._skip_to(long, seeds).sum(axis=0)).min())
 
+        # bounds[i, j]: the most that a document of block j can get from the i longest lists.
+        bounds = np.zeros((len(long) + 1, self.block_count))
+        np.cumsum(self.block_maxima[long], axis=0, out=bounds[1:])
         # A block whose bounds fall short is skipped. In the others, the lists before the pivot cannot carry a
         # document over the threshold by themselves, so only the lists from the pivot on propose candidates.
-        pivots = np.minimum((bounds[1:] < UNREAD_SHARE * threshold).sum(axis=0), half)
-        live = bounds[-1] >= threshold
-        partial = partial + self._read(own_runs[live[block] & (pivots[block] <= position) & (position < half)])
+        live = partial.reshape(-1, BLOCK_DOCS).max(axis=1) + bounds[-1] >= threshold
+        pivots = (bounds[1:] < UNREAD_SHARE * threshold).sum(axis=0)
+        leading = live & (np.arange(len(long))[:, None] >= pivots)
+        partial += self._read(self.block_starts[long][leading], self.block_sizes[long][leading])
         at_best = partial + np.repeat(np.where(live, bounds[pivots, np.arange(self.block_count)], -np.inf), BLOCK_DOCS)
         candidates = np.flatnonzero(at_best >= max(threshold, RESOLUTION))
         candidates = candidates[np.argsort(-at_best[candidates])]
 
         # Candidates are scored in full, the most promising first, and each batch may raise the threshold.
-        docs, scores, batch = candidates[:0], partial[:0], 2 * k
+        docs, scores, batch = candidates[:0], partial[:0], 4 * k
         while len(candidates):
-            now, candidates, batch = np.sort(candidates[:batch]), candidates[batch:], 4 * batch
+            now, candidates, batch = candidates[:batch], candidates[batch:], 4 * batch
             unread = np.arange(pivots.max())[:, None] < pivots[now // BLOCK_DOCS]
-            full = partial[now] + (self._skip_to(terms[: len(unread)], now) * unread).sum(axis=0)
+            full = partial[now] + (self._skip_to(long[: len(unread)], now) * unread).sum(axis=0)
             docs, scores = np.concatenate([docs, now]), np.concatenate([scores, full])
             if len(scores) >= k:
                 threshold = max(threshold, np.partition(scores, -k)[-k])
