@@ -118,3 +118,16 @@ def plan_layouts(histogram: Mapping[int, int], window: int, depth: int) -> list[
     for chosen in sorted(np.flatnonzero(repeats), key=lambda row: -candidates[row, -1]):
         layouts += _draw([lengths_of[size] for size in candidates[chosen] if size], int(repeats[chosen]), supply)
     return _best_fit(layouts, supply, window)
+
+
+def dissolve_emptiest(layouts: list[Layout], window: int, max_padding: float) -> tuple[list[Layout], Counter]:
+    """Give up the emptiest windows until at most ``max_padding`` of the rest is padding; count the freed lengths."""
+    allowance, kept, freed = 0.0, [], Counter()
+    for layout in sorted(layouts, key=lambda layout: -layout.used):
+        excess = (1 - max_padding) * window - layout.used
+        repeats = layout.repeats if excess <= 0 else min(layout.repeats, max(int(allowance / excess), 0))
+        allowance -= repeats * excess
+        kept += [Layout(layout.contents, repeats)] * (repeats > 0)
+        for length, copies in layout.contents:
+            freed[length] += copies * (layout.repeats - repeats)
+    return kept, +freed

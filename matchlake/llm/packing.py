@@ -1,11 +1,12 @@
 """Packing tokenized documents into training sequences of a fixed window.
 
 ``cut_pieces`` cuts a document only where it is longer than the window. ``pack`` plans on the histogram of the
-pieces' lengths (see ``layouts``) and sends each piece to its place by a join. ``assemble`` builds the sequences.
+pieces' lengths (see ``layouts``) and sends each piece to its place by a join; it cuts again only if the lengths
+cannot fill the windows otherwise. ``assemble`` builds the sequences.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import offsets_of, owners, ranges, to_binary
 from matchlake.llm.bpe import INDEX_BYTES, TOKEN, BytePairCodec
-from matchlake.llm.layouts import Layout, plan_layouts
+from matchlake.llm.layouts import Layout, dissolve_emptiest, plan_layouts
 from matchlake.llm.text import blocks
 from matchlake.sources.scratch import materialize
 
@@ -44,18 +45,25 @@ def cut_pieces(docs: DataFrame, codec: BytePairCodec, end_id: int, window: int =
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, token_ids binary")
 
 
-def _places(layouts: list[Layout]) -> pa.Table:
-    """Which of a length's pieces, by their number, go to which sequences: a row per layout and length in it."""
-    rows, placed, sequences = [], Counter(), 0
+def _places(layouts: list[Layout], loose: Counter, window: int) -> pa.Table:
+    """Where each range of a length's pieces starts, if all sequences are laid end to end, and how many share one.
+
+    The ``loose`` pieces follow the planned windows without gaps, running over from one window into the next.
+    """
+    rows, placed = [], Counter()
+
+    def add(contents: Iterable[tuple[int, int]], repeats: int, position: int) -> None:
+        for length, copies in contents:
+            rows.append((length, placed[length], placed[length] + copies * repeats - 1, copies, position))
+            placed[length] += copies * repeats
+            position += length * copies
+
+    sequences = 0
     for layout in layouts:
-        offset = 0
-        for length, copies in layout.contents:
-            first = placed[length]
-            placed[length] += copies * layout.repeats
-            rows.append((length, first, placed[length] - 1, copies, sequences, offset))
-            offset += length * copies
+        add(layout.contents, layout.repeats, sequences * window)
         sequences += layout.repeats
-    names = ["length", "first_number", "last_number", "copies", "first_sequence", "first_offset"]
+    add(sorted(loose.items()), 1, sequences * window)
+    names = ["length", "first_number", "last_number", "copies", "first_position"]
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
 
 
@@ -72,33 +80,47 @@ def _numbered(pieces: DataFrame, lanes: int) -> DataFrame:
     return laned.join(firsts, ["length", "lane"]).select("piece", "length", (F.col("first") + in_lane).alias("number"))
 
 
-def pack(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> DataFrame:
-    """Add or replace ``sequence_id`` and ``offset`` for rows with a ``length`` from 1 to ``window``.
+def pack(pieces: DataFrame, window: int = WINDOW, depth: int = 3, max_padding: float = 0.01) -> DataFrame:
+    """Add or replace ``sequence_id`` and ``offset`` for the rows of ``cut_pieces``, which may have more columns.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Every row gets a place of its own, repeats
-    included, and keeps its other columns. Pieces of equal length are interchangeable: the layouts depend on the
-    lengths alone, but which such piece takes which place follows the input's partitioning. ``depth`` is the most
-    pieces in a combination of the least-squares step; the greedy step adds any number.
+    included. Pieces of equal length are interchangeable: the layouts depend on the lengths alone, but which such
+    piece takes which place follows the input's partitioning. ``depth`` is the most pieces in a combination of the
+    least-squares step; the greedy step adds any number.
+
+    Whole pieces cannot always fill the windows, as when many are just over half a window long. Then the pieces of
+    the emptiest windows are cut in two where needed, until at most ``max_padding`` of all but the last sequence is
+    padding. With ``max_padding=1`` no piece is ever cut.
     """
     stored = materialize(
-        pieces.select(F.struct("*").alias("piece"), "length", F.monotonically_increasing_id().alias("serial"))
+        pieces.select(F.struct("*").alias("piece"), "length", F.monotonically_increasing_id().alias("serial")),
+        compression="zstd",
     )
     # Lengths that do not fit are counted under null, so there are at most window + 1 rows.
     fitting = F.when(F.col("length").between(1, window), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
-    places = pieces.sparkSession.createDataFrame(_places(plan_layouts(histogram, window, depth)))
+    layouts, loose = dissolve_emptiest(plan_layouts(histogram, window, depth), window, max_padding)
+    places = pieces.sparkSession.createDataFrame(_places(layouts, loose, window))
     lanes = max(MIN_LANES, max(histogram.values(), default=0) // PIECES_PER_LANE)
-    others = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    return (
+    placed = (
         _numbered(stored, lanes)
         .join(F.broadcast(places), "length")
         .where("number BETWEEN first_number AND last_number")
-        .select(
-            *(F.col("piece")[name].alias(name) for name in others),
-            F.expr("first_sequence + (number - first_number) DIV copies AS sequence_id"),
-            F.expr("first_offset + (number - first_number) % copies * length AS offset"),
-        )
+        .withColumn("nth", F.col("number") - F.col("first_number"))
+        .withColumn("position", F.expr(f"first_position + nth DIV copies * {window} + nth % copies * length"))
+        .withColumn("head", F.least("length", window - F.col("position") % window))
+        .selectExpr("piece", "position", "stack(2, 0L, head, head, length - head) AS (skipped, length)")
+        .where("length > 0")
     )
+    piece, skipped, width = F.col("piece"), F.col("skipped"), np.dtype(TOKEN).itemsize
+    columns = {name: piece[name] for name in pieces.columns} | {
+        "start": piece.start + skipped,
+        "length": F.col("length"),
+        "token_ids": F.substring(piece.token_ids, skipped * width + 1, F.col("length") * width),
+        "sequence_id": F.expr(f"(position + skipped) DIV {window}"),
+        "offset": F.expr(f"(position + skipped) % {window}"),
+    }
+    return placed.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def assemble(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:

@@ -108,7 +108,9 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     pieces = packing.cut_pieces(docs, _codec("byte_bpe_50k.json", tokenizer_dir), END_OF_DOCUMENT)
-    return packing.pack(pieces.selectExpr("doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens"))
+    return packing.pack(pieces).selectExpr(
+        "doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
