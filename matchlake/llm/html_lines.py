@@ -54,7 +54,7 @@ class Line(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element; ``block``, ``block_zone`` and ``is_prose`` describe the nearest block element around its text."""
+    """An open element; ``block``, ``block_zone`` and ``is_prose`` describe the block element around its text."""
 
     tag: str
     zone: int
@@ -123,7 +123,8 @@ class _Reader:
         self.open[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        # Browsers ignore an end tag that closes nothing, except for these two.
+        if tag in ("p", "br"):
             self.end_line()
         remaining = self.open[tag] - 1
         while self.open[tag] > remaining >= 0:
