@@ -155,3 +155,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_table(spark, data_dir, "embeddings")
     queries = embeddings.where(_is_query("vec_id")).selectExpr("vec_id AS query_id", "embedding")
     return neighbours.build_index(embeddings).search(queries)
+
+
+COMMANDS = (
+    page_texts,
+    url_verdicts,
+    document_languages,
+    quality_scores,
+    toxicity_scores,
+    near_duplicate_classes,
+    similar_documents,
+    nearest_embeddings,
+    token_digests,
+    packed_pieces,
+)
