@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import look_up, offsets_of, owners, per_segment, ranges, runs, to_lists
-from matchlake.llm.text import Words, blocks, hash_strings, per_text
+from matchlake.llm.text import Words, blocks, hash_strings, ids_and_texts, per_text
 from matchlake.llm.top_k import FOUND_SCHEMA, Leaders, search_in_blocks
 from matchlake.operators.joins import attach
 from matchlake.sources.scratch import materialize
@@ -78,7 +78,7 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     Terms are words in lower case without punctuation, hashed to 64 bits. A null text is an empty document, a row
     without an id is left out, and a repeated row is indexed each time.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna(subset="doc_id")
+    texts = ids_and_texts(docs).dropna(subset="doc_id")
     shards = texts.mapInArrow(lambda batches: map(_invert, blocks(batches, max_bytes=shard_bytes)), INDEX_SCHEMA)
     return materialize(shards, maxRecordsPerFile=1)
 

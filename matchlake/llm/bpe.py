@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from matchlake.llm.arrays import from_binary, look_up, offsets_of, runs, to_binary, to_lists
-from matchlake.llm.text import blocks, matches
+from matchlake.llm.text import blocks, ids_and_texts, matches
 
 TOKEN = "<u4"
 # A partition with more text than this is indexed in several parts.
@@ -259,7 +259,7 @@ def _decoded(batches: Iterator[pa.RecordBatch], codec: BytePairCodec) -> Iterato
 
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """(``doc_id``, ``n_tokens``, ``token_ids``) for each row of (``doc_id``, ``text``). A null text has no tokens."""
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    texts = ids_and_texts(docs)
     return texts.mapInArrow(lambda batches: _encoded(batches, codec), "doc_id long, n_tokens long, token_ids binary")
 
 
@@ -273,7 +273,7 @@ def decode(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """What ``encode`` returns, and as ``text`` what that decodes to: the text as a model will see it."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(
+    return ids_and_texts(docs).mapInArrow(
         lambda batches: _decoded(_encoded(batches, codec), codec),
         "doc_id long, n_tokens long, token_ids binary, text string",
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.llm.text import as_utf8
 from matchlake.sources.scratch import materialize
 
 
@@ -31,5 +32,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
-        .select("text", "label", F.xxhash64("text").alias("draw"))
+        .select(as_utf8(), "label", F.xxhash64("text").alias("draw"))
     )

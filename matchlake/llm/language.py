@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import offsets_of, per_segment, ranges, to_lists
-from matchlake.llm.text import BLOCK_BYTES, Words, blocks, char_ngrams, matches, per_text
+from matchlake.llm.text import BLOCK_BYTES, Words, as_utf8, blocks, char_ngrams, matches, per_text
 
 UNDETERMINED = "und"
 BITS = 17
@@ -140,7 +140,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
 
     The model takes half a megabyte per language. More than ``MAX_LANGUAGES`` are refused.
     """
-    labelled = docs.select("lang", "text").dropna()
+    labelled = docs.dropna(subset=["lang", "text"]).select("lang", as_utf8())
     if docs.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
     table = (

@@ -21,7 +21,7 @@ from matchlake.llm.arrays import whole
 from matchlake.llm.minhash import SKETCH_SCHEMA, Sketches, similarities, sketch, spanning_links
 from matchlake.llm.shingles import map_vectors
 from matchlake.llm.steps import settle
-from matchlake.llm.text import BLOCK_BYTES, ROW_BYTES
+from matchlake.llm.text import BLOCK_BYTES, ROW_BYTES, as_utf8
 from matchlake.operators.graph import connected_components
 from matchlake.operators.joins import attach
 
@@ -44,7 +44,7 @@ def _sketch_texts(
     owned = members.groupBy("text_id").agg(F.min(block).alias("block"))
     texts = (
         docs.select("doc_id", "text", _text_id())
-        .select(block, "text_id", "text")
+        .select(block, "text_id", as_utf8())
         .join(owned.groupBy("block").agg(F.collect_list("text_id").alias("owned")), "block")
         .where(F.array_contains("owned", F.col("text_id")))
         .drop("owned")
@@ -65,7 +65,7 @@ def _with_vector(rows: DataFrame, sketches: DataFrame, key: str, name: str = "ve
 
 
 def _spokes(sketches: DataFrame, threshold: float) -> DataFrame:
-    """Each ``text_id`` with every other ``hub`` of its buckets, that hub's ``rank``, and whether they are ``linked``."""
+    """Each ``text_id`` with every other ``hub`` of its buckets, that hub's ``rank``, and if they are ``linked``."""
     entries = sketches.select(F.explode("bands").alias("bucket"), "text_id", "shared_part")
     hubs = (
         entries.groupBy("bucket")

@@ -179,7 +179,7 @@ class VectorIndex:
         probes: int | None = None,
         block_values: int = QUERY_BLOCK_VALUES,
     ) -> DataFrame:
-        """The nearest ``k`` found for each (``query_id``, ``embedding``): (``query_id``, ``rank``, ``vec_id``, ``score``).
+        """The nearest ``k`` for each (``query_id``, ``embedding``): (``query_id``, ``rank``, ``vec_id``, ``score``).
 
         The score is the Euclidean distance in double precision; ties go to the smaller ``vec_id``. A vector whose
         ``vec_id`` is the ``query_id`` is no candidate. Queries that ``build_index`` would leave out return nothing,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from matchlake.llm.arrays import offsets_of, owners, ranges, to_binary
 from matchlake.llm.bpe import INDEX_BYTES, TOKEN, BytePairCodec
 from matchlake.llm.layouts import Layout, dissolve_emptiest, plan_layouts
-from matchlake.llm.text import blocks
+from matchlake.llm.text import blocks, ids_and_texts
 from matchlake.sources.scratch import materialize
 
 WINDOW = 2048
@@ -41,7 +41,7 @@ def cut_pieces(docs: DataFrame, codec: BytePairCodec, end_id: int, window: int =
             columns = [block["doc_id"].take(doc), start, length, tokens[doc], to_binary(ids, offsets_of(length))]
             yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "token_ids"])
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    texts = ids_and_texts(docs)
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, token_ids binary")
 
 

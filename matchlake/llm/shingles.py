@@ -87,7 +87,7 @@ def map_vectors(
     function: Callable[[pa.Table, Vectors], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Apply ``function`` to the distinct texts of each block of (``block``, ``text_id``, ``text``), and their vectors."""
+    """Apply ``function`` to each block's distinct rows of (``block``, ``text_id``, ``text``) and their vectors."""
     buckets = math.ceil(block_count / BLOCKS_PER_BUCKET)
 
     def ask(block: pa.Table) -> pa.Table:

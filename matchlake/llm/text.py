@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import from_binary, offsets_of, per_segment, ranges, scramble, whole
@@ -40,6 +40,15 @@ def blocks(
         yield pa.concat_batches(pending)
 
 
+def as_utf8(text: Column | str = "text") -> Column:
+    """The column ``text``, with U+FFFD for bytes that are not UTF-8. Spark lets those through, but Arrow does not."""
+    return F.make_valid_utf8(text).alias("text")
+
+
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), as_utf8())
+
+
 def per_text(
     function: Callable[[pa.Array], pa.Array], return_type: str, max_bytes: int = BLOCK_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -49,7 +58,7 @@ def per_text(
         parts = blocks([pa.record_batch({"text": texts})], max_bytes=max_bytes)
         return pa.concat_arrays([function(part["text"]) for part in parts])
 
-    return F.arrow_udf(by_block, return_type)
+    return lambda text: F.arrow_udf(by_block, return_type)(as_utf8(text))
 
 
 def matches(strings: pa.Array, pattern: str) -> np.ndarray:

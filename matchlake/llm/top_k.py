@@ -5,6 +5,7 @@ its own best ``k`` per query, and those are merged. Neither the index nor the qu
 """
 
 from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import ranges, runs
-from matchlake.operators.merge import union_all
 from matchlake.sources.scratch import materialize
 
 FOUND_SCHEMA = "query long, query_id long, id long, cost double"
@@ -66,7 +66,8 @@ def _blocks(queries: DataFrame, max_values: int) -> Iterator[list[Row]]:
 
 
 def search_in_blocks(queries: DataFrame, scan: Callable[[list[Row]], DataFrame], k: int, max_values: int) -> DataFrame:
-    """The merged results of ``scan`` for all queries. A block is one query, or has a total ``size`` of ``max_values``."""
-    nothing = queries.sparkSession.range(0).selectExpr("id AS query", "id AS query_id", "id", "double(id) AS cost")
-    results = [materialize(best_per_query(scan(block), k)) for block in _blocks(queries, max_values)]
-    return union_all(results or [best_per_query(nothing, k)])
+    """The merged results of ``scan``. A block is a single query, or its ``size`` sums to at most ``max_values``."""
+    spark, files = queries.sparkSession, []
+    for block in _blocks(queries, max_values):
+        files += materialize(best_per_query(scan(block), k)).inputFiles()
+    return spark.read.schema("query_id long, rank int, id long, cost double").parquet(*map(unquote, files))

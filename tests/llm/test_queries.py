@@ -3,6 +3,7 @@
 import hashlib
 import html
 import re
+import runpy
 import zlib
 
 import numpy as np
@@ -142,23 +143,28 @@ def test_each_pipeline_stage_takes_effect(spark, large_dir, tokenizer_dir):
     assert set(kept["packing"].doc_id) == set(kept["near_duplicates"].doc_id) < set(kept["toxicity"].doc_id)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.toxicity_scores,
-        queries.near_duplicate_classes,
-        queries.token_digests,
-        queries.packed_pieces,
-        queries.document_languages,
-        queries.url_verdicts,
-        queries.quality_scores,
-        queries.similar_documents,
-        queries.page_texts,
-        queries.nearest_embeddings,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*queries.COMMANDS, corpus_pipeline.run])
 @pytest.mark.parametrize("count", [0, 3])
 def test_tables_that_are_empty_or_hold_only_nulls(spark, tiny_dir, tmp_path, tokenizer_dir, query, count):
     folder = copy_of(tiny_dir, tmp_path, lambda _, rows: pa.Table.from_pylist([{}] * count, rows.schema))
     assert len(query(spark, folder).collect()) <= count
+
+
+@pytest.mark.parametrize(
+    "query", [queries.document_languages, queries.similar_documents, queries.token_digests, corpus_pipeline.run]
+)
+def test_bytes_that_are_not_utf8_stop_nothing(spark, tiny_dir, tmp_path, tokenizer_dir, query):
+    def corrupt(name, rows):
+        """Deliberately end each text in half a character."""
+        if name != "documents":
+            return rows
+        texts = pa.array([text.encode() + b" caf\xc3" for text in rows["text"].to_pylist()]).view(pa.string())
+        return rows.set_column(1, "text", texts)
+
+    assert query(spark, copy_of(tiny_dir, tmp_path, corrupt)).collect()
+
+
+def test_the_command_line_saves_a_result(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["matchlake.llm", "document_languages", tiny_dir, "--save", f"{tmp_path}/saved"])
+    runpy.run_module("matchlake.llm", run_name="__main__")
+    assert spark.read.parquet(f"{tmp_path}/saved").count() == len(table(tiny_dir, "documents"))
