@@ -38,8 +38,11 @@ SECOND_PERSON = """
 FOLDS = 4
 ALL_FOLDS = FOLDS
 STEM_LENGTHS = (4, 5, 6, 7, 8)
-MIN_TOXIC_TEXTS = 3
-STANDARD_ERRORS = 3.0
+# A text casts a whole vote for a term that it uses twice, and once more for every so many words. A passing use in a
+# long text says little and counts for a fraction.
+WORDS_PER_USE = 100
+MIN_TOXIC_VOTES = 1.5
+STANDARD_ERRORS = 2.0
 
 
 def _terms(words: pa.Array) -> list[pa.Array]:
@@ -72,30 +75,35 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         words = Words.of(block["text"]).normalized()
         terms = pa.concat_arrays(_terms(words.vocabulary)).dictionary_encode()
-        occurrences = terms.indices.to_numpy().astype(np.int64).reshape(len(STEM_LENGTHS) + 1, -1)[:, words.index]
-        pairs = np.sort(occurrences * len(block) + owners(words.offsets), axis=None)
-        term, text = np.divmod(pairs[runs(pairs)[:-1]], len(block))
+        numbers = terms.indices.to_numpy().astype(np.int64).reshape(len(STEM_LENGTHS) + 1, -1)
+        is_new = np.diff(numbers, axis=0, prepend=-1) != 0
+        pairs = np.sort((numbers[:, words.index] * len(block) + owners(words.offsets))[is_new[:, words.index]])
+        bounds = runs(pairs)
+        term, text = np.divmod(pairs[bounds[:-1]], len(block))
+        votes = np.minimum(np.diff(bounds) / (2 + words.counts[text] / WORDS_PER_USE), 1)
+        # In multiples of a power of two, votes add up to the same sum in any order.
+        votes = np.round(votes * 1024) / 1024
         column = (block["label"].to_numpy() * FOLDS + block["fold"].to_numpy())[text]
         size = len(terms.dictionary)
-        counts = np.bincount(column * size + term, minlength=2 * FOLDS * size).reshape(2 * FOLDS, size)
+        counts = np.bincount(column * size + term, votes, minlength=2 * FOLDS * size).reshape(2 * FOLDS, size)
         yield pa.record_batch({"term": terms.dictionary, **dict(zip(_COUNT_COLUMNS, counts))})
 
 
 def _weight(toxic: Column, clean: Column, base_rate: float) -> Column:
-    """How far the Wilson lower bound on the toxic share of a term's texts lies above that of all texts."""
-    z, texts = STANDARD_ERRORS, toxic + clean
-    bound = (toxic + z**2 / 2 - z * F.sqrt(F.try_divide(toxic * clean, texts) + z**2 / 4)) / (texts + z**2)
-    return F.when(toxic >= MIN_TOXIC_TEXTS, F.greatest(bound - base_rate, F.lit(0.0))).otherwise(0.0)
+    """How far the Wilson lower bound on the toxic share of a term's votes lies above that of all texts."""
+    z, votes = STANDARD_ERRORS, toxic + clean
+    bound = (toxic + z**2 / 2 - z * F.sqrt(F.try_divide(toxic * clean, votes) + z**2 / 4)) / (votes + z**2)
+    return F.when(toxic >= MIN_TOXIC_VOTES, F.greatest(bound - base_rate, F.lit(0.0))).otherwise(0.0)
 
 
 def mine_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> MinedLexicon:
     """The heaviest terms of the rows (``text``, ``label``, ``fold``), of which the share ``base_rate`` is toxic."""
-    schema = ", ".join(["term string", *(f"{name} long" for name in _COUNT_COLUMNS)])
+    schema = ", ".join(["term string", *(f"{name} double" for name in _COUNT_COLUMNS)])
 
-    def texts(kind: str, left_out: int) -> Column:
+    def votes(kind: str, left_out: int) -> Column:
         return sum(F.sum(f"{kind}_{fold}") for fold in range(FOLDS) if fold != left_out)
 
-    weights = [_weight(texts("toxic", fold), texts("clean", fold), base_rate) for fold in range(FOLDS + 1)]
+    weights = [_weight(votes("toxic", fold), votes("clean", fold), base_rate) for fold in range(FOLDS + 1)]
     table = (
         examples.mapInArrow(_count_terms, schema)
         .groupBy("term")

@@ -2,8 +2,9 @@
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,16 @@ from matchlake.llm.arrays import offsets_of, per_segment, to_lists
 from matchlake.llm.labels import labelled_sample
 from matchlake.llm.lexicon import ALL_FOLDS, FIXED_LEXICONS, FOLDS, SECOND_PERSON, MinedLexicon, mine_lexicon
 from matchlake.llm.text import Words, blocks, matches, per_text, plain
+from matchlake.operators.merge import union_all
+from matchlake.session import run_together
 from matchlake.sources.scratch import materialize
 
 # A word of the mined lexicon is a *hit*, like any word of the fixed ones, from this weight on.
 HIT_WEIGHT = 0.1
 ADDRESS_WORDS = 3
 PASSAGE_WORDS = 100
+# A leaf holds at least this share of the sample, so that a few wrong labels get no leaf of their own.
+MIN_LEAF_SHARE = 0.005
 
 # Signs in place of letters (1d10t), letters spelled out (i.d.i.o.t), or a letter drawn out (idiooot).
 _OBFUSCATED = "|".join(
@@ -91,14 +96,19 @@ def _feature_lists(texts: pa.Array, lexicon: MinedLexicon, folds: np.ndarray | i
     return to_lists(matrix.ravel(), np.arange(len(texts) + 1) * matrix.shape[1])
 
 
-def _boosted(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
-    return trees.transform(rows).withColumn("uncalibrated", vector_to_array("probability")[1])
+def _boosted(ensembles: Sequence[GBTClassificationModel], rows: DataFrame) -> DataFrame:
+    """Add ``uncalibrated``, the mean of the probabilities that the ensembles give."""
+    rows = rows.withColumn("uncalibrated", F.lit(0.0))
+    for trees in ensembles:
+        share = vector_to_array("probability")[1] / len(ensembles)
+        rows = trees.transform(rows).withColumn("uncalibrated", F.col("uncalibrated") + share).select(rows.columns)
+    return rows
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicon: MinedLexicon
-    trees: GBTClassificationModel
+    ensembles: Sequence[GBTClassificationModel]
     calibration: IsotonicRegressionModel
 
     def transform(self, docs: DataFrame, output: str = "score") -> DataFrame:
@@ -106,7 +116,7 @@ class ToxicityModel:
         lexicon = self.lexicon
         describe = per_text(lambda texts: _feature_lists(texts, lexicon), "array<double>")
         described = docs.select(F.struct("*").alias("doc"), array_to_vector(describe("text")).alias("features"))
-        scored = self.calibration.transform(_boosted(self.trees, described))
+        scored = self.calibration.transform(_boosted(self.ensembles, described))
         others = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() != output.lower()]
         return scored.select(*others, F.col("calibrated").alias(output))
 
@@ -126,20 +136,23 @@ def fit_toxicity(
     labels: DataFrame,
     max_training_rows: int = 30_000,
     max_terms: int = 50_000,
-    trees: int = 20,
+    trees: int = 15,
     depth: int = 3,
 ) -> ToxicityModel | ConstantModel:
     """Learn from at most ``max_training_rows`` of the documents that ``labels`` (``doc_id``, ``label``) covers.
 
-    The trees grow on three folds of that sample, and the fourth calibrates them. ``labelled_sample`` says how
-    nulls and repeats count. If the trees would see only one label, every text scores the sample's toxic share,
-    or 0 if there is no sample.
+    An ensemble is grown without each of the sample's four folds, and their scores on the folds that they have not
+    seen calibrate their mean. ``labelled_sample`` says how nulls and repeats count. If no ensemble would see both
+    labels, every text scores the sample's toxic share, or 0 if there is no sample.
     """
     examples = labelled_sample(docs, labels, max_training_rows).withColumn("fold", F.pmod("draw", F.lit(FOLDS)))
-    grows_trees = F.col("fold") > 0
-    base_rate, spread = examples.agg(F.avg("label"), F.var_pop(F.when(grows_trees, F.col("label")))).first()
-    if not spread:
-        return ConstantModel(base_rate or 0.0)
+    counts = np.zeros((FOLDS, 2))
+    for fold, label, count in examples.groupBy("fold", "label").count().collect():
+        counts[fold, label] = count
+    base_rate = float(counts[:, 1].sum() / max(counts.sum(), 1))
+    left_out = [F.col("fold") == fold for fold in range(FOLDS) if (counts.sum(axis=0) > counts[fold]).all()]
+    if not left_out:
+        return ConstantModel(base_rate)
     lexicon = mine_lexicon(examples, base_rate, max_terms)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,10 +167,14 @@ def fit_toxicity(
         .sortWithinPartitions("draw", "label")
         .withColumn("features", array_to_vector("features"))
     )
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=128, minInstancesPerNode=5, seed=0)
-    boosted = booster.fit(described.where(grows_trees))
+    least_leaf = max(int(MIN_LEAF_SHARE * counts.sum()), 3)
+    booster = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=128, minInstancesPerNode=least_leaf, seed=0
+    )
+    spark = docs.sparkSession
+    ensembles = run_together(spark, [partial(booster.copy().fit, described.where(~fold)) for fold in left_out])
+    unseen = union_all(_boosted([ensemble], described.where(fold)) for ensemble, fold in zip(ensembles, left_out))
     # The two ends keep the calibration defined, and rising, however few rows there are for it.
-    ends = docs.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS uncalibrated", "id AS label")
-    unseen = _boosted(boosted, described.where(~grows_trees)).select("uncalibrated", "label").unionByName(ends)
-    calibration = IsotonicRegression(featuresCol="uncalibrated", predictionCol="calibrated").fit(unseen)
-    return ToxicityModel(lexicon, boosted, calibration)
+    ends = spark.range(2, numPartitions=1).selectExpr("double(id) AS uncalibrated", "id AS label")
+    calibrator = IsotonicRegression(featuresCol="uncalibrated", predictionCol="calibrated")
+    return ToxicityModel(lexicon, ensembles, calibrator.fit(unseen.select(ends.columns).union(ends).coalesce(1)))
