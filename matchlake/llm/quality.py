@@ -4,7 +4,7 @@ Words, word pairs and character n-grams are hashed to rows of an embedding table
 rows, and a softmax layer turns that into the probability of good quality. Case and punctuation are kept, as
 they are what gives junk away.
 
-Training is stochastic gradient descent with model averaging: in each round every shard of the labelled sample
+Training is stochastic gradient descent with model averaging: in each epoch every shard of the labelled sample
 descends from the current model in a task of its own, and the changes are averaged.
 """
 
@@ -113,22 +113,22 @@ def fit_quality(
     labels: DataFrame,
     max_training_rows: int = 16_000,
     shards: int = 8,
-    rounds: int = 3,
+    epochs: int = 3,
     learning_rate: float = 0.2,
     min_steps: int = 1000,
 ) -> QualityModel:
     """Learn from at most ``max_training_rows`` of the documents that ``labels`` (``doc_id``, ``label``) covers.
 
-    In each round a shard visits each of its texts, and revisits them until it has taken ``min_steps`` steps.
+    In each epoch a shard visits each of its texts, and revisits them until it has taken ``min_steps`` steps.
     ``labelled_sample`` says how nulls and repeats count. Without labelled rows every text scores 0.5.
     """
     by_shard = labelled_sample(docs, labels, max_training_rows).groupBy(F.pmod("draw", F.lit(shards)).alias("shard"))
     parameters = np.zeros((2**BITS + 2) * DIMENSIONS + 2, np.float32)
     _model_of(parameters).output[:] = np.random.default_rng(0).normal(0, DIMENSIONS**-0.5, (DIMENSIONS, 2))
 
-    def after_round(start: np.ndarray, number: int) -> np.ndarray:
+    def after_epoch(start: np.ndarray, number: int) -> np.ndarray:
         def descend(key: tuple, shard: pa.Table) -> pa.Table:
-            progress = (number + np.linspace(0, 1, max(len(shard), min_steps), endpoint=False)) / rounds
+            progress = (number + np.linspace(0, 1, max(len(shard), min_steps), endpoint=False)) / epochs
             own = start.copy()
             _descend(_model_of(own), shard, (learning_rate * (1 - progress)).astype(np.float32), seed=number)
             return pa.table({"shard": [key[0].as_py()], "parameters": [own.tobytes()]})
@@ -136,6 +136,6 @@ def fit_quality(
         results = sorted(by_shard.applyInArrow(descend, "shard long, parameters binary").collect())
         return np.mean([np.frombuffer(row.parameters, np.float32) for row in results] or [start], axis=0)
 
-    for number in range(rounds):
-        parameters = after_round(parameters, number)
+    for number in range(epochs):
+        parameters = after_epoch(parameters, number)
     return _model_of(parameters)
