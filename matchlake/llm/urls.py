@@ -62,7 +62,7 @@ def _containing(holders: DataFrame, rules: DataFrame) -> DataFrame:
 def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.001,
-    min_urls: int = 5,
+    min_urls: int = 10,
     min_confidence: float = 0.9,
     max_tokens: int = 10,
 ) -> DataFrame:

@@ -44,7 +44,7 @@ def test_mined_rules_are_those_of_counting_all_combinations(examples, mined):
         subsets = [frozenset(subset) for size in range(1, len(tokens) + 1) for subset in combinations(tokens, size)]
         matches.update(subsets)
         hits.update(subsets * blocked)
-    passing = [tokens for tokens in hits if hits[tokens] >= 5 and hits[tokens] / matches[tokens] >= 0.9]
+    passing = [tokens for tokens in hits if hits[tokens] >= 10 and hits[tokens] / matches[tokens] >= 0.9]
     smallest = [tokens for tokens in passing if not any(other < tokens for other in passing)]
     assert {frozenset(row.tokens): (row.support, row.confidence) for row in mined.collect()} == {
         tokens: (hits[tokens] / 1500, hits[tokens] / matches[tokens]) for tokens in smallest
