@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+MAX_CONCURRENT_ACTIONS = 16
+
 # No result depends on these settings; they only affect speed and memory.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -45,6 +47,6 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
     Results come back in order. A failure is raised once every action has ended.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

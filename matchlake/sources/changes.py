@@ -1,9 +1,10 @@
 """What a job changes in the tables, and the tables as they are between the steps of one run."""
 
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from matchlake.schemas import REJECTED_RESPONSES, REJECTED_ROWS, Table
 from matchlake.session import run_together
@@ -44,35 +45,55 @@ class Changes:
         return _overwritten(rows, self.update[table], table) if table in self.update else rows
 
 
+def _first_rejections(steps: list[DataFrame], table: Table) -> DataFrame:
+    """The rejects of several steps, without those that an earlier step had rejected already."""
+    numbered = (conform(rows, table).withColumn("step", F.lit(step)) for step, rows in enumerate(steps))
+    first = F.min("step").over(Window.partitionBy(*table.key))
+    return reduce(DataFrame.union, numbered).withColumn("first", first).where("step = first")
+
+
 class Draft:
-    """Tables with the ``changes`` of a run's steps laid over them, so that the run writes each table only once."""
+    """Tables with the changes of a run's steps laid over them, so that the run writes each table only once.
+
+    The quarantine is the exception: steps only add to it, so they see it as it was before the run.
+    """
 
     def __init__(self, base: Tables):
-        self.base = base
-        self.changes = Changes()
+        self._base = base
+        self._changes = Changes()
+        self._rejects: dict[Table, list[DataFrame]] = {REJECTED_RESPONSES: [], REJECTED_ROWS: []}
+        self._unsettled: set[Table] = set()
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self.changes.applied(self.base, table)
+        return self._changes.applied(self._base, table)
+
+    @property
+    def changes(self) -> Changes:
+        """All steps as one."""
+        rejects = {table: _first_rejections(steps, table) for table, steps in self._rejects.items() if steps}
+        return Changes(self._changes.replace, rejects | self._changes.append, self._changes.update)
 
     def apply(self, step: Changes) -> None:
-        replaced, appended, updated = self.changes.replace, self.changes.append, self.changes.update
+        replaced, appended, updated = self._changes.replace, self._changes.append, self._changes.update
         for table, rows in step.replace.items():
             replaced[table] = rows
-            appended.pop(table, None)
-            updated.pop(table, None)
+            for pending in (appended, updated, self._rejects):
+                pending.pop(table, None)
         for table, rows in step.append.items():
-            rows = conform(rows, table)
-            appended[table] = appended[table].unionByName(rows) if table in appended else rows
+            if table in self._rejects:
+                self._rejects[table].append(rows)
+            elif table in appended:
+                appended[table] = conform(appended[table], table).union(conform(rows, table))
+            else:
+                appended[table] = rows
+        self._unsettled |= step.update.keys() & updated.keys()
         for table, rows in step.update.items():
             updated[table] = _overwritten(updated[table], rows, table) if table in updated else rows
 
     def settle(self) -> None:
-        """Compute the changes that build on those of earlier steps, so that plans do not grow from step to step."""
-        appended, updated = self.changes.append, self.changes.update
-        pending = [(updated, table) for table in updated]
-        pending += [(appended, table) for table in (REJECTED_RESPONSES, REJECTED_ROWS) if table in appended]
-        frames = [frames_by_table[table] for frames_by_table, table in pending]
-        if frames:
-            computed = run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
-            for (frames_by_table, table), rows in zip(pending, computed):
-                frames_by_table[table] = rows
+        """Compute the updates that lie on top of earlier ones, so that plans do not grow from step to step."""
+        updated = self._changes.update
+        if tables := list(self._unsettled & updated.keys()):
+            actions = [partial(materialize, updated[table]) for table in tables]
+            updated.update(zip(tables, run_together(updated[tables[0]].sparkSession, actions)))
+        self._unsettled.clear()
