@@ -79,7 +79,8 @@ def test_a_later_export_updates_changed_rows(spark, tmp_path):
         players = [dict(zip(PLAYERS.columns, row)) for row in rows]
         loads.export_sql_database(spark, write_folder(tmp_path / str(number), {"players": players}), f"{tmp_path}/out")
     with EmbeddedDatabase(spark, f"{tmp_path}/out/database") as database:
-        assert tuples(database.query("SELECT * FROM players"), *PLAYERS.columns[:3]) == [*versions[1], versions[0][2]]
+        exported = tuples(database.query("SELECT * FROM players"), *PLAYERS.columns[:3])
+    assert sorted(exported) == [*versions[1], versions[0][2]]
 
 
 def test_the_database_enforces_keys_and_widths(spark, awkward_dir, tmp_path):
