@@ -22,6 +22,7 @@ from matchlake.llm.text import per_text
 from matchlake.llm.urls import host_of, path_of
 from matchlake.operators.joins import attach
 from matchlake.operators.ordered import Ordering, previous
+from matchlake.sources.scratch import discard
 
 # A marked region is taken for the article if it holds this share of the text outside the furniture.
 MARKED_SHARE = 0.1
@@ -82,9 +83,10 @@ def _template_lines(pages: DataFrame) -> DataFrame:
         .select("host", "page", path_of("url").alias("path"), per_text(_outlines, "array<int>")("html").alias("lines"))
         .groupBy("host", "page")
         .agg(F.min("path").alias("path"), F.first("lines").alias("lines"))
-    ).where(F.size("lines") > 0)
+    )
     by_path = Ordering(["host"], ["path", "page"])
-    adjacent = by_path.look_back(by_path.slice(outlines), before=previous("page", "path", "lines"))
+    sliced = by_path.slice(outlines.where(F.size("lines") > 0))
+    adjacent = by_path.look_back(sliced, before=previous("page", "path", "lines"))
     pairs = (
         adjacent.dropna(subset="before")
         .withColumn("nearness", _common_folders(F.col("path"), F.col("before.path")))
@@ -99,7 +101,10 @@ def _template_lines(pages: DataFrame) -> DataFrame:
     both = usable.groupBy("page").agg(F.max(opinion).alias("near"), F.min(opinion).alias("far"))
     agreed = F.zip_with("near.shared", "far.shared", lambda one, other: one & other)
     is_tie = F.col("near.nearness") == F.col("far.nearness")
-    return settle(both.select("page", F.when(is_tie, agreed).otherwise(F.col("near.shared")).alias("shared")))
+    template = settle(both.select("page", F.when(is_tie, agreed).otherwise(F.col("near.shared")).alias("shared")))
+    for spent in (outlines, sliced, compared):
+        discard(spent)
+    return template
 
 
 def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
