@@ -7,11 +7,8 @@ from matchlake.functions.logic import first_label
 from matchlake.operators.constraints import check_parent, check_widths
 from matchlake.operators.joins import attach, flag_present, restrict
 from matchlake.operators.merge import stored_keys, union_all
-from matchlake.plans.catalogs import merge_catalogs
-from matchlake.plans.matches import match_changes
 from matchlake.schemas import PARTICIPANT_ITEMS, PARTICIPANTS, REJECTED_ROWS, STORED_TABLES, Table
 from matchlake.sources.changes import Changes, Draft
-from matchlake.sources.documents import vet_match_responses
 from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import Tables
 from matchlake.sources.warehouse import Warehouse
@@ -61,15 +58,3 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     draft.apply(Changes(replace={REJECTED_ROWS: union_all([others, held])}))
     warehouse.publish("replay_quarantine", draft.changes)
     return judged.select("table_name", "seq", "participantid", "championid", "itemid", "item_slot", "outcome")
-
-
-def catch_up_and_replay(warehouse: Warehouse, responses: DataFrame, catalog_responses: DataFrame) -> DataFrame:
-    """Load the landed matches, then the catalogs, then ``replay_quarantine``. A stopped run goes on where it was."""
-    steps = {
-        "matches_before_replay": lambda: match_changes(warehouse, vet_match_responses(responses)),
-        "catalogs_before_replay": lambda: merge_catalogs(warehouse, catalog_responses).changes,
-    }
-    labels, last = list(steps), next(reversed(warehouse.labels), None)
-    for label in labels[labels.index(last) + 1 if last in labels else 0 :]:
-        warehouse.publish(label, steps[label]())
-    return replay_quarantine(warehouse)

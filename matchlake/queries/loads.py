@@ -111,9 +111,9 @@ def repair_partial_loads(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def replay_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the landed matches and catalogs, then the participants and items that had to wait for the catalogs."""
-    inputs, warehouse = open_job(spark, data_dir, output_dir)
-    return replay.catch_up_and_replay(warehouse, inputs.responses(), inputs[CATALOG_RESPONSES])
+    """Load the quarantined participants and items that the catalogs have caught up with; list each row's outcome."""
+    _, warehouse = open_job(spark, data_dir, output_dir)
+    return replay.replay_quarantine(warehouse)
 
 
 def fill_participant_queues(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,13 @@
 """The few folder operations that Spark has no API for, on any Hadoop-compatible file system."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that a frame reads, as paths that Spark's readers take."""
+    return [unquote(uri) for uri in rows.inputFiles()]
 
 
 class Folder:

@@ -12,11 +12,13 @@ keeps no state and cannot drop a row; everything that aggregates happens in the
 from collections.abc import Callable
 from posixpath import basename
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.schemas import Field, Table
 from matchlake.sources.changes import Changes
+from matchlake.sources.folders import files_of
 from matchlake.sources.warehouse import Warehouse
 
 POLL_SECONDS = 2
@@ -45,11 +47,11 @@ def catch_up(
         return [names for _, names in sorted(batches)]
 
     def fold_new_files() -> None:
-        paths = {basename(path): path for path in read(f"{folder}/journal").inputFiles()}
+        paths = {basename(path): path for path in files_of(read(f"{folder}/journal"))}
         if fresh := {name: path for name, path in paths.items() if name not in folded}:
             for names in by_batch(fresh) if in_turn else [list(fresh)]:
                 changes = fold(read(*map(fresh.get, names)).drop("batch"))
-                changes.append[ledger] = spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("file"))
+                changes.append[ledger] = spark.createDataFrame(pa.table({"file": names})).coalesce(1)
                 warehouse.publish(job, changes)
             folded.update(fresh)
 

@@ -208,6 +208,8 @@ def test_replay_quarantine(trial):
         }
         for table, row, outcome in trial.lake.replay()
     ]
+    loads.ingest_matches(*trial.arguments)
+    loads.refresh_catalogs(*trial.arguments)
     trial.check(loads.replay_quarantine, expected)
 
 

@@ -47,7 +47,6 @@ def run_until_stopped(monkeypatch, job, label_part):
     [
         (loads.ingest_matches, ["ingest"]),
         (loads.daily_run, ["daily_run"]),
-        (loads.replay_quarantine, ["matches_before", "replay_quarantine"]),
         (streams.incremental_ingest, ["ingest"]),
     ],
 )
@@ -60,6 +59,20 @@ def test_a_stopped_job_resumes_to_the_same_outcome(spark, tiny_dir, tmp_path, mo
     assert contents(spark, tiny_dir, bumpy) == contents(spark, tiny_dir, smooth)
 
 
+def test_a_stopped_replay_changes_nothing_and_a_finished_one_loads_rows_once(spark, small_dir, tmp_path, monkeypatch):
+    def replay():
+        return loads.replay_quarantine(spark, small_dir, str(tmp_path)).where("outcome = 'loaded'").count()
+
+    loads.ingest_matches(spark, small_dir, str(tmp_path))
+    loads.refresh_catalogs(spark, small_dir, str(tmp_path))
+    before = contents(spark, small_dir, tmp_path)
+    run_until_stopped(monkeypatch, replay, "replay")
+    assert contents(spark, small_dir, tmp_path) == before
+    assert replay() > 0
+    once = contents(spark, small_dir, tmp_path)
+    assert replay() == 0 and contents(spark, small_dir, tmp_path) == once
+
+
 def test_nobody_is_marked_tracked_before_their_matches_are_written(spark, tiny_dir, tmp_path, monkeypatch):
     before = contents(spark, tiny_dir, tmp_path)
     run_until_stopped(monkeypatch, lambda: loads.backfill_roster(spark, tiny_dir, str(tmp_path)), "backfill")
@@ -75,7 +88,6 @@ def test_nobody_is_marked_tracked_before_their_matches_are_written(spark, tiny_d
         loads.ingest_matches,
         loads.refresh_stale_players,
         loads.repair_partial_loads,
-        loads.replay_quarantine,
         loads.fill_participant_queues,
         loads.upsert_players,
         loads.upsert_matches,
