@@ -68,15 +68,21 @@ def _places(layouts: list[Layout], loose: Counter, window: int) -> pa.Table:
 
 
 def _numbered(pieces: DataFrame, lanes: int) -> DataFrame:
-    """Number the pieces of each length from 0. A length is split into lanes, as one may hold most pieces."""
-    laned = pieces.withColumn("lane", F.pmod(F.xxhash64("serial"), F.lit(lanes)))
+    """Number the pieces of each length from 0. A length is split into lanes, as one may hold most pieces.
+
+    Lanes and their order go by a ``digest`` of the rows, which does not depend on the partitioning. Only if one row
+    has more repeats than a lane should hold are the rows told apart by their ``serial`` number instead.
+    """
+    has_hot_row = not pieces.groupBy("digest").count().where(F.col("count") > PIECES_PER_LANE).isEmpty()
+    identity = "serial" if has_hot_row else "digest"
+    laned = pieces.withColumn("lane", F.pmod(F.xxhash64(identity), F.lit(lanes)))
     earlier_lanes = Window.partitionBy("length").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     firsts = (
         laned.groupBy("length", "lane")
         .count()
         .select("length", "lane", F.coalesce(F.sum("count").over(earlier_lanes), F.lit(0)).alias("first"))
     )
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("serial")) - 1
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy(identity)) - 1
     return laned.join(firsts, ["length", "lane"]).select("piece", "length", (F.col("first") + in_lane).alias("number"))
 
 
@@ -84,18 +90,14 @@ def pack(pieces: DataFrame, window: int = WINDOW, depth: int = 3, max_padding: f
     """Add or replace ``sequence_id`` and ``offset`` for the rows of ``cut_pieces``, which may have more columns.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Every row gets a place of its own, repeats
-    included. Pieces of equal length are interchangeable: the layouts depend on the lengths alone, but which such
-    piece takes which place follows the input's partitioning. ``depth`` is the most pieces in a combination of the
-    least-squares step; the greedy step adds any number.
+    included. ``depth`` is the most pieces in a combination of the least-squares step; the greedy step adds any number.
 
     Whole pieces cannot always fill the windows, as when many are just over half a window long. Then the pieces of
     the emptiest windows are cut in two where needed, until at most ``max_padding`` of all but the last sequence is
     padding. With ``max_padding=1`` no piece is ever cut.
     """
-    stored = materialize(
-        pieces.select(F.struct("*").alias("piece"), "length", F.monotonically_increasing_id().alias("serial")),
-        compression="zstd",
-    )
+    identities = F.xxhash64(F.struct("*")).alias("digest"), F.monotonically_increasing_id().alias("serial")
+    stored = materialize(pieces.select(F.struct("*").alias("piece"), "length", *identities), compression="zstd")
     # Lengths that do not fit are counted under null, so there are at most window + 1 rows.
     fitting = F.when(F.col("length").between(1, window), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())

@@ -5,7 +5,6 @@ its own best ``k`` per query, and those are merged. Neither the index nor the qu
 """
 
 from collections.abc import Callable, Iterator
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import ranges, runs
+from matchlake.sources.folders import files_of
 from matchlake.sources.scratch import materialize
 
 FOUND_SCHEMA = "query long, query_id long, id long, cost double"
@@ -69,5 +69,5 @@ def search_in_blocks(queries: DataFrame, scan: Callable[[list[Row]], DataFrame],
     """The merged results of ``scan``. A block is a single query, or its ``size`` sums to at most ``max_values``."""
     spark, files = queries.sparkSession, []
     for block in _blocks(queries, max_values):
-        files += materialize(best_per_query(scan(block), k)).inputFiles()
-    return spark.read.schema("query_id long, rank int, id long, cost double").parquet(*map(unquote, files))
+        files += files_of(materialize(best_per_query(scan(block), k)))
+    return spark.read.schema("query_id long, rank int, id long, cost double").parquet(*files)

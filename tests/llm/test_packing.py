@@ -72,6 +72,16 @@ def test_a_hot_length_repeated_rows_and_clashing_columns_are_packed_tightly(spar
     assert pack(pieces.limit(0)).isEmpty()
 
 
+def test_the_places_do_not_depend_on_the_partitioning(spark):
+    pieces = pieces_of(spark, 500, "100 * (1 + id % 20)")
+    assert sorted(pack(pieces).collect()) == sorted(pack(pieces.repartition(3)).collect())
+
+
+def test_one_row_with_very_many_repeats_is_packed(spark):
+    packed = pack(pieces_of(spark, 20_480, "1").drop("id")).collect()
+    assert list(filled_lengths(packed, 2048).values()) == [2048] * 10
+
+
 @pytest.mark.parametrize("max_padding, rows, sequences", [(0.01, 100 + 53, 54), (1, 100, 100)])
 def test_pieces_that_cannot_share_a_window_are_cut_only_if_allowed(spark, max_padding, rows, sequences):
     packed = pack(pieces_of(spark, 100, 1100), max_padding=max_padding).collect()
