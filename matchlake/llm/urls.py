@@ -72,8 +72,8 @@ def mine_rules(
     blocked; at least ``min_urls`` of them) and the ``confidence`` (the share of its matches that are blocked).
 
     Rows with a null are ignored. A repeated URL counts once, as blocked if any of its rows is. A URL with n tokens
-    holds 2**n combinations, so combinations are proposed from each blocked URL's ``max_tokens`` most suspicious
-    ones. Support and confidence are then counted on all tokens of all URLs.
+    holds 2**n combinations, so combinations are proposed from each URL's ``max_tokens`` most suspicious ones.
+    Support and confidence are then counted on all tokens of all URLs.
     """
     examples = materialize(
         labelled.select("url", "blocked")
@@ -85,27 +85,35 @@ def mine_rules(
     total = max(examples.count(), 1)
     least = max(min_urls, min_support * total)
     counts = F.count_if("blocked").alias("hits"), F.count("*").alias("matches")
+    confidence = (F.col("hits") / F.col("matches")).alias("confidence")
     uses = examples.select("url", "blocked", F.explode("tokens").alias("token"))
-    frequent = uses.groupBy("token").agg(*counts).where(F.col("hits") >= least)
-    item = F.struct((-F.col("hits") / F.col("matches")).alias("innocence"), "matches", "token")
+    frequent = materialize(uses.groupBy("token").agg(*counts).where(F.col("hits") >= least))
+
+    # A token that is a rule by itself is in no other smallest rule, so it stays out of the baskets.
+    is_rule = confidence >= min_confidence
+    suspicious = F.slice(F.sort_array(F.collect_list(F.struct(confidence, "token")), asc=False), 1, max_tokens)
     baskets = materialize(
-        attach(uses.where("blocked"), frequent, ["token"], "inner")
-        .groupBy("url")
-        .agg(F.slice(F.array_sort(F.collect_list(item)), 1, max_tokens).alias("items"))
-        # Each item starts with its zero-padded count, so the least item of a combination is its rarest token.
-        .select(F.transform("items", lambda it: F.format_string("%020d%s", it.matches, it.token)).alias("items"))
+        attach(uses, frequent.where(~is_rule), ["token"], "inner")
+        .groupBy("url", "blocked")
+        .agg(suspicious["token"].alias("tokens"))
+        .select(F.array_compact(F.array_append("tokens", F.when(F.col("blocked"), BLOCK))).alias("items"))
     )
-    miner = FPGrowth(minSupport=min((least - 0.5) / max(baskets.count(), 1), 1.0))
-    proposed = miner.fit(baskets).freqItemsets.selectExpr(
-        "array_sort(transform(items, item -> substring(item, 21))) AS tokens",
-        "substring(array_min(items), 21) AS rarest",
+    miner = FPGrowth(minSupport=min((least - 0.5) / max(baskets.count(), 1), 1.0), minConfidence=min_confidence)
+    associations = miner.fit(baskets).associationRules.where(F.array_contains("consequent", BLOCK))
+    proposed = materialize(
+        associations.select(F.sort_array("antecedent").alias("tokens"))
+        .union(frequent.where(is_rule).select(F.array("token")))
+        .withColumn("token", F.explode("tokens"))
+        .join(frequent, "token")
+        .groupBy("tokens")
+        .agg(F.min_by("token", F.struct("matches", "token")).alias("rarest"))
     )
     confident = materialize(
-        _containing(examples.select("blocked", "tokens"), materialize(proposed))
+        _containing(examples.select("blocked", "tokens"), proposed)
         .groupBy("rule.tokens", "rule.rarest")
         .agg(*counts)
-        .selectExpr("tokens", "rarest", f"hits / {total} AS support", "hits / matches AS confidence")
-        .where(F.col("confidence") >= min_confidence)
+        .where(is_rule)
+        .select("tokens", "rarest", (F.col("hits") / total).alias("support"), confidence)
     )
     longer = _containing(confident.select("tokens"), confident).where("size(rule.tokens) < size(tokens)")
     return materialize(confident.join(longer.select("tokens"), "tokens", "left_anti"))

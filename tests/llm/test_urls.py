@@ -89,8 +89,8 @@ def test_other_columns_stay_and_clashing_ones_are_replaced(spark, mined):
 
 def test_urls_with_many_common_tokens_do_not_blow_up_the_mining(spark):
     path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    rules = mine_rules(labelled(spark, [(f"x://h/{path}/{number}", True) for number in range(20)]))
-    assert tuples(rules.select(F.size("tokens").alias("size"))) == [(1,)] * 10
+    rows = [(f"x://{host}/{path}/{number}", host == "bad") for host in ("bad", "good") for number in range(20)]
+    assert tuples(mine_rules(labelled(spark, rows)), "tokens") == [(["host:bad"],), (["site:bad"],)]
 
 
 @pytest.mark.parametrize("rows", [[], [(None, True), ("x://a", None)], [("x://once", True)] * 50])
