@@ -26,9 +26,11 @@ def brute_force_classes(texts, threshold=0.8):
         text: Counter({shingle: (1 + math.log(count)) * idf[shingle] for shingle, count in counts.items()})
         for text, counts in shingles.items()
     }
+    sets, totals = ({text: summary(vector) for text, vector in vectors.items()} for summary in (set, Counter.total))
     classes = {text: texts.index(text) for text in vectors}
     for (one, ours), (other, theirs) in combinations(vectors.items(), 2):
-        if not ours.keys().isdisjoint(theirs) and (ours & theirs).total() >= threshold * (ours | theirs).total():
+        overlap = sum(min(ours[shingle], theirs[shingle]) for shingle in sets[one] & sets[other])
+        if overlap and overlap >= threshold * (totals[one] + totals[other] - overlap):
             kept, merged = sorted((classes[one], classes[other]))
             classes = {text: kept if name == merged else name for text, name in classes.items()}
     return [(doc_id, classes[text]) for doc_id, text in enumerate(texts)]

@@ -21,6 +21,7 @@ from tests.llm.test_bm25 import brute_force
 from tests.llm.test_near_duplicates import brute_force_classes
 from tests.llm.test_neighbours import recall_of
 from tests.llm.test_packing import filled_lengths
+from tests.test_recovery import losing_shuffles
 
 TABLES = ("documents", "labels", "pages", "embeddings")
 
@@ -164,6 +165,14 @@ def test_bytes_that_are_not_utf8_stop_nothing(spark, tiny_dir, tmp_path, tokeniz
     assert query(spark, copy_of(tiny_dir, tmp_path, corrupt)).collect()
 
 
+@pytest.mark.parametrize("query", [queries.near_duplicate_classes, queries.packed_pieces, queries.page_texts])
+def test_lost_shuffle_output_does_not_change_the_result(spark, small_dir, tokenizer_dir, settings, query):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    expected = tuples(query(spark, small_dir))
+    with losing_shuffles(spark, every_seconds=1.5):
+        assert tuples(query(spark, small_dir)) == expected
+
+
 def test_the_command_line_saves_a_result(spark, tiny_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("sys.argv", ["matchlake.llm", "document_languages", tiny_dir, "--save", f"{tmp_path}/saved"])
     runpy.run_module("matchlake.llm", run_name="__main__")
