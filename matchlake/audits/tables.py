@@ -50,10 +50,10 @@ def _row_events(table: Table, before: DataFrame, changes: Changes) -> DataFrame:
 
 
 def table_growth(before: Tables, changes: Changes) -> DataFrame:
-    """How many rows each stored table had, and how many the appends add and the updates really change."""
+    """How many rows each changed stored table had, and how many the appends add and the updates really change."""
     had, gained, updated = (F.count_if(F.col("event") == event) for event in ("before", "inserted", "updated"))
     return (
-        union_all(_row_events(table, before[table], changes) for table in STORED_TABLES)
+        union_all(_row_events(table, before[table], changes) for table in STORED_TABLES if table in changes.tables)
         .groupBy("table_name")
         .agg(
             had.alias("rows_before"),

@@ -49,7 +49,7 @@ def plan_backfill(tables: Tables, responses: DataFrame, roster: DataFrame, stop_
     accounts = materialize(frontier.resolve_accounts(roster, account_documents(responses)))
     listings, malformed = _listings_of(accounts, responses)
     pages = frontier.unseen_history(listings, frontier.known_matches(tables[PARTICIPANTS], accounts))
-    wanted = materialize((pages.where("selected") if stop_early else pages).select("matchid").distinct())
+    wanted = pages.where("selected") if stop_early else pages
     return Backfill(accounts, wanted, [malformed, set_aside(malformed_accounts(responses), API_RESPONSES, "malformed")])
 
 

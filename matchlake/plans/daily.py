@@ -9,14 +9,15 @@ from matchlake.audits.tables import table_growth
 from matchlake.plans.catalogs import merge_catalogs
 from matchlake.plans.crawl import load_backfill, load_stale_players, plan_backfill
 from matchlake.plans.quarantine import failed_responses, quarantine
-from matchlake.schemas import API_RESPONSES, CATALOG_RESPONSES, DAILY_GROWTH, ROSTER
+from matchlake.schemas import API_RESPONSES, CATALOG_RESPONSES, DAILY_GROWTH, ROSTER, STORED_TABLES
 from matchlake.session import run_together
 from matchlake.sources.changes import Changes, Draft
+from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import TableFolder
-from matchlake.sources.warehouse import Warehouse
+from matchlake.sources.warehouse import Run, Warehouse
 
 
-def _daily_changes(inputs: TableFolder, warehouse: Warehouse, today: datetime.date) -> Changes:
+def _run_day(inputs: TableFolder, warehouse: Warehouse, run: Run, today: datetime.date) -> None:
     draft, responses = Draft(warehouse), inputs.responses()
     logs = {table: inputs[table] for table in (API_RESPONSES, CATALOG_RESPONSES)}
     # Which matches are wanted does not depend on the catalogs.
@@ -29,11 +30,23 @@ def _daily_changes(inputs: TableFolder, warehouse: Warehouse, today: datetime.da
     )
     draft.apply(catalogs.changes)
     draft.apply(Changes(append=quarantine(warehouse, responses=failed_responses(logs))))
-    load_backfill(draft, responses, backfill, today)
-    load_stale_players(draft, responses, today)
-    growth = table_growth(warehouse, draft.changes).withColumn("run_day", F.lit(today))
-    draft.apply(Changes(append={DAILY_GROWTH: growth}))
-    return draft.changes
+    # No later step touches the catalog tables, so they are written while the matches load.
+    final = catalogs.changes.only(STORED_TABLES)
+
+    def write_catalogs() -> DataFrame:
+        warehouse.write_changes(run, final)
+        return materialize(table_growth(warehouse, final))
+
+    def load_matches() -> Changes:
+        load_backfill(draft, responses, backfill, today)
+        load_stale_players(draft, responses, today)
+        return draft.changes
+
+    catalog_growth, changes = run_together(inputs.spark, [write_catalogs, load_matches])
+    remaining = changes.only(set(changes.tables) - set(final.tables))
+    growth = table_growth(warehouse, remaining).union(catalog_growth)
+    remaining.append[DAILY_GROWTH] = growth.withColumn("run_day", F.lit(today))
+    warehouse.finish(run, remaining)
 
 
 def daily_run(spark: SparkSession, input_dir: str, output_dir: str, today: datetime.date) -> DataFrame:
@@ -46,5 +59,5 @@ def daily_run(spark: SparkSession, input_dir: str, output_dir: str, today: datet
     inputs, label = TableFolder(spark, input_dir), f"daily_run-{today}"
     warehouse = Warehouse(spark, output_dir, seed=inputs)
     if label not in warehouse.labels:
-        warehouse.publish(label, _daily_changes(inputs, warehouse, today))
+        _run_day(inputs, warehouse, warehouse.begin(label), today)
     return warehouse[DAILY_GROWTH].where(F.col("run_day") == F.lit(today)).drop("run_day")

@@ -1,5 +1,6 @@
 """What a job changes in the tables, and the tables as they are between the steps of one run."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -31,6 +32,10 @@ class Changes:
     def tables(self) -> list[Table | str]:
         return list(self.replace | self.append | self.update)
 
+    def only(self, tables: Collection[Table | str]) -> "Changes":
+        parts = (self.replace, self.append, self.update)
+        return Changes(*({table: rows for table, rows in part.items() if table in tables} for part in parts))
+
     def merge(self, table: Table, merged: DataFrame) -> None:
         """Append and update the rows of a merge that are so marked by their ``action``."""
         self.append[table] = merged.where("action = 'inserted'")

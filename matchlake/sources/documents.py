@@ -5,6 +5,7 @@ wants only some documents should narrow the responses first and pass the rest in
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +63,13 @@ def usable(responses: DataFrame, *kinds: str) -> DataFrame:
     return responses.where(F.col("kind").isin(*kinds) & (F.col("status") == OK))
 
 
-def _match_verdict(document: Column, info: Column, mistyped: Column) -> Column:
-    """The first defect of a document, or ``accepted``. ``info`` is the document's, read as ``INFO_SHAPE``."""
+@cache
+def _match_verdict() -> Column:
+    """The first defect of an outlined ``document``, given its ``info`` and its ``typed`` form, or ``accepted``.
+
+    Building this expression takes some thousand calls into the JVM, so it is done once.
+    """
+    document, info, mistyped = F.col("document"), F.col("info"), strict.failed(F.col("typed"))
     entries = info["participants"]
     special = strict.equals_text(info["gameMode"], SPECIAL_MODE)
     # The whole document is looked at again only in the rare case that it yielded no entries.
@@ -99,8 +105,7 @@ def parse_match_bodies(bodies: DataFrame, keep: Sequence[str]) -> DataFrame:
     null_id or accepted. Accepted documents have their header columns and an array of
     ``participants``; the others have their original ``body`` instead.
     """
-    body, document, typed = F.col("body"), F.col("document"), F.col("typed")
-    verdict = _match_verdict(document, F.col("info"), strict.failed(typed))
+    body, document, verdict = F.col("body"), F.col("document"), _match_verdict()
     vetted = (
         bodies.withColumns({"document": strict.outline(body), "typed": strict.decode(body, MATCH_SCHEMA)})
         .withColumn("info", strict.at(document, "$.info", INFO_SHAPE))

@@ -23,6 +23,8 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Exactly the table's columns, in its order and with its types."""
+    if rows.dtypes == [(field.name, field.type) for field in table.fields]:
+        return rows
     return rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields))
 
 

@@ -101,7 +101,7 @@ class Warehouse:
         rows.write.parquet(partition)
         return self.spark.read.schema(rows.schema).parquet(partition)
 
-    def _write_changes(self, run: Run, changes: Changes, table: Table | str) -> None:
+    def _write_table(self, run: Run, changes: Changes, table: Table | str) -> None:
         """Rewrite a table only if one of its rows changes."""
         updates = changes.update.get(table)
         if table in changes.replace or not self.has(table.name) or (updates is not None and not updates.isEmpty()):
@@ -109,9 +109,13 @@ class Warehouse:
         elif table in changes.append:
             self.write(run, table, changes.append[table], append=True)
 
+    def write_changes(self, run: Run, changes: Changes) -> None:
+        """Write several tables of an unfinished run side by side."""
+        run_together(self.spark, [partial(self._write_table, run, changes, table) for table in changes.tables])
+
     def finish(self, run: Run, changes: Changes) -> None:
-        """Write the remaining tables of a run side by side, then mark it as done."""
-        run_together(self.spark, [partial(self._write_changes, run, changes, table) for table in changes.tables])
+        """Write the remaining tables of a run, then mark it as done."""
+        self.write_changes(run, changes)
         self._runs.touch(f"{run.number}-{run.label}.done")
         self._done[run.number] = run.label
 

@@ -152,7 +152,12 @@ def hot_player_dir(spark, tmp_path_factory):
     filled = {
         "players": ["IF(id = 0, 'BOT', key) AS puuid", "true AS track_history"],
         "game_matches": ["key AS matchid", "id % 2 * 3000000000 AS match_time"],
-        "match_participants": ["key AS participantid", "key AS matchid", "IF(id % 3 = 0, 'BOT', key) AS puuid"],
+        "match_participants": [
+            "key AS participantid",
+            "md5(string(id DIV 2)) AS matchid",
+            "id % 2 = 0 AS win",
+            "IF(id % 3 = 0, 'BOT', key) AS puuid",
+        ],
     }
     for name, table in ALL_TABLES.items():
         rows = numbers.selectExpr(*filled[name]) if name in filled else frame(spark, table, [])
