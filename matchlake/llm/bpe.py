@@ -126,8 +126,7 @@ class BytePairCodec:
     """
 
     def __init__(self, path: str | Path):
-        source = Path(path).read_text(encoding="utf-8")
-        config, library = json.loads(source), Tokenizer.from_str(source)
+        config = json.loads(Path(path).read_text(encoding="utf-8"))
         model, splitting = config["model"], (config["normalizer"], config["pre_tokenizer"])
         options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
         for token in config["added_tokens"]:
@@ -139,7 +138,8 @@ class BytePairCodec:
             raise ValueError(f"{path} is not a byte-level BPE tokenizer of a supported kind")
 
         self._keeps_bytes, self._decodes_bytes = splitting == _KEEPS_BYTES, config["decoder"] is not None
-        self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
+        splitter = Tokenizer.from_str(json.dumps(config | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
+        self._normalizer, self._pre_tokenizer = splitter.normalizer, splitter.pre_tokenizer
         self._special = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_text = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import per_segment, ranges
+from matchlake.llm.arrays import from_binary, per_segment, ranges, to_binary, whole
 from matchlake.llm.labels import labelled_sample
 from matchlake.llm.text import Words, blocks, char_ngrams, hash_strings, per_text, to_bucket
 
@@ -24,6 +24,8 @@ DIMENSIONS = 8
 NGRAM_SIZES = (2, 3, 4)
 # A word contributes itself, its pair with the word before and the mean of its n-grams, in equal parts.
 PARTS = 3
+# The shards' models are averaged in this many slices, so that no process has to hold them all.
+SLICES = 8
 
 
 class _Subwords:
@@ -108,6 +110,12 @@ def _descend(model: QualityModel, shard: pa.Table, rates: np.ndarray, seed: int)
         bias -= rate * error
 
 
+def _mean_of_shards(copies: pa.Table) -> pa.Table:
+    values, _ = from_binary(whole(copies.sort_by("shard")["parameters"]), "f4")
+    mean = values.reshape(len(copies), -1).mean(axis=0)
+    return pa.table({"slice": copies["slice"][:1], "parameters": [mean.tobytes()]})
+
+
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -131,10 +139,12 @@ def fit_quality(
             progress = (number + np.linspace(0, 1, max(len(shard), min_steps), endpoint=False)) / epochs
             own = start.copy()
             _descend(_model_of(own), shard, (learning_rate * (1 - progress)).astype(np.float32), seed=number)
-            return pa.table({"shard": [key[0].as_py()], "parameters": [own.tobytes()]})
+            slices = to_binary(own, np.arange(SLICES + 1) * len(own) // SLICES)
+            return pa.table({"shard": pa.repeat(key[0], SLICES), "slice": np.arange(SLICES), "parameters": slices})
 
-        results = sorted(by_shard.applyInArrow(descend, "shard long, parameters binary").collect())
-        return np.mean([np.frombuffer(row.parameters, np.float32) for row in results] or [start], axis=0)
+        models = by_shard.applyInArrow(descend, "shard long, slice long, parameters binary")
+        means = sorted(models.groupBy("slice").applyInArrow(_mean_of_shards, "slice long, parameters binary").collect())
+        return np.concatenate([np.frombuffer(row.parameters, np.float32) for row in means] or [start])
 
     for number in range(epochs):
         parameters = after_epoch(parameters, number)
