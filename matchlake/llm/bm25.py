@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import look_up, offsets_of, owners, per_segment, ranges, runs, to_lists
+from matchlake.llm.arrays import look_up, offsets_of, owners, ranges, runs, to_lists
 from matchlake.llm.text import Words, blocks, hash_strings, ids_and_texts, per_text
 from matchlake.llm.top_k import FOUND_SCHEMA, Leaders, search_in_blocks
 from matchlake.operators.joins import attach

@@ -79,8 +79,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its label was held out."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return _decisions(toxicity_model(spark, data_dir).transform(docs), TOXICITY_HELD_OUT)
+    score = toxicity_model(spark, data_dir).score()
+    return _decisions(read_documents(spark, data_dir).select("doc_id", score.alias("score")), TOXICITY_HELD_OUT)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

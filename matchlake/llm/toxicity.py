@@ -2,26 +2,20 @@
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import offsets_of, per_segment, to_lists
+from matchlake.llm.arrays import from_lists, offsets_of, per_segment, to_lists
+from matchlake.llm.boosting import Tree, boost, isotonic, probabilities
 from matchlake.llm.labels import labelled_sample
 from matchlake.llm.lexicon import ALL_FOLDS, FIXED_LEXICONS, FOLDS, SECOND_PERSON, MinedLexicon, mine_lexicon
 from matchlake.llm.text import Words, blocks, matches, per_text, plain
-from matchlake.operators.merge import union_all
-from matchlake.session import run_together
-from matchlake.sources.scratch import materialize
 
 # A word of the mined lexicon is a *hit*, like any word of the fixed ones, from this weight on.
 HIT_WEIGHT = 0.1
@@ -91,44 +85,49 @@ def features(texts: pa.Array, lexicon: MinedLexicon, folds: np.ndarray | int = A
     }
 
 
-def _feature_lists(texts: pa.Array, lexicon: MinedLexicon, folds: np.ndarray | int = ALL_FOLDS) -> pa.Array:
-    matrix = np.column_stack(list(features(texts, lexicon, folds).values()))
-    return to_lists(matrix.ravel(), np.arange(len(texts) + 1) * matrix.shape[1])
-
-
-def _boosted(ensembles: Sequence[GBTClassificationModel], rows: DataFrame) -> DataFrame:
-    """Add ``uncalibrated``, the mean of the probabilities that the ensembles give."""
-    rows = rows.withColumn("uncalibrated", F.lit(0.0))
-    for trees in ensembles:
-        share = vector_to_array("probability")[1] / len(ensembles)
-        rows = trees.transform(rows).withColumn("uncalibrated", F.col("uncalibrated") + share).select(rows.columns)
-    return rows
+def _feature_rows(texts: pa.Array, lexicon: MinedLexicon, folds: np.ndarray | int = ALL_FOLDS) -> np.ndarray:
+    return np.column_stack(list(features(texts, lexicon, folds).values()))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicon: MinedLexicon
-    ensembles: Sequence[GBTClassificationModel]
-    calibration: IsotonicRegressionModel
+    ensembles: list[list[Tree]]
+    calibration: tuple[np.ndarray, np.ndarray]
 
-    def transform(self, docs: DataFrame, output: str = "score") -> DataFrame:
-        """Add or replace the column ``output``: the probability that ``text`` is toxic. Null counts as empty."""
-        lexicon = self.lexicon
-        describe = per_text(lambda texts: _feature_lists(texts, lexicon), "array<double>")
-        described = docs.select(F.struct("*").alias("doc"), array_to_vector(describe("text")).alias("features"))
-        scored = self.calibration.transform(_boosted(self.ensembles, described))
-        others = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() != output.lower()]
-        return scored.select(*others, F.col("calibrated").alias(output))
+    def _calibrated(self, texts: pa.Array) -> pa.Array:
+        rows = _feature_rows(texts, self.lexicon)
+        boosted = np.mean([probabilities(trees, rows) for trees in self.ensembles], axis=0)
+        return pa.array(np.interp(boosted, *self.calibration))
+
+    def score(self, text: Column | str = "text") -> Column:
+        """The probability that the whole text is toxic. Null counts as empty, and an empty text has all features 0."""
+        return per_text(self._calibrated, "double")(text)
 
 
 @dataclass(frozen=True)
 class ConstantModel:
     """What is left to learn from labels that are all alike."""
 
-    score: float
+    toxic_share: float
+
+    def score(self, text: Column | str = "text") -> Column:
+        return F.lit(self.toxic_share)
 
-    def transform(self, docs: DataFrame, output: str = "score") -> DataFrame:
-        return docs.withColumn(output, F.lit(self.score))
+
+def _training_rows(examples: DataFrame, lexicon: MinedLexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features, labels and folds of the sample: some 150 bytes a text, in an order that the data alone decides."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            rows = _feature_rows(block["text"], lexicon, block["fold"].to_numpy())
+            lists = to_lists(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+            yield block.select(["label", "draw", "fold"]).append_column("features", lists)
+
+    table = examples.mapInArrow(describe, "label int, draw long, fold long, features array<double>").toArrow()
+    table = table.sort_by([("draw", "ascending"), ("label", "ascending")])
+    rows = from_lists(table["features"])[0].reshape(len(table), -1)
+    return rows, table["label"].to_numpy(), table["fold"].to_numpy()
 
 
 def fit_toxicity(
@@ -136,7 +135,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_training_rows: int = 30_000,
     max_terms: int = 50_000,
-    trees: int = 15,
+    trees: int = 40,
     depth: int = 3,
 ) -> ToxicityModel | ConstantModel:
     """Learn from at most ``max_training_rows`` of the documents that ``labels`` (``doc_id``, ``label``) covers.
@@ -150,31 +149,16 @@ def fit_toxicity(
     for fold, label, count in examples.groupBy("fold", "label").count().collect():
         counts[fold, label] = count
     base_rate = float(counts[:, 1].sum() / max(counts.sum(), 1))
-    left_out = [F.col("fold") == fold for fold in range(FOLDS) if (counts.sum(axis=0) > counts[fold]).all()]
+    left_out = [fold for fold in range(FOLDS) if (counts.sum(axis=0) > counts[fold]).all()]
     if not left_out:
         return ConstantModel(base_rate)
-    lexicon = mine_lexicon(examples, base_rate, max_terms)
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            values = _feature_lists(block["text"], lexicon, block["fold"].to_numpy())
-            yield block.select(["label", "draw", "fold"]).append_column("features", values)
-
-    # A few megabytes at most. In one fixed order they give the same trees on any cluster.
-    described = (
-        materialize(examples.mapInArrow(describe, "label int, draw long, fold long, features array<double>"))
-        .coalesce(1)
-        .sortWithinPartitions("draw", "label")
-        .withColumn("features", array_to_vector("features"))
-    )
-    least_leaf = max(int(MIN_LEAF_SHARE * counts.sum()), 3)
-    booster = GBTClassifier(
-        maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=128, minInstancesPerNode=least_leaf, seed=0
-    )
-    spark = docs.sparkSession
-    ensembles = run_together(spark, [partial(booster.copy().fit, described.where(~fold)) for fold in left_out])
-    unseen = union_all(_boosted([ensemble], described.where(fold)) for ensemble, fold in zip(ensembles, left_out))
+    lexicon = mine_lexicon(examples, base_rate, max_terms)
+    rows, marks, folds = _training_rows(examples, lexicon)
+    least_leaf = max(int(MIN_LEAF_SHARE * len(rows)), 3)
+    ensembles = [boost(rows[folds != fold], marks[folds != fold], trees, depth, least_leaf) for fold in left_out]
+    scores = [probabilities(ensemble, rows[folds == fold]) for ensemble, fold in zip(ensembles, left_out)]
+    outcomes = [marks[folds == fold] for fold in left_out]
     # The two ends keep the calibration defined, and rising, however few rows there are for it.
-    ends = spark.range(2, numPartitions=1).selectExpr("double(id) AS uncalibrated", "id AS label")
-    calibrator = IsotonicRegression(featuresCol="uncalibrated", predictionCol="calibrated")
-    return ToxicityModel(lexicon, ensembles, calibrator.fit(unseen.select(ends.columns).union(ends).coalesce(1)))
+    calibration = isotonic(np.concatenate([*scores, [0, 1]]), np.concatenate([*outcomes, [0, 1]]))
+    return ToxicityModel(lexicon, ensembles, calibration)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake.llm.boosting import boost, isotonic, probabilities
 from matchlake.llm.lexicon import ALL_FOLDS, FOLDS, MinedLexicon, mine_lexicon
 from matchlake.llm.toxicity import features, fit_toxicity
 from tests.compare import tuples
@@ -32,7 +33,7 @@ def model(spark):
 
 
 def scores_of(model, docs):
-    return [score for _, score in tuples(model.transform(docs), "doc_id", "score")]
+    return [score for _, score in tuples(docs.select("doc_id", model.score().alias("score")))]
 
 
 def test_features_of_hand_made_texts():
@@ -72,13 +73,23 @@ def test_abuse_at_the_end_of_a_long_text_is_found(spark, model):
     assert clean < 0.3 <= toxic
 
 
-def test_odd_rows_and_clashing_columns_pass_through(spark, model):
-    extra = {name: F.lit(name) for name in ("features", "probability", "prediction", "doc", "a.b", "score")}
-    docs = documents(spark, ODD_TEXTS).withColumns(extra)
-    scored = model.transform(docs.union(docs))
-    assert scored.columns == docs.columns
-    assert scored.where("score BETWEEN 0 AND 0.3 AND features = 'features'").count() == 2 * len(ODD_TEXTS)
-    assert model.transform(docs.limit(0)).isEmpty()
+def test_odd_and_repeated_rows_with_clashing_columns_are_not_toxic(spark, model):
+    docs = documents(spark, ODD_TEXTS).withColumns({name: F.lit(name) for name in ("features", "label", "score")})
+    scores = scores_of(model, docs.union(docs))
+    assert len(scores) == 2 * len(ODD_TEXTS) and all(0 <= score < 0.3 for score in scores)
+    assert scores_of(model, docs.limit(0)) == []
+
+
+def test_trees_learn_an_interaction_and_ignore_a_constant_feature():
+    rows = np.column_stack([np.random.default_rng(0).random((4000, 3)), np.ones(4000)])
+    marks = ((rows[:, 0] > 0.3) != (rows[:, 1] > 0.6)).astype(int)
+    trees = boost(rows[:3000], marks[:3000], count=30, depth=3, least_leaf=5)
+    assert ((probabilities(trees, rows[3000:]) > 0.5) == marks[3000:]).mean() >= 0.98
+
+
+def test_calibration_pools_ties_and_violators():
+    scores, shares = isotonic(np.array([0.1, 0.2, 0.4, 0.6, 0.6, 0.6, 0.9]), np.array([0, 1, 0, 1, 0, 1, 1]))
+    assert scores == pytest.approx([0.1, 0.3, 0.6, 0.9]) and shares == pytest.approx([0, 1 / 2, 2 / 3, 1])
 
 
 @pytest.mark.parametrize("marks, score", [([], 0.0), ([(0, 0)], 0.0), ([(0, 1), (1, 1)], 1.0)])

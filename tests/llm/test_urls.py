@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from matchlake.llm.queries import CURATED_URL_RULES
 from matchlake.llm.urls import judge_urls, mine_rules, rule_list, tokens_of
