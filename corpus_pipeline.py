@@ -7,7 +7,6 @@ each of a row's repeats alike, and an empty input gives an empty output.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchlake.llm import queries
 from matchlake.llm.near_duplicates import drop_near_duplicates
@@ -21,8 +20,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity classifier does not flag."""
-    scored = queries.toxicity_model(spark, sf_dir).transform(docs.select("text", F.struct("*").alias("doc")))
-    return scored.where(F.col("score") < queries.DECISION_THRESHOLD).select("doc.*")
+    return docs.where(queries.toxicity_model(spark, sf_dir).score() < queries.DECISION_THRESHOLD)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
