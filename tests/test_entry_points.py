@@ -9,7 +9,6 @@ from matchlake.queries import audits, loads, reports
 from matchlake.queries.support import read_tables
 from matchlake.reports.players import player_performance
 from matchlake.schemas import PARTICIPANTS, PLAYERS, REJECTED_RESPONSES, REJECTED_ROWS, STATISTICS, STORED_TABLES
-from matchlake.sources.tables import TableFolder
 from matchlake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of, tuples
 from tests.datasets import participant, read_folder, write_folder
