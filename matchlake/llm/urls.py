@@ -3,13 +3,14 @@
 Everything here runs in the JVM: built-in functions, joins and MLlib's FP-growth.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import attach
+from matchlake.operators.merge import union_all
 from matchlake.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -59,21 +60,62 @@ def _containing(holders: DataFrame, rules: DataFrame) -> DataFrame:
     return met.where(F.size(F.array_except("rule.tokens", "tokens")) == 0).drop("token")
 
 
+def _counts() -> tuple[Column, Column]:
+    return F.count_if("blocked").alias("hits"), F.count("*").alias("matches")
+
+
+def _counted(rules: DataFrame, examples: DataFrame) -> DataFrame:
+    """The rules with how many examples they match, and how many of these ``matches`` are blocked (``hits``)."""
+    matched = _containing(examples.select("blocked", "tokens"), rules)
+    return matched.groupBy("rule").agg(*_counts()).select("rule.*", "hits", "matches")
+
+
+def _grown_rules(
+    seeds: DataFrame, baskets: DataFrame, singles: DataFrame, is_frequent: Column, is_rule: Column
+) -> Iterator[DataFrame]:
+    """The smallest rules within the ``tokens`` of the seeds, from growing ``singles`` by one token at a time.
+
+    Each token of a smallest rule shuts out an allowed URL that the others match; without such a token a rule would be
+    no less confident. Growing only those combinations loses nothing, and spares the many that say the same.
+    """
+    level, size = singles, 1
+    while not (seeds.isEmpty() or level.isEmpty()):
+        size += 1
+        candidates = materialize(
+            _containing(seeds, level)
+            .select("rule.*", F.explode(F.array_except("tokens", "rule.tokens")).alias("added"))
+            .distinct()
+            .groupBy(F.sort_array(F.array_append("tokens", F.col("added"))).alias("tokens"))
+            .agg(
+                F.count("*").alias("parts"),
+                F.min_by("rarest", F.struct("matches", "rarest")).alias("rarest"),
+                F.min(F.col("matches") - F.col("hits")).alias("allowed_by_parts"),
+            )
+            .where(F.col("parts") == size)
+        )
+        counted = _counted(candidates, baskets)
+        useful = materialize(counted.where(is_frequent).where("matches - hits < allowed_by_parts"))
+        yield useful.where(is_rule).select("tokens")
+        level = useful.where(~is_rule)
+
+
 def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.001,
     min_urls: int = 10,
     min_confidence: float = 0.9,
-    max_tokens: int = 10,
+    tree_depth: int = 10,
 ) -> DataFrame:
     """The smallest token combinations that predict ``blocked`` among the rows (``url``, ``blocked``).
 
     A rule has its ``tokens``, the ``rarest`` of them, the ``support`` (the share of all URLs that match it and are
     blocked; at least ``min_urls`` of them) and the ``confidence`` (the share of its matches that are blocked).
 
-    Rows with a null are ignored. A repeated URL counts once, as blocked if any of its rows is. A URL with n tokens
-    holds 2**n combinations, so combinations are proposed from each URL's ``max_tokens`` most suspicious ones.
-    Support and confidence are then counted on all tokens of all URLs.
+    Rows with a null are ignored. A repeated URL counts once, as blocked if any of its rows is.
+
+    FP-growth lists up to 2**n combinations for a URL with n frequent tokens. URLs with more than ``tree_depth`` are
+    therefore searched level by level instead, which stops at the smallest rules. Support and confidence are counted
+    on all URLs, and the rules are the same for any ``tree_depth``.
     """
     examples = materialize(
         labelled.select("url", "blocked")
@@ -84,34 +126,37 @@ def mine_rules(
     )
     total = max(examples.count(), 1)
     least = max(min_urls, min_support * total)
-    counts = F.count_if("blocked").alias("hits"), F.count("*").alias("matches")
     confidence = (F.col("hits") / F.col("matches")).alias("confidence")
+    is_frequent, is_rule = F.col("hits") >= least, confidence >= min_confidence
     uses = examples.select("url", "blocked", F.explode("tokens").alias("token"))
-    frequent = materialize(uses.groupBy("token").agg(*counts).where(F.col("hits") >= least))
+    frequent = materialize(uses.groupBy("token").agg(*_counts()).where(is_frequent))
+    singles = frequent.select(F.array("token").alias("tokens"), F.col("token").alias("rarest"), "hits", "matches")
 
     # A token that is a rule by itself is in no other smallest rule, so it stays out of the baskets.
-    is_rule = confidence >= min_confidence
-    suspicious = F.slice(F.sort_array(F.collect_list(F.struct(confidence, "token")), asc=False), 1, max_tokens)
     baskets = materialize(
         attach(uses, frequent.where(~is_rule), ["token"], "inner")
         .groupBy("url", "blocked")
-        .agg(suspicious["token"].alias("tokens"))
-        .select(F.array_compact(F.array_append("tokens", F.when(F.col("blocked"), BLOCK))).alias("items"))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .drop("url")
     )
-    miner = FPGrowth(minSupport=min((least - 0.5) / max(baskets.count(), 1), 1.0), minConfidence=min_confidence)
-    associations = miner.fit(baskets).associationRules.where(F.array_contains("consequent", BLOCK))
+    is_long = F.size("tokens") > tree_depth
+    items = F.array_compact(F.array_append("tokens", F.when(F.col("blocked"), BLOCK)))
+    short = baskets.where(~is_long).select(items.alias("items"))
+    miner = FPGrowth(minSupport=min((least - 0.5) / max(short.count(), 1), 1.0), minConfidence=min_confidence)
+    associations = miner.fit(short).associationRules.where(F.array_contains("consequent", BLOCK))
+    antecedents = associations.select(F.sort_array("antecedent").alias("tokens"))
+    # A rule that no long blocked URL matches is as frequent, and at least as confident, among the short URLs alone.
+    seeds = baskets.where(is_long & F.col("blocked")).select("tokens").distinct()
+    grown = _grown_rules(seeds, baskets, singles.where(~is_rule), is_frequent, is_rule)
     proposed = materialize(
-        associations.select(F.sort_array("antecedent").alias("tokens"))
-        .union(frequent.where(is_rule).select(F.array("token")))
+        union_all([singles.where(is_rule).select("tokens"), antecedents, *grown])
         .withColumn("token", F.explode("tokens"))
         .join(frequent, "token")
         .groupBy("tokens")
         .agg(F.min_by("token", F.struct("matches", "token")).alias("rarest"))
     )
     confident = materialize(
-        _containing(examples.select("blocked", "tokens"), proposed)
-        .groupBy("rule.tokens", "rule.rarest")
-        .agg(*counts)
+        _counted(proposed, examples)
         .where(is_rule)
         .select("tokens", "rarest", (F.col("hits") / total).alias("support"), confidence)
     )

@@ -37,7 +37,9 @@ def judged(spark, mined, urls, *columns):
     return [tuple(row) for row in verdicts.orderBy("id").select(*columns).collect()]
 
 
-def test_mined_rules_are_those_of_counting_all_combinations(examples, mined):
+@pytest.mark.parametrize("tree_depth", [10, 4, 0])
+def test_mined_rules_are_those_of_counting_all_combinations(examples, tree_depth):
+    mined = mine_rules(examples, tree_depth=tree_depth)
     matches, hits = Counter(), Counter()
     for tokens, blocked in examples.select(tokens_of("url"), "blocked").collect():
         subsets = [frozenset(subset) for size in range(1, len(tokens) + 1) for subset in combinations(tokens, size)]
@@ -92,6 +94,14 @@ def test_urls_with_many_common_tokens_do_not_blow_up_the_mining(spark):
     assert tuples(mine_rules(labelled(spark, rows)), "tokens") == [(["host:bad"],), (["site:bad"],)]
 
 
+def test_a_rule_is_found_among_many_tokens_that_look_more_suspicious(spark):
+    common = "/".join("abcdefghijklmno")
+    rows = [(f"x:///{common}/free/cheap/pills/{number}", True) for number in range(20)]
+    for pair in map("/".join, combinations(["free", "cheap", "pills"], 2)):
+        rows += [(f"x:///{common if number < 10 else ''}/{pair}/{number}", False) for number in range(100)]
+    assert tuples(mine_rules(labelled(spark, rows)), "tokens") == [(["path:cheap", "path:free", "path:pills"],)]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, True), ("x://a", None)], [("x://once", True)] * 50])
 def test_no_rules_come_from_nulls_or_from_one_repeated_url(spark, rows):
     assert mine_rules(labelled(spark, rows)).isEmpty()
