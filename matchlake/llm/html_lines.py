@@ -5,6 +5,7 @@ This is a forgiving single pass over the tags, not a full parser: any text gives
 
 import html
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
@@ -46,21 +47,37 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 
+class Block(NamedTuple):
+    """A block element. Blocks with the same tags and classes all the way up fill the same ``slot``, on any page."""
+
+    tag: str = ""
+    zone: int = UNMARKED
+    has_class: bool = False
+    slot: int = 0
+    parent_slot: int = 0
+
+    @property
+    def is_prose(self) -> bool:
+        return self.tag in _PROSE
+
+    def child(self, tag: str, zone: int, classes: str) -> "Block":
+        # Numbers in class names, as in "post-17", differ between the pages of one template.
+        name = f"<{tag} {classes}>".encode().translate(None, b"0123456789")
+        return Block(tag, zone, bool(classes), zlib.crc32(name, self.slot), self.slot)
+
+
 class Line(NamedTuple):
     text: str
-    zone: int
-    is_prose: bool
     is_link: bool
+    block: Block
 
 
 class _Element(NamedTuple):
-    """An open element; ``block``, ``block_zone`` and ``is_prose`` describe the block element around its text."""
+    """An open element, and the block that its text belongs to."""
 
     tag: str
     zone: int
-    block: str
-    block_zone: int
-    is_prose: bool
+    block: Block
 
 
 def _naming_words(attributes: dict[str, str]) -> set[str]:
@@ -72,9 +89,8 @@ def _naming_words(attributes: dict[str, str]) -> set[str]:
     return words
 
 
-def _zone(tag: str, written: str, outer: int) -> int:
-    """The zone inside an element with the given attribute text."""
-    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
+def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
+    """The zone inside an element that stands in the zone ``outer``."""
     if outer < MAIN and (tag == "main" or attributes.get("role") == "main"):
         return MAIN
     if outer == FURNITURE or tag in ("html", "body"):
@@ -89,37 +105,36 @@ def _zone(tag: str, written: str, outer: int) -> int:
 
 class _Reader:
     def __init__(self):
-        self.stack, self.open = [_Element("", UNMARKED, "", UNMARKED, False)], Counter()
+        self.stack, self.open = [_Element("", UNMARKED, Block())], Counter()
         self.lines, self.parts, self.is_link = [], [], True
 
     def text(self, text: str) -> None:
         inner = self.stack[-1]
         # Furniture inside a line, such as a button in a paragraph, is left out without breaking the line.
-        if inner.zone != FURNITURE or inner.block_zone == FURNITURE:
+        if inner.zone != FURNITURE or inner.block.zone == FURNITURE:
             self.parts.append(_decoded(text))
             self.is_link = self.is_link and (self.open["a"] > 0 or not any(map(str.isalnum, self.parts[-1])))
 
     def end_line(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.lines.append(Line(text, self.stack[-1].block_zone, self.stack[-1].is_prose, self.is_link))
+                self.lines.append(Line(text, self.is_link, self.stack[-1].block))
             self.parts, self.is_link = [], True
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, written: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
-            block = self.stack[-1].block
-            if (block == "p" and tag != "br") or block in _ENDS_SIBLING.get(tag, ()):
-                self.end(block)
-        if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
+            current = self.stack[-1].block.tag
+            if (current == "p" and tag != "br") or current in _ENDS_SIBLING.get(tag, ()):
+                self.end(current)
+        if tag in _VOID or (written.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
         outer = self.stack[-1]
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
         # The standard makes an article inside an article a comment on it.
         zone = FURNITURE if tag == "article" and self.open[tag] else _zone(tag, attributes, outer.zone)
-        if tag in _BLOCKS:
-            self.stack.append(_Element(tag, zone, tag, zone, tag in _PROSE and "class" not in attributes))
-        else:
-            self.stack.append(_Element(tag, zone, *outer[2:]))
+        block = outer.block.child(tag, zone, attributes.get("class", "")) if tag in _BLOCKS else outer.block
+        self.stack.append(_Element(tag, zone, block))
         self.open[tag] += 1
 
     def end(self, tag: str) -> None:

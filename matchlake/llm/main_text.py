@@ -3,12 +3,16 @@
 The pages of a host are sorted by path, which puts pages of the same section and template side by side. Neighbours'
 text lines are aligned by their longest common subsequence, and the aligned lines are deleted as template.
 
-Differencing alone errs in two ways, so the markup corrects it where there is any. Menus, adverts and comments that
-change from page to page are never aligned: they go if their elements say what they are. Two articles can share a
-paragraph by chance: plain paragraphs inside an ``<article>`` stay.
+Lines match by their text. Menus, adverts and footers often change their wording from page to page, so links and short
+loose texts around the body match by the slot that they fill in the template instead.
+
+The markup then corrects two errors, where there is any. Comments, and furniture that the neighbour lacks, are never
+aligned: they go if their elements say what they are. Two articles can share a paragraph by chance: plain paragraphs
+inside an ``<article>`` stay.
 """
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,8 @@ from matchlake.sources.scratch import discard
 
 # A marked region is taken for the article if it holds this share of the text outside the furniture.
 MARKED_SHARE = 0.1
+# A slot with more characters than this outside links may hold content, so its lines match only by their text.
+SHORT_SLOT_CHARS = 400
 
 
 def _prefix_lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
@@ -48,9 +54,38 @@ def aligned(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     return flags
 
 
+def _matched_by_slot(lines: list[Line]) -> list[bool]:
+    """Flags for the links and short loose texts before and after the *body*, the sibling blocks with the most text."""
+    in_slot, in_parent = Counter(), Counter()
+    for text, is_link, block in lines:
+        size = 0 if is_link else len(text)
+        in_slot[block.slot] += size
+        in_parent[block.parent_slot] += size
+    fullest = max(in_parent, key=in_parent.get, default=None)
+    body = [number for number, line in enumerate(lines) if line.block.parent_slot == fullest]
+    return [
+        not (body[0] <= number <= body[-1] or block.zone == ARTICLE)
+        and (is_link or (not block.is_prose and in_slot[block.slot] <= SHORT_SLOT_CHARS))
+        for number, (_, is_link, block) in enumerate(lines)
+    ]
+
+
+def _outline(lines: list[Line]) -> tuple[list[int], list[int]]:
+    """The keys by which a page is aligned, and the number of each line's key.
+
+    Successive lines that match by the same slot share one key, so that menus of different lengths align in full.
+    """
+    keys, numbers = [], []
+    for line, by_slot in zip(lines, _matched_by_slot(lines)):
+        key = (line.block.slot if by_slot else zlib.crc32(line.text.encode())) - 2**31
+        if not by_slot or keys[-1:] != [key]:
+            keys.append(key)
+        numbers.append(len(keys) - 1)
+    return keys, numbers
+
+
 def _outlines(pages: pa.Array) -> pa.Array:
-    hashes = [[zlib.crc32(line.text.encode()) - 2**31 for line in text_lines(page or "")] for page in pages.to_pylist()]
-    return pa.array(hashes, pa.list_(pa.int32()))
+    return pa.array([_outline(text_lines(page or ""))[0] for page in pages.to_pylist()], pa.list_(pa.int32()))
 
 
 def _shared_lines(outlines: pa.Array, neighbours: pa.Array) -> pa.Array:
@@ -59,14 +94,19 @@ def _shared_lines(outlines: pa.Array, neighbours: pa.Array) -> pa.Array:
     return to_lists(np.concatenate(list(flags)), offsets)
 
 
-def _eligible(lines: list[Line]) -> list[tuple[int, str, bool]]:
-    """(number, text, is certain) of the lines that the markup does not rule out."""
-    from_zone = {zone: sum(len(line.text) for line in lines if line.zone >= zone) for zone in (ARTICLE, MAIN, UNMARKED)}
+def _eligible(lines: list[Line], use_markup: bool) -> list[tuple[int, str, bool]]:
+    """(number in the outline, text, is certain) of the lines that the markup does not rule out."""
+    numbered = zip(_outline(lines)[1], lines)
+    if not use_markup:
+        return [(number, line.text, False) for number, line in numbered]
+    from_zone = {
+        zone: sum(len(line.text) for line in lines if line.block.zone >= zone) for zone in (ARTICLE, MAIN, UNMARKED)
+    }
     least = next(zone for zone, size in from_zone.items() if size >= MARKED_SHARE * from_zone[UNMARKED])
     return [
-        (number, line.text, line.zone == ARTICLE and line.is_prose and not line.is_link)
-        for number, line in enumerate(lines)
-        if line.zone == ARTICLE or (line.zone >= least and not line.is_link)
+        (number, text, block.zone == ARTICLE and block.is_prose and not (block.has_class or is_link))
+        for number, (text, is_link, block) in numbered
+        if block.zone == ARTICLE or (block.zone >= least and not is_link)
     ]
 
 
@@ -117,12 +157,8 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     """
 
     def read(batch: pa.Array) -> pa.Array:
-        found = (text_lines(page or "") for page in batch.to_pylist())
-        if use_markup:
-            found = map(_eligible, found)
-        else:
-            found = ([(number, line.text, False) for number, line in enumerate(lines)] for lines in found)
-        return pa.array(list(found), pa.list_(pa.struct({"number": "int32", "text": "string", "certain": "bool"})))
+        found = [_eligible(text_lines(page or ""), use_markup) for page in batch.to_pylist()]
+        return pa.array(found, pa.list_(pa.struct({"number": "int32", "text": "string", "certain": "bool"})))
 
     others = [name for name in pages.columns if name.lower() not in ("html", "text")]
     page = F.unhex(F.md5(F.concat_ws("/", host_of("url"), "html"))).alias("page")

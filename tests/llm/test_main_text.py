@@ -65,6 +65,29 @@ def test_a_line_goes_only_where_it_is_aligned(spark):
     assert extracted(spark, pages) == ["a\nTop", "b"]
 
 
+@pytest.mark.parametrize("use_markup", [True, False])
+def test_unmarked_slots_are_removed_though_their_wording_changes(spark, use_markup):
+    def story(n):
+        return [f"Title {n}", f"Story {n} opens with a long paragraph.", f"Quote {n}", f"Story {n} ends with another."]
+
+    def page(n):
+        menu = "".join(f"<li><a>Link {n}.{entry}</a>" for entry in range(n + 2))
+        body = "<h1>{}</h1><div class=q><p>{}<div>{}</div><p>{}</div>".format(*story(n))
+        return f"<div class=p-{n}><ul>{menu}</ul><div class=x>Buy {n}</div>{body}<div class=z>Seen {n} times</div>"
+
+    pages = [(f"x://h/{n}", page(n)) for n in range(4)]
+    assert extracted(spark, pages, use_markup=use_markup) == ["\n".join(story(n)) for n in range(4)]
+
+
+def test_a_slot_stays_if_it_is_long_or_in_an_article_or_missing_from_the_neighbour(spark):
+    def lines(n):
+        return [f"Lead{n}" * 100, f"Code {n}", f"Note {n}", f"Body{n}" * 500]
+
+    layout = "<div>Menu</div><div class=a>{}</div><article><div>{}</div></article><div class={own}>{}</div><div><p>{}"
+    pages = [(f"x://h/{n}", layout.format(*lines(n), own="bc"[n])) for n in range(2)]
+    assert extracted(spark, pages, use_markup=False) == ["\n".join(lines(n)) for n in range(2)]
+
+
 def test_markup_removes_changing_furniture_and_keeps_paragraphs_that_articles_share(spark):
     def page(n):
         return f"""<body class="has-sidebar"><header>Site {n}</header><nav><li>Menu {n}</nav>

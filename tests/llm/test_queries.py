@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from matchlake.llm import queries
+from matchlake.llm.main_text import extract_main_text
 from matchlake.sources.scratch import materialize
 from tests.compare import rows_of, tuples
 from tests.llm.test_bm25 import brute_force
@@ -123,6 +124,8 @@ def test_page_texts(spark, large_dir):
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
     assert tuples(queries.page_texts(spark, large_dir)) == expected
+    by_differencing = tuples(extract_main_text(queries.read_table(spark, large_dir, "pages"), use_markup=False))
+    assert np.mean([found == page[:3] for found, page in zip(by_differencing, expected)]) >= 0.9
 
 
 def test_nearest_embeddings(spark, large_dir):
