@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.logic import first_label
 from matchlake.operators.constraints import check_parent, check_widths
-from matchlake.operators.joins import attach, flag_present, restrict
+from matchlake.operators.joins import attach, flag_present
 from matchlake.operators.merge import stored_keys, union_all
 from matchlake.schemas import PARTICIPANT_ITEMS, PARTICIPANTS, REJECTED_ROWS, STORED_TABLES, Table
 from matchlake.sources.changes import Changes, Draft
@@ -29,8 +29,7 @@ def _judged(tables: Tables, table: Table) -> DataFrame:
     )
     checked = check_widths(rows, table)
     for column, parent in table.foreign_keys.items():
-        referenced = restrict(tables[_BY_NAME[parent]], rows.select(column).distinct(), [column])
-        checked = check_parent(checked, column, referenced)
+        checked = check_parent(checked, column, stored_keys(rows, tables[_BY_NAME[parent]], [column]))
     checked = materialize(flag_present(checked, stored_keys(rows, tables[table], table.key), table.key, "is_stored"))
 
     # Several loads may have rejected the same key. As between any two loads, the earlier one wins.

@@ -74,3 +74,13 @@ def test_a_crawl_does_not_shuffle_the_stored_rows_of_bystanders(shuffled, world)
     assert tuples(result) == [("p1", 1, 1, 1)]
     # Only the final count of everyone's games.
     assert sum(size >= BYSTANDERS for size in sizes) == 1
+
+
+def test_a_replay_shuffles_only_the_stored_rows_that_the_quarantine_names(shuffled, world, tmp_path):
+    def load_and_replay(spark, folder):
+        loads.ingest_matches(spark, folder, str(tmp_path))
+        return loads.replay_quarantine(spark, folder, str(tmp_path))
+
+    result, sizes = shuffled(load_and_replay, world(**bystanders()))
+    assert tuples(result, "itemid", "outcome") == [(6, "held")]
+    assert max(sizes) < 10
