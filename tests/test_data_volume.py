@@ -4,8 +4,10 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from matchlake.operators.joins import sieve
+from matchlake.operators.short_ids import ShortIds
 from matchlake.queries import loads
 from tests.compare import tuples
 from tests.datasets import entry, listing_response, match_response, participant, write_folder
@@ -84,3 +86,23 @@ def test_a_replay_shuffles_only_the_stored_rows_that_the_quarantine_names(shuffl
     result, sizes = shuffled(load_and_replay, world(**bystanders()))
     assert tuples(result, "itemid", "outcome") == [(6, "held")]
     assert max(sizes) < 10
+
+
+@pytest.mark.parametrize("code", [F.xxhash64, F.length])
+def test_short_ids_come_back_unchanged_even_if_their_codes_collide(spark, code):
+    rows = [("am", "a", "m"), ("bm", "b", "m"), ("odd", "a", "m"), ("m", "", "m"), ("x", None, "m"), ("cc", "cc", None)]
+    participants = spark.createDataFrame(rows + rows[:1], "participantid string, puuid string, matchid string")
+    players = spark.createDataFrame([("a", "Fox"), ("cc", "Owl"), ("d", "Elk")], "puuid string, gamename string")
+    ids, columns = ShortIds(participants, code), [*participants.columns, "gamename"]
+    expected = tuples(participants.join(players, "puuid", "left"), *columns)
+    assert tuples(ids.restore(ids.shorten(participants), players), *columns) == expected
+
+
+def test_the_listing_of_a_load_shuffles_long_player_ids_with_its_rows_only_once(spark, world, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = loads.ingest_matches(spark, world())
+    plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    wide = [columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan) if "kills#" in columns]
+    # Spark marks a column of type bigint with an L.
+    assert sum(bool(re.search(r"puuid#\d+\b", columns)) for columns in wide) == 1
+    assert tuples(result, "participantid", "puuid", "item_rows", "is_new") == [("p1XX1_1", "p1", 1, True)]
