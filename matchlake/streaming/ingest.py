@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import attach
+from matchlake.operators.joins import attach, sieve
 from matchlake.operators.merge import stored_keys
 from matchlake.plans.matches import match_changes
 from matchlake.schemas import PARTICIPANT_ITEMS, PARTICIPANTS, Field, Table
@@ -53,4 +53,5 @@ def _per_participant(rows: DataFrame) -> DataFrame:
 def streamed_participants(warehouse: Warehouse) -> DataFrame:
     """The participants that the stream has added, with the ``seq`` of their response and their new ``item_rows``."""
     added = _per_participant(warehouse[STREAMED_ROWS]).where("seq IS NOT NULL")
-    return warehouse[PARTICIPANTS].drop("queueid").join(added, "participantid")
+    candidates = sieve(warehouse[PARTICIPANTS], warehouse[STREAMED_ROWS], PARTICIPANTS.key)
+    return candidates.drop("queueid").join(added, "participantid")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.joins import sieve
 from matchlake.operators.short_ids import ShortIds
-from matchlake.queries import loads
+from matchlake.queries import loads, streams
 from tests.compare import tuples
 from tests.datasets import entry, listing_response, match_response, participant, write_folder
 
@@ -106,3 +106,9 @@ def test_the_listing_of_a_load_shuffles_long_player_ids_with_its_rows_only_once(
     # Spark marks a column of type bigint with an L.
     assert sum(bool(re.search(r"puuid#\d+\b", columns)) for columns in wide) == 1
     assert tuples(result, "participantid", "puuid", "item_rows", "is_new") == [("p1XX1_1", "p1", 1, True)]
+
+
+def test_a_stream_does_not_shuffle_the_stored_rows_of_bystanders(shuffled, world):
+    result, sizes = shuffled(streams.incremental_ingest, world(**bystanders()))
+    assert tuples(result, "participantid", "seq", "item_rows") == [("p1XX1_1", 2, 1)]
+    assert max(sizes) < 10
