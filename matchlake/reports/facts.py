@@ -1,11 +1,14 @@
 """Participants joined to what they refer to: the base of the other reports."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.ids import queue_number
 from matchlake.functions.times import utc_month
 from matchlake.operators.joins import attach
+from matchlake.operators.short_ids import ShortIds
 from matchlake.schemas import (
     CHAMPION_TAGS,
     CHAMPIONS,
@@ -45,20 +48,23 @@ def _item_catalog(tables: Tables) -> Column:
 
 def _inventories(tables: Tables) -> DataFrame:
     """One row per participant with items. Only the ids are shuffled; costs and tags are looked up afterwards."""
-    gold = F.aggregate(F.array_compact("held.gold_cost"), F.lit(0).cast("bigint"), lambda total, cost: total + cost)
     return (
         tables[PARTICIPANT_ITEMS]
         .dropna(subset=["participantid", "itemid"])
+        # Collecting sorts its input, and a split of this table holds far more rows than a shuffle partition.
+        .repartition("participantid")
         .groupBy("participantid")
         .agg(F.sort_array(F.collect_list("itemid")).alias("itemids"))
-        .withColumn("catalog", _item_catalog(tables))
+    )
+
+
+def _with_item_details(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add the ``item_gold`` and ``item_tags`` of each row's ``itemids``."""
+    gold = F.aggregate(F.array_compact("held.gold_cost"), F.lit(0).cast("bigint"), lambda total, cost: total + cost)
+    return (
+        rows.withColumn("catalog", _item_catalog(tables))
         .withColumn("held", F.array_compact(F.transform("itemids", lambda itemid: F.col("catalog")[itemid])))
-        .select(
-            "participantid",
-            "itemids",
-            gold.alias("item_gold"),
-            F.sort_array(F.array_distinct(F.flatten("held.tags"))).alias("item_tags"),
-        )
+        .withColumns({"item_gold": gold, "item_tags": F.sort_array(F.array_distinct(F.flatten("held.tags")))})
     )
 
 
@@ -70,11 +76,15 @@ def participant_facts(tables: Tables) -> DataFrame:
         F.sort_array(F.collect_set("champion_tag")).alias("champion_tags")
     )
     own_columns = [name for name in PARTICIPANTS.columns if name != "queueid"]
+    ids = ShortIds(tables[PARTICIPANTS])
+    # The last shuffle brings each player's rows together, so a task that aggregates them later meets few players.
     return (
         tables[PARTICIPANTS]
-        .join(tables[PLAYERS], "puuid", "left")
-        .join(matches, "matchid", "left")
         .join(_inventories(tables), "participantid", "left")
+        .transform(ids.shorten)
+        .join(matches, "matchid", "left")
+        .transform(_with_item_details, tables)
+        .transform(ids.restore, tables[PLAYERS])
         .join(tables[QUEUES].withColumnRenamed("queueid", "queue"), "queue", "left")
         .join(tables[CHAMPIONS], "championid", "left")
         .join(classes, "championid", "left")
@@ -102,6 +112,34 @@ def _in_every_cell(rows: DataFrame, *dimensions: str) -> DataFrame:
     return rows
 
 
+def _player_counts(rows: DataFrame) -> DataFrame:
+    """The exact number of players in every cell.
+
+    Repeats are dropped within each player's own list of the combinations that they have played, which the
+    calendar, the queues and the roles bound. So a task never holds a copy of a player's id for each cell.
+    """
+
+    def cells(summed_over: tuple[bool, ...]) -> Column:
+        def cell(values: Column) -> Column:
+            flags = (F.lit(flag).alias(name) for name, flag in zip(DIMENSIONS.values(), summed_over))
+            kept = (F.when(F.lit(not flag), values[name]).alias(name) for name, flag in zip(DIMENSIONS, summed_over))
+            return F.struct(*flags, *kept)
+
+        return F.sort_array(F.transform("played", cell))
+
+    subsets = product((False, True), repeat=len(DIMENSIONS))
+    # On structs, array_distinct would compare every two elements.
+    once_each = F.filter("cells", lambda cell, index: ~cell.eqNullSafe(F.get("cells", index - 1)))
+    return (
+        rows.groupBy("puuid")
+        .agg(F.collect_set(F.struct(*DIMENSIONS)).alias("played"))
+        .select("puuid", F.explode(F.array(*map(cells, subsets))).alias("cells"))
+        .select("puuid", F.inline(once_each))
+        .groupBy(*DIMENSIONS.values(), *DIMENSIONS)
+        .agg(F.count("puuid").alias("player_count"))
+    )
+
+
 def headline_figures(facts: DataFrame) -> DataFrame:
     """Games, wins and exact numbers of matches and players for every choice of month, queue and role.
 
@@ -112,12 +150,7 @@ def headline_figures(facts: DataFrame) -> DataFrame:
     """
     cell = [*DIMENSIONS.values(), *DIMENSIONS]
     rows = facts.withColumn("month", utc_month(F.col("match_time")))
-    players = (
-        _in_every_cell(rows.select(*DIMENSIONS, "puuid").distinct().repartition("puuid"), *DIMENSIONS)
-        .distinct()
-        .groupBy(*cell)
-        .agg(F.count("puuid").alias("player_count"))
-    )
+    players = _player_counts(rows)
     sums = [F.sum(name).alias(name) for name in ("games", "wins", "match_count")]
     volumes = (
         _in_every_cell(rows, "participant_role")

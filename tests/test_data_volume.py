@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matchlake.operators.joins import sieve
 from matchlake.operators.short_ids import ShortIds
 from matchlake.queries import loads, streams
+from matchlake.reports.facts import headline_figures
 from tests.compare import tuples
 from tests.datasets import entry, listing_response, match_response, participant, write_folder
 
@@ -112,3 +113,13 @@ def test_a_stream_does_not_shuffle_the_stored_rows_of_bystanders(shuffled, world
     result, sizes = shuffled(streams.incremental_ingest, world(**bystanders()))
     assert tuples(result, "participantid", "seq", "item_rows") == [("p1XX1_1", 2, 1)]
     assert max(sizes) < 10
+
+
+def test_players_are_counted_without_a_group_for_each_player_and_cell(spark):
+    rows = [("a", 0, 400, "TOP"), ("a", 0, 420, "TOP"), ("a", None, 400, None), ("b", 0, 400, ""), (None, 0, 9, "")]
+    facts = spark.createDataFrame(rows * 2, "puuid string, match_time bigint, queue bigint, participant_role string")
+    figures = headline_figures(facts.selectExpr("*", "CAST(NULL AS string) AS matchid", "true AS win"))
+    by_queue = figures.where("all_months AND all_roles").select("queue", "player_count")
+    assert dict(by_queue.collect()) == {None: 2, 9: 0, 400: 2, 420: 1}
+    groups = re.findall(r"Aggregate\(keys?=\[(.*?)\]", figures._jdf.queryExecution().executedPlan().toString())
+    assert groups and not any("puuid" in keys and "all_months" in keys for keys in groups)
