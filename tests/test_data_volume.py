@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.joins import sieve
 from matchlake.operators.short_ids import ShortIds
-from matchlake.queries import loads, streams
+from matchlake.queries import audits, loads, streams
 from matchlake.reports.facts import headline_figures
 from tests.compare import tuples
 from tests.datasets import entry, listing_response, match_response, participant, write_folder
@@ -123,3 +123,18 @@ def test_players_are_counted_without_a_group_for_each_player_and_cell(spark):
     assert dict(by_queue.collect()) == {None: 2, 9: 0, 400: 2, 420: 1}
     groups = re.findall(r"Aggregate\(keys?=\[(.*?)\]", figures._jdf.queryExecution().executedPlan().toString())
     assert groups and not any("puuid" in keys and "all_months" in keys for keys in groups)
+
+
+def test_a_trial_load_shuffles_neither_whole_documents_nor_single_items(spark, world, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    result = audits.load_rejects(spark, world(api_responses=[match_response(0, 1, [entry(championId=2)])]))
+    assert tuples(result) == [("participant_items", "unknown:itemid", 1, 2, 2)]
+    shuffled_columns = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled_columns and not re.search("participants#|item_slot#", "".join(shuffled_columns))
+    assert not re.search("partial_max_by.*participants#", "".join(plans))
