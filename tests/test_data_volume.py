@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.joins import sieve
 from matchlake.operators.short_ids import ShortIds
+from matchlake.plans.crawl import backfill_roster
 from matchlake.queries import audits, loads, streams
+from matchlake.queries.support import AS_OF, open_job
 from matchlake.reports.facts import headline_figures
+from matchlake.schemas import API_RESPONSES, PARTICIPANTS, ROSTER
 from tests.compare import tuples
-from tests.datasets import entry, listing_response, match_response, participant, write_folder
+from tests.datasets import entry, listing_response, match_response, participant, response, write_folder
 
 BYSTANDERS = 500
 SHUFFLE = re.compile(r"ShuffleQueryStage .*rowCount=([\d.E+]+).*\n[ :+-]*Exchange")
@@ -138,3 +141,17 @@ def test_a_trial_load_shuffles_neither_whole_documents_nor_single_items(spark, w
     shuffled_columns = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
     assert shuffled_columns and not re.search("participants#|item_slot#", "".join(shuffled_columns))
     assert not re.search("partial_max_by.*participants#", "".join(plans))
+
+
+def test_a_backfill_shuffles_only_the_responses_it_wants(shuffled, world):
+    def backfill(spark, folder):
+        inputs, warehouse = open_job(spark, folder, None)
+        backfill_roster(warehouse, inputs[API_RESPONSES], inputs[ROSTER], AS_OF)
+        return warehouse[PARTICIPANTS]
+
+    name = {"gamename": "Fox", "tagline": "T1"}
+    lookups = [response(3, "account", {"puuid": "p1"}, **name), listing_response(4, "p1", ["XX1_1"], page_size=100)]
+    unwanted = [match_response(number, number) for number in range(10, 10 + BYSTANDERS)]
+    result, sizes = shuffled(backfill, world(roster=[name], api_responses=lookups + unwanted))
+    assert tuples(result, "participantid") == [("p1XX1_1",)]
+    assert max(sizes) < 10
