@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -155,3 +156,11 @@ def test_a_backfill_shuffles_only_the_responses_it_wants(shuffled, world):
     result, sizes = shuffled(backfill, world(roster=[name], api_responses=lookups + unwanted))
     assert tuples(result, "participantid") == [("p1XX1_1",)]
     assert max(sizes) < 10
+
+
+def test_a_daily_run_leaves_bystanders_unshuffled_and_writes_them_compactly(shuffled, world, tmp_path):
+    result, sizes = shuffled(lambda spark, folder: loads.daily_run(spark, folder, str(tmp_path)), world(**bystanders()))
+    assert ("participant_items", BYSTANDERS, 1, 0, BYSTANDERS + 1) in tuples(result)
+    assert max(sizes) < BYSTANDERS
+    files = [pq.read_metadata(path) for path in tmp_path.glob("*participant*/*/run=*/*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
