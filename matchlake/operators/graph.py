@@ -14,6 +14,9 @@ from matchlake.operators.joins import attach
 from matchlake.operators.merge import union_all
 from matchlake.sources.scratch import discard, materialize
 
+# The steps of one plan share their shuffles of the links, but a long plan is slow to optimize.
+STEPS_PER_PLAN = 10
+
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each player reachable from ``sources``, with the fewest ``hops`` and the smallest ``nearest`` source.
@@ -66,37 +69,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def personalized_pagerank(memberships: DataFrame, sources: DataFrame, steps: int, damping: float) -> DataFrame:
     """Each player's ``match_count`` and ``score`` after ``steps`` of a random walk that restarts at the sources.
 
-    Scores sum to 1, or are all 0 if no source has a match. The long ids are replaced by numbers while
-    the walk lasts.
+    Scores sum to 1, or are all 0 if no source has a match. A repeated membership counts once. The long
+    ids are replaced by numbers first, and for as long as the walk lasts.
     """
     players = materialize(
-        memberships.groupBy("puuid")
-        .agg(F.count("*").alias("match_count"))
+        memberships.select("puuid")
+        .distinct()
         .join(sources.select("puuid", F.lit(True).alias("is_source")), "puuid", "left")
         .withColumn("player", F.monotonically_increasing_id())
     )
-    matches = materialize(
-        memberships.groupBy("matchid")
-        .agg(F.count("*").alias("player_count"))
-        .withColumn("match", F.monotonically_increasing_id())
-    )
-    links = materialize(
-        memberships.join(players, "puuid")
-        .join(matches, "matchid")
-        .select("player", "match", "match_count", "player_count")
-    )
+    matches = materialize(memberships.select("matchid").distinct().withColumn("match", F.monotonically_increasing_id()))
+    numbered = memberships.join(players, "puuid").join(matches, "matchid")
+    pairs = materialize(numbered.select("player", "match").distinct())
+    match_counts = materialize(pairs.groupBy("player").agg(F.count("*").alias("match_count")))
+    player_counts = pairs.groupBy("match").agg(F.count("*").alias("player_count"))
+    links = materialize(attach(attach(pairs, match_counts, ["player"]), player_counts, ["match"]))
     restarts = players.where("is_source")
     base = restarts.select("player", F.lit(1 / max(restarts.count(), 1)).alias("score"))
 
     scores, score = base, F.col("score")
-    for _ in range(steps):
+    for step in range(1, steps + 1):
         sent = attach(links.drop("player_count"), scores, ["player"], "inner")
         pots = sent.groupBy("match").agg(F.sum(score / F.col("match_count")).alias("score"))
         received = attach(links.drop("match_count"), pots, ["match"], "inner")
-        scores = materialize(
+        scores = (
             received.select("player", (damping * score / F.col("player_count")).alias("score"))
             .unionByName(base.withColumn("score", (1 - damping) * score))
             .groupBy("player")
             .agg(F.sum(score).alias("score"))
         )
-    return players.join(scores, "player", "left").select("puuid", "match_count", score).fillna({"score": 0.0})
+        if step % STEPS_PER_PLAN == 0 or step == steps:
+            scores = materialize(scores)
+    scored = players.join(match_counts, "player").join(scores, "player", "left")
+    return scored.select("puuid", "match_count", score).fillna({"score": 0.0})

@@ -70,5 +70,4 @@ def tracked_distance(participants: DataFrame, players: DataFrame) -> DataFrame:
 
 def crawl_priority(participants: DataFrame, players: DataFrame) -> DataFrame:
     """Score players by how closely shared matches tie them to the tracked ones, to refresh those first."""
-    memberships = materialize(_memberships(participants).distinct())
-    return personalized_pagerank(memberships, players.where("track_history"), WALK_STEPS, DAMPING)
+    return personalized_pagerank(_memberships(participants), players.where("track_history"), WALK_STEPS, DAMPING)

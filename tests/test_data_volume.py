@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchlake.operators.joins import sieve
 from matchlake.operators.short_ids import ShortIds
 from matchlake.plans.crawl import backfill_roster
-from matchlake.queries import audits, loads, streams
+from matchlake.queries import audits, loads, reports, streams
 from matchlake.queries.support import AS_OF, open_job
 from matchlake.reports.facts import headline_figures
 from matchlake.schemas import API_RESPONSES, PARTICIPANTS, ROSTER
@@ -164,3 +164,12 @@ def test_a_daily_run_leaves_bystanders_unshuffled_and_writes_them_compactly(shuf
     assert max(sizes) < BYSTANDERS
     files = [pq.read_metadata(path) for path in tmp_path.glob("*participant*/*/run=*/*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_a_walk_does_not_shuffle_its_links_anew_in_every_step(shuffled, world):
+    pairs = [(f"q{player}", f"m{match}") for player in range(40) for match in range(40)]
+    rows = [participant(*pair, participantid=str(number)) for number, pair in enumerate(pairs + pairs[:3])]
+    folder = world(match_participants=rows, players=[{"puuid": "q0", "track_history": True}])
+    result, sizes = shuffled(reports.crawl_priority, folder)
+    assert tuples(result)[:2] == [("q0", 40, pytest.approx(0.15 + 0.85 / 40)), ("q1", 40, pytest.approx(0.85 / 40))]
+    assert 0 < sum(size >= len(pairs) for size in sizes) < 10
